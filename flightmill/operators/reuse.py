@@ -1,0 +1,21 @@
+"""Computing something once when it is needed several times."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flightmill.storage import shared_folder
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now and keep it in the shared folder, safe from the loss of executors."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters may use freely.
+
+    The optimizer copies a projected expression into every filter that mentions it. It cannot do so
+    through a generator, so the value is passed through one.
+    """
+    return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -1,0 +1,72 @@
+"""Queries that compare run times across tools, sizes, environments and code versions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.jobs import history
+from flightmill.plans import benchmarks, run_history, run_statistics
+from flightmill.queries.tables import load, table_path
+from flightmill.storage import scratch_folder
+
+
+def benchmark_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published timings: means of each configuration's newest batch, and imported ones."""
+    eligible = benchmarks.eligible_runs(load(spark, data_dir, "run_records"))
+    return benchmarks.results(eligible, load(spark, data_dir, "imported_timings"))
+
+
+def timing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published wall times, with a column per data set."""
+    return benchmarks.timing_matrix(benchmark_results(spark, data_dir))
+
+
+def environment_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wall times on the cluster and in the cloud against local ones, on the full data set."""
+    return benchmarks.environment_ratios(benchmark_results(spark, data_dir))
+
+
+def scaling_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wall time grows from the 1% sample to the full set and to the fivefold replica."""
+    return benchmarks.scaling_ratios(benchmark_results(spark, data_dir))
+
+
+def compare_layout_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dropping the dest column changes input size and run time."""
+    return benchmarks.compare_layouts(load(spark, data_dir, "run_records"))
+
+
+def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wall time, engine time, overhead and throughput of every configuration."""
+    runs, timings = table_path(data_dir, "run_records"), table_path(data_dir, "imported_timings")
+    return history.summarize_runs(spark, runs, timings, scratch_folder(spark, "stats"))
+
+
+def largest_dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tools' times on the largest data set that each environment has run for each job."""
+    stats = run_statistics.configuration_stats(_whole_history(spark, data_dir))
+    return run_statistics.on_largest_dataset(stats)
+
+
+def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of the history: runs, failures, time spent and data processed."""
+    return run_history.totals(_whole_history(spark, data_dir))
+
+
+def io_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data that each tool moves, against the size of its input."""
+    return run_statistics.io_volume(load(spark, data_dir, "run_records"))
+
+
+def commit_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each code version's mean wall time against that of the version before it."""
+    return run_statistics.commit_changes(load(spark, data_dir, "run_records"))
+
+
+def fit_run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workload's fixed cost and cost per MiB, with a forecast for 10 GiB."""
+    return run_statistics.run_time_model(load(spark, data_dir, "run_records"))
+
+
+def _whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_history.with_imported(
+        load(spark, data_dir, "run_records"), load(spark, data_dir, "imported_timings")
+    )

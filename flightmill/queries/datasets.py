@@ -1,0 +1,27 @@
+"""Queries over the text of data set folders."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.jobs import reporting
+from flightmill.plans import dataset_files
+from flightmill.queries.tables import export_dataset_folders, load
+
+
+def read_datasets_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed flights of all data set folders, each file read by its own header."""
+    return reporting.read_dataset_folders(spark, export_dataset_folders(spark, data_dir))
+
+
+def infer_dataset_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column types of each data set, inferred from all its values."""
+    return dataset_files.infer_schemas(load(spark, data_dir, "dataset_lines"))
+
+
+def dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data set with its files, rows, size, scale and kind."""
+    return dataset_files.catalog(load(spark, data_dir, "dataset_lines"))
+
+
+def audit_dataset_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the samples are nested and the replicas are exact multiples of the full set."""
+    return dataset_files.audit_family(load(spark, data_dir, "dataset_lines"))

@@ -1,0 +1,140 @@
+"""Queries that build and browse the run history."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.jobs import history
+from flightmill.plans import run_history
+from flightmill.plans.benchmarks import CURRENT_DATA_SINCE
+from flightmill.queries.tables import load, table_path
+from flightmill.schemas import CONFIGURATION
+from flightmill.storage import scratch_folder
+
+RUN_IDENTITY = ("run_id", "batch_id", "started_at", *CONFIGURATION)
+
+
+def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs in all readable record files, followed by the imported timings."""
+    files, timings = table_path(data_dir, "run_files"), table_path(data_dir, "imported_timings")
+    return history.load_history(spark, files, timings, scratch_folder(spark, "history")).select(
+        *RUN_IDENTITY,
+        "repetition",
+        "status",
+        "return_code",
+        "wall_seconds",
+        "engine_seconds",
+        "input_bytes",
+        "input_mib",
+        "output_rows",
+        "shuffle_write_bytes",
+        "hdfs_read_bytes",
+        "git_commit",
+        "imported",
+    )
+
+
+def load_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stages in all readable stage files, as one timeline table."""
+    files = table_path(data_dir, "run_files")
+    return history.load_stages(spark, files, scratch_folder(spark, "stages"))
+
+
+def complete_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics of every run, taken from its logs where it still has them."""
+    completed = history.complete_records(
+        spark,
+        table_path(data_dir, "run_records"),
+        table_path(data_dir, "event_log_lines"),
+        table_path(data_dir, "run_log_lines"),
+        scratch_folder(spark, "records"),
+    )
+    return completed.select(
+        "run_id",
+        "tool",
+        "from_logs",
+        "wall_seconds",
+        "engine_seconds",
+        "overhead_seconds",
+        "query_seconds",
+        "n_jobs",
+        "n_stages",
+        "n_tasks",
+        "input_bytes_read",
+        "shuffle_read_bytes",
+        "shuffle_write_bytes",
+        "executor_run_seconds",
+        "gc_seconds",
+        "hdfs_read_bytes",
+        "hdfs_write_bytes",
+    )
+
+
+def merge_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after merging the copied record files, with what happened to each run."""
+    files, records = table_path(data_dir, "run_files"), table_path(data_dir, "run_records")
+    return history.merge_run_files(spark, files, scratch_folder(spark, "history"), records).select(
+        "run_id",
+        "action",
+        *RUN_IDENTITY[1:],
+        "status",
+        "wall_seconds",
+        "engine_seconds",
+        "input_bytes",
+        "git_commit",
+    )
+
+
+def enrich_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scale, display labels, input MiB and overhead of every run."""
+    return run_history.enrich(load(spark, data_dir, "run_records")).select(
+        "run_id", "dataset_percent", "dataset_label", "tool_label", "input_mib", "overhead_seconds"
+    )
+
+
+def export_selected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful SQL and Hive runs of the airport report on a cluster, at full size or more."""
+    return history.export_runs(
+        spark,
+        table_path(data_dir, "run_records"),
+        scratch_folder(spark, "runs"),
+        envs=["yarn", "aws"],
+        jobs=["job_2"],
+        tools=["spark-sql", "hive"],
+        datasets=["flights_cleaned", "flights_x2", "flights_x5"],
+        statuses=[run_history.OK],
+        since=CURRENT_DATA_SINCE,
+        skip_batch_prefix=run_history.EXPERIMENT_PREFIX,
+    )
+
+
+def unrecorded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that have logs but no record, because they are still going or were lost."""
+    return run_history.unrecorded_runs(
+        load(spark, data_dir, "run_records"),
+        load(spark, data_dir, "run_log_lines"),
+        load(spark, data_dir, "event_log_lines"),
+    )
+
+
+def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch's successes, start and finish, with the newest batch marked."""
+    return run_history.batch_summaries(load(spark, data_dir, "run_records"))
+
+
+def latest_run_per_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest run of every configuration and how it ended."""
+    return run_history.latest_runs(load(spark, data_dir, "run_records")).select(
+        *CONFIGURATION,
+        "run_id",
+        "batch_id",
+        "started_at",
+        "status",
+        "wall_seconds",
+        "output_rows",
+        "output_path",
+        "git_commit",
+    )
+
+
+def runs_beside_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each successful run beside the mean wall time of its configuration."""
+    return run_history.beside_mean(load(spark, data_dir, "run_records"))

@@ -1,0 +1,73 @@
+"""Queries beyond the reports: the flight network, estimates and learned models."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.jobs.preparation import SAMPLE_SEED
+from flightmill.operators import sampling
+from flightmill.plans import cleaning, estimates, models, network
+from flightmill.queries.tables import load
+from flightmill.schemas import CLEAN_FLIGHT
+from flightmill.sources.tables import as_text, conform
+
+ESTIMATE_SAMPLE_PERCENT = 20
+
+
+def knock_on_delay_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each late-aircraft delay traced back to the flight and cause that started it."""
+    return network.knock_on_roots(cleaning.unique_flights(load(spark, data_dir, "flights_raw")))
+
+
+def carrier_network_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest legs between any two airports in each carrier's network."""
+    return network.carrier_hops(load(spark, data_dir, "flights_clean"))
+
+
+def airport_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each airport is in the network of flown flights."""
+    return network.airport_centrality(load(spark, data_dir, "flights_clean"))
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, how early each airport can be reached from the busiest one."""
+    return network.earliest_arrivals(cleaning.valid_flights(load(spark, data_dir, "flights_raw")))
+
+
+def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median and tail of arrival delay for every airport and month."""
+    return estimates.delay_percentiles(load(spark, data_dir, "flights_clean"))
+
+
+def approx_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's estimated distinct flights and routes, before cleaning."""
+    return estimates.distinct_flights(load(spark, data_dir, "flights_raw"))
+
+
+def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that carry at least 0.2% of all flights."""
+    return estimates.busiest_routes(load(spark, data_dir, "flights_clean"))
+
+
+def sampled_carrier_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's flights, mean delay and cancellation rate, from the published 20% sample."""
+    drawn = sampling.with_draw(as_text(load(spark, data_dir, "flights_clean")), SAMPLE_SEED)
+    sampled = conform(sampling.sample(drawn, ESTIMATE_SAMPLE_PERCENT), CLEAN_FLIGHT)
+    return estimates.carrier_estimates(sampled, ESTIMATE_SAMPLE_PERCENT)
+
+
+def predict_late_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of leaving late of each flight from October on, learned from earlier ones."""
+    flights = models.flown_flights(load(spark, data_dir, "flights_raw"))
+    _, predictions = models.LateDeparture().backtest(flights)
+    return predictions
+
+
+def predict_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrival delay of each flight from October on, predicted as it leaves the gate."""
+    flights = models.flown_flights(load(spark, data_dir, "flights_raw"))
+    _, predictions = models.ArrivalDelay().backtest(flights)
+    return predictions
+
+
+def cluster_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports in four groups with similar shares of late and cancelled flights."""
+    return models.cluster_airports(models.airport_profiles(load(spark, data_dir, "flights_clean")))

@@ -1,0 +1,48 @@
+"""Queries over event logs and console logs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.jobs import logs
+from flightmill.plans import console_logs, event_logs
+from flightmill.queries.tables import load, table_path
+from flightmill.storage import scratch_folder
+
+
+def event_log_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every completed Spark stage with its job, times and I/O metrics."""
+    lines = table_path(data_dir, "event_log_lines")
+    return logs.extract_spark_stages(spark, lines, scratch_folder(spark, "stages"))
+
+
+def event_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duration, jobs, stages, tasks and I/O totals of every Spark run."""
+    return event_logs.run_summaries(load(spark, data_dir, "event_log_lines"))
+
+
+def full_scan_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stages that read most of a run's input, which shows how often a job rereads it."""
+    stages = event_logs.completed_stages(load(spark, data_dir, "event_log_lines"))
+    return event_logs.full_scans(stages, load(spark, data_dir, "run_records"))
+
+
+def mapreduce_log_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every MapReduce stage with its task counts, times, I/O and outcome."""
+    lines = table_path(data_dir, "run_log_lines")
+    return logs.extract_mapreduce_stages(spark, lines, scratch_folder(spark, "stages"))
+
+
+def mapreduce_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement times, stage count and I/O totals of every Hive run."""
+    return console_logs.mapreduce_summaries(load(spark, data_dir, "run_log_lines"))
+
+
+def search_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 500 console lines of each run that mention an error, noise aside."""
+    return console_logs.search(load(spark, data_dir, "run_log_lines"), "error")
+
+
+def failed_run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed run with the last error in its console log."""
+    return console_logs.failed_run_errors(
+        load(spark, data_dir, "run_records"), load(spark, data_dir, "run_log_lines")
+    )

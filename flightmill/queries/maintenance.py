@@ -1,0 +1,36 @@
+"""Queries that load a stored table and then correct, refresh or resume it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.jobs import corrections
+from flightmill.jobs.backfill import MonthlyTable, stage_by_month
+from flightmill.plans.corrections import mark_changed
+from flightmill.queries.tables import table_path
+from flightmill.storage import scratch_folder
+
+
+def merge_flight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored clean flights after all corrections and late reports."""
+    flights = scratch_folder(spark, "flights")
+    corrections.store_flights(spark, table_path(data_dir, "flights_raw"), flights)
+    updates = table_path(data_dir, "flight_updates")
+    return corrections.merge_updates(spark, updates, flights, scratch_folder(spark, "rejected"))
+
+
+def refresh_airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored airport report after all corrections, with the rows that they changed marked."""
+    flights, report = scratch_folder(spark, "flights"), scratch_folder(spark, "report")
+    corrections.store_flights(spark, table_path(data_dir, "flights_raw"), flights)
+    old_report = corrections.refresh_airport_report(spark, flights, report)
+    corrections.merge_updates(spark, table_path(data_dir, "flight_updates"), flights)
+    return mark_changed(old_report, corrections.refresh_airport_report(spark, flights, report))
+
+
+def resume_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control totals of a monthly load that is stopped in July and then resumed."""
+    clean = stage_by_month(spark, table_path(data_dir, "flights_raw"))
+    table = MonthlyTable(spark, scratch_folder(spark, "flights"))
+    table.load(clean, through_month=6)
+    table.write_month(clean, 7)
+    table.load(clean)
+    return table.summary()

@@ -1,0 +1,46 @@
+"""Queries over the report outputs that past runs stored."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.jobs import outputs
+from flightmill.plans import stored_outputs, verification
+from flightmill.queries.tables import load, table_path
+from flightmill.storage import scratch_folder
+
+
+def verify_report_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tools produced the same report, for every stored batch, job and data set."""
+    lines = table_path(data_dir, "report_lines")
+    return outputs.verify_outputs(spark, lines, scratch_folder(spark, "verify"), must_pass=False)
+
+
+def report_key_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report keys that only one of two compared outputs has."""
+    return verification.key_differences(_aligned(spark, data_dir))
+
+
+def report_cell_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells in which two outputs disagree beyond the rounding tolerance."""
+    return verification.cell_differences(_aligned(spark, data_dir))
+
+
+def archive_report_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-row preview and the row count of every output, after archiving them all."""
+    lines = table_path(data_dir, "report_lines")
+    return outputs.archive_outputs(spark, lines, scratch_folder(spark, "archive"))
+
+
+def read_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete rows of all stored outputs, typed."""
+    lines = table_path(data_dir, "report_lines")
+    return outputs.load_outputs(spark, lines, scratch_folder(spark, "outputs"))
+
+
+def audit_report_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed rows, repeated keys and breaks of order in every output."""
+    return stored_outputs.audit(load(spark, data_dir, "report_lines"))
+
+
+def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = load(spark, data_dir, "report_lines")
+    return verification.align(lines, stored_outputs.list_outputs(lines))

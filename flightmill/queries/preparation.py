@@ -1,0 +1,65 @@
+"""Queries that clean, account for, sample and replicate flights."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.jobs import preparation
+from flightmill.operators import validation
+from flightmill.plans import quality
+from flightmill.queries.tables import export_csv, load, table_path
+from flightmill.schemas import CLEAN_FLIGHT
+from flightmill.sources.tables import conform
+from flightmill.storage import scratch_folder
+
+
+def prepare_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated, deduplicated nine-column data set, made from CSV and written as CSV."""
+    raw = export_csv(spark, data_dir, "flights_raw")
+    return preparation.prepare(spark, raw, scratch_folder(spark, "clean"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of everything that cleaning excludes or changes, and a profile of what is left."""
+    raw = table_path(data_dir, "flights_raw")
+    return preparation.report_quality(spark, raw, scratch_folder(spark, "quality"))
+
+
+def quarantine_rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected raw flight as it was reported, with the first rule it breaks."""
+    raw = table_path(data_dir, "flights_raw")
+    return preparation.quarantine(spark, raw, scratch_folder(spark, "quarantine"))
+
+
+def validation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw flights remain after each rule and after duplicate removal."""
+    return quality.validation_funnel(quality.flight_ledger(load(spark, data_dir, "flights_raw")))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing values in every column of the raw flights."""
+    return validation.null_profile(load(spark, data_dir, "flights_raw"))
+
+
+def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights reported more than once; more than one variant means that the reports conflict."""
+    return quality.duplicate_flights(load(spark, data_dir, "flights_raw"))
+
+
+def nested_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1%, 20%, 50% and 70% samples of the clean flights, each contained in the next."""
+    clean = export_csv(spark, data_dir, "flights_clean")
+    samples = preparation.cut_samples(spark, clean, scratch_folder(spark, "samples"))
+    return conform(samples, CLEAN_FLIGHT)
+
+
+def replicate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twofold and fivefold replicas of the clean flights, copy by copy."""
+    clean = table_path(data_dir, "flights_clean")
+    return preparation.replicate(spark, clean, scratch_folder(spark, "replicas"))
+
+
+def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row counts of the seven data sets that a whole preparation run publishes."""
+    raw = export_csv(spark, data_dir, "flights_raw")
+    return preparation.publish(
+        spark, raw, scratch_folder(spark, "datasets"), scratch_folder(spark, "quality")
+    )

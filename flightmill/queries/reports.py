@@ -1,0 +1,99 @@
+"""Queries for the two reports and for the views derived from them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.jobs import adhoc, reporting
+from flightmill.plans import airport_report as airports
+from flightmill.plans import carrier_report as carriers
+from flightmill.queries.tables import export_csv, export_dataset_folders, load, table_path
+from flightmill.storage import scratch_folder
+
+# Each carrier's monthly share of late arrivals, beside the share over all carriers.
+LATE_SHARE_BY_CARRIER = """
+    WITH monthly AS (
+        SELECT op_unique_carrier AS carrier, month, count(*) AS arrivals,
+               count(CASE WHEN arr_delay >= :late_minutes THEN 1 END) AS late_arrivals
+        FROM flights
+        WHERE arr_delay IS NOT NULL
+        GROUP BY op_unique_carrier, month
+    )
+    SELECT *, late_arrivals / arrivals AS late_share,
+           sum(late_arrivals) OVER same_month / sum(arrivals) OVER same_month AS month_late_share
+    FROM monthly
+    WINDOW same_month AS (PARTITION BY month)
+"""
+
+
+def carrier_airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, arrival delays, cancellation rate and active months per carrier and airport."""
+    clean = export_csv(spark, data_dir, "flights_clean")
+    return reporting.report_carriers(spark, clean, scratch_folder(spark, "report"))
+
+
+def carrier_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, arrival delays, cancellation rate and active months per carrier and route."""
+    clean = table_path(data_dir, "flights_clean")
+    output = scratch_folder(spark, "report")
+    return reporting.report_carriers(spark, clean, output, by_route=True, preview_rows=0)
+
+
+def airport_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three departure-delay bands and the three most frequent causes per airport and month."""
+    clean = export_csv(spark, data_dir, "flights_clean")
+    return reporting.report_airports(spark, clean, scratch_folder(spark, "report"))
+
+
+def airport_report_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport report of every data set folder, with columns found by header."""
+    folders = export_dataset_folders(spark, data_dir)
+    return reporting.report_airports_per_folder(spark, folders, scratch_folder(spark, "reports"))
+
+
+def external_table_carrier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier report of every data set folder, with columns found by position."""
+    folders = export_dataset_folders(spark, data_dir)
+    return reporting.report_carriers_external(spark, folders, scratch_folder(spark, "reports"))
+
+
+def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports made from raw flights in one run, reconciled for every airport."""
+    raw = table_path(data_dir, "flights_raw")
+    return reporting.raw_to_reports(spark, raw, scratch_folder(spark, "reports"))
+
+
+def run_user_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly shares of late arrivals per carrier, as an example of a caller's own SQL."""
+    tables = {"flights": table_path(data_dir, "flights_clean")}
+    output = scratch_folder(spark, "sql")
+    return adhoc.run_sql(spark, LATE_SHARE_BY_CARRIER, tables, output, {"late_minutes": 15})
+
+
+def cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent causes of each airport and month, with their counts."""
+    return airports.rank_causes(airports.cause_counts(load(spark, data_dir, "flights_clean")))
+
+
+def leading_cause_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many airport-months each cause is the most frequent."""
+    counts = airports.cause_counts(load(spark, data_dir, "flights_clean"))
+    return airports.leading_cause_counts(counts)
+
+
+def airport_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports ranked by their flights in all delay bands."""
+    return airports.airport_totals(airports.airport_report(load(spark, data_dir, "flights_clean")))
+
+
+def monthly_band_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport report as monthly series per delay band."""
+    return airports.band_series(airports.airport_report(load(spark, data_dir, "flights_clean")))
+
+
+def carrier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier report rolled up to carriers, busiest first."""
+    return carriers.carrier_rollup(carriers.carrier_report(load(spark, data_dir, "flights_clean")))
+
+
+def top_airports_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's 25 busiest departure airports."""
+    return carriers.top_airports(carriers.carrier_report(load(spark, data_dir, "flights_clean")))

@@ -1,0 +1,2 @@
+-- The text of a decimal number.
+' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'

@@ -1,0 +1 @@
+SELECT * FROM {{judged_reports}} WHERE update_id IS NULL

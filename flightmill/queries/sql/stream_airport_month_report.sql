@@ -1,0 +1 @@
+SELECT * FROM {{airport_month_report}}

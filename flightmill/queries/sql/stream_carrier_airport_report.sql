@@ -1,0 +1 @@
+SELECT * FROM {{carrier_airport_report}}

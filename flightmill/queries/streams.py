@@ -1,0 +1,45 @@
+"""Queries that read a table as a stream and return what the stream has stored at its end."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.queries.tables import table_path
+from flightmill.storage import scratch_folder
+from flightmill.streaming import flights, progress, reports
+
+
+def stream_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that continuous validation and deduplication accept."""
+    raw = table_path(data_dir, "flights_raw")
+    return flights.stream_clean_flights(
+        spark, raw, scratch_folder(spark, "clean"), scratch_folder(spark, "quarantine")
+    )
+
+
+def stream_carrier_airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier report, kept current by a stream."""
+    clean = table_path(data_dir, "flights_clean")
+    return reports.stream_carrier_report(spark, clean, scratch_folder(spark, "report"))
+
+
+def stream_airport_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport report, kept current by a stream."""
+    clean = table_path(data_dir, "flights_clean")
+    return reports.stream_airport_report(spark, clean, scratch_folder(spark, "report"))
+
+
+def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of valid and rejected updates, by reason."""
+    updates = table_path(data_dir, "flight_updates")
+    return flights.stream_feed_quality(spark, updates, scratch_folder(spark, "feed"))
+
+
+def stream_latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest reported state of every flight in the update feed."""
+    updates = table_path(data_dir, "flight_updates")
+    return flights.stream_flight_states(spark, updates, scratch_folder(spark, "states"))
+
+
+def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run has got according to its event log."""
+    lines = table_path(data_dir, "event_log_lines")
+    return progress.stream_run_progress(spark, lines, scratch_folder(spark, "progress"))
