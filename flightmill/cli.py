@@ -13,6 +13,7 @@ from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+import flightmill
 from flightmill.errors import CheckFailed
 from flightmill.jobs import (
     adhoc,
@@ -43,8 +44,11 @@ JOBS = (
     reporting.report_carriers_external,
     reporting.raw_to_reports,
     adhoc.run_sql,
+    adhoc.compare_tables,
+    adhoc.list_unused,
     corrections.store_flights,
     corrections.merge_updates,
+    corrections.export_flights,
     corrections.refresh_airport_report,
     backfill.backfill,
     outputs.verify_outputs,
@@ -102,7 +106,7 @@ def query(
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job, and one for the queries."""
-    parser = argparse.ArgumentParser(prog="flightmill", description=sys.modules[__package__].__doc__)
+    parser = argparse.ArgumentParser(prog="flightmill", description=flightmill.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for job in (*JOBS, query):
         command = commands.add_parser(

@@ -4,6 +4,8 @@ Spark's casts accept too much for dirty files: ``NaN``, ``Infinity``, ``1d`` and
 pass as doubles, while ``1.0`` fails as an integer.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,19 +21,31 @@ def is_decimal(text: Column) -> Column:
     return F.coalesce(text.rlike(DECIMAL), F.lit(False))
 
 
+def finite(number: Column) -> Column:
+    """``number``, or null if it is infinite or NaN."""
+    return F.when(F.abs(number) < math.inf, number)
+
+
+def whole(number: Column, kind: T.IntegralType) -> Column:
+    """``number`` as ``kind``, or null if it has a fraction or does not fit."""
+    narrowed = number.try_cast(kind)
+    return F.when(number == narrowed, narrowed)
+
+
+def exact_carrier(kind: T.IntegralType) -> T.DataType:
+    """A type that reads decimal text and holds every value of ``kind`` exactly."""
+    return T.DecimalType(38, 18) if isinstance(kind, T.LongType) else T.DoubleType()
+
+
 def parse_decimal(text: Column) -> Column:
     """A decimal number as a finite double."""
-    number = F.when(text.rlike(DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(text.rlike(DECIMAL), finite(text.try_cast("double")))
 
 
 def parse_whole(text: Column, kind: T.IntegralType) -> Column:
     """A decimal number whose value is whole and fits ``kind``, so that ``1.0`` is 1."""
-    # A double holds every 32-bit value exactly, but not every 64-bit one.
-    carrier = "decimal(38, 18)" if isinstance(kind, T.LongType) else "double"
-    number = F.when(text.rlike(DECIMAL), text.try_cast(carrier))
-    whole = number.try_cast(kind)
-    return F.when(number == whole, whole)
+    plain = F.when(text.rlike(INTEGER), text.try_cast(kind))
+    return plain.when(text.rlike(DECIMAL), whole(text.try_cast(exact_carrier(kind)), kind))
 
 
 def parse_integer(text: Column, kind: T.IntegralType) -> Column:

@@ -1,17 +1,22 @@
-"""Running a caller's own SQL over flight tables."""
+"""Jobs over any flight table or report: a caller's own SQL, and comparison."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_UPDATE, RAW_FLIGHT, declare
+from flightmill import schemas
+from flightmill.errors import CheckFailed
+from flightmill.operators.diff import diff_tables
 from flightmill.sources import catalog
 from flightmill.sources.sinks import write_table
+from flightmill.sources.snapshots import SnapshotTable
 from flightmill.sources.tables import read_csv_inferred, read_table
 
-# A column has the same type in every flight table that has it.
-FLIGHT_COLUMNS = declare(RAW_FLIGHT, FLIGHT_UPDATE, CLEAN_FLIGHT)
+# A column has the same type in every flight table and report that has it.
+FLIGHT_COLUMNS = schemas.declare(
+    schemas.RAW_FLIGHT, schemas.FLIGHT_UPDATE, schemas.CLEAN_FLIGHT, *schemas.REPORT_OF_JOB.values()
+)
 
 
 def run_sql(
@@ -36,3 +41,26 @@ def run_sql(
 
     frames = {name: read(path) for name, path in tables.items()}
     return write_table(catalog.run_sql(spark, sql, frames, parameters), output_path, output_format)
+
+
+def compare_tables(
+    spark: SparkSession,
+    baseline_path: str,
+    candidate_path: str,
+    output_path: str,
+    keys: Sequence[str],
+    tolerances: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Write the differences between two tables, with a tolerance per column; fail if any."""
+    baseline = read_table(spark, baseline_path, FLIGHT_COLUMNS)
+    candidate = read_table(spark, candidate_path, FLIGHT_COLUMNS)
+    written = write_table(diff_tables(baseline, candidate, keys, tolerances), output_path, "csv")
+    if differences := written.count():
+        raise CheckFailed(f"differences: {differences}; see {output_path}")
+    return written
+
+
+def list_unused(spark: SparkSession, table_path: str, keep_versions: int = 10) -> None:
+    """Print the folders of a versioned table that only older versions read, for clean-up."""
+    for folder in SnapshotTable(spark, table_path).unused_folders(keep_versions):
+        print(folder)

@@ -7,11 +7,11 @@ stopped and run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmill.operators.execution import materialize
 from flightmill.operators.joins import look_up
-from flightmill.operators.reuse import materialize
 from flightmill.plans import corrections
 from flightmill.plans.airport_report import BY_AIRPORT_MONTH, airport_report
-from flightmill.schemas import FLIGHT_KEY, FLIGHT_UPDATE, RAW_FLIGHT
+from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY, FLIGHT_UPDATE, RAW_FLIGHT
 from flightmill.sources.sinks import write_table
 from flightmill.sources.snapshots import SnapshotTable
 from flightmill.sources.tables import read_table
@@ -41,6 +41,12 @@ def merge_updates(
     return corrections.current_flights(stored)
 
 
+def export_flights(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
+    """Write the stored flights that stand as a nine-column CSV data set."""
+    current = corrections.current_flights(_flights_table(spark, table_path).read())
+    return write_table(current.select(*CLEAN_FLIGHT.names), output_path, "csv")
+
+
 def refresh_airport_report(spark: SparkSession, table_path: str, report_path: str) -> DataFrame:
     """Bring a stored airport report up to date, recomputing only what updates have touched.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.jobs.logs import RUN
-from flightmill.operators.reuse import materialize
+from flightmill.operators.execution import materialize
 from flightmill.plans import console_logs, event_logs, run_history, run_records, run_statistics
 from flightmill.schemas import CONFIGURATION, IMPORTED_TIMING, RUN_RECORD
 from flightmill.sources.archives import read_lines, read_whole_files
@@ -32,19 +32,28 @@ def read_run_files(spark: SparkSession, path: str, file_name: str) -> DataFrame:
     return read_whole_files(spark, path, ["run_id", "file_name"], file_name)
 
 
+def read_history(spark: SparkSession, files_path: str, timings_path: str) -> DataFrame:
+    """The runs in all readable record files and the imported timings, with display columns."""
+    records = run_records.parse_records(read_run_files(spark, files_path, run_records.RECORD_FILE))
+    timings = read_table(spark, timings_path, IMPORTED_TIMING)
+    return run_history.enrich(run_history.with_imported(records, timings))
+
+
+def read_stages(spark: SparkSession, path: str) -> DataFrame:
+    """The stages in all readable stage files."""
+    return run_records.parse_stages(read_run_files(spark, path, run_records.STAGES_FILE))
+
+
 def load_history(
     spark: SparkSession, input_path: str, timings_path: str, output_path: str
 ) -> DataFrame:
     """Load record files, skipping corrupt ones, and imported timings into a Parquet table."""
-    records = run_records.parse_records(read_run_files(spark, input_path, run_records.RECORD_FILE))
-    history = run_history.with_imported(records, read_table(spark, timings_path, IMPORTED_TIMING))
-    return write_table(run_history.enrich(history), output_path, "parquet")
+    return write_table(read_history(spark, input_path, timings_path), output_path, "parquet")
 
 
 def load_stages(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load stage files of either shape, skipping corrupt ones, into a Parquet table."""
-    stages = run_records.parse_stages(read_run_files(spark, input_path, run_records.STAGES_FILE))
-    return write_table(stages, output_path, "parquet")
+    return write_table(read_stages(spark, input_path), output_path, "parquet")
 
 
 def complete_records(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmill.operators.reuse import materialize
+from flightmill.operators.execution import materialize
 from flightmill.plans import console_logs, event_logs
 from flightmill.sources.archives import read_lines
 from flightmill.sources.sinks import write_table

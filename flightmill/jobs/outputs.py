@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.errors import CheckFailed
-from flightmill.operators.reuse import materialize
+from flightmill.operators.execution import materialize
 from flightmill.plans import stored_outputs, verification
 from flightmill.plans.verification import ROUNDING_TOLERANCE, Contest
 from flightmill.schemas import REPORT_OUTPUT
@@ -66,7 +66,11 @@ def archive_outputs(
     return previews
 
 
+def read_outputs(spark: SparkSession, path: str) -> DataFrame:
+    """The complete rows of all outputs, typed by the declared schema of their job."""
+    return stored_outputs.typed_rows(read_lines(spark, path, REPORT_OUTPUT))
+
+
 def load_outputs(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load the outputs of both reports, with or without a header, into one typed Parquet table."""
-    lines = read_lines(spark, input_path, REPORT_OUTPUT)
-    return write_table(stored_outputs.typed_rows(lines), output_path, "parquet")
+    return write_table(read_outputs(spark, input_path), output_path, "parquet")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmill.functions import naming
 from flightmill.operators import sampling
-from flightmill.operators.reuse import materialize
+from flightmill.operators.execution import materialize, spread
 from flightmill.operators.validation import keep_valid
 from flightmill.plans import cleaning, quality
 from flightmill.schemas import RAW_FLIGHT
@@ -59,7 +59,7 @@ def replicate(
     spark: SparkSession, input_path: str, output_path: str, factors: Sequence[int] = REPLICA_FACTORS
 ) -> DataFrame:
     """Write exact multiples of a data set as CSV folders named flights_x<factor>."""
-    replicas = _replicas(read_table(spark, input_path), factors)
+    replicas = _replicas(spread(read_table(spark, input_path)), factors)
     _write_replicas(replicas, output_path)
     named = (rows.select(F.lit(name).alias("dataset"), "*") for name, rows in replicas.items())
     return reduce(DataFrame.unionByName, named)

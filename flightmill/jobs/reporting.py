@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.errors import CheckFailed
+from flightmill.operators.execution import materialize
 from flightmill.operators.ranking import Order
-from flightmill.operators.reuse import materialize
 from flightmill.plans import cleaning, dataset_files
 from flightmill.plans.airport_report import BY_AIRPORT_MONTH, airport_report
 from flightmill.plans.carrier_report import BY_AIRPORT, BY_ROUTE, carrier_report, file_order

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightmill.functions.parsing import parse_as
-from flightmill.operators.reuse import with_column_once
+from flightmill.operators.execution import with_column_once
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -29,8 +28,3 @@ def with_document(frame: DataFrame, name: str, text: Column, shape: T.DataType)
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(shape), STRICT_JSON)
     document = F.when(F.size("_pair") == 2, F.get("_pair", 0))
     return with_column_once(frame.withColumn("_pair", pair), name, document).drop("_pair")
-
-
-def typed_fields(document: Column, schema: T.StructType) -> list[Column]:
-    """The text fields of ``document`` as columns of their declared types."""
-    return [parse_as(document[field.name], field.dataType).alias(field.name) for field in schema]

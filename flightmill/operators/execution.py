@@ -1,4 +1,4 @@
-"""Computing something once when it is needed several times."""
+"""Control over where and how often Spark computes something."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan that has few splits among all cores, ahead of costly work on each row.
+
+    A large input has splits enough and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters may use freely.
 

@@ -1,17 +1,24 @@
 """Iterative graph computations as joins, each run until it has converged.
 
-Every step is stored in the shared folder, so lineage stays short and a lost executor costs at most
-the current step. Edges have the columns ``origin`` and ``dest``.
+Progress is stored in the shared folder, so lineage stays short and a lost executor costs only the
+last steps. Edges have the columns ``origin`` and ``dest``.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.arithmetic import total
+from flightmill.operators.execution import materialize
 from flightmill.operators.joins import broadcast_if_small
-from flightmill.operators.reuse import materialize
+
+# Scores move only this part of the way in each step. Full steps make them swing back and forth
+# between hubs and spokes, which can take twice as long to settle.
+STEP_SIZE = 0.85
+STEPS_PER_CHECK = 8
+EDGES_PER_TASK = 250_000
 
 
 def fewest_hops(edges: DataFrame, network: Sequence[str]) -> DataFrame:
@@ -38,12 +45,13 @@ def fewest_hops(edges: DataFrame, network: Sequence[str]) -> DataFrame:
     return reached
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
-    """The ``score`` and ``out_weight`` of every ``node`` of a graph whose edges have a ``weight``.
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """The ``out_weight`` and ``score`` of every ``node`` of a graph whose edges have a ``weight``.
 
-    Nodes without outgoing edges share their score among all nodes. The iteration stops when no
-    score moves by more than ``tolerance`` times the score that every node gets for free, which
-    bounds the relative error of each score by ``tolerance``.
+    Scores sum to 1, and nodes without outgoing edges share theirs among all nodes. That share and
+    the random jump give every node the same base score, to which the solution is proportional. So
+    the steps work with a base of 1, and the largest move in a step then bounds the relative error
+    of every score, which is brought below ``tolerance``.
     """
     edges = materialize(edges)
     ends = F.array(
@@ -53,34 +61,37 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5)
     nodes = materialize(
         edges.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("out_weight"))
     )
-    node_count = max(nodes.count(), 1)
-    free_score = (1 - damping) / node_count
+    node_count = nodes.count()
+    if not node_count:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    passed_on = STEP_SIZE * damping * F.col("weight") / F.col("out_weight")
     shares = broadcast_if_small(
-        edges.withColumnRenamed("origin", "node")
-        .join(nodes, "node")
-        .select("node", "dest", (F.col("weight") / F.col("out_weight")).alias("share"))
+        edges.join(nodes, F.col("origin") == F.col("node"))
+        .select("node", "dest", passed_on.alias("share"))
+        .union(nodes.select("node", "node", F.lit(1 - STEP_SIZE)))
     )
-
+    tasks = math.ceil(edges.count() / EDGES_PER_TASK)
     score = F.col("score")
-    scores = nodes.withColumns({"score": F.lit(1 / node_count), "before": F.lit(0.0)})
+    moved = [
+        (STEP_SIZE + F.sum(score * F.col("share"))).alias("score"),
+        F.max(F.when(F.col("node") == F.col("dest"), score)).alias("before"),
+    ]
+    scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
-        largest_move, stranded = scores.agg(
-            F.max(F.abs(score - F.col("before"))), total(F.when(F.col("out_weight") == 0, score))
+        scores = scores.coalesce(tasks)
+        for _ in range(STEPS_PER_CHECK):
+            scores = scores.join(shares, "node").groupBy(F.col("dest").alias("node")).agg(*moved)
+        scores = materialize(scores.join(nodes, "node"))
+        mass, passed_mass, largest_move = scores.agg(
+            F.sum(score),
+            damping * total(F.when(F.col("out_weight") > 0, score)),
+            F.max(F.abs(score - F.col("before"))) / STEP_SIZE,
         ).first()
-        if (largest_move or 0.0) <= tolerance * free_score:
-            return scores.drop("before")
-        inflows = scores.join(shares, "node").select(
-            F.col("dest").alias("node"), (score * F.col("share")).alias("inflow")
-        )
-        scores = materialize(
-            scores.unionByName(inflows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("out_weight").alias("out_weight"),
-                (free_score + damping * (stranded / node_count + total("inflow"))).alias("score"),
-                F.max(score).alias("before"),
-            )
-        )
+        if 2 * largest_move <= tolerance * (1 - largest_move):
+            return scores.select("node", "out_weight", (score / mass).alias("score"))
+        # In the solution, what is not passed along edges makes up exactly the base scores.
+        scores = scores.withColumn("score", score * (node_count / (mass - passed_mass)))
 
 
 def earliest_arrivals(

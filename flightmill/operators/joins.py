@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.arithmetic import BYTES_PER_MIB, total
-from flightmill.operators.reuse import materialize
+from flightmill.operators.execution import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.flightmill.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * BYTES_PER_MIB

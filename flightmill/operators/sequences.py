@@ -11,8 +11,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flightmill.operators.execution import materialize
 from flightmill.operators.joins import broadcast_if_small, join_on, look_up
-from flightmill.operators.reuse import materialize
 from flightmill.session import shuffle_width
 
 WINDOW_LIMIT_SETTING = "spark.flightmill.maxWindowRows"
@@ -53,12 +53,16 @@ class Sequences:
 
     def with_position(self, name: str) -> Self:
         """Add each row's place in its group, from 1."""
+        return self.with_total_before(name, F.lit(1), start=1)
+
+    def with_total_before(self, name: str, value: Column, start: int = 0) -> Self:
+        """Add ``start`` plus the sum of ``value`` over the earlier rows of the group."""
         return self._with_running(
             name,
-            in_block=F.count("*"),
-            of_block=F.count("*"),
+            in_block=F.sum(value),
+            of_block=F.sum(value),
             over_blocks=F.sum,
-            combine=lambda near, far: near + F.coalesce(far, F.lit(0)) + 1,
+            combine=lambda near, far: start + F.zeroifnull(near) + F.zeroifnull(far),
         )
 
     def with_last_before(self, name: str, value: Column) -> Self:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.coding import first_label
-from flightmill.operators.reuse import with_column_once
+from flightmill.operators.execution import with_column_once
 
 REJECT_REASON = "reject_reason"
 

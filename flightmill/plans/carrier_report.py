@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmill.functions.arithmetic import rounded, total
+from flightmill.functions.delays import DELAY_CAUSES, cause_total, dominant_cause
 from flightmill.operators.ranking import top_per_group
 
 BY_AIRPORT = ("carrier", "origin")
@@ -80,3 +81,28 @@ def top_airports(report: DataFrame, limit: int = TOP_AIRPORTS) -> DataFrame:
     """Each carrier's busiest airports in the report."""
     top = top_per_group(report, ["carrier"], [F.desc("flights"), "origin"], limit)
     return top.select("carrier", "position", "origin", "flights", "avg_arr_delay")
+
+
+def minutes_by_cause(unique: DataFrame) -> DataFrame:
+    """The delay minutes of each carrier, month and cause, from unique flights before labelling.
+
+    The reports give a flight only its largest cause. ``flights`` counts all that a cause touched
+    and ``flights_led`` those that the reports credit it with.
+    """
+    causes = [
+        F.struct(
+            F.lit(label).alias("cause"),
+            F.count_if(F.col(name) > 0).alias("flights"),
+            F.count_if(F.col("largest") == label).alias("flights_led"),
+            F.sum(name).alias("minutes"),
+            (F.sum(name) / F.sum(cause_total())).alias("minute_share"),
+        )
+        for name, label in DELAY_CAUSES.items()
+    ]
+    return (
+        unique.where(cause_total() > 0)
+        .withColumn("largest", dominant_cause())
+        .groupBy(F.col("op_unique_carrier").alias("carrier"), "month")
+        .agg(F.array(*causes).alias("causes"))
+        .select("carrier", "month", F.inline("causes"))
+    )

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.delays import (
@@ -27,16 +27,22 @@ KEY_CODES = ("op_unique_carrier", "origin", "dest")
 REQUIRED = (*KEY_CODES, "month", "cancelled")
 DELAYS = ("dep_delay", "arr_delay")
 
-# What a valid row says about its flight. Of several rows with one key, the least in this order wins.
+# What a valid row says about its flight. Of rows with one key, the least in this order wins.
 OUTCOME = ("month", *DELAYS, "cancelled", "cancellation_code", *DELAY_CAUSES)
 
 # A clean flight that has kept its key.
 KEYED_COLUMNS = (*FLIGHT_KEY, *(name for name in CLEAN_FLIGHT.names if name not in FLIGHT_KEY))
 
-AIRPORT_CODE = r"\A[A-Z]{3}\z"
+AIRPORT_CODE_LETTERS = 3
 CAUSE_TOLERANCE_MINUTES = 1
 
 
+def is_airport_code(code: Column) -> Column:
+    """Whether ``code`` is exactly three letters A-Z; several times faster than a pattern."""
+    letters = (code.substr(place + 1, 1).between("A", "Z") for place in range(AIRPORT_CODE_LETTERS))
+    return reduce(and_, letters, F.octet_length(code) == AIRPORT_CODE_LETTERS)
+
+
 def flight_rules(cause_tolerance: float = CAUSE_TOLERANCE_MINUTES) -> list[Rule]:
     """The reasons to reject a normalised flight, in the order in which they are tried."""
     cancelled = F.col("cancelled")
@@ -57,7 +63,7 @@ def flight_rules(cause_tolerance: float = CAUSE_TOLERANCE_MINUTES) -> list[Rule]
         Rule(
             "invalid_airport",
             "An airport code is not three letters",
-            ~(F.col("origin").rlike(AIRPORT_CODE) & F.col("dest").rlike(AIRPORT_CODE)),
+            ~(is_airport_code(F.col("origin")) & is_airport_code(F.col("dest"))),
         ),
         Rule(
             "inconsistent_cancellation",

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from flightmill.functions.arithmetic import total
 from flightmill.functions.clock import seconds_between
 from flightmill.functions.naming import MAPREDUCE_TOOL
+from flightmill.operators.execution import with_column_once
 from flightmill.operators.ranking import top_per_group
-from flightmill.operators.reuse import with_column_once
 from flightmill.plans.run_history import succeeded
 
 # The lines that Hive prints when a stage is launched, makes progress and is totalled, and when a

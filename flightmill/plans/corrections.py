@@ -8,6 +8,8 @@ that arrives later can thus be recognised, so the order and batching of the feed
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmill.functions.coding import decode
+from flightmill.operators.diff import diff_tables
 from flightmill.operators.joins import join_on, look_up
 from flightmill.operators.ranking import first_per_key
 from flightmill.operators.validation import REJECT_REASON, keep_rejected, keep_valid
@@ -16,9 +18,7 @@ from flightmill.plans.airport_report import BY_AIRPORT_MONTH
 from flightmill.schemas import BIGINT, FLIGHT_KEY, REPORTED_FLIGHT, STRING, TIMESTAMP, declare
 
 # What the table knows about the update behind a row; all null for a flight never updated.
-PROVENANCE = declare(
-    update_id=BIGINT, sent_at=TIMESTAMP, reject_reason=STRING, rejected_values=REPORTED_FLIGHT
-)
+PROVENANCE = declare(update_id=BIGINT, sent_at=TIMESTAMP, reject_reason=STRING, as_sent=STRING)
 
 
 def flight_month() -> Column:
@@ -37,7 +37,7 @@ def newer_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
     judged = cleaning.validate(updates.withColumn("values", F.struct(*REPORTED_FLIGHT.names)))
     offered = (
         cleaning.label(judged)
-        .withColumn("rejected_values", F.when(F.isnotnull(REJECT_REASON), F.col("values")))
+        .withColumn("as_sent", F.when(F.isnotnull(REJECT_REASON), F.to_json("values")))
         .select(*cleaning.KEYED_COLUMNS, *PROVENANCE.names, F.lit(True).alias("is_new"))
     )
     applied = _updated(stored).select(
@@ -55,7 +55,8 @@ def current_flights(stored: DataFrame) -> DataFrame:
 
 def rejected_updates(stored: DataFrame) -> DataFrame:
     """The winning updates that broke a rule, as they were sent."""
-    return keep_rejected(stored).select(REJECT_REASON, "update_id", "sent_at", "rejected_values.*")
+    rejected = keep_rejected(stored).withColumn("values", F.from_json("as_sent", REPORTED_FLIGHT))
+    return rejected.select(REJECT_REASON, "update_id", "sent_at", "values.*")
 
 
 def touched_groups(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -65,6 +66,25 @@ def touched_groups(before: DataFrame, after: DataFrame) -> DataFrame:
     return keep_valid(replaced.unionByName(changed)).select(*BY_AIRPORT_MONTH).distinct()
 
 
+def update_effects(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """How many clean flights the updates would add or remove, and how many change in each column.
+
+    Only the flights that have an update are cleaned.
+    """
+    updated_keys = cleaning.normalize_key(updates).select(*FLIGHT_KEY).distinct()
+    affected = look_up(cleaning.normalize_key(raw), updated_keys, FLIGHT_KEY, "left_semi")
+    stored = initial_rows(affected)
+    before, after = (
+        current_flights(rows).drop("update_id") for rows in (stored, newer_rows(stored, updates))
+    )
+    effects = {"only_in_baseline": "removed", "only_in_candidate": "added", "cell": "changed"}
+    return (
+        diff_tables(before, after, FLIGHT_KEY)
+        .groupBy(decode(F.col("difference"), effects).alias("effect"), "column_name")
+        .agg(F.count("*").alias("flights"))
+    )
+
+
 def mark_changed(old_report: DataFrame, new_report: DataFrame) -> DataFrame:
     """The new airport report, with ``changed`` true where the old one has no equal row."""
     unchanged = old_report.withColumn("changed", F.lit(False))

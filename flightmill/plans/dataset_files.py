@@ -4,21 +4,17 @@ Every function takes lines with the columns ``dataset``, ``file_name`` and ``lin
 that orders a file. Files may disagree on their header, and no line is trusted to be well-formed.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flightmill.functions import naming
 from flightmill.functions.arithmetic import mib, rounded, total
-from flightmill.functions.parsing import (
-    INTEGER,
-    is_decimal,
-    null_if_empty,
-    parse_as,
-    split_fields,
-)
+from flightmill.functions.parsing import INTEGER, is_decimal, null_if_empty, split_fields
+from flightmill.operators.columns import with_parsed
+from flightmill.operators.execution import materialize, with_column_once
 from flightmill.operators.joins import broadcast_if_small, look_up
-from flightmill.operators.reuse import materialize, with_column_once
 from flightmill.schemas import CLEAN_FLIGHT, DATASET_FILE, NARROW_CLEAN_FLIGHT
 
 # Types from the narrowest to the widest; each can hold all values of those before it.
@@ -27,24 +23,24 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 POSITIONAL_FIELDS = tuple(f"field_{place}" for place in range(1, len(CLEAN_FLIGHT) + 1))
 
 
-def with_headers(lines: DataFrame, order: str = "line_no") -> DataFrame:
-    """Add the ``names`` in the first line of each line's file, and whether the line ``is_data``."""
+def with_headers(lines: DataFrame, order: str = "line_no", **of_header: Column) -> DataFrame:
+    """Add the ``header`` of each line's file and whether the line ``is_data``.
+
+    ``of_header`` are further columns, computed from the header once per file.
+    """
     headers = lines.groupBy(*DATASET_FILE).agg(F.min_by("line", order).alias("header"))
-    named = headers.withColumn("names", split_fields(F.col("header")))
-    is_data = (F.col("line") != "") & (F.col("line") != F.col("header"))
-    return look_up(lines.drop(order), named, DATASET_FILE).withColumn("is_data", is_data)
+    headed = look_up(lines.drop(order), headers.withColumns(of_header), DATASET_FILE)
+    return headed.withColumn("is_data", (F.col("line") != "") & (F.col("line") != F.col("header")))
 
 
 def flights_by_header(lines: DataFrame, order: str = "line_no") -> DataFrame:
     """Typed flights, each column taken from where the file's own header puts it."""
-    data = with_headers(lines, order).where("is_data")
-
-    def column(field: T.StructField) -> Column:
-        place = F.array_position("names", field.name).cast("int")
-        return _typed(F.get("fields", place - 1), field)
-
+    names = split_fields(F.col("header"))
+    places = {name: F.array_position(names, name).cast("int") - 1 for name in CLEAN_FLIGHT.names}
+    data = with_headers(lines, order, **places).where("is_data")
+    texts = {name: F.get("fields", name) for name in places}
     split = with_column_once(data, "fields", split_fields(F.col("line")))
-    return split.select(*DATASET_FILE, *map(column, CLEAN_FLIGHT))
+    return _typed_flights(split, DATASET_FILE, texts)
 
 
 def flights_by_position(rows: DataFrame) -> DataFrame:
@@ -54,19 +50,17 @@ def flights_by_position(rows: DataFrame) -> DataFrame:
     """
     wide = dict(zip(CLEAN_FLIGHT.names, map(F.col, POSITIONAL_FIELDS)))
     narrow = dict(zip(NARROW_CLEAN_FLIGHT.names, map(F.col, POSITIONAL_FIELDS)))
-
-    def column(field: T.StructField) -> Column:
-        text = F.when(naming.is_narrow(F.col("dataset")), narrow.get(field.name))
-        return _typed(text.otherwise(wide[field.name]), field)
-
-    return rows.select("dataset", *map(column, CLEAN_FLIGHT)).where(F.isnotnull("month"))
+    is_narrow = naming.is_narrow(F.col("dataset"))
+    texts = {name: F.when(is_narrow, narrow.get(name)).otherwise(wide[name]) for name in wide}
+    return _typed_flights(rows, ["dataset"], texts).where(F.isnotnull("month"))
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """For each data set and column, the narrowest type that fits all of its values."""
     # Header and empty lines stay, without fields, so that a column without values is listed too.
     fields = F.when(F.col("is_data"), split_fields(F.col("line")))
-    cells = with_headers(lines).select("dataset", "names", fields.alias("fields"))
+    headed = with_headers(lines, names=split_fields(F.col("header")))
+    cells = headed.select("dataset", "names", fields.alias("fields"))
     values = cells.select("*", F.posexplode("names").alias("place", "column_name")).withColumn(
         "value", null_if_empty(F.get("fields", "place"))
     )
@@ -150,8 +144,9 @@ def _family(datasets: DataFrame) -> DataFrame:
     )
 
 
-def _typed(text: Column, field: T.StructField) -> Column:
-    return parse_as(null_if_empty(text), field.dataType).alias(field.name)
+def _typed_flights(rows: DataFrame, keys: Sequence[str], texts: Mapping[str, Column]) -> DataFrame:
+    typed = with_parsed(rows, CLEAN_FLIGHT, lambda name: null_if_empty(texts[name]))
+    return typed.select(*keys, *CLEAN_FLIGHT.names)
 
 
 def _type_rank(value: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmill.functions.arithmetic import total
 from flightmill.functions.coding import fingerprint
-from flightmill.operators.reuse import materialize
+from flightmill.operators.execution import materialize
 from flightmill.plans.cleaning import normalize_key
 from flightmill.schemas import FLIGHT_KEY
 

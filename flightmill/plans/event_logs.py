@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 from flightmill.functions.arithmetic import total
 from flightmill.functions.parsing import parse_decimal, parse_whole
 from flightmill.operators.documents import text_fields, with_document
+from flightmill.operators.execution import materialize
 from flightmill.operators.joins import look_up
-from flightmill.operators.reuse import materialize
 from flightmill.operators.sequences import Sequences
 from flightmill.schemas import BIGINT
 
@@ -146,6 +146,38 @@ def full_scans(stages: DataFrame, runs: DataFrame, share: float = FULL_SCAN_SHAR
     )
 
 
+def stage_occupancy(stages: DataFrame) -> DataFrame:
+    """How each run's time up to its last stage divides into start-up, stages and gaps.
+
+    Overlapping stages count once. Starts and ends are swept in time order, so stages are never
+    compared in pairs. Stages without a duration are ignored.
+    """
+    edges = F.array(
+        F.struct(F.col("start_s").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("end_s").alias("at"), F.lit(-1).alias("change")),
+    )
+    changes = (
+        stages.where(F.col("end_s") > F.col("start_s"))
+        .select("run_id", F.inline(edges))
+        .groupBy("run_id", "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    elapsed, running = F.col("at") - F.col("since"), F.col("running")
+    return (
+        Sequences.of(changes, ["run_id"], ["at"])
+        .with_total_before("running", F.col("change"))
+        .with_last_before("since", F.col("at"))
+        .to_frame()
+        .groupBy("run_id")
+        .agg(
+            F.min("at").alias("startup_s"),
+            total(F.when(running > 0, elapsed)).alias("busy_s"),
+            total(F.when(running == 0, elapsed)).alias("idle_s"),
+            F.max(running).alias("peak_stages"),
+        )
+    )
+
+
 def _of_kind(kind: str, value: Column) -> Column:
     return F.when(F.col("kind") == kind, value)
 

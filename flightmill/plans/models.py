@@ -1,7 +1,8 @@
 """Models of delays, trained with Spark ML.
 
-The delay models are linear in hashed features. Hashing needs no vocabulary, so an airport or
-carrier that training never saw, or a missing value, simply adds nothing to a prediction.
+The delay models are linear in hashed features. Hashing needs no vocabulary, so missing values and
+airports or carriers that training never saw need no special care. Flights with equal features are
+merged into one weighted example, so the cost of training stops growing with the number of flights.
 """
 
 from abc import ABC, abstractmethod
@@ -16,9 +17,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.clock import minute_of_day
+from flightmill.functions.arithmetic import total
 from flightmill.functions.delays import LATE_MINUTES, delay_band
-from flightmill.operators.reuse import materialize
+from flightmill.operators.execution import materialize
 from flightmill.plans.cleaning import unique_flights
 from flightmill.schemas import FLIGHT_KEY
 
@@ -26,10 +27,10 @@ FIRST_TEST_DAY = date(2024, 10, 1)
 TIMETABLE_EXTRAS = ("crs_elapsed_time", "distance")
 
 HASHED_FEATURES = 1 << 14
-TRAINING_PASSES = 20
+TRAINING_PASSES = 10
 
 # Shared among all training flights, so it holds back only the effects that few of them support.
-RIDGE_PENALTY = 25
+RIDGE_PENALTY = 20
 
 # A typical schedule allows this long for taxiing and climbing, plus the distance at this speed.
 GROUND_MINUTES = 45
@@ -51,16 +52,18 @@ def flown_flights(raw: DataFrame) -> DataFrame:
 class DelayModel(ABC):
     """Something to learn from :func:`flown_flights` by their timetable."""
 
+    learner: type[Estimator]
+
     # The estimate given when there was nothing to learn from.
     untrained_estimate: float
 
     @abstractmethod
-    def label(self) -> Column:
-        """The outcome to learn."""
+    def features(self) -> dict[str, Column]:
+        """What to learn from: text for categories, and numbers of about unit size."""
 
     @abstractmethod
-    def learner(self, flights: int) -> Estimator:
-        """The estimator for a training set of this many flights."""
+    def examples(self, flights: DataFrame) -> DataFrame:
+        """Flights with their features, merged into rows with a ``label`` and a ``weight``."""
 
     @abstractmethod
     def estimate(self) -> Column:
@@ -72,28 +75,32 @@ class DelayModel(ABC):
 
     def fit(self, training: DataFrame) -> PipelineModel | None:
         """Train on all of ``training``; None if it is empty."""
-        flights = training.count()
+        examples = materialize(self.examples(training.withColumns(self.features())))
+        flights = examples.agg(total("weight")).first()[0]
         if not flights:
             return None
-        features = _timetable_features()
         hasher = FeatureHasher(
-            inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+            inputCols=list(self.features()), outputCol="features", numFeatures=HASHED_FEATURES
+        )
+        learner = self.learner(
+            weightCol="weight",
+            regParam=RIDGE_PENALTY / flights,
+            standardization=False,
+            maxIter=TRAINING_PASSES,
         )
-        examples = training.withColumns({**features, "label": self.label().cast("double")})
-        return Pipeline(stages=[hasher, self.learner(flights)]).fit(examples)
+        return Pipeline(stages=[hasher, learner]).fit(examples)
 
     def predict(self, fitted: PipelineModel | None, flights: DataFrame) -> DataFrame:
         """Each flight's key, true outcome and prediction."""
         if fitted is None:
             return flights.select(*FLIGHT_KEY, *self.report(F.lit(self.untrained_estimate)))
-        scored = fitted.transform(flights.withColumns(_timetable_features()))
+        scored = fitted.transform(flights.withColumns(self.features()))
         return scored.select(*FLIGHT_KEY, *self.report(self.estimate()))
 
     def backtest(
         self, flights: DataFrame, first_test_day: date = FIRST_TEST_DAY
     ) -> tuple[PipelineModel | None, DataFrame]:
         """The model fitted to the flights before a day, and its predictions for the rest."""
-        flights = materialize(flights)
         is_past = F.col("fl_date") < first_test_day
         fitted = self.fit(flights.where(is_past))
         return fitted, self.predict(fitted, flights.where(~is_past))
@@ -102,33 +109,49 @@ class DelayModel(ABC):
 class LateDeparture(DelayModel):
     """The chance that a scheduled flight leaves late."""
 
+    learner = LogisticRegression
     untrained_estimate = 0.5
 
-    def label(self) -> Column:
-        return F.col("dep_delay") >= LATE_MINUTES
+    def features(self) -> dict[str, Column]:
+        hour = F.floor(F.col("crs_dep_time") / 100)
+        return {
+            "by_carrier": F.col("op_unique_carrier"),
+            "from_airport": F.col("origin"),
+            "on_weekday": F.weekday("fl_date").cast("string"),
+            "at_hour": hour.cast("string"),
+            "half_days_after_noon": hour / 12 - 1,
+        }
 
-    def learner(self, flights: int) -> Estimator:
-        penalty = RIDGE_PENALTY / flights
-        return LogisticRegression(regParam=penalty, standardization=False, maxIter=TRAINING_PASSES)
+    def examples(self, flights: DataFrame) -> DataFrame:
+        groups = flights.groupBy(*self.features(), _left_late().cast("double").alias("label"))
+        return groups.agg(F.count("*").alias("weight"))
 
     def estimate(self) -> Column:
         return vector_to_array(F.col("probability"))[1]
 
     def report(self, estimate: Column) -> list[Column]:
-        return [self.label().alias("late"), estimate.alias("late_probability")]
+        return [_left_late().alias("late"), estimate.alias("late_probability")]
 
 
 class ArrivalDelay(DelayModel):
     """The arrival delay, as the departure delay plus the minutes lost or made up afterwards."""
 
+    learner = LinearRegression
     untrained_estimate = 0.0
 
-    def label(self) -> Column:
-        return F.col("arr_delay") - F.col("dep_delay")
+    def features(self) -> dict[str, Column]:
+        slack = F.col("crs_elapsed_time") - F.col("distance") / MILES_PER_MINUTE - GROUND_MINUTES
+        return {
+            "by_carrier": F.col("op_unique_carrier"),
+            "from_airport": F.col("origin"),
+            "to_airport": F.col("dest"),
+            "slack_half_hours": F.round(slack / 30, 1),
+        }
 
-    def learner(self, flights: int) -> Estimator:
-        penalty = RIDGE_PENALTY / flights
-        return LinearRegression(regParam=penalty, standardization=False, maxIter=TRAINING_PASSES)
+    def examples(self, flights: DataFrame) -> DataFrame:
+        lost = F.avg(F.col("arr_delay") - F.col("dep_delay"))
+        groups = flights.groupBy(*self.features())
+        return groups.agg(lost.alias("label"), F.count("*").alias("weight"))
 
     def estimate(self) -> Column:
         return F.col("prediction")
@@ -162,16 +185,5 @@ def cluster_airports(profiles: DataFrame, clusters: int = AIRPORT_CLUSTERS) -> D
     return model.transform(points).drop("features")
 
 
-def _timetable_features() -> dict[str, Column]:
-    """Features known before the day of the flight; text is categorical, numbers are near 1."""
-    departure = minute_of_day(F.col("crs_dep_time"))
-    slack = F.col("crs_elapsed_time") - F.col("distance") / MILES_PER_MINUTE - GROUND_MINUTES
-    return {
-        "by_carrier": F.col("op_unique_carrier"),
-        "from_airport": F.col("origin"),
-        "to_airport": F.col("dest"),
-        "on_weekday": F.weekday("fl_date").cast("string"),
-        "at_hour": F.floor(departure / 60).cast("string"),
-        "half_days_after_noon": departure / 720 - 1,
-        "slack_half_hours": slack / 30,
-    }
+def _left_late() -> Column:
+    return F.col("dep_delay") >= LATE_MINUTES

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmill.functions.clock import minute_of_day
 from flightmill.functions.delays import dominant_cause
 from flightmill.operators import graph
-from flightmill.operators.reuse import materialize
+from flightmill.operators.execution import materialize
 from flightmill.operators.sequences import Sequences
 from flightmill.schemas import FLIGHT_KEY
 

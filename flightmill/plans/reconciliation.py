@@ -1,4 +1,4 @@
-"""Checking the two reports against each other."""
+"""Checking reports against each other."""
 
 from functools import reduce
 from operator import add
@@ -6,8 +6,12 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmill.functions import naming
 from flightmill.functions.delays import BANDS
-from flightmill.operators.joins import join_on
+from flightmill.operators.diff import diff_tables
+from flightmill.operators.execution import materialize
+from flightmill.operators.joins import join_on, look_up
+from flightmill.plans.carrier_report import BY_AIRPORT, carrier_report
 
 BAND_COUNTS = tuple(f"{band}_flights" for band in BANDS)
 
@@ -32,3 +36,18 @@ def unbalanced_airports(balance: DataFrame) -> DataFrame:
     """The airports of :func:`reconcile` whose flights are not all in a band or cancelled."""
     accounted = reduce(add, map(F.col, (*BAND_COUNTS, "cancelled_flights")))
     return balance.where(~(F.col("flights") == accounted).eqNullSafe(True))
+
+
+def replica_report_differences(flights: DataFrame) -> DataFrame:
+    """Where a replica's carrier report is not the full set's with its flights multiplied.
+
+    ``flights`` are those of all data sets, told apart by ``dataset``.
+    """
+    keys = ["dataset", *BY_AIRPORT]
+    factor = naming.replica_factor(F.col("dataset"))
+    reports = materialize(carrier_report(flights, keys))
+    actual = reports.where(factor.isNotNull())
+    replicas = actual.select("dataset", F.lit(naming.FULL_DATASET).alias("source")).distinct()
+    sources = reports.withColumnRenamed("dataset", "source")
+    expected = look_up(sources, replicas, ["source"], "inner").drop("source")
+    return diff_tables(expected.withColumn("flights", F.col("flights") * factor), actual, keys)

@@ -110,8 +110,9 @@ def batch_summaries(runs: DataFrame) -> DataFrame:
         add_seconds(last["recency"]["started_at"], last["wall_seconds"]).alias("finished_at"),
     )
     # A global aggregate has exactly one row.
-    newest = runs.agg(F.max_by("batch_id", recency()).alias("batch_id"), F.lit(True).alias("newest"))
-    return batches.join(F.broadcast(newest), "batch_id", "left").fillna({"newest": False})
+    newest = runs.agg(F.max_by("batch_id", recency()).alias("batch_id"))
+    marked = F.broadcast(newest.withColumn("newest", F.lit(True)))
+    return batches.join(marked, "batch_id", "left").fillna({"newest": False})
 
 
 def latest_runs(runs: DataFrame, keys: Sequence[str] = CONFIGURATION) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 
 from flightmill.functions.arithmetic import rounded
 from flightmill.functions.naming import MAPREDUCE_TOOL
-from flightmill.operators.documents import text_fields, typed_fields, with_document
+from flightmill.operators.columns import with_parsed
+from flightmill.operators.documents import text_fields, with_document
 from flightmill.plans.run_history import overhead_seconds
 from flightmill.schemas import RUN_RECORD, STORED_STAGE, TIMESTAMP
 
@@ -24,27 +25,20 @@ RECORD_FIELDS = T.StructType(
 
 def parse_records(files: DataFrame) -> DataFrame:
     """A run record for every record file that is one whole JSON object."""
-    shape = text_fields(RECORD_FIELDS.names)
-    return (
-        _documents(files, RECORD_FILE, shape)
-        .select("run_id", *typed_fields(F.col("document"), RECORD_FIELDS))
-        .withColumnRenamed("timestamp", "started_at")
-        .select(*RUN_RECORD.names)
-    )
+    documents = _documents(files, RECORD_FILE, text_fields(RECORD_FIELDS.names))
+    records = with_parsed(documents, RECORD_FIELDS, F.col("document").getField)
+    return records.withColumnRenamed("timestamp", "started_at").select(*RUN_RECORD.names)
 
 
 def parse_stages(files: DataFrame) -> DataFrame:
     """The stages in every stage file that is one whole JSON array of objects, of either shape."""
-    shape = T.ArrayType(text_fields(STORED_STAGE.names))
-    return (
-        _documents(files, STAGES_FILE, shape)
+    stages = (
+        _documents(files, STAGES_FILE, T.ArrayType(text_fields(STORED_STAGE.names)))
         .where(F.forall("document", F.isnotnull))
         .select("run_id", F.posexplode("document").alias("place", "stage"))
-        .select(
-            "run_id",
-            (F.col("place") + 1).alias("position"),
-            *typed_fields(F.col("stage"), STORED_STAGE),
-        )
+    )
+    return with_parsed(stages, STORED_STAGE, F.col("stage").getField).select(
+        "run_id", (F.col("place") + 1).alias("position"), *STORED_STAGE.names
     )
 
 
@@ -84,8 +78,9 @@ def complete_records(
         metrics = summaries.drop("run_id").columns
         found = suits_tool & F.isnotnull("log")
         taken = {name: F.when(found, F.col("log")[name]).otherwise(F.col(name)) for name in metrics}
+        logs = summaries.select("run_id", F.struct(*metrics).alias("log"))
         records = (
-            records.join(summaries.select("run_id", F.struct(*metrics).alias("log")), "run_id", "left")
+            records.join(logs, "run_id", "left")
             .withColumns({**taken, "from_logs": F.col("from_logs") | found})
             .drop("log")
         )

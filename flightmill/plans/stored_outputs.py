@@ -18,9 +18,10 @@ from flightmill.functions.parsing import (
     parse_integer,
     split_fields,
 )
+from flightmill.operators.columns import with_parsed
+from flightmill.operators.execution import with_column_once
 from flightmill.operators.joins import join_on
 from flightmill.operators.ranking import top_per_group
-from flightmill.operators.reuse import with_column_once
 from flightmill.operators.sequences import Sequences
 from flightmill.schemas import AIRPORT_JOB, CARRIER_JOB, REPORT_OF_JOB, REPORT_OUTPUT
 
@@ -72,15 +73,15 @@ def under_job_header(data: DataFrame, outputs: DataFrame) -> DataFrame:
 
 def typed_rows(lines: DataFrame) -> DataFrame:
     """The complete rows of both reports in one typed table; the other job's columns are null."""
-    split = _with_fields(lines)
-    rows = split.where(_has_all_fields() & F.get("fields", 2).rlike(DIGITS))
-    by_name: dict[str, list[Column]] = {}
-    for job, schema in REPORT_OF_JOB.items():
-        for place, field in enumerate(schema):
-            value = _typed(F.get("fields", place), field.dataType)
-            by_name.setdefault(field.name, []).append(F.when(F.col("job") == job, value))
-    columns = [F.coalesce(*values).alias(name) for name, values in by_name.items()]
-    return rows.select(*REPORT_OUTPUT, *columns)
+
+    def of_job(job: str) -> DataFrame:
+        schema = REPORT_OF_JOB[job]
+        split = _with_fields(lines.where(F.col("job") == job))
+        rows = split.where(_has_all_fields() & F.get("fields", 2).rlike(DIGITS))
+        texts = {name: F.get("fields", place) for place, name in enumerate(schema.names)}
+        return with_parsed(rows, schema, texts.get, _typed).select(*REPORT_OUTPUT, *schema.names)
+
+    return of_job(CARRIER_JOB).unionByName(of_job(AIRPORT_JOB), allowMissingColumns=True)
 
 
 def audit(lines: DataFrame) -> DataFrame:

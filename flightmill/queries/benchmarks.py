@@ -10,8 +10,13 @@ from flightmill.storage import scratch_folder
 
 def benchmark_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published timings: means of each configuration's newest batch, and imported ones."""
-    eligible = benchmarks.eligible_runs(load(spark, data_dir, "run_records"))
-    return benchmarks.results(eligible, load(spark, data_dir, "imported_timings"))
+    timings = load(spark, data_dir, "imported_timings")
+    return benchmarks.results(_eligible_runs(spark, data_dir), timings)
+
+
+def benchmark_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single runs behind the published timings."""
+    return benchmarks.newest_batch_runs(_eligible_runs(spark, data_dir))
 
 
 def timing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +71,10 @@ def fit_run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_statistics.run_time_model(load(spark, data_dir, "run_records"))
 
 
+def _eligible_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return benchmarks.eligible_runs(load(spark, data_dir, "run_records"))
+
+
 def _whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.with_imported(
         load(spark, data_dir, "run_records"), load(spark, data_dir, "imported_timings")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmill.jobs import reporting
-from flightmill.plans import dataset_files
+from flightmill.plans import dataset_files, reconciliation
 from flightmill.queries.tables import export_dataset_folders, load
 
 
@@ -25,3 +25,9 @@ def dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_dataset_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the samples are nested and the replicas are exact multiples of the full set."""
     return dataset_files.audit_family(load(spark, data_dir, "dataset_lines"))
+
+
+def replica_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a replica's carrier report is not that of the full set with its counts multiplied."""
+    flights = dataset_files.flights_by_header(load(spark, data_dir, "dataset_lines"))
+    return reconciliation.replica_report_differences(flights.dropna(subset="month"))

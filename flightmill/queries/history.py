@@ -15,7 +15,7 @@ RUN_IDENTITY = ("run_id", "batch_id", "started_at", *CONFIGURATION)
 def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs in all readable record files, followed by the imported timings."""
     files, timings = table_path(data_dir, "run_files"), table_path(data_dir, "imported_timings")
-    return history.load_history(spark, files, timings, scratch_folder(spark, "history")).select(
+    return history.read_history(spark, files, timings).select(
         *RUN_IDENTITY,
         "repetition",
         "status",
@@ -34,8 +34,7 @@ def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages in all readable stage files, as one timeline table."""
-    files = table_path(data_dir, "run_files")
-    return history.load_stages(spark, files, scratch_folder(spark, "stages"))
+    return history.read_stages(spark, table_path(data_dir, "run_files"))
 
 
 def complete_run_records(spark: SparkSession, data_dir: str) -> DataFrame:

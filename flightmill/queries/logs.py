@@ -25,6 +25,12 @@ def full_scan_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_logs.full_scans(stages, load(spark, data_dir, "run_records"))
 
 
+def stage_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each Spark run spent starting up, running stages and waiting between them."""
+    stages = event_logs.completed_stages(load(spark, data_dir, "event_log_lines"))
+    return event_logs.stage_occupancy(stages)
+
+
 def mapreduce_log_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every MapReduce stage with its task counts, times, I/O and outcome."""
     lines = table_path(data_dir, "run_log_lines")
@@ -41,6 +47,11 @@ def search_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return console_logs.search(load(spark, data_dir, "run_log_lines"), "error")
 
 
+def log_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 60 console lines of each run, noise included."""
+    return console_logs.search(load(spark, data_dir, "run_log_lines"), hide_noise=False, tail=60)
+
+
 def failed_run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed run with the last error in its console log."""
     return console_logs.failed_run_errors(

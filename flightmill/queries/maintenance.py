@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmill.jobs import corrections
 from flightmill.jobs.backfill import MonthlyTable, stage_by_month
-from flightmill.plans.corrections import mark_changed
-from flightmill.queries.tables import table_path
+from flightmill.plans import corrections as correction_plans
+from flightmill.queries.tables import load, table_path
 from flightmill.storage import scratch_folder
 
 
@@ -17,13 +17,20 @@ def merge_flight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.merge_updates(spark, updates, flights, scratch_folder(spark, "rejected"))
 
 
+def update_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flights the updates would add, remove and change, before anything is merged."""
+    raw, updates = load(spark, data_dir, "flights_raw"), load(spark, data_dir, "flight_updates")
+    return correction_plans.update_effects(raw, updates)
+
+
 def refresh_airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored airport report after all corrections, with the rows that they changed marked."""
     flights, report = scratch_folder(spark, "flights"), scratch_folder(spark, "report")
     corrections.store_flights(spark, table_path(data_dir, "flights_raw"), flights)
     old_report = corrections.refresh_airport_report(spark, flights, report)
     corrections.merge_updates(spark, table_path(data_dir, "flight_updates"), flights)
-    return mark_changed(old_report, corrections.refresh_airport_report(spark, flights, report))
+    new_report = corrections.refresh_airport_report(spark, flights, report)
+    return correction_plans.mark_changed(old_report, new_report)
 
 
 def resume_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ def report_cell_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.cell_differences(_aligned(spark, data_dir))
 
 
+def first_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five differences of every comparison that has any."""
+    return verification.first_differences(_aligned(spark, data_dir))
+
+
 def archive_report_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-row preview and the row count of every output, after archiving them all."""
     lines = table_path(data_dir, "report_lines")
@@ -32,8 +37,7 @@ def archive_report_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of all stored outputs, typed."""
-    lines = table_path(data_dir, "report_lines")
-    return outputs.load_outputs(spark, lines, scratch_folder(spark, "outputs"))
+    return outputs.read_outputs(spark, table_path(data_dir, "report_lines"))
 
 
 def audit_report_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

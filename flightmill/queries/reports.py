@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmill.jobs import adhoc, reporting
 from flightmill.plans import airport_report as airports
 from flightmill.plans import carrier_report as carriers
+from flightmill.plans.cleaning import unique_flights
 from flightmill.queries.tables import export_csv, export_dataset_folders, load, table_path
 from flightmill.storage import scratch_folder
 
@@ -97,3 +98,8 @@ def carrier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_airports_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's 25 busiest departure airports."""
     return carriers.top_airports(carriers.carrier_report(load(spark, data_dir, "flights_clean")))
+
+
+def delay_minutes_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay minutes of each carrier, month and cause, which counting flights hides."""
+    return carriers.minutes_by_cause(unique_flights(load(spark, data_dir, "flights_raw")))

@@ -1,5 +1,5 @@
 WITH taken AS (
-    SELECT *, false AS imported FROM {{published_runs}}
+    SELECT *, false AS imported FROM {{benchmark_runs}}
     UNION ALL BY NAME
     SELECT *, true AS imported FROM imported_timings
 )

@@ -7,8 +7,8 @@ stages AS (
     FROM events WHERE kind = 'StageCompleted'
 ), counters AS (
     SELECT run_id, line_no, substr(counter ->> 'Name', 18) AS name,
-           try_cast(regexp_extract(counter ->> 'Value', '^' || {{decimal_pattern}} || '$') AS DOUBLE)
-               AS value
+           try_cast(regexp_extract(counter ->> 'Value', '^' || {{decimal_pattern}} || '$')
+                    AS DOUBLE) AS value
     FROM (SELECT *, unnest(json_extract(info, '$.Accumulables[*]')) AS counter FROM stages)
     WHERE starts_with(counter ->> 'Name', 'internal.metrics.')
 ), metrics AS (

@@ -2,7 +2,8 @@ WITH split AS (
     SELECT batch_id, job, dataset, tool,
            [nullif(x, '') FOR x IN string_split(line, ',')] AS t,
            [try_cast(regexp_extract(x, '^[+-]?[0-9]+$') AS BIGINT) FOR x IN t] AS i,
-           [try_cast(regexp_extract(x, '^' || {{decimal_pattern}} || '$') AS DOUBLE) FOR x IN t] AS d
+           [try_cast(regexp_extract(x, '^' || {{decimal_pattern}} || '$') AS DOUBLE)
+            FOR x IN t] AS d
     FROM report_lines
     WHERE regexp_full_match(split_part(line, ',', 3), '[0-9]+')
 )

@@ -1,0 +1,15 @@
+WITH stages AS MATERIALIZED (
+    SELECT run_id, start_s, end_s,
+           max(end_s) OVER (PARTITION BY run_id ORDER BY start_s, line_no
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+    FROM {{event_log_stages}}
+    WHERE end_s > start_s
+)
+SELECT run_id, min(start_s) AS startup_s,
+       sum(greatest(end_s - greatest(start_s, covered), 0)) AS busy_s,
+       sum(greatest(start_s - covered, 0)) AS idle_s,
+       max((SELECT count(*) FROM stages o
+            WHERE o.run_id = s.run_id AND o.start_s <= s.start_s AND s.start_s < o.end_s))
+           AS peak_stages
+FROM stages s
+GROUP BY run_id

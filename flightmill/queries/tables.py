@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmill.operators.execution import spread
 from flightmill.schemas import DATASET_FILE
 from flightmill.sources.archives import write_lines
 from flightmill.sources.sinks import write_table
@@ -21,7 +22,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:
     """Copy a table to a scratch folder as CSV, the form in which flights are delivered."""
     folder = scratch_folder(spark, name)
-    write_table(load(spark, data_dir, name), folder, "csv")
+    write_table(spread(load(spark, data_dir, name)), folder, "csv")
     return folder
 
 

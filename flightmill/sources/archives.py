@@ -10,14 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightmill.operators.execution import materialize
 from flightmill.operators.joins import look_up
-from flightmill.operators.reuse import materialize
 from flightmill.sources.tables import COLUMNAR_FORMATS, detect_format, read_table
 from flightmill.storage import path_depth
 
 FILE_PATH = "file_path"
 PLACE = "place"
 
+# What identifies, within a text, the run of lines that one task reads.
+SPLIT = ("part_no", "file_block_start")
+
 # The folder name that Spark gives an empty partition value.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,7 +28,7 @@ EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 def with_levels(
     rows: DataFrame, root: str, levels: Sequence[str], pattern: str = "*"
 ) -> DataFrame:
-    """Add the level names to rows that carry their ``file_path``.
+    """Add the level names and the file's ``part_no`` to rows that carry their ``file_path``.
 
     Paths are taken apart once per file, not once per row. Files above the last level are left out.
     """
@@ -37,7 +40,10 @@ def with_levels(
         for depth, level in enumerate(levels, path_depth(spark, root))
     ]
     files = _tree_reader(spark, pattern).format("binaryFile").load(root)
-    return look_up(rows, files.select(path, *named).dropna(), [FILE_PATH], "inner")
+    # Shorter names first, so that part 10 follows part 9.
+    in_order = Window.partitionBy(*levels).orderBy(F.length(FILE_PATH), FILE_PATH)
+    parts = files.select(path, *named).dropna().withColumn("part_no", F.row_number().over(in_order))
+    return look_up(rows, parts, [FILE_PATH], "inner").drop(FILE_PATH)
 
 
 def scan_lines(
@@ -48,13 +54,15 @@ def scan_lines(
     Large files are split between tasks. Places are only comparable within one scan; use
     :func:`read_lines` for line numbers.
     """
-    path = F.col(f"_metadata.{FILE_PATH}")
-    # Shorter names first, so that part 10 follows part 9.
-    split = F.struct(F.length(path).alias("name_length"), path, "_metadata.file_block_start")
-    place = F.struct(split.alias("split"), F.monotonically_increasing_id().alias("row"))
     lines = _tree_reader(spark, pattern).text(root)
-    placed = lines.select(path, place.alias(PLACE), F.col("value").alias("line"))
-    return with_levels(placed, root, levels, pattern).select(*levels, PLACE, "line")
+    located = lines.select(
+        f"_metadata.{FILE_PATH}",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    place = F.struct(*SPLIT, "row").alias(PLACE)
+    return with_levels(located, root, levels, pattern).select(*levels, place, "line")
 
 
 def read_lines(
@@ -66,13 +74,13 @@ def read_lines(
 
     scanned = scan_lines(spark, path, levels, pattern)
     lines = materialize(scanned.select(*levels, f"{PLACE}.*", "line"))
-    splits = lines.groupBy(*levels, "split").agg(
+    splits = lines.groupBy(*levels, *SPLIT).agg(
         F.count("*").alias("lines"), F.max("row").alias("last_row")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy(*levels).orderBy("split"))
-    shifts = splits.select("split", (last_line_no - F.col("last_row")).alias("shift"))
+    last_line_no = F.sum("lines").over(Window.partitionBy(*levels).orderBy(*SPLIT))
+    shifts = splits.select(*levels, *SPLIT, (last_line_no - F.col("last_row")).alias("shift"))
     line_no = (F.col("row") + F.col("shift")).alias("line_no")
-    return look_up(lines, shifts, ["split"]).select(*levels, line_no, "line")
+    return look_up(lines, shifts, [*levels, *SPLIT]).select(*levels, line_no, "line")
 
 
 def read_whole_files(

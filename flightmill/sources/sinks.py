@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from flightmill.operators.ranking import Order
-from flightmill.sources.tables import CSV_READ_OPTIONS
+from flightmill.sources.tables import READ_OPTIONS
 
 # Null is an empty field, empty text is quoted, and padding is kept.
 CSV_WRITE_OPTIONS = {
@@ -22,7 +22,6 @@ WRITE_OPTIONS = {
     "csv": {**CSV_WRITE_OPTIONS, **TIME_OPTIONS},
     "json": {"ignoreNullFields": "false", **TIME_OPTIONS},
 }
-READ_OPTIONS = {"csv": CSV_READ_OPTIONS}
 
 
 def write_table(

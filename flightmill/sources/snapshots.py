@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightmill.operators.execution import materialize
 from flightmill.operators.joins import look_up
-from flightmill.operators.reuse import materialize
 from flightmill.storage import create_control_file, join_path, read_control_file, visible_names
 
 PART = "table_part"
 
+# Spark skips these names, so a plain read of the root fails instead of mixing versions.
+DATA_FOLDER = "_data"
+VERSIONS_FOLDER = "_versions"
+
 
 @dataclass(frozen=True, eq=False)
 class SnapshotTable:
@@ -91,9 +95,9 @@ class SnapshotTable:
         kept = range(max(self.version() - keep_versions, 0) + 1, self.version() + 1)
         used = {name for version in kept for name in self._snapshot(version)["folders"].values()}
         present = (
-            join_path("data", write, part)
-            for write in visible_names(self.spark, join_path(self.root, "data"))
-            for part in visible_names(self.spark, join_path(self.root, "data", write))
+            join_path(DATA_FOLDER, write, part)
+            for write in visible_names(self.spark, join_path(self.root, DATA_FOLDER))
+            for part in visible_names(self.spark, join_path(self.root, DATA_FOLDER, write))
         )
         return [join_path(self.root, folder) for folder in present if folder not in used]
 
@@ -103,7 +107,7 @@ class SnapshotTable:
 
     @property
     def _versions_folder(self) -> str:
-        return join_path(self.root, "versions")
+        return join_path(self.root, VERSIONS_FOLDER)
 
     def _snapshot(self, version: int | None = None) -> dict[str, Any]:
         version = self.version() if version is None else version
@@ -116,7 +120,7 @@ class SnapshotTable:
         return reader.parquet(*(join_path(self.root, folder) for folder in folders))
 
     def _write_parts(self, rows: DataFrame) -> dict[str, str]:
-        folder = join_path("data", uuid.uuid4().hex)
+        folder = join_path(DATA_FOLDER, uuid.uuid4().hex)
         location = join_path(self.root, folder)
         rows.withColumn(PART, self._part).write.partitionBy(PART).parquet(location)
         return {part: join_path(folder, part) for part in visible_names(self.spark, location)}

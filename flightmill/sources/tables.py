@@ -1,18 +1,22 @@
-"""Reading tables kept as CSV, JSON lines, Parquet or ORC."""
+"""Reading tables kept as CSV, JSON lines, Parquet or ORC, and versioned tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightmill.functions.parsing import parse_as
-from flightmill.operators.documents import text_fields
+from flightmill.functions.parsing import exact_carrier, finite, parse_as, whole
+from flightmill.sources.snapshots import SnapshotTable
 from flightmill.storage import first_file_name
 
 COLUMNAR_FORMATS = ("parquet", "orc")
 
 # RFC 4180 quoting. Naming a null marker that never occurs leaves a quoted empty field as empty
 # text, while a bare empty field is still null. Every file's header is checked.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0", "enforceSchema": "false"}
+READ_OPTIONS = {
+    "csv": {"header": "true", "escape": '"', "nullValue": "\0", "enforceSchema": "false"}
+}
 
 
 def detect_format(spark: SparkSession, path: str) -> str:
@@ -28,35 +32,63 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     text, so values survive a rewrite unchanged. The files of one folder must agree on their header;
     :mod:`flightmill.plans.dataset_files` reads folders that do not.
     """
+    if (versioned := SnapshotTable(spark, path)).version():
+        return versioned.read()
     file_format = detect_format(spark, path)
-    reader = spark.read.format(file_format)
-    if file_format == "csv":
-        reader = reader.options(**CSV_READ_OPTIONS)
+    reader = spark.read.format(file_format).options(**READ_OPTIONS.get(file_format, {}))
     if schema is None:
         return reader.load(path)
-    if file_format == "json":
-        reader = reader.schema(text_fields(schema.names))
+    if file_format == "csv":
+        reader = reader.schema(stored_schema(file_format, schema, reader.load(path).columns))
+    elif file_format == "json":
+        reader = reader.schema(stored_schema(file_format, schema, schema.names))
     return conform(reader.load(path), schema)
 
 
+def stored_schema(file_format: str, declared: T.StructType, names: Sequence[str]) -> T.StructType:
+    """The types in which to read the columns ``names`` before :func:`conform` narrows them.
+
+    Exports often write whole numbers as ``1.0``, which a reader of integers would reject.
+    """
+    kinds = {field.name: field.dataType for field in declared}
+
+    def stored(name: str) -> T.DataType:
+        kind = kinds.get(name.lower(), T.StringType())
+        if file_format == "json":
+            return T.StringType()
+        is_whole_text = file_format == "csv" and isinstance(kind, T.IntegralType)
+        return exact_carrier(kind) if is_whole_text else kind
+
+    return T.StructType([T.StructField(name, stored(name)) for name in names])
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV of unknown types, paying one more full scan to infer them."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path, inferSchema=True)
+    return spark.read.options(**READ_OPTIONS["csv"]).csv(path, inferSchema=True)
 
 
 def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """Convert the columns that ``schema`` declares; unreadable values become null."""
     declared = {field.name: field.dataType for field in schema}
-    converted = {}
-    for field in frame.schema:
-        kind = declared.get(field.name.lower(), field.dataType)
-        if kind != field.dataType:
-            value = F.col(field.name)
-            is_text = isinstance(field.dataType, T.StringType)
-            converted[field.name] = parse_as(value, kind) if is_text else value.try_cast(kind)
-    return frame.withColumns(converted)
+    return frame.withColumns(
+        {
+            field.name: _convert(F.col(field.name), field.dataType, declared[field.name.lower()])
+            for field in frame.schema
+            if field.name.lower() in declared
+        }
+    )
 
 
 def as_text(frame: DataFrame) -> DataFrame:
     """Every column as the text that a CSV file would hold."""
     return frame.withColumns({name: F.col(name).cast("string") for name in frame.columns})
+
+
+def _convert(value: Column, stored: T.DataType, declared: T.DataType) -> Column:
+    if isinstance(stored, T.StringType):
+        return parse_as(value, declared)
+    if isinstance(declared, T.DoubleType):
+        return finite(value.cast(declared))
+    if isinstance(declared, T.IntegralType) and stored != declared:
+        return whole(value, declared)
+    return value if stored == declared else value.try_cast(declared)

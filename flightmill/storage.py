@@ -52,7 +52,7 @@ def path_depth(spark: SparkSession, folder: str) -> int:
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that Spark would not skip; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
+    if not file_system.isDirectory(path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))
     return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))

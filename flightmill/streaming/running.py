@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from flightmill.operators.documents import text_fields
 from flightmill.sources.snapshots import SnapshotTable
-from flightmill.sources.tables import COLUMNAR_FORMATS, CSV_READ_OPTIONS, conform
+from flightmill.sources.tables import READ_OPTIONS, conform, stored_schema
 from flightmill.storage import join_path
 
 CHECKPOINT_FOLDER = "_checkpoint"
 POLL_SECONDS = 1
 
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -35,14 +37,13 @@ class Arrivals:
 
     def read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         """The rows of the files that arrive at ``path``, as a stream."""
-        reader = spark.readStream.format(self.file_format)
+        reader = (
+            spark.readStream.format(self.file_format)
+            .schema(stored_schema(self.file_format, schema, schema.names))
+            .options(**READ_OPTIONS.get(self.file_format, {}), maxFileAge=ANY_FILE_AGE)
+        )
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if self.file_format == "csv":
-            reader = reader.options(**CSV_READ_OPTIONS)
-        stored = schema if self.file_format in COLUMNAR_FORMATS else text_fields(schema.names)
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = reader.schema(stored).option("maxFileAge", "36500d")
         return conform(reader.load(_as_glob(path)), schema)
 
     def run(self, *writers: DataStreamWriter) -> None:

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -29,7 +31,9 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
     """Rows as tuples, in an order that floating-point noise does not change."""
-    rows = result.collect() if isinstance(result, DataFrame) else result
+    rows = result
+    if isinstance(result, DataFrame):
+        rows = zip(*(column.to_pylist() for column in result.toArrow().columns))
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) if not isinstance(value, float) else "" for value in row]
@@ -56,6 +60,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(actual, expected.fetchall())
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
