@@ -73,7 +73,8 @@ def complete_records(
             read_lines(spark, console_logs_path, RUN, console_pattern)
         ),
     )
-    return write_table(completed, output_path, "json")
+    # The output may be the input, which must be read to its end before it is replaced.
+    return write_table(materialize(completed), output_path, "json")
 
 
 def merge_run_files(

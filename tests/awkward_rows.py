@@ -1,4 +1,4 @@
-"""Rows on the edges of every rule. All of them, the corrupt text included, are made up for tests."""
+"""Rows on the edges of every rule. All, the corrupt text included, are made up for the tests."""
 
 import json
 from datetime import datetime
