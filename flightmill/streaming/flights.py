@@ -7,8 +7,9 @@ from flightmill.operators.validation import REJECT_REASON
 from flightmill.plans import cleaning
 from flightmill.plans.corrections import flight_month
 from flightmill.schemas import FLIGHT_KEY, FLIGHT_UPDATE, RAW_FLIGHT
+from flightmill.session import suggested
 from flightmill.sources.snapshots import SnapshotTable
-from flightmill.streaming.running import Arrivals, appending, upserting
+from flightmill.streaming.running import STATE_ON_DISK, Arrivals, appending, upserting
 
 STATE_COLUMNS = ("dep_delay", "arr_delay", "cancelled", "diverted", "cancellation_code")
 
@@ -27,10 +28,11 @@ def stream_clean_flights(
     """
     raw = arrivals.read(spark, input_path, RAW_FLIGHT)
     labelled = cleaning.label(cleaning.valid_flights(raw)).select(*cleaning.KEYED_COLUMNS)
-    arrivals.run(
-        appending(labelled.dropDuplicates(list(FLIGHT_KEY)), output_path),
-        appending(cleaning.rejected_flights(raw), quarantine_path),
-    )
+    with suggested(spark, STATE_ON_DISK):
+        arrivals.run(
+            appending(labelled.dropDuplicates(list(FLIGHT_KEY)), output_path),
+            appending(cleaning.rejected_flights(raw), quarantine_path),
+        )
     return spark.read.schema(labelled.schema).parquet(output_path)
 
 
@@ -48,7 +50,8 @@ def stream_feed_quality(
         .agg(F.count("*").alias("updates"), F.max("sent_at").alias("last_sent_at"))
     )
     table = SnapshotTable(spark, table_path)
-    arrivals.run(upserting(counts, table, day))
+    with suggested(spark, STATE_ON_DISK):
+        arrivals.run(upserting(counts, table, day))
     return table.read()
 
 
@@ -68,5 +71,6 @@ def stream_flight_states(
         )
     )
     table = SnapshotTable(spark, table_path, flight_month())
-    arrivals.run(upserting(states, table, FLIGHT_KEY))
+    with suggested(spark, STATE_ON_DISK):
+        arrivals.run(upserting(states, table, FLIGHT_KEY))
     return table.read()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from flightmill.plans import event_logs
 from flightmill.plans.event_logs import JOB_END, JOB_START
 from flightmill.schemas import LOG_LINE
+from flightmill.session import suggested
 from flightmill.sources.snapshots import SnapshotTable
-from flightmill.streaming.running import Arrivals, upserting
+from flightmill.streaming.running import STATE_ON_DISK, Arrivals, upserting
 
 
 def run_progress(lines: DataFrame) -> DataFrame:
@@ -50,5 +51,6 @@ def stream_run_progress(
     month = F.regexp_extract("run_id", r"\A([0-9]{6})[0-9]{2}-", 1).try_cast("int")
     table = SnapshotTable(spark, table_path, F.zeroifnull(month))
     progress = run_progress(arrivals.read(spark, input_path, LOG_LINE))
-    arrivals.run(upserting(progress, table, ["run_id"]))
+    with suggested(spark, STATE_ON_DISK):
+        arrivals.run(upserting(progress, table, ["run_id"]))
     return table.read()

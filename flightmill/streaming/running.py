@@ -22,6 +22,15 @@ POLL_SECONDS = 1
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# For state with an entry per flight, update or run, which outgrows the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Arrivals:
