@@ -1,8 +1,5 @@
 """The vocabulary of delays: causes, cancellation codes and bands."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +13,7 @@ DELAY_CAUSES = {
     "security_delay": "DELAY_SECURITY",
     "late_aircraft_delay": "DELAY_LATE_AIRCRAFT",
 }
+CAUSE_TOTAL = " + ".join(DELAY_CAUSES)
 
 # Cancellation codes as carriers report them, and their labels.
 CANCELLATION_CAUSES = {
@@ -35,7 +33,7 @@ VERY_LATE_MINUTES = 60
 
 def cause_total() -> Column:
     """The minutes that a normalised flight attributes to all causes together."""
-    return reduce(add, map(F.col, DELAY_CAUSES))
+    return F.expr(CAUSE_TOTAL)
 
 
 def dominant_cause() -> Column:

@@ -6,8 +6,9 @@ last steps. Edges have the columns ``origin`` and ``dest``.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmill.functions.arithmetic import total
@@ -24,25 +25,42 @@ EDGES_PER_TASK = 250_000
 def fewest_hops(edges: DataFrame, network: Sequence[str]) -> DataFrame:
     """The least number of ``hops`` between all connected nodes of each value of ``network``.
 
-    A breadth-first search from all nodes at once: only the pairs found last are extended.
+    A breadth-first search from all nodes at once. The origins that have reached a node are bits in
+    64-bit words, so a step moves one row per node and word; pairs are only spelt out at the end.
     """
-    pair = [*network, "origin", "dest"]
-    distinct = F.col("origin") != F.col("dest")
-    links = materialize(edges.select(*pair).where(distinct).distinct())
-    onward = broadcast_if_small(links.withColumnRenamed("origin", "via"))
-    reached, hops = links.withColumn("hops", F.lit(1)), 1
-    while not (frontier := reached.where(F.col("hops") == hops)).isEmpty():
-        hops += 1
-        extended = (
-            frontier.withColumnRenamed("dest", "via")
-            .join(onward, [*network, "via"])
-            .where(distinct)
-            .select(*pair, F.lit(hops).alias("hops"))
-        )
-        reached = materialize(
-            reached.unionByName(extended).groupBy(*pair).agg(F.min("hops").alias("hops"))
+    links = materialize(edges.select(*network, "origin", "dest").distinct())
+    onward = broadcast_if_small(links.withColumnRenamed("origin", "node"))
+    number = F.row_number().over(Window.partitionBy(*network).orderBy("origin"))
+    origins = materialize(
+        links.select(*network, "origin")
+        .distinct()
+        .withColumn("number", number)
+        .selectExpr("* EXCEPT (number)", "number DIV 64 AS word", "1L << (number % 64) AS bit")
+    )
+
+    state = origins.selectExpr(*network, "origin AS node", "word", "bit AS seen", "bit AS fresh")
+    levels = []
+    while True:
+        carried = state.where("fresh <> 0").join(onward, [*network, "node"])
+        arriving = carried.selectExpr(*network, "dest AS node", "word", "0L AS seen", "fresh")
+        seen, offered = F.bit_or("seen"), F.bit_or("fresh")
+        state = materialize(
+            state.unionByName(arriving)
+            .groupBy(*network, "node", "word")
+            .agg(
+                seen.bitwiseOR(offered).alias("seen"),
+                offered.bitwiseAND(F.bitwise_not(seen)).alias("fresh"),
+            )
         )
-    return reached
+        levels.append(state.where("fresh <> 0").withColumn("hops", F.lit(len(levels) + 1)))
+        if levels[-1].isEmpty():
+            break
+    return (
+        reduce(DataFrame.unionByName, levels)
+        .join(broadcast_if_small(origins), [*network, "word"])
+        .where("fresh & bit <> 0")
+        .select(*network, "origin", F.col("node").alias("dest"), "hops")
+    )
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
@@ -66,11 +84,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
         return nodes.withColumn("score", F.lit(0.0))
 
     passed_on = STEP_SIZE * damping * F.col("weight") / F.col("out_weight")
-    shares = broadcast_if_small(
+    shares = materialize(
         edges.join(nodes, F.col("origin") == F.col("node"))
         .select("node", "dest", passed_on.alias("share"))
         .union(nodes.select("node", "node", F.lit(1 - STEP_SIZE)))
     )
+    shares = broadcast_if_small(shares)
     tasks = math.ceil(edges.count() / EDGES_PER_TASK)
     score = F.col("score")
     moved = [

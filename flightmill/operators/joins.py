@@ -24,14 +24,13 @@ def join_on(
     return joined.drop(*twins.values())
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute a join side, measure it, and mark it for broadcast only if it is under the limit.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a materialized join side, and mark it for broadcast only if it is under the limit.
 
     A larger side is joined by sort and merge. Having been stored, it reaches that join through a
     shuffle of its own, which is what lets adaptive execution split the other side's hot keys.
     """
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    stored = materialize(frame)
+    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     size = stored.agg(total(row_bytes)).first()[0]
     return stored.hint("broadcast" if size <= int(limit) else "merge")
@@ -41,4 +40,4 @@ def look_up(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join a large frame to a table that is usually, but not provably, small."""
-    return join_on(frame, broadcast_if_small(table), keys, how)
+    return join_on(frame, broadcast_if_small(materialize(table)), keys, how)

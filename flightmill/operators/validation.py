@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.coding import first_label
@@ -12,18 +12,18 @@ from flightmill.operators.execution import with_column_once
 REJECT_REASON = "reject_reason"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Rule:
-    """A named reason to reject a row. Where ``broken`` is null, the row passes."""
+    """A named reason to reject a row. ``broken`` is a SQL condition; null lets the row pass."""
 
     name: str
     description: str
-    broken: Column
+    broken: str
 
 
 def tag_first_failure(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``reject_reason``: the first rule that the row breaks, or null."""
-    reason = first_label({rule.name: rule.broken for rule in rules})
+    reason = first_label({rule.name: F.expr(rule.broken) for rule in rules})
     return with_column_once(frame, REJECT_REASON, reason)
 
 

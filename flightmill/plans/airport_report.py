@@ -12,7 +12,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.functions.arithmetic import rounded, total
+from flightmill.functions.arithmetic import rounded
 from flightmill.functions.delays import BANDS, clean_cause, delay_band
 from flightmill.operators.ranking import top_per_group
 
@@ -113,12 +113,11 @@ def _cause_order() -> list[Column]:
 
 
 def _band_measures(band: str) -> list[Column]:
-    def summed(counter: str) -> Column:
-        return total(F.when((F.col("code_no") == 0) & (F.col("band") == band), F.col(counter)))
-
-    measures = (
-        summed("flights"),
-        rounded(F.try_divide(summed("dep_delay_sum"), summed("flights")), 2),
-        rounded(F.try_divide(summed("arr_delay_sum"), summed("arr_delay_count")), 2),
+    counts_here = (F.col("code_no") == 0) & (F.col("band") == band)
+    flights, dep_delay, arr_delay, arrivals = (
+        F.sum(F.when(counts_here, F.col(counter)))
+        for counter in ("flights", "dep_delay_sum", "arr_delay_sum", "arr_delay_count")
     )
+    means = (rounded(dep_delay / flights, 2), rounded(arr_delay / arrivals, 2))
+    measures = (F.zeroifnull(flights), *means)
     return [value.alias(f"{band}_{name}") for name, value in zip(BAND_MEASURES, measures)]

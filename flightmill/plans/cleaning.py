@@ -1,15 +1,13 @@
 """From raw flight records to the clean data set: normalise, validate, deduplicate, label."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.delays import (
+    CAUSE_TOTAL,
     DELAY_CAUSES,
-    cause_total,
     decode_cancellation,
     dominant_cause,
 )
@@ -33,54 +31,43 @@ OUTCOME = ("month", *DELAYS, "cancelled", "cancellation_code", *DELAY_CAUSES)
 # A clean flight that has kept its key.
 KEYED_COLUMNS = (*FLIGHT_KEY, *(name for name in CLEAN_FLIGHT.names if name not in FLIGHT_KEY))
 
-AIRPORT_CODE_LETTERS = 3
+AIRPORT_CODE = r"\A[A-Z]{3}\z"
 CAUSE_TOLERANCE_MINUTES = 1
 
-
-def is_airport_code(code: Column) -> Column:
-    """Whether ``code`` is exactly three letters A-Z; several times faster than a pattern."""
-    letters = (code.substr(place + 1, 1).between("A", "Z") for place in range(AIRPORT_CODE_LETTERS))
-    return reduce(and_, letters, F.octet_length(code) == AIRPORT_CODE_LETTERS)
-
-
-def flight_rules(cause_tolerance: float = CAUSE_TOLERANCE_MINUTES) -> list[Rule]:
-    """The reasons to reject a normalised flight, in the order in which they are tried."""
-    cancelled = F.col("cancelled")
-    has_code = F.col("cancellation_code").isNotNull()
-    unexplained = F.abs(cause_total() - F.col("arr_delay"))
-    return [
-        Rule(
-            "diverted",
-            "The flight landed elsewhere, so its arrival cannot be compared with others",
-            F.col("diverted") == 1,
-        ),
-        Rule(
-            "missing_key",
-            "The carrier, an airport, the month or the cancelled flag is missing",
-            reduce(or_, map(F.isnull, REQUIRED)),
-        ),
-        Rule("invalid_month", "The month is not 1 to 12", ~F.col("month").between(1, 12)),
-        Rule(
-            "invalid_airport",
-            "An airport code is not three letters",
-            ~(is_airport_code(F.col("origin")) & is_airport_code(F.col("dest"))),
-        ),
-        Rule(
-            "inconsistent_cancellation",
-            "The cancelled flag is neither 1 with a cancellation code nor 0 without one",
-            cancelled != has_code.cast("int"),
-        ),
-        Rule(
-            "missing_delay",
-            "A flown flight lacks its departure or arrival delay",
-            (cancelled == 0) & reduce(or_, map(F.isnull, DELAYS)),
-        ),
-        Rule(
-            "inconsistent_causes",
-            "The minutes attributed to causes do not add up to the arrival delay",
-            (cause_total() > 0) & (unexplained > cause_tolerance),
-        ),
-    ]
+# The reasons to reject a normalised flight, in the order in which they are tried.
+FLIGHT_RULES = (
+    Rule(
+        "diverted",
+        "The flight landed elsewhere, so its arrival cannot be compared with others",
+        "diverted = 1",
+    ),
+    Rule(
+        "missing_key",
+        "The carrier, an airport, the month or the cancelled flag is missing",
+        " OR ".join(f"{name} IS NULL" for name in REQUIRED),
+    ),
+    Rule("invalid_month", "The month is not 1 to 12", "month NOT BETWEEN 1 AND 12"),
+    Rule(
+        "invalid_airport",
+        "An airport code is not three letters",
+        f"origin NOT RLIKE r'{AIRPORT_CODE}' OR dest NOT RLIKE r'{AIRPORT_CODE}'",
+    ),
+    Rule(
+        "inconsistent_cancellation",
+        "The cancelled flag is neither 1 with a cancellation code nor 0 without one",
+        "cancelled <> if(cancellation_code IS NULL, 0, 1)",
+    ),
+    Rule(
+        "missing_delay",
+        "A flown flight lacks its departure or arrival delay",
+        "cancelled = 0 AND (dep_delay IS NULL OR arr_delay IS NULL)",
+    ),
+    Rule(
+        "inconsistent_causes",
+        "The minutes attributed to causes do not add up to the arrival delay",
+        f"{CAUSE_TOTAL} > 0 AND abs({CAUSE_TOTAL} - arr_delay) > {CAUSE_TOLERANCE_MINUTES}",
+    ),
+)
 
 
 def normalize_key(flights: DataFrame) -> DataFrame:
@@ -98,9 +85,9 @@ def normalize(raw: DataFrame) -> DataFrame:
     )
 
 
-def validate(raw: DataFrame) -> DataFrame:
+def validate(raw: DataFrame, rules: Sequence[Rule] = FLIGHT_RULES) -> DataFrame:
     """All rows, normalised, with the ``reject_reason`` of those that break a rule."""
-    return tag_first_failure(normalize(raw), flight_rules())
+    return tag_first_failure(normalize(raw), rules)
 
 
 def valid_flights(raw: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from flightmill.functions.arithmetic import total
 from flightmill.functions.delays import cause_total
 from flightmill.operators.validation import REJECT_REASON
-from flightmill.plans.cleaning import OUTCOME, flight_rules, label, valid_flights, validate
+from flightmill.plans.cleaning import FLIGHT_RULES, OUTCOME, label, valid_flights, validate
 from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY
 
 # Outliers that are counted but never removed.
 LONG_DELAY_MINUTES = 1440
 SMALL_AIRPORT_FLIGHTS = 50
 
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
 DUPLICATE = "duplicate"
 DUPLICATE_DESCRIPTION = "Another valid row has the same date, carrier, number, route and departure"
 TRANSFORMATIONS = {
@@ -63,9 +65,18 @@ def quality_summary(ledger: DataFrame, raw_columns: int) -> DataFrame:
         *(F.count_if(kept & holds).alias(name) for name, holds in counted.items()),
         *(aggregate(delay).alias(name) for name, (aggregate, delay) in extremes.items()),
     )
-    is_small = F.sum("kept_rows").over(Window.partitionBy("origin")) < SMALL_AIRPORT_FLIGHTS
-    small = F.col("is_small")
-    return stations.withColumn("is_small", is_small).agg(
+    # One row of each carrier is marked, and one row of each airport holds all its flights.
+    same_carrier = Window.partitionBy("op_unique_carrier").orderBy("origin")
+    same_airport = Window.partitionBy("origin")
+    leads_airport = kept & (F.row_number().over(same_airport.orderBy("op_unique_carrier")) == 1)
+    marked = stations.withColumns(
+        {
+            "leads_carrier": kept & (F.row_number().over(same_carrier) == 1),
+            "airport_flights": F.when(leads_airport, F.sum("kept_rows").over(same_airport)),
+        }
+    )
+    if_small = F.when(F.col("airport_flights") < SMALL_AIRPORT_FLIGHTS, F.col("airport_flights"))
+    return marked.agg(
         _section(
             "size",
             rows_before=total("raw_rows"),
@@ -80,31 +91,25 @@ def quality_summary(ledger: DataFrame, raw_columns: int) -> DataFrame:
             "stats",
             **{name: total(name) for name in ("cancelled", "dep_over_24h", "arr_over_24h")},
             **{name: aggregate(name) for name, (aggregate, _) in extremes.items()},
-            carriers=F.count_distinct("op_unique_carrier"),
-            origins=F.count_distinct("origin"),
-            small_airports=F.count_distinct(F.when(small, F.col("origin"))),
-            small_airport_flights=total(F.when(small, F.col("kept_rows"))),
+            carriers=F.count_if("leads_carrier"),
+            origins=F.count("airport_flights"),
+            small_airports=F.count(if_small),
+            small_airport_flights=total(if_small),
         ),
     )
 
 
 def quality_items(summary: DataFrame) -> DataFrame:
     """A quality summary as rows of ``section``, ``item`` and ``value``."""
-    items = [
-        F.struct(
-            F.lit(section.name).alias("section"),
-            F.lit(item).alias("item"),
-            F.col(section.name)[item].cast("double").alias("value"),
-        )
-        for section in summary.schema
-        for item in section.dataType.names
-    ]
-    return summary.select(F.inline(F.array(*items)))
+    sections = F.from_json(F.to_json(F.struct("*"), KEEP_NULLS), "map<string, map<string, double>>")
+    return summary.select(F.explode(sections).alias("section", "items")).select(
+        "section", F.explode("items").alias("item", "value")
+    )
 
 
 def quality_document(summary: DataFrame, source: str) -> DataFrame:
     """A quality summary as one nested document that lists the cleaning steps in order."""
-    exclusions = {rule.name: rule.description for rule in flight_rules()}
+    exclusions = {rule.name: rule.description for rule in FLIGHT_RULES}
     phases = (
         ("exclusion", "excluded", {**exclusions, DUPLICATE: DUPLICATE_DESCRIPTION}),
         ("transformation", "transformed", TRANSFORMATIONS),
@@ -171,7 +176,7 @@ def _excluded_rows() -> dict[str, Column]:
     """Aggregates of the rows that each rule, and then deduplication, removes."""
     reason, raw_rows = F.col(REJECT_REASON), F.col("raw_rows")
     return {
-        **{rule.name: total(F.when(reason == rule.name, raw_rows)) for rule in flight_rules()},
+        **{rule.name: total(F.when(reason == rule.name, raw_rows)) for rule in FLIGHT_RULES},
         DUPLICATE: total(F.when(reason.isNull(), raw_rows - F.col("kept_rows"))),
     }
 
