@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 import sys
 import types
 import typing
@@ -65,6 +66,7 @@ JOBS = (
     history.export_runs,
     history.summarize_runs,
     learning.train_delay_model,
+    learning.predict_delays,
     flights.stream_clean_flights,
     flights.stream_feed_quality,
     flights.stream_flight_states,
@@ -80,6 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if a check fails; other failures raise."""
     options = vars(build_parser().parse_args(arguments))
     job = options["job"]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(flightmill.__name__).setLevel(logging.INFO)
     spark = build_session(f"flightmill {options['command']}")
     try:
         job(spark, **_bind(job, options))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.functions.arithmetic import total
+from flightmill.operators.execution import distinct_values
 from flightmill.plans import cleaning
 from flightmill.schemas import CLEAN_FLIGHT, RAW_FLIGHT
 from flightmill.sources.sinks import write_table
@@ -48,9 +49,9 @@ class MonthlyTable:
         attempt = len(visible_names(self.spark, attempts)) + 1
         create_control_file(self.spark, join_path(attempts, str(attempt)), {})
 
-        present = set(clean.agg(F.collect_set("month")).first()[0])
-        for month in sorted(present - self.finished_months().keys()):
-            if month <= through_month:
+        finished = self.finished_months()
+        for month in distinct_values(clean, "month"):
+            if month <= through_month and month not in finished:
                 self.write_month(clean, month)
                 marker = join_path(self.root, "_finished", str(month))
                 create_control_file(self.spark, marker, {"attempt": attempt})
@@ -58,7 +59,7 @@ class MonthlyTable:
     def write_month(self, clean: DataFrame, month: int) -> None:
         """Replace whatever the folder of ``month`` holds, without marking it finished."""
         flights = clean.where(F.col("month") == month).drop("month")
-        flights.write.mode("overwrite").parquet(join_path(self.root, f"month={month}"))
+        write_table(flights, join_path(self.root, f"month={month}"), "parquet")
 
     def summary(self) -> DataFrame:
         """Control totals of every finished month."""

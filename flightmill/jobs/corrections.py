@@ -7,8 +7,8 @@ stopped and run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmill.operators.execution import materialize
-from flightmill.operators.joins import look_up
+from flightmill.operators.execution import distinct_values, materialize
+from flightmill.operators.joins import broadcast_if_small, join_on
 from flightmill.plans import corrections
 from flightmill.plans.airport_report import BY_AIRPORT_MONTH, airport_report
 from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY, FLIGHT_UPDATE, RAW_FLIGHT
@@ -17,10 +17,13 @@ from flightmill.sources.snapshots import SnapshotTable
 from flightmill.sources.tables import read_table
 
 
-def store_flights(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
+def store_flights(
+    spark: SparkSession, input_path: str, table_path: str, period: corrections.Period = "month"
+) -> DataFrame:
     """Store the clean flights with their keys, as the table that updates are merged into."""
-    table = _flights_table(spark, table_path)
-    table.overwrite(corrections.initial_rows(read_table(spark, input_path, RAW_FLIGHT)))
+    table = SnapshotTable(spark, table_path)
+    rows = corrections.initial_rows(read_table(spark, input_path, RAW_FLIGHT))
+    table.overwrite(rows, corrections.FLIGHT_PERIODS[period])
     return corrections.current_flights(table.read())
 
 
@@ -29,10 +32,10 @@ def merge_updates(
 ) -> DataFrame:
     """Insert, replace or remove stored flights as their newest updates say.
 
-    Only the months that have new updates are rewritten. Winning updates that break a rule are set
+    Only the periods that have new updates are rewritten. Winning updates that break a rule are set
     aside in ``rejected_path``.
     """
-    table = _flights_table(spark, table_path)
+    table = SnapshotTable(spark, table_path)
     updates = read_table(spark, input_path, FLIGHT_UPDATE)
     table.merge(corrections.newer_rows(table.read(), updates), FLIGHT_KEY)
     stored = table.read()
@@ -43,7 +46,7 @@ def merge_updates(
 
 def export_flights(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
     """Write the stored flights that stand as a nine-column CSV data set."""
-    current = corrections.current_flights(_flights_table(spark, table_path).read())
+    current = corrections.current_flights(SnapshotTable(spark, table_path).read())
     return write_table(current.select(*CLEAN_FLIGHT.names), output_path, "csv")
 
 
@@ -53,20 +56,19 @@ def refresh_airport_report(spark: SparkSession, table_path: str, report_path: st
     The report records which version of the flights it shows. It is computed whole the first time,
     and after the flights have been stored anew.
     """
-    flights = _flights_table(spark, table_path)
-    report = SnapshotTable(spark, report_path, F.col("month"))
+    flights = SnapshotTable(spark, table_path)
+    report = SnapshotTable(spark, report_path)
     version = flights.version()
-    shown = report.notes()["flights_version"] if report.version() else 0
+    shown = report.snapshot().notes["flights_version"] if report.version() else 0
     stored = flights.read(version)
     current = corrections.current_flights(stored)
-    if shown < flights.last_overwrite():
-        report.overwrite(airport_report(current), flights_version=version)
+    if shown < flights.snapshot(version).last_overwrite:
+        report.overwrite(airport_report(current), "month", flights_version=version)
     elif shown < version:
         touched = materialize(corrections.touched_groups(flights.read(shown), stored))
-        recomputed = airport_report(look_up(current, touched, BY_AIRPORT_MONTH, "left_semi"))
+        # The plain filter reaches the scan, which can then skip the files of other months.
+        in_months = current.where(F.col("month").isin(distinct_values(touched, "month")))
+        affected = join_on(in_months, broadcast_if_small(touched), BY_AIRPORT_MONTH, "left_semi")
+        recomputed = airport_report(affected)
         report.merge(recomputed, BY_AIRPORT_MONTH, removed=touched, flights_version=version)
     return report.read()
-
-
-def _flights_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, corrections.flight_month())

@@ -1,29 +1,42 @@
-"""Training delay models on past flights and testing them on later ones."""
+"""Training delay models, and applying them to new flights."""
 
 from datetime import date
 from typing import Literal
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmill.plans import models
+from flightmill.errors import CheckFailed
+from flightmill.plans import cleaning, models
 from flightmill.schemas import RAW_FLIGHT
 from flightmill.sources.sinks import write_table
 from flightmill.sources.tables import read_table
 
-MODELS = {"late-departure": models.LateDeparture, "arrival-delay": models.ArrivalDelay}
+Target = Literal["late-departure", "arrival-delay"]
+MODELS = {"late-departure": models.LateDeparture(), "arrival-delay": models.ArrivalDelay()}
 
 
 def train_delay_model(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    target: Literal["late-departure", "arrival-delay"],
-    model_path: str | None = None,
+    target: Target,
+    model_path: str,
     first_test_day: date = models.FIRST_TEST_DAY,
 ) -> DataFrame:
-    """Learn from the flights before a day and write predictions for the rest as Parquet."""
+    """Save a model of the flights before a day, and write its predictions for the rest."""
     flights = models.flown_flights(read_table(spark, input_path, RAW_FLIGHT))
-    fitted, predictions = MODELS[target]().backtest(flights, first_test_day)
-    if fitted and model_path:
-        fitted.write().overwrite().save(model_path)
+    fitted, predictions = MODELS[target].backtest(flights, first_test_day)
+    if fitted is None:
+        raise CheckFailed(f"there are no flights before {first_test_day} to learn from")
+    fitted.write().overwrite().save(model_path)
+    return write_table(predictions, output_path, "parquet")
+
+
+def predict_delays(
+    spark: SparkSession, input_path: str, output_path: str, target: Target, model_path: str
+) -> DataFrame:
+    """Apply a saved model to a timetable; predicting arrivals also needs dep_delay."""
+    timetable = cleaning.normalize_key(read_table(spark, input_path, RAW_FLIGHT))
+    predictions = MODELS[target].predict(PipelineModel.load(model_path), timetable)
     return write_table(predictions, output_path, "parquet")

@@ -38,8 +38,9 @@ def verify_outputs(
         "csv",
     )
     examples_path = join_path(output_path, "first_differences")
-    write_table(verification.first_differences(aligned, tolerance), examples_path, "csv")
+    examples = write_table(verification.first_differences(aligned, tolerance), examples_path, "csv")
     if must_pass and (failures := verdicts.where(~F.col("passed")).count()):
+        examples.orderBy(*verification.COMPARISON, "position").show(truncate=False)
         raise CheckFailed(f"failed comparisons: {failures}; see {examples_path}")
     return verdicts
 

@@ -12,6 +12,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def distinct_values(frame: DataFrame, value: Column | str) -> list:
+    """Fetch, in order, the values of something that has few by nature, such as the month."""
+    return frame.agg(F.sort_array(F.collect_set(value))).first()[0]
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan that has few splits among all cores, ahead of costly work on each row.
 

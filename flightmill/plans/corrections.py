@@ -5,7 +5,9 @@ and id, and an update that breaks a rule stays as a marker of the removed flight
 that arrives later can thus be recognised, so the order and batching of the feed do not matter.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import Literal
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.coding import decode
@@ -20,10 +22,12 @@ from flightmill.schemas import BIGINT, FLIGHT_KEY, REPORTED_FLIGHT, STRING, TIME
 # What the table knows about the update behind a row; all null for a flight never updated.
 PROVENANCE = declare(update_id=BIGINT, sent_at=TIMESTAMP, reject_reason=STRING, as_sent=STRING)
 
-
-def flight_month() -> Column:
-    """The calendar month in a flight's key, as ``yyyymm``; 0 without a date."""
-    return F.coalesce(F.year("fl_date") * 100 + F.month("fl_date"), F.lit(0))
+# Ways to divide a table of flights: the longer the period, the more a change rewrites.
+Period = Literal["month", "day"]
+FLIGHT_PERIODS = {
+    "month": "coalesce(year(fl_date) * 100 + month(fl_date), 0)",
+    "day": "coalesce(year(fl_date) * 10000L + month(fl_date) * 100 + day(fl_date), 0)",
+}
 
 
 def initial_rows(raw: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def newer_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .withColumn("as_sent", F.when(F.isnotnull(REJECT_REASON), F.to_json("values")))
         .select(*cleaning.KEYED_COLUMNS, *PROVENANCE.names, F.lit(True).alias("is_new"))
     )
-    applied = _updated(stored).select(
+    applied = _with_an_update_in(_updated(stored), updates).select(
         *FLIGHT_KEY, "sent_at", "update_id", F.lit(False).alias("is_new")
     )
     contenders = offered.unionByName(applied, allowMissingColumns=True)
@@ -71,9 +75,7 @@ def update_effects(raw: DataFrame, updates: DataFrame) -> DataFrame:
 
     Only the flights that have an update are cleaned.
     """
-    updated_keys = cleaning.normalize_key(updates).select(*FLIGHT_KEY).distinct()
-    affected = look_up(cleaning.normalize_key(raw), updated_keys, FLIGHT_KEY, "left_semi")
-    stored = initial_rows(affected)
+    stored = initial_rows(_with_an_update_in(cleaning.normalize_key(raw), updates))
     before, after = (
         current_flights(rows).drop("update_id") for rows in (stored, newer_rows(stored, updates))
     )
@@ -93,3 +95,8 @@ def mark_changed(old_report: DataFrame, new_report: DataFrame) -> DataFrame:
 
 def _updated(stored: DataFrame) -> DataFrame:
     return stored.where(F.isnotnull("update_id"))
+
+
+def _with_an_update_in(flights: DataFrame, updates: DataFrame) -> DataFrame:
+    keys = cleaning.normalize_key(updates).select(*FLIGHT_KEY).distinct()
+    return look_up(flights, keys, FLIGHT_KEY, "left_semi")

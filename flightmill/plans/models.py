@@ -70,8 +70,12 @@ class DelayModel(ABC):
         """The fitted estimator's guess at the label."""
 
     @abstractmethod
-    def report(self, estimate: Column) -> list[Column]:
-        """The true outcome and the prediction, as they are shown."""
+    def prediction(self, estimate: Column) -> Column:
+        """The named prediction that follows from an estimate."""
+
+    @abstractmethod
+    def outcome(self) -> list[Column]:
+        """What really happened, to set beside the prediction."""
 
     def fit(self, training: DataFrame) -> PipelineModel | None:
         """Train on all of ``training``; None if it is empty."""
@@ -90,12 +94,13 @@ class DelayModel(ABC):
         )
         return Pipeline(stages=[hasher, learner]).fit(examples)
 
-    def predict(self, fitted: PipelineModel | None, flights: DataFrame) -> DataFrame:
-        """Each flight's key, true outcome and prediction."""
-        if fitted is None:
-            return flights.select(*FLIGHT_KEY, *self.report(F.lit(self.untrained_estimate)))
-        scored = fitted.transform(flights.withColumns(self.features()))
-        return scored.select(*FLIGHT_KEY, *self.report(self.estimate()))
+    def predict(self, fitted: PipelineModel | None, flights: DataFrame, *also: Column) -> DataFrame:
+        """Each flight's key, the columns ``also``, and its prediction."""
+        estimate = F.lit(self.untrained_estimate)
+        if fitted is not None:
+            flights = fitted.transform(flights.withColumns(self.features()))
+            estimate = self.estimate()
+        return flights.select(*FLIGHT_KEY, *also, self.prediction(estimate))
 
     def backtest(
         self, flights: DataFrame, first_test_day: date = FIRST_TEST_DAY
@@ -103,7 +108,7 @@ class DelayModel(ABC):
         """The model fitted to the flights before a day, and its predictions for the rest."""
         is_past = F.col("fl_date") < first_test_day
         fitted = self.fit(flights.where(is_past))
-        return fitted, self.predict(fitted, flights.where(~is_past))
+        return fitted, self.predict(fitted, flights.where(~is_past), *self.outcome())
 
 
 class LateDeparture(DelayModel):
@@ -129,8 +134,11 @@ class LateDeparture(DelayModel):
     def estimate(self) -> Column:
         return vector_to_array(F.col("probability"))[1]
 
-    def report(self, estimate: Column) -> list[Column]:
-        return [_left_late().alias("late"), estimate.alias("late_probability")]
+    def prediction(self, estimate: Column) -> Column:
+        return estimate.alias("late_probability")
+
+    def outcome(self) -> list[Column]:
+        return [_left_late().alias("late")]
 
 
 class ArrivalDelay(DelayModel):
@@ -156,9 +164,11 @@ class ArrivalDelay(DelayModel):
     def estimate(self) -> Column:
         return F.col("prediction")
 
-    def report(self, estimate: Column) -> list[Column]:
-        predicted = (F.col("dep_delay") + estimate).alias("predicted_arr_delay")
-        return [F.col("dep_delay"), F.col("arr_delay"), predicted]
+    def prediction(self, estimate: Column) -> Column:
+        return (F.col("dep_delay") + estimate).alias("predicted_arr_delay")
+
+    def outcome(self) -> list[Column]:
+        return [F.col("dep_delay"), F.col("arr_delay")]
 
 
 def airport_profiles(flights: DataFrame, min_flights: int = MIN_PROFILE_FLIGHTS) -> DataFrame:

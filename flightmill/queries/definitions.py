@@ -1,21 +1,27 @@
 """What queries return, stated a second time as DuckDB SQL for the tests to compare them with.
 
-The statements in ``sql/`` read the tables by their names. ``{{name}}`` stands for the result of the
-statement in ``name.sql``.
+Each statement lies beside its query and reads the tables by their names. ``{{name}}`` stands for
+the statement or expression in ``name.sql``.
 """
 
 import re
 from importlib.resources import files
 
-STATEMENTS = files(__package__) / "sql"
+STATEMENTS = {
+    file.name.removesuffix(".sql"): file
+    for topic in files(__package__).iterdir()
+    if topic.is_dir()
+    for file in topic.iterdir()
+    if file.name.endswith(".sql")
+}
 
 
 def has_definition(name: str) -> bool:
     """Whether SQL can state the result of the query ``name``."""
-    return (STATEMENTS / f"{name}.sql").is_file()
+    return name in STATEMENTS
 
 
 def definition(name: str) -> str:
     """The statement ``name``, with those it refers to filled in."""
-    text = (STATEMENTS / f"{name}.sql").read_text(encoding="utf-8")
+    text = STATEMENTS[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{definition(match[1])})", text)

@@ -1,5 +1,6 @@
 """Writing results. Every writer replaces its folder and returns a frame over what it wrote."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame
 from flightmill.operators.ranking import Order
 from flightmill.sources.tables import READ_OPTIONS
 
+log = logging.getLogger(__name__)
+
 # Null is an empty field, empty text is quoted, and padding is kept.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -35,6 +38,7 @@ def write_table(
     writer = frame.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}))
     writer.option("partitionOverwriteMode", "static").partitionBy(*folders)
     writer.mode("overwrite").save(path)
+    log.info("wrote %s as %s", path, file_format)
     reader = frame.sparkSession.read.format(file_format).schema(frame.schema)
     written = reader.options(**READ_OPTIONS.get(file_format, {})).load(path)
     return written.select(*frame.columns) if folders else written

@@ -5,126 +5,132 @@ is created last. A stopped write therefore leaves the earlier version readable a
 One writer at a time is assumed.
 """
 
+import logging
 import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightmill.operators.execution import materialize
-from flightmill.operators.joins import look_up
+from flightmill.operators.execution import distinct_values, materialize
+from flightmill.operators.joins import broadcast_if_small, join_on
 from flightmill.storage import create_control_file, join_path, read_control_file, visible_names
 
+log = logging.getLogger(__name__)
+
 PART = "table_part"
+ONE_PART = "0"
 
 # Spark skips these names, so a plain read of the root fails instead of mixing versions.
 DATA_FOLDER = "_data"
 VERSIONS_FOLDER = "_versions"
 
 
-@dataclass(frozen=True, eq=False)
-class SnapshotTable:
-    """A versioned table in the folder ``root``.
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a table: its folder per part, and the ``notes`` that its writer recorded.
 
-    ``part`` is a non-null integer with few values, computed from a row's key, such as its month.
-    A merge rewrites only the parts that it touches. Readers need not give it.
+    ``part`` is a SQL expression over a row's key that gives one of a few integers, such as its
+    month. All versions after ``last_overwrite`` are merges.
     """
 
+    version: int
+    last_overwrite: int
+    schema: dict[str, Any]
+    part: str
+    folders: dict[str, str]
+    notes: dict[str, Any]
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """A versioned table in the folder ``root``."""
+
     spark: SparkSession
     root: str
-    part: Column | None = None
 
     def version(self) -> int:
         """The number of the current version; 0 before the first."""
-        return max(map(int, visible_names(self.spark, self._versions_folder)), default=0)
+        return max(map(int, self._names_in(VERSIONS_FOLDER)), default=0)
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The current or an earlier version."""
+        version = self.version() if version is None else version
+        if not version:
+            raise FileNotFoundError(f"no table has been stored in {self.root}")
+        return Snapshot(**read_control_file(self.spark, self._version_file(version)))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version."""
-        snapshot = self._snapshot(version)
-        return self._read_folders(snapshot, snapshot["folders"].values())
-
-    def notes(self) -> Mapping[str, Any]:
-        """What the writer of the current version recorded with it."""
-        return self._snapshot()["notes"]
-
-    def last_overwrite(self) -> int:
-        """The last version that was written whole; all later ones are merges."""
-        return self._snapshot()["last_overwrite"]
+        snapshot = self.snapshot(version)
+        return self._read_folders(snapshot, snapshot.folders.values())
 
-    def create_if_absent(self, schema: T.StructType) -> None:
+    def create_if_absent(self, schema: T.StructType, part: str = ONE_PART) -> None:
         """Start an empty table unless there is one."""
         if not self.version():
-            self._commit(1, schema, folders={}, notes={}, last_overwrite=1)
+            self._commit(Snapshot(1, 1, schema.jsonValue(), part, folders={}, notes={}))
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the whole of a new version."""
+    def overwrite(self, rows: DataFrame, part: str = ONE_PART, **notes: Any) -> None:
+        """Make ``rows`` the whole of a new version, divided by ``part``."""
         version = self.version() + 1
-        folders = self._write_parts(rows)
-        self._commit(version, rows.schema, folders=folders, notes=notes, last_overwrite=version)
+        folders = self._write_parts(rows, part)
+        self._commit(Snapshot(version, version, rows.schema.jsonValue(), part, folders, notes))
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes: Any
     ) -> None:
         """Insert ``rows`` in place of any with their keys, and delete the keys of ``removed``.
 
-        A merge that has nothing to change or record makes no new version.
+        Only the parts that hold those keys are rewritten. A merge that has nothing to change or to
+        record makes no new version.
         """
-        version = self.version()
-        snapshot = self._snapshot(version)
+        old = self.snapshot()
         rows = materialize(rows)
         touched = rows.select(*keys)
         if removed is not None:
             touched = touched.unionByName(removed.select(*keys))
-        parts = {f"{PART}={part}" for part in touched.agg(F.collect_set(self._part)).first()[0]}
+        parts = {f"{PART}={value}" for value in distinct_values(touched, F.expr(old.part))}
         if not parts and not notes:
             return
 
-        folders = dict(snapshot["folders"])
+        folders = dict(old.folders)
         if outdated := [folders.pop(part) for part in parts & folders.keys()]:
-            spared = look_up(self._read_folders(snapshot, outdated), touched, keys, "left_anti")
-            rows = spared.unionByName(rows)
-        folders |= self._write_parts(rows)
-        base = snapshot["last_overwrite"]
-        self._commit(version + 1, rows.schema, folders=folders, notes=notes, last_overwrite=base)
+            stored = self._read_folders(old, outdated)
+            rows = join_on(stored, broadcast_if_small(touched), keys, "left_anti").unionByName(rows)
+        folders |= self._write_parts(rows, old.part)
+        self._commit(replace(old, version=old.version + 1, folders=folders, notes=notes))
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that none of the last versions reads, for a retention job to remove."""
-        kept = range(max(self.version() - keep_versions, 0) + 1, self.version() + 1)
-        used = {name for version in kept for name in self._snapshot(version)["folders"].values()}
+        """Data folders that none of the last versions reads; ask only while nothing writes."""
+        current = self.version()
+        kept = range(max(current - max(keep_versions, 1), 0) + 1, current + 1)
+        used = {folder for version in kept for folder in self.snapshot(version).folders.values()}
         present = (
             join_path(DATA_FOLDER, write, part)
-            for write in visible_names(self.spark, join_path(self.root, DATA_FOLDER))
-            for part in visible_names(self.spark, join_path(self.root, DATA_FOLDER, write))
+            for write in self._names_in(DATA_FOLDER)
+            for part in self._names_in(DATA_FOLDER, write)
         )
         return [join_path(self.root, folder) for folder in present if folder not in used]
 
-    @property
-    def _part(self) -> Column:
-        return F.lit(0) if self.part is None else self.part
+    def _names_in(self, *folder: str) -> list[str]:
+        return visible_names(self.spark, join_path(self.root, *folder))
 
-    @property
-    def _versions_folder(self) -> str:
-        return join_path(self.root, VERSIONS_FOLDER)
-
-    def _snapshot(self, version: int | None = None) -> dict[str, Any]:
-        version = self.version() if version is None else version
-        if not version:
-            raise FileNotFoundError(f"no table has been stored in {self.root}")
-        return read_control_file(self.spark, join_path(self._versions_folder, str(version)))
+    def _version_file(self, version: int) -> str:
+        return join_path(self.root, VERSIONS_FOLDER, str(version))
 
-    def _read_folders(self, snapshot: Mapping[str, Any], folders: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(T.StructType.fromJson(snapshot["schema"]))
+    def _read_folders(self, snapshot: Snapshot, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(T.StructType.fromJson(snapshot.schema))
         return reader.parquet(*(join_path(self.root, folder) for folder in folders))
 
-    def _write_parts(self, rows: DataFrame) -> dict[str, str]:
+    def _write_parts(self, rows: DataFrame, part: str) -> dict[str, str]:
         folder = join_path(DATA_FOLDER, uuid.uuid4().hex)
-        location = join_path(self.root, folder)
-        rows.withColumn(PART, self._part).write.partitionBy(PART).parquet(location)
-        return {part: join_path(folder, part) for part in visible_names(self.spark, location)}
+        writer = rows.withColumn(PART, F.expr(part)).write.partitionBy(PART)
+        writer.parquet(join_path(self.root, folder))
+        return {name: join_path(folder, name) for name in self._names_in(folder)}
 
-    def _commit(self, version: int, schema: T.StructType, **contents: Any) -> None:
-        snapshot = {"schema": schema.jsonValue(), **contents}
-        create_control_file(self.spark, join_path(self._versions_folder, str(version)), snapshot)
+    def _commit(self, snapshot: Snapshot) -> None:
+        create_control_file(self.spark, self._version_file(snapshot.version), asdict(snapshot))
+        log.info("%s is now at version %d", self.root, snapshot.version)

@@ -68,27 +68,27 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
-    """Convert the columns that ``schema`` declares; unreadable values become null."""
+    """Convert the columns that ``schema`` declares; unreadable values and NaN become null."""
     declared = {field.name: field.dataType for field in schema}
-    return frame.withColumns(
-        {
-            field.name: _convert(F.col(field.name), field.dataType, declared[field.name.lower()])
-            for field in frame.schema
-            if field.name.lower() in declared
-        }
-    )
+    converted = {}
+    for field in frame.schema:
+        kind = declared.get(field.name.lower())
+        if kind and (kind != field.dataType or isinstance(kind, T.DoubleType)):
+            converted[field.name] = _convert(F.col(field.name), field.dataType, kind)
+    return frame.withColumns(converted)
 
 
 def as_text(frame: DataFrame) -> DataFrame:
     """Every column as the text that a CSV file would hold."""
-    return frame.withColumns({name: F.col(name).cast("string") for name in frame.columns})
+    typed = [name for name, kind in frame.dtypes if kind != "string"]
+    return frame.withColumns({name: F.col(name).cast("string") for name in typed})
 
 
 def _convert(value: Column, stored: T.DataType, declared: T.DataType) -> Column:
     if isinstance(stored, T.StringType):
         return parse_as(value, declared)
     if isinstance(declared, T.DoubleType):
-        return finite(value.cast(declared))
-    if isinstance(declared, T.IntegralType) and stored != declared:
+        return finite(value.try_cast(declared))
+    if isinstance(declared, T.IntegralType):
         return whole(value, declared)
-    return value if stored == declared else value.try_cast(declared)
+    return value.try_cast(declared)

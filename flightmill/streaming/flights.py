@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmill.operators.validation import REJECT_REASON
 from flightmill.plans import cleaning
-from flightmill.plans.corrections import flight_month
+from flightmill.plans.corrections import FLIGHT_PERIODS, Period
 from flightmill.schemas import FLIGHT_KEY, FLIGHT_UPDATE, RAW_FLIGHT
 from flightmill.session import suggested
 from flightmill.sources.snapshots import SnapshotTable
@@ -56,7 +56,11 @@ def stream_feed_quality(
 
 
 def stream_flight_states(
-    spark: SparkSession, input_path: str, table_path: str, arrivals: Arrivals = Arrivals()
+    spark: SparkSession,
+    input_path: str,
+    table_path: str,
+    arrivals: Arrivals = Arrivals(),
+    period: Period = "month",
 ) -> DataFrame:
     """Keep the latest reported state of every flight, whatever order its updates arrive in."""
     latest = F.max(F.struct("sent_at", "update_id", *STATE_COLUMNS))
@@ -70,7 +74,7 @@ def stream_flight_states(
             F.count("*").alias("versions"),
         )
     )
-    table = SnapshotTable(spark, table_path, flight_month())
+    table = SnapshotTable(spark, table_path)
     with suggested(spark, STATE_ON_DISK):
-        arrivals.run(upserting(states, table, FLIGHT_KEY))
+        arrivals.run(upserting(states, table, FLIGHT_KEY, FLIGHT_PERIODS[period]))
     return table.read()

@@ -10,6 +10,9 @@ from flightmill.session import suggested
 from flightmill.sources.snapshots import SnapshotTable
 from flightmill.streaming.running import STATE_ON_DISK, Arrivals, upserting
 
+# Run ids begin with their date, so live runs share a month and old months are left alone.
+RUN_MONTH = "if(run_id RLIKE '^[0-9]{8}-', int(left(run_id, 6)), 0)"
+
 
 def run_progress(lines: DataFrame) -> DataFrame:
     """How far each run has got, from a stream or a table of event log lines.
@@ -47,10 +50,8 @@ def stream_run_progress(
     spark: SparkSession, input_path: str, table_path: str, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
     """Keep a table of every run's progress current while event log lines arrive."""
-    # Run ids begin with their date, so live runs share a month and old months are left alone.
-    month = F.regexp_extract("run_id", r"\A([0-9]{6})[0-9]{2}-", 1).try_cast("int")
-    table = SnapshotTable(spark, table_path, F.zeroifnull(month))
+    table = SnapshotTable(spark, table_path)
     progress = run_progress(arrivals.read(spark, input_path, LOG_LINE))
     with suggested(spark, STATE_ON_DISK):
-        arrivals.run(upserting(progress, table, ["run_id"]))
+        arrivals.run(upserting(progress, table, ["run_id"], RUN_MONTH))
     return table.read()

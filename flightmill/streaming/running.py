@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from flightmill.sources.snapshots import SnapshotTable
+from flightmill.sources.snapshots import ONE_PART, SnapshotTable
 from flightmill.sources.tables import READ_OPTIONS, conform, stored_schema
 from flightmill.storage import join_path
 
 CHECKPOINT_FOLDER = "_checkpoint"
 POLL_SECONDS = 1
 
+# A backlog is taken in batches of this size, so that a stop does not undo all of it.
+LARGEST_BATCH = 1 << 40
+
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -53,6 +56,8 @@ class Arrivals:
         )
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", LARGEST_BATCH)
         return conform(reader.load(_as_glob(path)), schema)
 
     def run(self, *writers: DataStreamWriter) -> None:
@@ -75,9 +80,11 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", join_path(path, CHECKPOINT_FOLDER))
 
 
-def upserting(totals: DataFrame, table: SnapshotTable, keys: Sequence[str]) -> DataStreamWriter:
+def upserting(
+    totals: DataFrame, table: SnapshotTable, keys: Sequence[str], part: str = ONE_PART
+) -> DataStreamWriter:
     """After each batch, merge the groups of an aggregation that changed into ``table``."""
-    table.create_if_absent(totals.schema)
+    table.create_if_absent(totals.schema, part)
     return _into(table, totals, "update", lambda changed: table.merge(changed, keys))
 
 

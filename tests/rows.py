@@ -16,10 +16,6 @@ from flightmill.schemas import BIGINT, STRING, declare
 Row = dict[str, Any]
 
 DATASET_LINE = declare(dataset=STRING, file_name=STRING, line_no=BIGINT, line=STRING)
-REPORT_LINE = declare(
-    batch_id=STRING, job=STRING, dataset=STRING, tool=STRING, line_no=BIGINT, line=STRING
-)
-RUN_FILE = declare(run_id=STRING, file_name=STRING, content=STRING)
 
 
 def frame(spark: SparkSession, schema: StructType, rows: Iterable[Row]) -> DataFrame:

@@ -6,10 +6,9 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from flightmill.jobs.learning import train_delay_model
+from flightmill.jobs.learning import predict_delays, train_delay_model
 from flightmill.plans import estimates, models
 from flightmill.queries import insights, preparation
 from flightmill.queries.tables import load, table_path
@@ -90,7 +89,11 @@ def test_arrival_delays_beat_a_constant_gain_on_held_out_flights(spark, medium_d
     left, arrived, guess = columns_of(predictions, "dep_delay", "arr_delay", "predicted_arr_delay")
     best_constant = left + np.median(arrived - left)
     assert np.abs(guess - arrived).mean() < 0.9 * np.abs(best_constant - arrived).mean()
-    assert len(PipelineModel.load(saved).stages) == 2
+
+    departed = frame(spark, RAW_FLIGHT, [raw_flight(dep_delay=100.0, origin=None)])
+    departed.drop("arr_delay", "cancelled").write.parquet(str(tmp_path / "new"))
+    scored = predict_delays(spark, f"{tmp_path}/new", f"{tmp_path}/scored", "arrival-delay", saved)
+    assert scored.first().predicted_arr_delay == pytest.approx(100, abs=30)
 
 
 def test_outcomes_of_test_flights_do_not_reach_the_predictions(spark):

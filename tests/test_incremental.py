@@ -33,7 +33,7 @@ LATE = [
 def flights(spark, tmp_path):
     """The path of a table that holds the clean ``RAW`` flights."""
     raw = write_parquet(tmp_path / "raw.parquet", RAW_FLIGHT, RAW)
-    corrections.store_flights(spark, raw, str(tmp_path / "flights"))
+    corrections.store_flights(spark, raw, str(tmp_path / "flights"), period="day")
     return str(tmp_path / "flights")
 
 

@@ -12,7 +12,9 @@ from flightmill.operators.joins import BROADCAST_LIMIT_SETTING, join_on, look_up
 from flightmill.operators.ranking import EARLY_LIMIT_SETTING, top_per_group
 from flightmill.operators.sequences import BLOCK, WINDOW_LIMIT_SETTING, Sequences
 from flightmill.operators.validation import null_profile
+from flightmill.queries.tables import load
 from flightmill.schemas import BIGINT, DOUBLE, STRING, declare
+from flightmill.sources.tables import as_text
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.rows import frame
 
@@ -123,6 +125,12 @@ def test_equal_rows_draw_separately_and_samples_nest(spark):
         assert abs(sizes[percent] - 20_000 * share) < 4 * (20_000 * share * (1 - share)) ** 0.5
 
 
+def test_drawing_shuffles_the_rows_only_once(spark, small_dir):
+    drawn = sampling.with_draw(as_text(load(spark, small_dir, "flights_clean")), seed=42)
+    drawn.collect()
+    assert "ReusedExchange" in physical_plan(drawn)
+
+
 def test_every_copy_of_a_replica_holds_all_rows(spark):
     rows = frame(spark, KEYED, skewed_rows(30)).drop("place")
     expected = Counter((copy_no, *row) for row in rows_of(rows) for copy_no in (1, 2, 3))

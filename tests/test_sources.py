@@ -2,6 +2,7 @@
 
 import gzip
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,9 +113,9 @@ def test_sql_parameters_are_values_and_the_session_keeps_its_views(spark):
 
 
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), F.zeroifnull(F.floor(F.col("key") / 10)))
+    table = SnapshotTable(spark, str(tmp_path))
     first = {None: "old", 1: "old", 11: "old", 21: "old"}
-    table.overwrite(pairs(spark, first))
+    table.overwrite(pairs(spark, first), part="coalesce(key DIV 10, 0)")
     files_before = set(table.read().inputFiles())
 
     table.merge(pairs(spark, {None: "new", 31: "new"}), ["key"], removed=pairs(spark, {21: ""}))
@@ -150,3 +151,23 @@ def test_scratch_folders_are_new_folders_in_the_shared_one(spark):
     first, second = (storage.scratch_folder(spark, "trial") for _ in range(2))
     assert first != second
     assert first.startswith(storage.shared_folder(spark))
+
+
+def session_without_shared_folder(master):
+    session = Mock()
+    session.conf.get.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER_SETTING):
+        storage.shared_folder(session_without_shared_folder(master))
+
+
+def test_a_local_session_makes_its_own_shared_folder():
+    session = session_without_shared_folder("local[2]")
+    folder = storage.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
