@@ -11,7 +11,7 @@ from flightmill.operators.diff import diff_tables
 from flightmill.sources import catalog
 from flightmill.sources.sinks import write_table
 from flightmill.sources.snapshots import SnapshotTable
-from flightmill.sources.tables import read_csv_inferred, read_table
+from flightmill.sources.tables import conform, read_csv_inferred, read_table
 
 # A column has the same type in every flight table and report that has it.
 FLIGHT_COLUMNS = schemas.declare(
@@ -33,13 +33,8 @@ def run_sql(
     Flight columns get their declared types. For CSV with other columns, ``infer_types`` finds the
     types at the price of one more scan.
     """
-
-    def read(path: str) -> DataFrame:
-        if infer_types:
-            return read_csv_inferred(spark, path)
-        return read_table(spark, path, FLIGHT_COLUMNS)
-
-    frames = {name: read(path) for name, path in tables.items()}
+    read = read_csv_inferred if infer_types else _read_any
+    frames = {name: read(spark, path) for name, path in tables.items()}
     return write_table(catalog.run_sql(spark, sql, frames, parameters), output_path, output_format)
 
 
@@ -52,8 +47,7 @@ def compare_tables(
     tolerances: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Write the differences between two tables, with a tolerance per column; fail if any."""
-    baseline = read_table(spark, baseline_path, FLIGHT_COLUMNS)
-    candidate = read_table(spark, candidate_path, FLIGHT_COLUMNS)
+    baseline, candidate = _read_any(spark, baseline_path), _read_any(spark, candidate_path)
     written = write_table(diff_tables(baseline, candidate, keys, tolerances), output_path, "csv")
     if differences := written.count():
         raise CheckFailed(f"differences: {differences}; see {output_path}")
@@ -64,3 +58,8 @@ def list_unused(spark: SparkSession, table_path: str, keep_versions: int = 10) -
     """Print the folders of a versioned table that only older versions read, for clean-up."""
     for folder in SnapshotTable(spark, table_path).unused_folders(keep_versions):
         print(folder)
+
+
+def _read_any(spark: SparkSession, path: str) -> DataFrame:
+    """A table with just the columns that it has, those that are known in their declared types."""
+    return conform(read_table(spark, path), FLIGHT_COLUMNS)

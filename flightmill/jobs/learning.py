@@ -1,5 +1,6 @@
 """Training delay models, and applying them to new flights."""
 
+import logging
 from datetime import date
 from typing import Literal
 
@@ -12,6 +13,8 @@ from flightmill.schemas import RAW_FLIGHT
 from flightmill.sources.sinks import write_table
 from flightmill.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 Target = Literal["late-departure", "arrival-delay"]
 MODELS = {"late-departure": models.LateDeparture(), "arrival-delay": models.ArrivalDelay()}
 
@@ -30,7 +33,9 @@ def train_delay_model(
     if fitted is None:
         raise CheckFailed(f"there are no flights before {first_test_day} to learn from")
     fitted.write().overwrite().save(model_path)
-    return write_table(predictions, output_path, "parquet")
+    tested = write_table(predictions, output_path, "parquet")
+    log.info("on flights from %s: %s", first_test_day, MODELS[target].scores(tested))
+    return tested
 
 
 def predict_delays(

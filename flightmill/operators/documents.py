@@ -11,7 +11,11 @@ from pyspark.sql import types as T
 
 from flightmill.operators.execution import with_column_once
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def text_fields(names: Iterable[str]) -> T.StructType:
@@ -22,9 +26,16 @@ def text_fields(names: Iterable[str]) -> T.StructType:
 def with_document(frame: DataFrame, name: str, text: Column, shape: T.DataType) -> DataFrame:
     """Add ``text`` parsed as exactly one JSON value of ``shape``, or null if it is not that.
 
-    ``from_json`` alone stops at the end of the first value and keeps what it read before an error.
-    Parsing the text as the first of two array elements makes it account for every character.
+    ``from_json`` alone ignores whatever follows the first value, and reads on past some syntax
+    errors. So the text is parsed inside an envelope, whose end must be reached without any error.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(shape), STRICT_JSON)
-    document = F.when(F.size("_pair") == 2, F.get("_pair", 0))
-    return with_column_once(frame.withColumn("_pair", pair), name, document).drop("_pair")
+    envelope = F.from_json(
+        F.concat(F.lit('{"values":['), text, F.lit('],"end_of_envelope":true}')),
+        text_fields(["end_of_envelope", "corrupt"]).add("values", T.ArrayType(shape)),
+        STRICT_JSON,
+    )
+    read_to_end = F.isnull("_envelope.corrupt") & F.isnotnull("_envelope.end_of_envelope")
+    values = F.col("_envelope.values")
+    document = F.when(read_to_end & (F.size(values) == 1), F.get(values, 0))
+    parsed = with_column_once(frame.withColumn("_envelope", envelope), name, document)
+    return parsed.drop("_envelope")

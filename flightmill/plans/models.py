@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -77,6 +78,10 @@ class DelayModel(ABC):
     def outcome(self) -> list[Column]:
         """What really happened, to set beside the prediction."""
 
+    @abstractmethod
+    def scores(self, tested: DataFrame) -> dict[str, float]:
+        """How good the predictions of :meth:`backtest` are."""
+
     def fit(self, training: DataFrame) -> PipelineModel | None:
         """Train on all of ``training``; None if it is empty."""
         examples = materialize(self.examples(training.withColumns(self.features())))
@@ -140,6 +145,11 @@ class LateDeparture(DelayModel):
     def outcome(self) -> list[Column]:
         return [_left_late().alias("late")]
 
+    def scores(self, tested: DataFrame) -> dict[str, float]:
+        labelled = tested.withColumn("label", F.col("late").cast("double"))
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability")
+        return {"area_under_roc": evaluator.evaluate(labelled)}
+
 
 class ArrivalDelay(DelayModel):
     """The arrival delay, as the departure delay plus the minutes lost or made up afterwards."""
@@ -170,6 +180,10 @@ class ArrivalDelay(DelayModel):
     def outcome(self) -> list[Column]:
         return [F.col("dep_delay"), F.col("arr_delay")]
 
+    def scores(self, tested: DataFrame) -> dict[str, float]:
+        error = F.abs(F.col("predicted_arr_delay") - F.col("arr_delay"))
+        return tested.agg(F.avg(error).alias("mean_absolute_error")).first().asDict()
+
 
 def airport_profiles(flights: DataFrame, min_flights: int = MIN_PROFILE_FLIGHTS) -> DataFrame:
     """The shares of late, very late and cancelled flights at airports with enough of them."""

@@ -25,9 +25,7 @@ SPLIT = ("part_no", "file_block_start")
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def with_levels(
-    rows: DataFrame, root: str, levels: Sequence[str], pattern: str = "*"
-) -> DataFrame:
+def with_levels(rows: DataFrame, root: str, levels: Sequence[str], pattern: str = "*") -> DataFrame:
     """Add the level names and the file's ``part_no`` to rows that carry their ``file_path``.
 
     Paths are taken apart once per file, not once per row. Files above the last level are left out.

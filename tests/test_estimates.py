@@ -80,6 +80,8 @@ def test_late_departures_are_ranked_and_calibrated_on_held_out_flights(spark, me
     late, chance = columns_of(predictions, "late", "late_probability")
     area_under_curve = (chance[late][:, None] > chance[~late][None, :]).mean()
     assert area_under_curve > 0.65
+    reported = models.LateDeparture().scores(predictions)
+    assert reported == {"area_under_roc": pytest.approx(area_under_curve, abs=0.005)}
     assert abs(chance.mean() - late.mean()) < 0.06
 
 

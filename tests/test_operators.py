@@ -1,5 +1,6 @@
 """The general operators, against plain Python on small tables with hot and null keys."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -8,15 +9,15 @@ from pyspark.sql import functions as F
 
 from flightmill.operators import sampling
 from flightmill.operators.diff import diff_tables
+from flightmill.operators.documents import text_fields, with_document
 from flightmill.operators.joins import BROADCAST_LIMIT_SETTING, join_on, look_up
 from flightmill.operators.ranking import EARLY_LIMIT_SETTING, top_per_group
 from flightmill.operators.sequences import BLOCK, WINDOW_LIMIT_SETTING, Sequences
 from flightmill.operators.validation import null_profile
-from flightmill.queries.tables import load
 from flightmill.schemas import BIGINT, DOUBLE, STRING, declare
 from flightmill.sources.tables import as_text
 from tests.comparing import assert_same_rows, physical_plan, rows_of
-from tests.rows import frame
+from tests.rows import frame, write_parquet
 
 KEYED = declare(key=STRING, place=BIGINT, value=BIGINT)
 
@@ -125,8 +126,9 @@ def test_equal_rows_draw_separately_and_samples_nest(spark):
         assert abs(sizes[percent] - 20_000 * share) < 4 * (20_000 * share * (1 - share)) ** 0.5
 
 
-def test_drawing_shuffles_the_rows_only_once(spark, small_dir):
-    drawn = sampling.with_draw(as_text(load(spark, small_dir, "flights_clean")), seed=42)
+def test_rare_and_frequent_rows_share_one_scan_and_shuffle(spark, tmp_path):
+    rows = spark.read.parquet(write_parquet(tmp_path / "rows.parquet", KEYED, skewed_rows()))
+    drawn = sampling.with_draw(as_text(rows.drop("place")), seed=42, chunk=50)
     drawn.collect()
     assert "ReusedExchange" in physical_plan(drawn)
 
@@ -164,3 +166,26 @@ def test_tables_are_compared_with_a_tolerance_per_column(spark):
     )
     with pytest.raises(ValueError, match="maen"):
         diff_tables(baseline, candidate, ["key"], {"maen": 0.011})
+
+
+def test_a_document_is_accepted_exactly_when_it_is_one_json_object(spark):
+    # A made-up document, corrupted at every place in every way below.
+    whole = '{"a": [1, {"b": "x"}],\n "skipped": {"c": [2.5]},\n "d": "y"\n}'
+    texts = {
+        whole[:place] + insert + rest
+        for place in range(len(whole) + 1)
+        for insert in ["", *'{}[]",:\\\'-x']
+        for rest in ("", whole[place:], whole[place + 1 :])
+    } | {"{},{}", '{}],"rest":1}', '{},{}],"rest":1}}', "[{}]", "null"}
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except json.JSONDecodeError:
+            return False
+
+    rows = frame(spark, declare(text=STRING), [{"text": text} for text in texts])
+    parsed = with_document(rows, "document", F.col("text"), text_fields(["a", "d"]))
+    assert_same_rows(
+        parsed.select("text", F.isnotnull("document")), [(text, is_object(text)) for text in texts]
+    )
