@@ -77,6 +77,27 @@ JOBS = (
 
 SHOWN_ROWS = 20
 
+# What the options mean whose names do not say it, by parameter name.
+OPTION_HELP = {
+    "input_path": "file or folder to read",
+    "output_path": "folder to write; what an earlier run wrote there is replaced",
+    "table_path": "folder of the stored table",
+    "report_path": "folder of the stored report",
+    "timings_path": "table of hand-kept timings",
+    "data_dir": "folder that holds the tables as NAME.parquet",
+    "fractions": "sample sizes as fractions of the whole",
+    "factors": "number of copies in each replica",
+    "levels": "column names for the folder levels that identify a text",
+    "pattern": "glob that the names of the files to read must match",
+    "period": "span of flight dates that is stored, and rewritten, together",
+    "table": "name to declare the input under in the catalog",
+    "tolerance": "largest difference at which two numbers are still equal",
+    "files_per_batch": "most files to take in one batch",
+    "interval": 'keep running, with a batch this often, such as "1 minute"',
+    "output_format": "csv, json, parquet or orc",
+    "file_format": "csv, json, parquet or orc",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if a check fails; other failures raise."""
@@ -146,12 +167,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> dict[str, a
             continue
         required = parameter.default is parameter.empty
         default = None if required else parameter.default
+        shown_default = "" if default is None else "(default: %(default)s)"
         added[parameter.name] = command.add_argument(
             "--" + parameter.name.removesuffix("_path").replace("_", "-"),
             dest=parameter.name,
             required=required,
             default=default,
-            help=None if default is None else "default: %(default)s",
+            help=f"{OPTION_HELP.get(parameter.name, '')} {shown_default}".strip() or None,
             **_parsing(parameter.name, _required_type(parameter.annotation)),
         )
     return added

@@ -18,6 +18,9 @@ from flightmill.storage import join_path
 
 PREVIEW_ROWS = 10
 
+# An empty name comes back from a folder as null.
+UNNAMED_DATASET = {"dataset": ""}
+
 
 def report_carriers(
     spark: SparkSession,
@@ -50,7 +53,7 @@ def report_airports_per_folder(spark: SparkSession, input_path: str, output_path
     """Write the airport report of every data set folder, tolerating unreadable values."""
     flights = read_dataset_folders(spark, input_path).where(F.isnotnull("month"))
     report = airport_report(flights, ["dataset", *BY_AIRPORT_MONTH])
-    return write_report(report, output_path, BY_AIRPORT_MONTH, ["dataset"])
+    return write_report(report, output_path, BY_AIRPORT_MONTH, ["dataset"]).fillna(UNNAMED_DATASET)
 
 
 def report_carriers_external(
@@ -68,7 +71,8 @@ def report_carriers_external(
         )
         report = carrier_report(flights, ["dataset", *BY_AIRPORT])
         ordered = in_file_order(report, file_order(), ["dataset"])
-        return catalog.overwrite_external(ordered, f"{table}_report", output_path, "dataset")
+        written = catalog.overwrite_external(ordered, f"{table}_report", output_path, "dataset")
+    return written.fillna(UNNAMED_DATASET)
 
 
 def raw_to_reports(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

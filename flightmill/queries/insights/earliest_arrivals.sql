@@ -1,5 +1,5 @@
 WITH RECURSIVE timetable AS MATERIALIZED (
-    SELECT fl_date, origin, dest, 60 * (crs_dep_time // 100) + crs_dep_time % 100 AS departure,
+    SELECT fl_date, origin, dest, crs_dep_time - 40 * floor(crs_dep_time / 100)::INT AS departure,
            departure + crs_elapsed_time AS arrival
     FROM {{judged_flights}}
     WHERE reject_reason IS NULL AND cancelled = 0 AND fl_date IS NOT NULL

@@ -9,6 +9,7 @@ from flightmill.plans.corrections import FLIGHT_PERIODS, Period
 from flightmill.schemas import FLIGHT_KEY, FLIGHT_UPDATE, RAW_FLIGHT
 from flightmill.session import suggested
 from flightmill.sources.snapshots import SnapshotTable
+from flightmill.streaming.repeats import drop_repeats
 from flightmill.streaming.running import STATE_ON_DISK, Arrivals, appending, upserting
 
 STATE_COLUMNS = ("dep_delay", "arr_delay", "cancelled", "diverted", "cancellation_code")
@@ -21,16 +22,12 @@ def stream_clean_flights(
     quarantine_path: str,
     arrivals: Arrivals = Arrivals(),
 ) -> DataFrame:
-    """Append each arriving flight's first valid row to a table, and rejected rows to another.
-
-    There is no watermark, because a repeat must be recognised however late it comes. The state
-    therefore holds one key per flight.
-    """
+    """Append each arriving flight's first valid row to a table, and rejected rows to another."""
     raw = arrivals.read(spark, input_path, RAW_FLIGHT)
     labelled = cleaning.label(cleaning.valid_flights(raw)).select(*cleaning.KEYED_COLUMNS)
     with suggested(spark, STATE_ON_DISK):
         arrivals.run(
-            appending(labelled.dropDuplicates(list(FLIGHT_KEY)), output_path),
+            appending(drop_repeats(labelled, FLIGHT_KEY), output_path),
             appending(cleaning.rejected_flights(raw), quarantine_path),
         )
     return spark.read.schema(labelled.schema).parquet(output_path)
@@ -41,10 +38,10 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Keep daily counts of valid and rejected updates current; each update counts once."""
     day = ["sent_day", "outcome"]
+    judged = cleaning.validate(arrivals.read(spark, input_path, FLIGHT_UPDATE))
+    outcome = F.coalesce(REJECT_REASON, F.lit("valid")).alias("outcome")
     counts = (
-        cleaning.validate(arrivals.read(spark, input_path, FLIGHT_UPDATE))
-        .select("update_id", "sent_at", F.coalesce(REJECT_REASON, F.lit("valid")).alias("outcome"))
-        .dropDuplicates(["update_id"])
+        drop_repeats(judged.select("update_id", "sent_at", outcome), ["update_id"])
         .withColumn("sent_day", F.col("sent_at").cast("date"))
         .groupBy(*day)
         .agg(F.count("*").alias("updates"), F.max("sent_at").alias("last_sent_at"))
@@ -64,15 +61,12 @@ def stream_flight_states(
 ) -> DataFrame:
     """Keep the latest reported state of every flight, whatever order its updates arrive in."""
     latest = F.max(F.struct("sent_at", "update_id", *STATE_COLUMNS))
+    updates = cleaning.normalize_key(arrivals.read(spark, input_path, FLIGHT_UPDATE))
+    reported = ["update_id", "sent_at", *STATE_COLUMNS]
     states = (
-        cleaning.normalize_key(arrivals.read(spark, input_path, FLIGHT_UPDATE))
-        .select(*FLIGHT_KEY, "update_id", "sent_at", *STATE_COLUMNS)
-        .dropDuplicates(["update_id"])
+        drop_repeats(updates.select(*FLIGHT_KEY, *reported), ["update_id"])
         .groupBy(*FLIGHT_KEY)
-        .agg(
-            *(latest[name].alias(name) for name in ("update_id", "sent_at", *STATE_COLUMNS)),
-            F.count("*").alias("versions"),
-        )
+        .agg(*(latest[name].alias(name) for name in reported), F.count("*").alias("versions"))
     )
     table = SnapshotTable(spark, table_path)
     with suggested(spark, STATE_ON_DISK):

@@ -8,6 +8,7 @@ from flightmill.plans.event_logs import JOB_END, JOB_START
 from flightmill.schemas import LOG_LINE
 from flightmill.session import suggested
 from flightmill.sources.snapshots import SnapshotTable
+from flightmill.streaming.repeats import drop_repeats
 from flightmill.streaming.running import STATE_ON_DISK, Arrivals, upserting
 
 # Run ids begin with their date, so live runs share a month and old months are left alone.
@@ -26,14 +27,13 @@ def run_progress(lines: DataFrame) -> DataFrame:
         event_logs.parse_events(lines.where(event_logs.may_be_one_of(job_kinds)))
         .where(kind.isin(job_kinds) & F.isnotnull("job_id"))
         .select("run_id", "job_id", F.explode(F.array(kind, F.lit("seen"))).alias("mark"))
-        .distinct()
     )
     events = event_logs.parse_events(lines).select(
         "run_id", "kind", (F.isnull("event") & (F.col("line") != "")).alias("is_bad")
     )
     mark = F.col("mark")
     return (
-        events.unionByName(job_marks, allowMissingColumns=True)
+        events.unionByName(drop_repeats(job_marks, job_marks.columns), allowMissingColumns=True)
         .groupBy("run_id")
         .agg(
             F.count_if(mark == JOB_START).alias("jobs_started"),

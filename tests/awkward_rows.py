@@ -81,6 +81,7 @@ NUMBERS = (" 7 ", "7.", ".5", "+7", "7e0", "1.5", "1d", "0x10", "NaN", "\t7", "
 
 DATASET_LINES = [
     *_file("flights_x3", "a.csv", HEADER, FLIGHT_LINE, "", HEADER, " ", start=4),
+    *_file("", "", HEADER, FLIGHT_LINE),
     *_file("flights_x0", "a.csv", HEADER),
     *_file("flights_020", "a.csv", HEADER, FLIGHT_LINE),
     *_file("flights_99-8c", "a.csv", ",".join(NARROW_CLEAN_FLIGHT.names), "3,T1,AAA,5.0,3.0,1.0,,"),

@@ -9,6 +9,7 @@ import pytest
 
 from flightmill.cli import JOBS, build_parser, main
 from flightmill.jobs import reporting
+from flightmill.queries import all_queries
 from flightmill.schemas import AIRPORT_REPORT, CARRIER_REPORT, RAW_FLIGHT, RUN_RECORD
 from flightmill.sources.sinks import write_table
 from flightmill.sources.tables import read_table
@@ -81,6 +82,13 @@ def test_every_command_has_help(name, capsys):
     assert name in capsys.readouterr().out
 
 
+def test_the_documents_name_every_command_and_query():
+    root = Path(__file__).parents[1]
+    readme, listing = (root / "README.md").read_text(), (root / "docs/queries.md").read_text()
+    assert all(f"`{job.__name__.replace('_', '-')}`" in readme for job in JOBS)
+    assert all(f"`{name}`" in listing for name in all_queries())
+
+
 def test_prepare_overwrites_its_output_in_either_layout(raw_csv, tmp_path):
     assert command("prepare", input=raw_csv, output=tmp_path) == 0
     lines = data_lines(tmp_path)

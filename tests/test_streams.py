@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flightmill.plans import cleaning
 from flightmill.queries.definitions import definition
 from flightmill.queries.tables import load
 from flightmill.schemas import FLIGHT_KEY
 from flightmill.streaming import flights, progress, reports
+from flightmill.streaming.repeats import drop_repeats
 from flightmill.streaming.running import CHECKPOINT_FOLDER, Arrivals
 from tests.awkward_rows import HEADER
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -79,3 +81,11 @@ def test_a_stream_without_files_leaves_an_empty_table(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     report = reports.stream_carrier_report(spark, f"{tmp_path}/inbox/", f"{tmp_path}/table")
     assert report.isEmpty() and "active_months" in report.columns
+
+
+def test_repeats_are_dropped_with_null_keys_equal_and_rows_kept_whole(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 100)
+    rows = spark.range(0, 25_000, 1, 2).withColumn("key", key)
+    kept = drop_repeats(rows, ["key"])
+    assert_same_rows(kept.select("key"), rows.select("key").distinct())
+    assert kept.exceptAll(rows).isEmpty()
