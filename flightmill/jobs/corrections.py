@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flightmill.operators.execution import distinct_values, materialize
 from flightmill.operators.joins import broadcast_if_small, join_on
+from flightmill.operators.validation import REJECT_REASON
 from flightmill.plans import corrections
 from flightmill.plans.airport_report import BY_AIRPORT_MONTH, airport_report
 from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY, FLIGHT_UPDATE, RAW_FLIGHT
@@ -23,7 +24,7 @@ def store_flights(
     """Store the clean flights with their keys, as the table that updates are merged into."""
     table = SnapshotTable(spark, table_path)
     rows = corrections.initial_rows(read_table(spark, input_path, RAW_FLIGHT))
-    table.overwrite(rows, corrections.FLIGHT_PERIODS[period])
+    table.overwrite(rows, corrections.FLIGHT_PERIODS[period], live=f"{REJECT_REASON} IS NULL")
     return corrections.current_flights(table.read())
 
 

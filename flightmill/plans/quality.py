@@ -101,6 +101,7 @@ def quality_summary(ledger: DataFrame, raw_columns: int) -> DataFrame:
 
 def quality_items(summary: DataFrame) -> DataFrame:
     """A quality summary as rows of ``section``, ``item`` and ``value``."""
+    # Going through JSON turns the fields of the structs into entries of maps.
     sections = F.from_json(F.to_json(F.struct("*"), KEEP_NULLS), "map<string, map<string, double>>")
     return summary.select(F.explode(sections).alias("section", "items")).select(
         "section", F.explode("items").alias("item", "value")

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+
 # Settings that Spark reads once, when the application starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,9 +40,14 @@ def suggested(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
 
 
 def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

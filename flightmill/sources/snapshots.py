@@ -7,6 +7,7 @@ One writer at a time is assumed.
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -17,12 +18,19 @@ from pyspark.sql import types as T
 
 from flightmill.operators.execution import distinct_values, materialize
 from flightmill.operators.joins import broadcast_if_small, join_on
-from flightmill.storage import create_control_file, join_path, read_control_file, visible_names
+from flightmill.storage import (
+    create_control_file,
+    is_file,
+    join_path,
+    read_control_file,
+    visible_names,
+)
 
 log = logging.getLogger(__name__)
 
 PART = "table_part"
 ONE_PART = "0"
+ALL_ROWS = "true"
 
 # Spark skips these names, so a plain read of the root fails instead of mixing versions.
 DATA_FOLDER = "_data"
@@ -34,7 +42,8 @@ class Snapshot:
     """One version of a table: its folder per part, and the ``notes`` that its writer recorded.
 
     ``part`` is a SQL expression over a row's key that gives one of a few integers, such as its
-    month. All versions after ``last_overwrite`` are merges.
+    month. Rows for which the condition ``live`` does not hold are only markers for later merges.
+    All versions after ``last_overwrite`` are merges.
     """
 
     version: int
@@ -43,6 +52,7 @@ class Snapshot:
     part: str
     folders: dict[str, str]
     notes: dict[str, Any]
+    live: str = ALL_ROWS
 
 
 @dataclass(frozen=True)
@@ -53,8 +63,18 @@ class SnapshotTable:
     root: str
 
     def version(self) -> int:
-        """The number of the current version; 0 before the first."""
-        return max(map(int, self._names_in(VERSIONS_FOLDER)), default=0)
+        """The number of the current version; 0 before the first.
+
+        A stream adds a version with every batch, so they are searched rather than listed.
+        """
+
+        def is_absent(version: int) -> bool:
+            return not is_file(self.spark, self._version_file(version))
+
+        bound = 1
+        while not is_absent(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_absent)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current or an earlier version."""
@@ -64,7 +84,7 @@ class SnapshotTable:
         return Snapshot(**read_control_file(self.spark, self._version_file(version)))
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the current or an earlier version."""
+        """The rows of the current or an earlier version, markers included."""
         snapshot = self.snapshot(version)
         return self._read_folders(snapshot, snapshot.folders.values())
 
@@ -73,11 +93,13 @@ class SnapshotTable:
         if not self.version():
             self._commit(Snapshot(1, 1, schema.jsonValue(), part, folders={}, notes={}))
 
-    def overwrite(self, rows: DataFrame, part: str = ONE_PART, **notes: Any) -> None:
+    def overwrite(
+        self, rows: DataFrame, part: str = ONE_PART, live: str = ALL_ROWS, **notes: Any
+    ) -> None:
         """Make ``rows`` the whole of a new version, divided by ``part``."""
-        version = self.version() + 1
+        version, schema = self.version() + 1, rows.schema.jsonValue()
         folders = self._write_parts(rows, part)
-        self._commit(Snapshot(version, version, rows.schema.jsonValue(), part, folders, notes))
+        self._commit(Snapshot(version, version, schema, part, folders, notes, live))
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes: Any

@@ -32,8 +32,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     text, so values survive a rewrite unchanged. The files of one folder must agree on their header;
     :mod:`flightmill.plans.dataset_files` reads folders that do not.
     """
-    if (versioned := SnapshotTable(spark, path)).version():
-        return versioned.read()
+    versioned = SnapshotTable(spark, path)
+    if not is_file(spark, path) and versioned.version():
+        return versioned.read().where(versioned.snapshot().live)
     file_format = detect_format(spark, path)
     reader = spark.read.format(file_format).options(**READ_OPTIONS.get(file_format, {}))
     if schema is None:

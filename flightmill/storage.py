@@ -8,6 +8,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from flightmill.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 HIDDEN_PREFIXES = ("_", ".")
 
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="flightmill-")
     if context.getCheckpointDir() is None:
@@ -43,6 +45,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, not a folder, at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def path_depth(spark: SparkSession, folder: str) -> int:
     """How many names lead from the root of its file system to ``folder``."""
     file_system, path = _resolve(spark, folder)

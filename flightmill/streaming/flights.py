@@ -7,10 +7,9 @@ from flightmill.operators.validation import REJECT_REASON
 from flightmill.plans import cleaning
 from flightmill.plans.corrections import FLIGHT_PERIODS, Period
 from flightmill.schemas import FLIGHT_KEY, FLIGHT_UPDATE, RAW_FLIGHT
-from flightmill.session import suggested
 from flightmill.sources.snapshots import SnapshotTable
 from flightmill.streaming.repeats import drop_repeats
-from flightmill.streaming.running import STATE_ON_DISK, Arrivals, appending, upserting
+from flightmill.streaming.running import Arrivals, appending, upserting
 
 STATE_COLUMNS = ("dep_delay", "arr_delay", "cancelled", "diverted", "cancellation_code")
 
@@ -25,11 +24,9 @@ def stream_clean_flights(
     """Append each arriving flight's first valid row to a table, and rejected rows to another."""
     raw = arrivals.read(spark, input_path, RAW_FLIGHT)
     labelled = cleaning.label(cleaning.valid_flights(raw)).select(*cleaning.KEYED_COLUMNS)
-    with suggested(spark, STATE_ON_DISK):
-        arrivals.run(
-            appending(drop_repeats(labelled, FLIGHT_KEY), output_path),
-            appending(cleaning.rejected_flights(raw), quarantine_path),
-        )
+    accepted = appending(drop_repeats(labelled, FLIGHT_KEY), output_path)
+    rejected = appending(cleaning.rejected_flights(raw), quarantine_path)
+    arrivals.run(spark, accepted, rejected, large_state=True)
     return spark.read.schema(labelled.schema).parquet(output_path)
 
 
@@ -47,8 +44,7 @@ def stream_feed_quality(
         .agg(F.count("*").alias("updates"), F.max("sent_at").alias("last_sent_at"))
     )
     table = SnapshotTable(spark, table_path)
-    with suggested(spark, STATE_ON_DISK):
-        arrivals.run(upserting(counts, table, day))
+    arrivals.run(spark, upserting(counts, table, day), large_state=True)
     return table.read()
 
 
@@ -69,6 +65,6 @@ def stream_flight_states(
         .agg(*(latest[name].alias(name) for name in reported), F.count("*").alias("versions"))
     )
     table = SnapshotTable(spark, table_path)
-    with suggested(spark, STATE_ON_DISK):
-        arrivals.run(upserting(states, table, FLIGHT_KEY, FLIGHT_PERIODS[period]))
+    writer = upserting(states, table, FLIGHT_KEY, FLIGHT_PERIODS[period])
+    arrivals.run(spark, writer, large_state=True)
     return table.read()

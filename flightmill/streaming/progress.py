@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from flightmill.plans import event_logs
 from flightmill.plans.event_logs import JOB_END, JOB_START
 from flightmill.schemas import LOG_LINE
-from flightmill.session import suggested
 from flightmill.sources.snapshots import SnapshotTable
 from flightmill.streaming.repeats import drop_repeats
-from flightmill.streaming.running import STATE_ON_DISK, Arrivals, upserting
+from flightmill.streaming.running import Arrivals, upserting
 
 # Run ids begin with their date, so live runs share a month and old months are left alone.
 RUN_MONTH = "if(run_id RLIKE '^[0-9]{8}-', int(left(run_id, 6)), 0)"
@@ -52,6 +51,5 @@ def stream_run_progress(
     """Keep a table of every run's progress current while event log lines arrive."""
     table = SnapshotTable(spark, table_path)
     progress = run_progress(arrivals.read(spark, input_path, LOG_LINE))
-    with suggested(spark, STATE_ON_DISK):
-        arrivals.run(upserting(progress, table, ["run_id"], RUN_MONTH))
+    arrivals.run(spark, upserting(progress, table, ["run_id"], RUN_MONTH), large_state=True)
     return table.read()

@@ -14,7 +14,8 @@ def stream_carrier_report(
     """Keep the carrier report current while clean flights arrive."""
     tally = carrier_report.tally(arrivals.read(spark, input_path, CLEAN_FLIGHT))
     table = SnapshotTable(spark, table_path)
-    arrivals.run(republishing(tally, table, carrier_report.report_from_tally))
+    writer = republishing(tally, table, carrier_report.report_from_tally)
+    arrivals.run(spark, writer, large_state=False)
     return table.read()
 
 
@@ -24,5 +25,6 @@ def stream_airport_report(
     """Keep the airport report current while clean flights arrive; no month ever closes."""
     tally = airport_report.tally(arrivals.read(spark, input_path, CLEAN_FLIGHT))
     table = SnapshotTable(spark, table_path)
-    arrivals.run(republishing(tally, table, airport_report.report_from_tally))
+    writer = republishing(tally, table, airport_report.report_from_tally)
+    arrivals.run(spark, writer, large_state=False)
     return table.read()

@@ -4,17 +4,18 @@ Each stream keeps its progress and state beside its output. A batch replayed aft
 same totals again, and the sinks store totals rather than add to them, so nothing is doubled.
 """
 
-import re
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from flightmill.session import SHUFFLE_WIDTH_SETTING, is_local, suggested
 from flightmill.sources.snapshots import ONE_PART, SnapshotTable
 from flightmill.sources.tables import READ_OPTIONS, conform, stored_schema
-from flightmill.storage import join_path
+from flightmill.storage import is_file, join_path
 
 CHECKPOINT_FOLDER = "_checkpoint"
 POLL_SECONDS = 1
@@ -58,20 +59,22 @@ class Arrivals:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", LARGEST_BATCH)
-        return conform(reader.load(_as_glob(path)), schema)
+        return conform(reader.load(_as_glob(path) if is_file(spark, path) else path), schema)
 
-    def run(self, *writers: DataStreamWriter) -> None:
+    def run(self, spark: SparkSession, *writers: DataStreamWriter, large_state: bool) -> None:
         """Run streams side by side until all have ended; if one fails, stop the others."""
+        settings = dict(STATE_ON_DISK) if large_state else {}
+        if is_local(spark):
+            # Nothing merges a stream's small partitions, and each one writes files in every batch.
+            settings[SHUFFLE_WIDTH_SETTING] = str(spark.sparkContext.defaultParallelism)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        queries = []
-        try:
+        with suggested(spark, settings), ExitStack() as started:
+            queries = []
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
-            while not all([query.awaitTermination(POLL_SECONDS) for query in queries]):
-                continue
-        finally:
-            for query in queries:
-                query.stop()
+                started.callback(queries[-1].stop)
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(POLL_SECONDS)]
 
 
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -103,6 +106,6 @@ def _into(
     return writer.option("checkpointLocation", join_path(table.root, CHECKPOINT_FOLDER))
 
 
-def _as_glob(path: str) -> str:
-    """A glob that matches only ``path``; a file stream accepts a single file in no other form."""
-    return re.sub(r"([A-Za-z0-9])/*\Z", r"[\1]", path)
+def _as_glob(file: str) -> str:
+    """A glob that matches only ``file``; a stream accepts a single file in no other form."""
+    return f"{file[:-1]}[{file[-1]}]"

@@ -11,6 +11,7 @@ from flightmill.plans.airport_report import airport_report
 from flightmill.schemas import FLIGHT_UPDATE, RAW_FLIGHT
 from flightmill.sources import snapshots
 from flightmill.sources.snapshots import SnapshotTable
+from flightmill.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.rows import raw_flight, update, write_parquet
 
@@ -50,7 +51,7 @@ def merge(spark, tmp_path, flights):
 
 
 @pytest.mark.parametrize("batches", [(EARLY, LATE), (LATE, EARLY + LATE[:1])])
-def test_the_order_and_batching_of_updates_do_not_matter(spark, tmp_path, merge, batches):
+def test_the_order_and_batching_of_updates_do_not_matter(spark, tmp_path, flights, merge, batches):
     merge(batches[0])
     assert_same_rows(
         merge(batches[1]).select("op_carrier_fl_num", "month", "dep_delay", "update_id"),
@@ -58,6 +59,7 @@ def test_the_order_and_batching_of_updates_do_not_matter(spark, tmp_path, merge,
     )
     rejected = spark.read.parquet(str(tmp_path / "rejected"))
     assert_same_rows(rejected.select("reject_reason", "origin"), [("diverted", " gon")])
+    assert read_table(spark, flights).where("origin = 'GON'").isEmpty()
 
 
 def test_a_stopped_merge_changes_nothing_and_can_be_repeated(

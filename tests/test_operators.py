@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightmill.operators import sampling
 from flightmill.operators.diff import diff_tables
 from flightmill.operators.documents import text_fields, with_document
+from flightmill.operators.execution import materialize
 from flightmill.operators.joins import BROADCAST_LIMIT_SETTING, join_on, look_up
 from flightmill.operators.ranking import EARLY_LIMIT_SETTING, top_per_group
 from flightmill.operators.sequences import BLOCK, WINDOW_LIMIT_SETTING, Sequences
@@ -85,6 +86,15 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert plan.index("Exchange") < plan.index("5, Partial")
 
 
+def test_a_materialized_frame_needs_neither_its_input_nor_executor_storage(spark, tmp_path):
+    rows, source = skewed_rows(), tmp_path / "rows.parquet"
+    held_before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    stored = materialize(spark.read.parquet(write_parquet(source, KEYED, rows)))
+    source.unlink()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held_before
+    assert_same_rows(stored, [tuple(row.values()) for row in rows])
+
+
 def test_null_keys_match_in_a_full_join(spark):
     left = frame(spark, KEYED, [{"place": 1}, {"key": "a", "place": 2}]).drop("value")
     right = frame(spark, KEYED, [{"value": 3}, {"key": "b", "value": 4}]).drop("place")

@@ -19,7 +19,7 @@ from flightmill.schemas import (
 )
 from flightmill.sources import archives, catalog
 from flightmill.sources.sinks import write_table
-from flightmill.sources.snapshots import SnapshotTable
+from flightmill.sources.snapshots import VERSIONS_FOLDER, SnapshotTable
 from flightmill.sources.tables import read_csv_inferred, read_table
 from tests.awkward_rows import FLIGHT_UPDATES
 from tests.comparing import assert_same_rows
@@ -140,6 +140,13 @@ def test_a_failed_write_leaves_the_earlier_version_readable(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "old")])
 
 
+def test_the_newest_of_any_number_of_versions_is_found(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    for version in range(20):
+        assert table.version() == version
+        write_files(tmp_path, {f"{VERSIONS_FOLDER}/{version + 1}": "{}"})
+
+
 def test_a_control_file_is_created_only_once(spark, tmp_path):
     storage.create_control_file(spark, f"{tmp_path}/1", {"by": "é"})
     with pytest.raises(FileExistsError):

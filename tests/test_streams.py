@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from flightmill.plans import cleaning
 from flightmill.queries.definitions import definition
 from flightmill.queries.tables import load
-from flightmill.schemas import FLIGHT_KEY
+from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY, INT, declare
 from flightmill.streaming import flights, progress, reports
 from flightmill.streaming.repeats import drop_repeats
-from flightmill.streaming.running import CHECKPOINT_FOLDER, Arrivals
+from flightmill.streaming.running import CHECKPOINT_FOLDER, STATE_ON_DISK, Arrivals, appending
 from tests.awkward_rows import HEADER
-from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.rows import write_files
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.rows import clean_flight, frame, write_files
 
 
 def run_with_a_stop(stream, source: Path, inbox: Path, outputs):
@@ -77,6 +77,13 @@ def test_a_cause_that_leads_no_single_batch_can_lead_the_report(spark, tmp_path)
     assert_same_rows(report.select("month", "medium_flights", "top_causes"), [(1, 22, "X|A|B")])
 
 
+def test_a_stream_takes_columns_from_partition_folders(spark, tmp_path):
+    clean = frame(spark, CLEAN_FLIGHT, [clean_flight(month=month) for month in (2, 11)])
+    clean.write.partitionBy("month").parquet(f"{tmp_path}/inbox")
+    report = reports.stream_carrier_report(spark, f"{tmp_path}/inbox", f"{tmp_path}/table")
+    assert report.first().active_months == "2|11"
+
+
 def test_a_stream_without_files_leaves_an_empty_table(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     report = reports.stream_carrier_report(spark, f"{tmp_path}/inbox/", f"{tmp_path}/table")
@@ -88,4 +95,16 @@ def test_repeats_are_dropped_with_null_keys_equal_and_rows_kept_whole(spark):
     rows = spark.range(0, 25_000, 1, 2).withColumn("key", key)
     kept = drop_repeats(rows, ["key"])
     assert_same_rows(kept.select("key"), rows.select("key").distinct())
-    assert kept.exceptAll(rows).isEmpty()
+    assert set(rows_of(kept)) <= set(rows_of(rows))
+
+
+def test_a_failing_stream_stops_its_siblings_and_restores_the_settings(spark, tmp_path):
+    arrivals = Arrivals("csv", interval="1 second")
+    inbox = write_files(tmp_path / "in", {"1": "month\n0\n"})
+    months = arrivals.read(spark, inbox, declare(month=INT))
+    sound = appending(months, str(tmp_path / "sound"))
+    failing = appending(months.selectExpr("1 / month AS share"), str(tmp_path / "failing"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        arrivals.run(spark, sound, failing, large_state=True)
+    assert not spark.streams.active
+    assert [spark.conf.get(key, None) for key in STATE_ON_DISK] == [None] * len(STATE_ON_DISK)
