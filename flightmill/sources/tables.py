@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from flightmill.functions.parsing import exact_carrier, finite, parse_as, whole
 from flightmill.sources.snapshots import SnapshotTable
-from flightmill.storage import first_file_name
+from flightmill.storage import first_file_name, is_file
 
 COLUMNAR_FORMATS = ("parquet", "orc")
 
