@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.arithmetic import total
+from flightmill.functions.arithmetic import clamp, total
 from flightmill.functions.delays import LATE_MINUTES, delay_band
 from flightmill.operators.execution import materialize
 from flightmill.plans.cleaning import unique_flights
@@ -37,6 +37,10 @@ RIDGE_PENALTY = 20
 GROUND_MINUTES = 45
 MILES_PER_MINUTE = 8
 
+# More slack, or more time lost in the air, counts as this much, so that a few mistyped values
+# cannot steer a least-squares fit.
+PLAUSIBLE_MINUTES = 60
+
 PROFILE_SHARES = ("medium_share", "high_share", "cancelled_share")
 MIN_PROFILE_FLIGHTS = 50
 AIRPORT_CLUSTERS = 4
@@ -163,11 +167,11 @@ class ArrivalDelay(DelayModel):
             "by_carrier": F.col("op_unique_carrier"),
             "from_airport": F.col("origin"),
             "to_airport": F.col("dest"),
-            "slack_half_hours": F.round(slack / 30, 1),
+            "slack_half_hours": F.round(clamp(slack, PLAUSIBLE_MINUTES) / 30, 1),
         }
 
     def examples(self, flights: DataFrame) -> DataFrame:
-        lost = F.avg(F.col("arr_delay") - F.col("dep_delay"))
+        lost = F.avg(clamp(F.col("arr_delay") - F.col("dep_delay"), PLAUSIBLE_MINUTES))
         groups = flights.groupBy(*self.features())
         return groups.agg(lost.alias("label"), F.count("*").alias("weight"))
 

@@ -113,6 +113,14 @@ def test_outcomes_of_test_flights_do_not_reach_the_predictions(spark):
     assert_same_rows(predictions(500.0), punctual)
 
 
+def test_a_mistyped_delay_does_not_steer_the_arrival_model(spark):
+    rows = [raw_flight(number, arr_delay=2.0 + number % 3) for number in range(200)]
+    rows += [raw_flight(-1, arr_delay=9e6, dest="CCC"), raw_flight(fl_date=date(2024, 12, 1))]
+    flights = models.flown_flights(frame(spark, RAW_FLIGHT, rows))
+    _, predictions = models.ArrivalDelay().backtest(flights)
+    assert predictions.first().predicted_arr_delay == pytest.approx(3, abs=1)
+
+
 def test_without_past_flights_the_departure_delay_is_the_prediction(spark):
     raw = frame(spark, RAW_FLIGHT, [raw_flight(fl_date=date(2024, 12, 1), distance=None)])
     fitted, predictions = models.ArrivalDelay().backtest(models.flown_flights(raw))
