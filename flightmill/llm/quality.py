@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flightmill.llm import arrays
 from flightmill.llm.texts import or_empty, with_computed_columns
@@ -71,9 +72,18 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Every row is judged alone, repeated or not. Other columns are passed on, unless they are named
     like a signal, which replaces them.
     """
-    return with_computed_columns(
-        docs, or_empty("text"), lambda: _Judge(rules).signals, columns=SIGNALS
-    )
+    return _with_signals(docs, F.col("text"), rules)
+
+
+def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with all their columns as they were."""
+    rows = docs.select(F.struct("*").alias("row"))
+    judged = _with_signals(rows, F.col("row.text"), rules)
+    return judged.where("kept").select("row.*")
+
+
+def _with_signals(frame: DataFrame, text: Column, rules: QualityRules) -> DataFrame:
+    return with_computed_columns(frame, or_empty(text), lambda: _Judge(rules).signals, SIGNALS)
 
 
 class _Judge:

@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.llm import bpe, html_extraction, mixing, pii, quality, token_counts
+from flightmill.llm.jaccard_join import near_duplicate_groups
+from flightmill.llm.substring_dedup import remove_repeated_passages
+from flightmill.llm.suffix_dedup import remove_earlier_strings
 from flightmill.llm.texts import or_empty
 from flightmill.operators.execution import spread
 from flightmill.queries.tables import load
@@ -17,6 +20,30 @@ CONTEXT_TOKENS = 2_048
 TRAINING_MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
+def earlier_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the strings of 100 bytes that already stand earlier."""
+    return remove_earlier_strings(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    groups = near_duplicate_groups(load(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the passages of 35 words that also stand anywhere else."""
+    return remove_repeated_passages(load(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list the personal data in every document."""
     certain = [kind.kind for kind in pii.CERTAIN_KINDS]
