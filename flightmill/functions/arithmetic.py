@@ -15,11 +15,6 @@ def rounded(value: Column, digits: int) -> Column:
     return F.round(F.round(value, digits + GUARD_DIGITS), digits)
 
 
-def clamp(value: Column, limit: float) -> Column:
-    """``value`` brought to within ``limit`` of 0; null stays null."""
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
-
-
 def mib(size_bytes: Column) -> Column:
     """A size in bytes as MiB."""
     return size_bytes / BYTES_PER_MIB

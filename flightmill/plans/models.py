@@ -1,14 +1,14 @@
 """Models of delays, trained with Spark ML.
 
 The delay models are linear in hashed features. Hashing needs no vocabulary, so missing values and
-airports or carriers that training never saw need no special care. Flights with equal features are
-merged into one weighted example, so the cost of training stops growing with the number of flights.
+airports or carriers that training never saw need no special care. Flights with equal features and
+label are merged into one weighted example, so training grows far slower than the number of flights.
 """
 
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.arithmetic import clamp, total
+from flightmill.functions.arithmetic import total
 from flightmill.functions.delays import LATE_MINUTES, delay_band
 from flightmill.operators.execution import materialize
 from flightmill.plans.cleaning import unique_flights
@@ -28,7 +28,10 @@ FIRST_TEST_DAY = date(2024, 10, 1)
 TIMETABLE_EXTRAS = ("crs_elapsed_time", "distance")
 
 HASHED_FEATURES = 1 << 14
-TRAINING_PASSES = 10
+
+# Training ends once a pass improves the loss by less than this share, however many passes it takes.
+TOLERANCE = 1e-6
+UNLIMITED_PASSES = 2**31 - 1
 
 # Shared among all training flights, so it holds back only the effects that few of them support.
 RIDGE_PENALTY = 20
@@ -37,10 +40,6 @@ RIDGE_PENALTY = 20
 GROUND_MINUTES = 45
 MILES_PER_MINUTE = 8
 
-# More slack, or more time lost in the air, counts as this much, so that a few mistyped values
-# cannot steer a least-squares fit.
-PLAUSIBLE_MINUTES = 60
-
 PROFILE_SHARES = ("medium_share", "high_share", "cancelled_share")
 MIN_PROFILE_FLIGHTS = 50
 AIRPORT_CLUSTERS = 4
@@ -57,18 +56,20 @@ def flown_flights(raw: DataFrame) -> DataFrame:
 class DelayModel(ABC):
     """Something to learn from :func:`flown_flights` by their timetable."""
 
-    learner: type[Estimator]
-
     # The estimate given when there was nothing to learn from.
     untrained_estimate: float
 
+    @abstractmethod
+    def learner(self) -> LinearRegression | LogisticRegression:
+        """The estimator, with its loss."""
+
     @abstractmethod
     def features(self) -> dict[str, Column]:
         """What to learn from: text for categories, and numbers of about unit size."""
 
     @abstractmethod
-    def examples(self, flights: DataFrame) -> DataFrame:
-        """Flights with their features, merged into rows with a ``label`` and a ``weight``."""
+    def label(self) -> Column:
+        """What to learn."""
 
     @abstractmethod
     def estimate(self) -> Column:
@@ -86,20 +87,23 @@ class DelayModel(ABC):
     def scores(self, tested: DataFrame) -> dict[str, float]:
         """How good the predictions of :meth:`backtest` are."""
 
-    def fit(self, training: DataFrame) -> PipelineModel | None:
-        """Train on all of ``training``; None if it is empty."""
-        examples = materialize(self.examples(training.withColumns(self.features())))
+    def fit(self, training: DataFrame, tolerance: float = TOLERANCE) -> PipelineModel | None:
+        """Train on all of ``training`` until it has converged; None if it is empty."""
+        described = training.withColumns({**self.features(), "label": self.label()})
+        groups = described.groupBy(*self.features(), "label")
+        examples = materialize(groups.agg(F.count("*").alias("weight")))
         flights = examples.agg(total("weight")).first()[0]
         if not flights:
             return None
         hasher = FeatureHasher(
             inputCols=list(self.features()), outputCol="features", numFeatures=HASHED_FEATURES
         )
-        learner = self.learner(
+        learner = self.learner().setParams(
             weightCol="weight",
             regParam=RIDGE_PENALTY / flights,
             standardization=False,
-            maxIter=TRAINING_PASSES,
+            tol=tolerance,
+            maxIter=UNLIMITED_PASSES,
         )
         return Pipeline(stages=[hasher, learner]).fit(examples)
 
@@ -123,9 +127,11 @@ class DelayModel(ABC):
 class LateDeparture(DelayModel):
     """The chance that a scheduled flight leaves late."""
 
-    learner = LogisticRegression
     untrained_estimate = 0.5
 
+    def learner(self) -> LogisticRegression:
+        return LogisticRegression()
+
     def features(self) -> dict[str, Column]:
         hour = F.floor(F.col("crs_dep_time") / 100)
         return {
@@ -136,9 +142,8 @@ class LateDeparture(DelayModel):
             "half_days_after_noon": hour / 12 - 1,
         }
 
-    def examples(self, flights: DataFrame) -> DataFrame:
-        groups = flights.groupBy(*self.features(), _left_late().cast("double").alias("label"))
-        return groups.agg(F.count("*").alias("weight"))
+    def label(self) -> Column:
+        return _left_late().cast("double")
 
     def estimate(self) -> Column:
         return vector_to_array(F.col("probability"))[1]
@@ -158,22 +163,24 @@ class LateDeparture(DelayModel):
 class ArrivalDelay(DelayModel):
     """The arrival delay, as the departure delay plus the minutes lost or made up afterwards."""
 
-    learner = LinearRegression
     untrained_estimate = 0.0
 
+    def learner(self) -> LinearRegression:
+        """Huber's loss is only linear in large errors, so mistyped delays cannot steer it."""
+        return LinearRegression(loss="huber")
+
     def features(self) -> dict[str, Column]:
         slack = F.col("crs_elapsed_time") - F.col("distance") / MILES_PER_MINUTE - GROUND_MINUTES
         return {
             "by_carrier": F.col("op_unique_carrier"),
             "from_airport": F.col("origin"),
             "to_airport": F.col("dest"),
-            "slack_half_hours": F.round(clamp(slack, PLAUSIBLE_MINUTES) / 30, 1),
+            # In half hours where it is small, and logarithmic where it is large.
+            "slack": F.round(2 * F.asinh(slack / 60), 1),
         }
 
-    def examples(self, flights: DataFrame) -> DataFrame:
-        lost = F.avg(clamp(F.col("arr_delay") - F.col("dep_delay"), PLAUSIBLE_MINUTES))
-        groups = flights.groupBy(*self.features())
-        return groups.agg(lost.alias("label"), F.count("*").alias("weight"))
+    def label(self) -> Column:
+        return F.col("arr_delay") - F.col("dep_delay")
 
     def estimate(self) -> Column:
         return F.col("prediction")

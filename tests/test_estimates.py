@@ -98,6 +98,21 @@ def test_arrival_delays_beat_a_constant_gain_on_held_out_flights(spark, medium_d
     assert scored.first().predicted_arr_delay == pytest.approx(100, abs=30)
 
 
+@pytest.mark.parametrize("model", [models.LateDeparture(), models.ArrivalDelay()], ids=type)
+def test_training_goes_on_until_the_loss_has_settled(spark, small_dir, model):
+    fitted = model.fit(models.flown_flights(load(spark, small_dir, "flights_raw")))
+    losses = fitted.stages[-1].summary.objectiveHistory
+    assert losses[-2] - losses[-1] < 10 * models.TOLERANCE * losses[-1]
+
+
+def test_hours_lost_in_the_air_are_learned_in_full(spark):
+    rows = [raw_flight(number, arr_delay=204.0 + number % 3) for number in range(200)]
+    rows.append(raw_flight(fl_date=date(2024, 12, 1)))
+    flights = models.flown_flights(frame(spark, RAW_FLIGHT, rows))
+    _, predictions = models.ArrivalDelay().backtest(flights)
+    assert predictions.first().predicted_arr_delay == pytest.approx(205, abs=1)
+
+
 def test_outcomes_of_test_flights_do_not_reach_the_predictions(spark):
     past = [raw_flight(n, crs_dep_time=100 * (n % 24), dep_delay=n % 24.0) for n in range(96)]
     unseen = {"op_unique_carrier": "NEW", "origin": "ZZZ", "crs_dep_time": None}
