@@ -4,7 +4,6 @@ Progress is stored in the shared folder, so lineage stays short and a lost execu
 last steps. Edges have the columns ``origin`` and ``dest``.
 """
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -19,7 +18,6 @@ from flightmill.operators.joins import broadcast_if_small
 # between hubs and spokes, which can take twice as long to settle.
 STEP_SIZE = 0.85
 STEPS_PER_CHECK = 8
-EDGES_PER_TASK = 250_000
 
 
 def fewest_hops(edges: DataFrame, network: Sequence[str]) -> DataFrame:
@@ -90,7 +88,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
         .union(nodes.select("node", "node", F.lit(1 - STEP_SIZE)))
     )
     shares = broadcast_if_small(shares)
-    tasks = math.ceil(edges.count() / EDGES_PER_TASK)
     score = F.col("score")
     moved = [
         (STEP_SIZE + F.sum(score * F.col("share"))).alias("score"),
@@ -98,7 +95,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     ]
     scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
-        scores = scores.coalesce(tasks)
         for _ in range(STEPS_PER_CHECK):
             scores = scores.join(shares, "node").groupBy(F.col("dest").alias("node")).agg(*moved)
         scores = materialize(scores.join(nodes, "node"))

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightmill.functions.arithmetic import BYTES_PER_MIB, total
 from flightmill.operators.execution import materialize
@@ -11,6 +12,10 @@ from flightmill.operators.execution import materialize
 BROADCAST_LIMIT_SETTING = "spark.flightmill.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * BYTES_PER_MIB
 
+# What a row, and each of its values, takes in a hash table beside any content of varying length.
+ROW_BYTES = 48
+VALUE_BYTES = 16
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,7 +36,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     shuffle of its own, which is what lets adaptive execution split the other side's hot keys.
     """
     limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    row_bytes = sum(map(_bytes_of, stored.schema), F.lit(ROW_BYTES).cast("bigint"))
     size = stored.agg(total(row_bytes)).first()[0]
     return stored.hint("broadcast" if size <= int(limit) else "merge")
 
@@ -41,3 +46,12 @@ def look_up(
 ) -> DataFrame:
     """Join a large frame to a table that is usually, but not provably, small."""
     return join_on(frame, broadcast_if_small(materialize(table)), keys, how)
+
+
+def _bytes_of(field: T.StructField) -> Column:
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+        return VALUE_BYTES + F.zeroifnull(F.octet_length(F.to_json(value)))
+    if isinstance(field.dataType, T.StringType | T.BinaryType):
+        return VALUE_BYTES + F.zeroifnull(F.octet_length(value))
+    return F.lit(VALUE_BYTES)

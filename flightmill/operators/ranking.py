@@ -19,8 +19,14 @@ Order = Sequence[Column | str]
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str = "position"
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``."""
+    """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Without ``keys`` the whole frame is one group.
+    """
     spark = frame.sparkSession
+    if not keys:
+        first = frame.orderBy(*order).limit(limit)
+        return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
     if limit > int(spark.conf.get(EARLY_LIMIT_SETTING)):
         # Spark applies no early limit this large, so salted parts of each group are cut first.
         salt = F.pmod(F.xxhash64(*frame.columns), F.lit(shuffle_width(spark)))

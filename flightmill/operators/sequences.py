@@ -37,11 +37,11 @@ class Sequences:
         limit = int(spark.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
         rows = materialize(frame)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        crowded = materialize(sizes.where(F.col("_rows") > limit).select(*keys))
+        crowded = sizes.where(F.col("_rows") > limit).select(*keys)
         if crowded.isEmpty():
             return cls(rows, keys, order)
 
-        crowded = broadcast_if_small(crowded)
+        crowded = broadcast_if_small(materialize(crowded))
         whole = join_on(rows, crowded, keys, "left_anti").withColumn(BLOCK, F.lit(UNCUT))
         # Range limits come from a sample; storing the blocks keeps them the same for every reader.
         blocks = materialize(
@@ -55,6 +55,14 @@ class Sequences:
         """Add each row's place in its group, from 1."""
         return self.with_total_before(name, F.lit(1), start=1)
 
+    def with_group_size(self, name: str) -> Self:
+        """Add the number of rows in each row's group."""
+        if BLOCK not in self.rows.columns:
+            size = F.count("*").over(Window.partitionBy(*self.keys))
+            return replace(self, rows=self.rows.withColumn(name, size))
+        sizes = self.rows.groupBy(*self.keys).agg(F.count("*").alias(name))
+        return replace(self, rows=look_up(self.rows, sizes, self.keys))
+
     def with_total_before(self, name: str, value: Column, start: int = 0) -> Self:
         """Add ``start`` plus the sum of ``value`` over the earlier rows of the group."""
         return self._with_running(
