@@ -11,6 +11,7 @@ from flightmill.functions.arithmetic import total
 from flightmill.functions.clock import seconds_between
 from flightmill.functions.naming import MAPREDUCE_TOOL
 from flightmill.operators.execution import with_column_once
+from flightmill.operators.joins import look_up
 from flightmill.operators.ranking import top_per_group
 from flightmill.plans.run_history import succeeded
 
@@ -90,22 +91,20 @@ def failed_run_errors(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Every failed run with the number of error lines in its log, and the last of them."""
     is_error = ~_is_noise() & _mentions(*ERROR_WORDS)
     error = F.when(is_error, F.struct("line_no", "line")).alias("error")
+    failed = runs.where(~succeeded())
     logs = (
-        lines.select("run_id", error)
+        look_up(lines, failed.select("run_id"), ["run_id"], "left_semi")
+        .select("run_id", error)
         .groupBy("run_id")
         .agg(F.count("error").alias("errors"), F.max("error")["line"].alias("last_error"))
     )
-    return (
-        runs.where(~succeeded())
-        .join(logs, "run_id", "left")
-        .select(
-            "run_id",
-            "tool",
-            "return_code",
-            F.isnotnull("errors").alias("has_log"),
-            F.zeroifnull("errors").alias("error_lines"),
-            "last_error",
-        )
+    return failed.join(logs, "run_id", "left").select(
+        "run_id",
+        "tool",
+        "return_code",
+        F.isnotnull("errors").alias("has_log"),
+        F.zeroifnull("errors").alias("error_lines"),
+        "last_error",
     )
 
 

@@ -14,7 +14,7 @@ from flightmill.functions.arithmetic import total
 from flightmill.functions.parsing import parse_decimal, parse_whole
 from flightmill.operators.documents import text_fields, with_document
 from flightmill.operators.execution import materialize
-from flightmill.operators.joins import look_up
+from flightmill.operators.joins import broadcast_if_small, look_up
 from flightmill.operators.sequences import Sequences
 from flightmill.schemas import BIGINT
 
@@ -78,13 +78,7 @@ def completed_stages(lines: DataFrame) -> DataFrame:
 
     Times are seconds since the application started, or else since its first stage did.
     """
-    kinds = [APPLICATION_START, JOB_START, STAGE_COMPLETED]
-    listed = F.from_json(_of_kind(JOB_START, F.col("event")["Stage IDs"]), "array<string>")
-    parsed = _with_stage_columns(parse_events(lines.where(may_be_one_of(kinds))))
-    events = materialize(parsed.withColumn("listed_stages", listed).drop("line", "event"))
-
-    time_zero = F.coalesce(_last_timestamp(APPLICATION_START), F.min("submitted"), F.lit(0))
-    clocks = events.groupBy("run_id").agg(time_zero.alias("time_zero"))
+    events = _stage_events(lines)
     owners = (
         events.withColumn("listed", F.explode("listed_stages"))
         .groupBy("run_id", parse_whole(F.col("listed"), BIGINT).alias("stage_id"))
@@ -92,18 +86,17 @@ def completed_stages(lines: DataFrame) -> DataFrame:
         .dropna(subset="stage_id")
     )
     stages = events.where(F.col("kind") == STAGE_COMPLETED).drop("job_id")
-    start_s = F.coalesce((F.col("submitted") - F.col("time_zero")) / 1000, F.lit(0.0))
-    end_s = F.coalesce((F.col("completed") - F.col("time_zero")) / 1000, start_s)
-    return look_up(look_up(stages, owners, ["run_id", "stage_id"]), clocks, ["run_id"]).select(
+    owned = look_up(stages, owners, ["run_id", "stage_id"])
+    return _with_times(look_up(owned, _clocks(events), ["run_id"])).select(
         "run_id",
         "line_no",
         "stage_id",
         "job_id",
         "name",
         "tasks",
-        start_s.alias("start_s"),
-        end_s.alias("end_s"),
-        (end_s - start_s).alias("duration_s"),
+        "start_s",
+        "end_s",
+        "duration_s",
         *STAGE_METRICS,
     )
 
@@ -130,52 +123,108 @@ def run_summaries(lines: DataFrame) -> DataFrame:
     )
 
 
-def full_scans(stages: DataFrame, runs: DataFrame, share: float = FULL_SCAN_SHARE) -> DataFrame:
+def full_scans(lines: DataFrame, runs: DataFrame, share: float = FULL_SCAN_SHARE) -> DataFrame:
     """The stages that read more than ``share`` of their run's input, numbered within the run."""
+    events = _stage_events(lines)
     limits = runs.select("run_id", (F.col("input_bytes") * share).alias("limit")).dropna()
+    stages = events.where(F.col("kind") == STAGE_COMPLETED)
     details = ["line_no", "stage_id", "start_s", "duration_s", "input_bytes"]
     large = (
-        look_up(stages, limits, ["run_id"], "inner")
+        _with_times(look_up(stages, _clocks(events).join(limits, "run_id"), ["run_id"], "inner"))
         .where(F.col("input_bytes") > F.col("limit"))
         .select("run_id", *details)
     )
-    scans = Sequences.of(large, ["run_id"], ["start_s", "line_no"])
-    counts = scans.to_frame().groupBy("run_id").agg(F.count("*").alias("scans"))
-    return look_up(scans.with_position("scan_no").to_frame(), counts, ["run_id"]).select(
-        "run_id", F.col("scan_no").cast("int"), "scans", *details
+    return (
+        Sequences.of(large, ["run_id"], ["start_s", "line_no"])
+        .with_group_size("scans")
+        .with_position("scan_no")
+        .to_frame()
+        .select("run_id", F.col("scan_no").cast("int"), "scans", *details)
     )
 
 
-def stage_occupancy(stages: DataFrame) -> DataFrame:
-    """How each run's time up to its last stage divides into start-up, stages and gaps.
+def stage_occupancy(lines: DataFrame) -> DataFrame:
+    """How each run's time divides into start-up, stages, gaps between them and shutdown.
 
-    Overlapping stages count once. Starts and ends are swept in time order, so stages are never
-    compared in pairs. Stages without a duration are ignored.
+    The four parts add up to ``engine_seconds``. Where a log lacks the application's start or end,
+    that is null, and time counts from the first stage or up to the last. A run without stages is
+    all start-up. Only stages with both their times count, only within the application's life, and
+    once where they overlap. Starts and ends are swept in time order, so stages are never compared
+    in pairs.
     """
+    kinds = [APPLICATION_START, APPLICATION_END, STAGE_COMPLETED]
+    parsed = _with_stage_columns(parse_events(lines.where(may_be_one_of(kinds))))
+    events = materialize(
+        parsed.select("run_id", "line_no", "kind", "timestamp", "submitted", "completed")
+    )
+    lives = materialize(
+        events.unionByName(lines.select("run_id"), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(
+            _last_timestamp(APPLICATION_START).alias("started"),
+            _last_timestamp(APPLICATION_END).alias("ended"),
+        )
+    )
+    start, end = F.greatest("submitted", "started"), F.least("completed", "ended")
     edges = F.array(
-        F.struct(F.col("start_s").alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col("end_s").alias("at"), F.lit(-1).alias("change")),
+        F.struct(start.alias("at"), F.lit(1).alias("change")),
+        F.struct(end.alias("at"), F.lit(-1).alias("change")),
     )
     changes = (
-        stages.where(F.col("end_s") > F.col("start_s"))
+        events.dropna(subset=["submitted", "completed"])
+        .join(broadcast_if_small(lives), "run_id")
+        .where(start < end)
         .select("run_id", F.inline(edges))
         .groupBy("run_id", "at")
         .agg(F.sum("change").alias("change"))
     )
     elapsed, running = F.col("at") - F.col("since"), F.col("running")
-    return (
+    swept = (
         Sequences.of(changes, ["run_id"], ["at"])
         .with_total_before("running", F.col("change"))
         .with_last_before("since", F.col("at"))
         .to_frame()
         .groupBy("run_id")
         .agg(
-            F.min("at").alias("startup_s"),
-            total(F.when(running > 0, elapsed)).alias("busy_s"),
-            total(F.when(running == 0, elapsed)).alias("idle_s"),
-            F.max(running).alias("peak_stages"),
+            F.min("at").alias("first"),
+            F.max("at").alias("last"),
+            F.sum(F.when(running > 0, elapsed)).alias("busy"),
+            F.sum(F.when(running == 0, elapsed)).alias("idle"),
+            F.max(running).alias("peak"),
         )
     )
+    started, ended = F.col("started"), F.col("ended")
+    milliseconds = {
+        "startup_s": F.coalesce("first", ended) - started,
+        "busy_s": F.col("busy"),
+        "idle_s": F.col("idle"),
+        "shutdown_s": ended - F.col("last"),
+    }
+    return lives.join(swept, "run_id", "left").select(
+        "run_id",
+        ((ended - started) / 1000).alias("engine_seconds"),
+        *((F.zeroifnull(value) / 1000).alias(name) for name, value in milliseconds.items()),
+        F.zeroifnull("peak").alias("peak_stages"),
+    )
+
+
+def _stage_events(lines: DataFrame) -> DataFrame:
+    """The events that tell of stages and of when time began, parsed once and stored."""
+    kinds = [APPLICATION_START, JOB_START, STAGE_COMPLETED]
+    listed = F.from_json(_of_kind(JOB_START, F.col("event")["Stage IDs"]), "array<string>")
+    parsed = _with_stage_columns(parse_events(lines.where(may_be_one_of(kinds))))
+    return materialize(parsed.withColumn("listed_stages", listed).drop("line", "event"))
+
+
+def _clocks(events: DataFrame) -> DataFrame:
+    time_zero = F.coalesce(_last_timestamp(APPLICATION_START), F.min("submitted"), F.lit(0))
+    return events.groupBy("run_id").agg(time_zero.alias("time_zero"))
+
+
+def _with_times(stages: DataFrame) -> DataFrame:
+    start_s = F.coalesce((F.col("submitted") - F.col("time_zero")) / 1000, F.lit(0.0))
+    end_s = F.coalesce((F.col("completed") - F.col("time_zero")) / 1000, start_s)
+    return stages.withColumns({"start_s": start_s, "end_s": end_s, "duration_s": end_s - start_s})
 
 
 def _of_kind(kind: str, value: Column) -> Column:

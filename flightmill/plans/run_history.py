@@ -10,7 +10,8 @@ from flightmill.functions import naming
 from flightmill.functions.arithmetic import mib, rounded, total
 from flightmill.functions.clock import add_seconds, wall_clock
 from flightmill.functions.coding import decode
-from flightmill.operators.joins import look_up
+from flightmill.operators.execution import materialize
+from flightmill.operators.joins import broadcast_if_small, look_up
 from flightmill.operators.ranking import first_per_key
 from flightmill.schemas import CONFIGURATION
 
@@ -116,7 +117,7 @@ def batch_summaries(runs: DataFrame) -> DataFrame:
 
 
 def latest_runs(runs: DataFrame, keys: Sequence[str] = CONFIGURATION) -> DataFrame:
-    """The newest run for each value of ``keys``, whatever its status."""
+    """The newest run for each value of ``keys``, or overall without any, whatever its status."""
     return first_per_key(runs, keys, [F.desc("started_at"), F.desc("run_id")])
 
 
@@ -133,16 +134,20 @@ def beside_mean(runs: DataFrame) -> DataFrame:
 
 
 def unrecorded_runs(runs: DataFrame, console_lines: DataFrame, event_lines: DataFrame) -> DataFrame:
-    """Runs that have logs but no record, described by their ids and their last console line."""
-    last_line = F.max_by("line", "line_no").alias("last_line")
-    logged = (
-        console_lines.unionByName(event_lines.select("run_id").distinct(), allowMissingColumns=True)
+    """Runs that have logs but no record, described by their ids and their last console line.
+
+    They are found by id alone, so only their own lines are aggregated.
+    """
+    logged = console_lines.select("run_id").union(event_lines.select("run_id")).distinct()
+    unrecorded = materialize(logged.join(runs, "run_id", "left_anti"))
+    logs = (
+        console_lines.join(broadcast_if_small(unrecorded), "run_id", "left_semi")
         .groupBy("run_id")
-        .agg(F.count("line_no").alias("log_lines"), last_line)
+        .agg(F.count("*").alias("log_lines"), F.max_by("line", "line_no").alias("last_line"))
     )
     fields = naming.run_id_fields(F.col("run_id"))
     return (
-        logged.join(runs, "run_id", "left_anti")
-        .withColumns(fields)
+        unrecorded.join(logs, "run_id", "left")
+        .withColumns({**fields, "log_lines": F.zeroifnull("log_lines")})
         .select("run_id", *fields, "log_lines", "last_line")
     )

@@ -21,14 +21,13 @@ def event_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_scan_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages that read most of a run's input, which shows how often a job rereads it."""
-    stages = event_logs.completed_stages(load(spark, data_dir, "event_log_lines"))
-    return event_logs.full_scans(stages, load(spark, data_dir, "run_records"))
+    lines = load(spark, data_dir, "event_log_lines")
+    return event_logs.full_scans(lines, load(spark, data_dir, "run_records"))
 
 
 def stage_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each Spark run spent starting up, running stages and waiting between them."""
-    stages = event_logs.completed_stages(load(spark, data_dir, "event_log_lines"))
-    return event_logs.stage_occupancy(stages)
+    """How long each Spark run spent starting up, in stages, between them and shutting down."""
+    return event_logs.stage_occupancy(load(spark, data_dir, "event_log_lines"))
 
 
 def mapreduce_log_stages(spark: SparkSession, data_dir: str) -> DataFrame:
