@@ -20,7 +20,9 @@ from flightmill.jobs import (
     adhoc,
     backfill,
     corrections,
+    figures,
     history,
+    importing,
     learning,
     logs,
     outputs,
@@ -39,6 +41,7 @@ JOBS = (
     preparation.cut_samples,
     preparation.replicate,
     preparation.publish,
+    importing.import_datasets,
     reporting.report_carriers,
     reporting.report_airports,
     reporting.report_airports_per_folder,
@@ -51,9 +54,13 @@ JOBS = (
     corrections.merge_updates,
     corrections.export_flights,
     corrections.refresh_airport_report,
+    corrections.store_flight_history,
+    corrections.export_flights_as_of,
     backfill.backfill,
     outputs.verify_outputs,
+    outputs.publish_current_outputs,
     outputs.archive_outputs,
+    outputs.roll_up_reports,
     outputs.load_outputs,
     logs.import_lines,
     logs.extract_spark_stages,
@@ -65,6 +72,7 @@ JOBS = (
     history.merge_run_files,
     history.export_runs,
     history.summarize_runs,
+    figures.publish_figures,
     learning.train_delay_model,
     learning.predict_delays,
     flights.stream_clean_flights,
@@ -89,7 +97,11 @@ OPTION_HELP = {
     "factors": "number of copies in each replica",
     "levels": "column names for the folder levels that identify a text",
     "pattern": "glob that the names of the files to read must match",
-    "period": "span of flight dates that is stored, and rewritten, together",
+    "period": "span of flight dates that is divided into buckets",
+    "buckets": "parts per period; a change rewrites one part",
+    "layout": "archive is batch_id/job/dataset/tool, current is tool/job/env/dataset",
+    "runs_path": "table of run records",
+    "keep_versions": "number of a table's last versions that stay readable",
     "table": "name to declare the input under in the catalog",
     "tolerance": "largest difference at which two numbers are still equal",
     "files_per_batch": "most files to take in one batch",
@@ -100,9 +112,14 @@ OPTION_HELP = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The status is 1 if a check fails; other failures raise."""
-    options = vars(build_parser().parse_args(arguments))
-    job = options["job"]
+    """Run one of the jobs or queries."""
+    return run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> int:
+    """Run the command that ``arguments`` name. The status is 1 if a check fails; errors raise."""
+    options = vars(parser.parse_args(arguments))
+    job = options["function"]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(flightmill.__name__).setLevel(logging.INFO)
     spark = build_session(f"flightmill {options['command']}")
@@ -129,18 +146,20 @@ def query(
     return result
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, and one for the queries."""
-    parser = argparse.ArgumentParser(prog="flightmill", description=flightmill.__doc__)
+def build_parser(
+    package: types.ModuleType = flightmill, jobs: Sequence[Callable] = (*JOBS, query)
+) -> argparse.ArgumentParser:
+    """A parser for ``package`` with one command per job."""
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for job in (*JOBS, query):
+    for job in jobs:
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
             help=_summary(job),
             description=inspect.getdoc(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.set_defaults(job=job)
+        command.set_defaults(function=job)
         added = _add_options(command, job)
         if job is query:
             queries = all_queries()

@@ -24,6 +24,12 @@ RUN_ID = (
     rf"(?s)\A([0-9]{{8}}-[0-9]{{6}})-({'|'.join(ENVIRONMENTS)})-({'|'.join(TOOL_LABELS)})"
     r"-(job_[0-9])-(.+)-r([0-9]+)\z"
 )
+RUN_DAY = "if(run_id RLIKE '^[0-9]{8}-', int(left(run_id, 8)), 0)"
+
+
+def run_part(buckets: int) -> str:
+    """A SQL expression that divides runs by day and into ``buckets``; free-form ids are day 0."""
+    return f"{RUN_DAY} * {buckets}L + pmod(xxhash64(run_id), {buckets})"
 
 
 def is_narrow(dataset: Column) -> Column:

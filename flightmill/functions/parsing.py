@@ -1,7 +1,7 @@
 """Strict readers of numbers and times in text. Whatever they cannot read becomes null.
 
 Spark's casts accept too much for dirty files: ``NaN``, ``Infinity``, ``1d`` and hexadecimal all
-pass as doubles, while ``1.0`` fails as an integer.
+pass as doubles and ``2025`` as a time, while ``1.0`` fails as an integer.
 """
 
 import math
@@ -14,6 +14,8 @@ DIGITS = r"\A[0-9]+\z"
 INTEGER = r"\A[+-]?[0-9]+\z"
 NUMBER = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 DECIMAL = rf"\A{NUMBER}\z"
+FULL_DATE = r"\A *[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+DATE_AND_TIME = rf"{FULL_DATE}[T ][0-9]{{1,2}}:[0-9]{{2}}"
 
 
 def is_decimal(text: Column) -> Column:
@@ -61,6 +63,9 @@ def parse_as(text: Column, kind: T.DataType) -> Column:
         return parse_whole(text, kind)
     if isinstance(kind, T.DoubleType):
         return parse_decimal(text)
+    if isinstance(kind, T.DatetimeType):
+        form = FULL_DATE if isinstance(kind, T.DateType) else DATE_AND_TIME
+        return F.when(text.rlike(form), text.try_cast(kind))
     return text.try_cast(kind)
 
 

@@ -5,17 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmill.errors import CheckFailed
 from flightmill.functions.arithmetic import total
-from flightmill.operators.execution import distinct_values
 from flightmill.plans import cleaning
 from flightmill.schemas import CLEAN_FLIGHT, RAW_FLIGHT
 from flightmill.sources.sinks import write_table
 from flightmill.sources.tables import read_table
 from flightmill.storage import (
     create_control_file,
+    is_file,
     join_path,
     read_control_file,
-    scratch_folder,
     visible_names,
 )
 
@@ -43,22 +43,38 @@ class MonthlyTable:
         finished = F.col("month").isin(list(self.finished_months()))
         return flights.where(finished).select(*CLEAN_FLIGHT.names)
 
-    def load(self, clean: DataFrame, through_month: int = LAST_MONTH) -> None:
-        """Make one attempt: write and mark, in order, every month that is not finished yet."""
+    def stage(self, input_path: str) -> None:
+        """Clean all raw flights into a folder per month beside the table, unless that is done.
+
+        Copies of a flight may disagree on its month, so duplicates cannot be removed month by
+        month.
+        """
+        marker = join_path(self.root, "_staged_from")
+        if not is_file(self.spark, marker):
+            clean = cleaning.clean_flights(read_table(self.spark, input_path, RAW_FLIGHT))
+            write_table(clean, self._staged(), "parquet", ["month"])
+            create_control_file(self.spark, marker, input_path)
+        if (staged_from := read_control_file(self.spark, marker)) != input_path:
+            raise CheckFailed(f"{self.root} is loaded from {staged_from}, not from {input_path}")
+
+    def load(self, through_month: int = LAST_MONTH) -> None:
+        """Make one attempt: write and mark, in order, every staged month that is not finished."""
         attempts = join_path(self.root, "_attempts")
         attempt = len(visible_names(self.spark, attempts)) + 1
         create_control_file(self.spark, join_path(attempts, str(attempt)), {})
 
         finished = self.finished_months()
-        for month in distinct_values(clean, "month"):
+        staged = visible_names(self.spark, self._staged())
+        for month in sorted(int(name.removeprefix("month=")) for name in staged):
             if month <= through_month and month not in finished:
-                self.write_month(clean, month)
+                self.write_month(month)
                 marker = join_path(self.root, "_finished", str(month))
                 create_control_file(self.spark, marker, {"attempt": attempt})
 
-    def write_month(self, clean: DataFrame, month: int) -> None:
+    def write_month(self, month: int) -> None:
         """Replace whatever the folder of ``month`` holds, without marking it finished."""
-        flights = clean.where(F.col("month") == month).drop("month")
+        staged = self.spark.read.schema(CLEAN_FLIGHT).parquet(self._staged())
+        flights = staged.where(F.col("month") == month).drop("month")
         write_table(flights, join_path(self.root, f"month={month}"), "parquet")
 
     def summary(self) -> DataFrame:
@@ -76,20 +92,18 @@ class MonthlyTable:
             )
         )
 
-
-def stage_by_month(spark: SparkSession, input_path: str) -> DataFrame:
-    """Clean all raw flights at once, and keep them so that each month can be read alone.
-
-    Copies of a flight may disagree on its month, so duplicates cannot be removed month by month.
-    """
-    clean = cleaning.clean_flights(read_table(spark, input_path, RAW_FLIGHT))
-    return write_table(clean, scratch_folder(spark, "backfill"), "parquet", ["month"])
+    def _staged(self) -> str:
+        return join_path(self.root, "_staged", "flights")
 
 
 def backfill(
     spark: SparkSession, input_path: str, table_path: str, through_month: int = LAST_MONTH
 ) -> DataFrame:
-    """Load clean flights into a table by month, leaving finished months untouched."""
+    """Load clean flights into a table by month, leaving finished months untouched.
+
+    The raw flights are cleaned once; a later attempt does not read them again.
+    """
     table = MonthlyTable(spark, table_path)
-    table.load(stage_by_month(spark, input_path), through_month)
+    table.stage(input_path)
+    table.load(through_month)
     return table.summary()

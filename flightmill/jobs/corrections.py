@@ -4,27 +4,43 @@ Both are versioned tables. Each job commits at most one version of one table, so
 stopped and run again.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.operators.execution import distinct_values, materialize
 from flightmill.operators.joins import broadcast_if_small, join_on
 from flightmill.operators.validation import REJECT_REASON
-from flightmill.plans import corrections
-from flightmill.plans.airport_report import BY_AIRPORT_MONTH, airport_report
+from flightmill.plans import cleaning, corrections, flight_history
+from flightmill.plans.airport_report import BY_AIRPORT_MONTH, report_from_tally, tally
 from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY, FLIGHT_UPDATE, RAW_FLIGHT
 from flightmill.sources.sinks import write_table
-from flightmill.sources.snapshots import SnapshotTable
+from flightmill.sources.snapshots import SnapshotTable, buckets_needed
 from flightmill.sources.tables import read_table
+from flightmill.storage import join_path
+
+# The stored report notes in this column which parts of the flights hold each airport-month.
+FLIGHT_PARTS = "flight_parts"
 
 
 def store_flights(
-    spark: SparkSession, input_path: str, table_path: str, period: corrections.Period = "month"
+    spark: SparkSession,
+    input_path: str,
+    table_path: str,
+    period: corrections.Period = "month",
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Store the clean flights with their keys, as the table that updates are merged into."""
-    table = SnapshotTable(spark, table_path)
-    rows = corrections.initial_rows(read_table(spark, input_path, RAW_FLIGHT))
-    table.overwrite(rows, corrections.FLIGHT_PERIODS[period], live=f"{REJECT_REASON} IS NULL")
+    """Store the clean flights with their keys, as the table that updates are merged into.
+
+    Unless ``buckets`` is given, each period gets enough to keep its parts at a few million rows.
+    """
+    table, raw = SnapshotTable(spark, table_path), read_table(spark, input_path, RAW_FLIGHT)
+    if not buckets:
+        needed = buckets_needed(raw, corrections.FLIGHT_PERIODS[period])
+        buckets = max(needed, corrections.AIRPORT_GROUPS)
+    part = corrections.flight_part(period, buckets)
+    table.overwrite(corrections.initial_rows(raw), part, live=f"{REJECT_REASON} IS NULL")
     return corrections.current_flights(table.read())
 
 
@@ -33,12 +49,18 @@ def merge_updates(
 ) -> DataFrame:
     """Insert, replace or remove stored flights as their newest updates say.
 
-    Only the periods that have new updates are rewritten. Winning updates that break a rule are set
-    aside in ``rejected_path``.
+    Only the parts that have updates are read, and those with new ones rewritten. The merge notes
+    the airport-months that it touches. Winning updates that break a rule are set aside in
+    ``rejected_path``.
     """
     table = SnapshotTable(spark, table_path)
     updates = read_table(spark, input_path, FLIGHT_UPDATE)
-    table.merge(corrections.newer_rows(table.read(), updates), FLIGHT_KEY)
+    addressed = table.read_parts(table.parts_of(cleaning.normalize_key(updates)))
+    changed = materialize(corrections.newer_rows(addressed, updates))
+    if not changed.isEmpty():
+        touched = corrections.touched_groups(addressed, changed, table.snapshot().part)
+        write_table(touched, _touched_by(table, table.version() + 1), "parquet")
+        table.merge(changed, FLIGHT_KEY)
     stored = table.read()
     if rejected_path:
         write_table(corrections.rejected_updates(stored), rejected_path, "parquet")
@@ -55,21 +77,59 @@ def refresh_airport_report(spark: SparkSession, table_path: str, report_path: st
     """Bring a stored airport report up to date, recomputing only what updates have touched.
 
     The report records which version of the flights it shows. It is computed whole the first time,
-    and after the flights have been stored anew.
+    and after the flights have been stored anew. Otherwise only the parts that hold the
+    airport-months touched since that version are opened.
     """
     flights = SnapshotTable(spark, table_path)
     report = SnapshotTable(spark, report_path)
-    version = flights.version()
+    current = flights.snapshot()
+    version = current.version
     shown = report.snapshot().notes["flights_version"] if report.version() else 0
-    stored = flights.read(version)
-    current = corrections.current_flights(stored)
-    if shown < flights.snapshot(version).last_overwrite:
-        report.overwrite(airport_report(current), "month", flights_version=version)
+    if shown < current.last_overwrite:
+        whole = _report_with_parts(flights.read(version), current.part)
+        report.overwrite(whole, "month", flights_version=version)
     elif shown < version:
-        touched = materialize(corrections.touched_groups(flights.read(shown), stored))
-        # The plain filter reaches the scan, which can then skip the files of other months.
-        in_months = current.where(F.col("month").isin(distinct_values(touched, "month")))
-        affected = join_on(in_months, broadcast_if_small(touched), BY_AIRPORT_MONTH, "left_semi")
-        recomputed = airport_report(affected)
+        notes = spark.read.parquet(*(_touched_by(flights, n + 1) for n in range(shown, version)))
+        touched = materialize(notes.select(*BY_AIRPORT_MONTH).distinct())
+        measured = broadcast_if_small(touched)
+        outdated = join_on(report.read(), measured, BY_AIRPORT_MONTH, "left_semi")
+        parts = notes.select("part").union(outdated.select(F.explode(FLIGHT_PARTS)))
+        stored = flights.read_parts(distinct_values(parts, "part"), version)
+        affected = join_on(stored, measured, BY_AIRPORT_MONTH, "left_semi")
+        recomputed = _report_with_parts(affected, current.part)
         report.merge(recomputed, BY_AIRPORT_MONTH, removed=touched, flights_version=version)
-    return report.read()
+    return report.read().drop(FLIGHT_PARTS)
+
+
+def store_flight_history(
+    spark: SparkSession, input_path: str, updates_path: str, table_path: str
+) -> DataFrame:
+    """Store every version of each clean flight with the period in which it held.
+
+    A rerun replaces the history, and the earlier one stays readable until it has.
+    """
+    raw = read_table(spark, input_path, RAW_FLIGHT)
+    versions = flight_history.versions(raw, read_table(spark, updates_path, FLIGHT_UPDATE))
+    table = SnapshotTable(spark, table_path)
+    table.overwrite(versions, corrections.FLIGHT_PERIODS["month"])
+    return table.read()
+
+
+def export_flights_as_of(
+    spark: SparkSession, table_path: str, output_path: str, moment: datetime
+) -> DataFrame:
+    """Write the clean flights as they stood at a past moment, from their stored history."""
+    standing = flight_history.as_of(SnapshotTable(spark, table_path).read(), moment)
+    return write_table(standing.select(*CLEAN_FLIGHT.names), output_path, "csv")
+
+
+def _touched_by(flights: SnapshotTable, version: int) -> str:
+    """Where the merge that made ``version`` has noted the airport-months it touched."""
+    return join_path(flights.root, "_touched", str(version))
+
+
+def _report_with_parts(stored: DataFrame, part: str) -> DataFrame:
+    flights = corrections.current_flights(stored).withColumn("part", F.expr(part))
+    tallied = materialize(tally(flights, [*BY_AIRPORT_MONTH, "part"]))
+    parts = tallied.groupBy(*BY_AIRPORT_MONTH).agg(F.collect_set("part").alias(FLIGHT_PARTS))
+    return report_from_tally(tallied).join(parts, list(BY_AIRPORT_MONTH))

@@ -1,19 +1,22 @@
 """Jobs that build, merge and export the run history."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmill.functions import naming
 from flightmill.jobs.logs import RUN
 from flightmill.operators.execution import materialize
 from flightmill.plans import console_logs, event_logs, run_history, run_records, run_statistics
 from flightmill.schemas import CONFIGURATION, IMPORTED_TIMING, RUN_RECORD
 from flightmill.sources.archives import read_lines, read_whole_files
 from flightmill.sources.sinks import write_report, write_table
-from flightmill.sources.snapshots import SnapshotTable
+from flightmill.sources.snapshots import SnapshotTable, buckets_needed
 from flightmill.sources.tables import read_table
+from flightmill.storage import switch_folder, visible_names
 
 EXPORTED_COLUMNS = (
     "run_id",
@@ -65,7 +68,11 @@ def complete_records(
     event_pattern: str = "*",
     console_pattern: str = "*",
 ) -> DataFrame:
-    """Fill run records with the metrics in their logs and write them as JSON, nulls included."""
+    """Fill run records with the metrics in their logs and write them as JSON, nulls included.
+
+    The output may be the input. Records that are already there stay until the new ones are written,
+    and are then kept beside them in a folder ending in ``.previous``.
+    """
     completed = run_records.complete_records(
         read_table(spark, input_path, RUN_RECORD),
         event_logs.run_summaries(read_lines(spark, event_logs_path, RUN, event_pattern)),
@@ -73,8 +80,12 @@ def complete_records(
             read_lines(spark, console_logs_path, RUN, console_pattern)
         ),
     )
-    # The output may be the input, which must be read to its end before it is replaced.
-    return write_table(materialize(completed), output_path, "json")
+    if not visible_names(spark, output_path):
+        return write_table(completed, output_path, "json")
+    beside = f"{output_path.rstrip('/')}.{uuid.uuid4().hex}"
+    write_table(completed, beside, "json")
+    switch_folder(spark, beside, output_path, previous=f"{beside}.previous")
+    return spark.read.schema(completed.schema).json(output_path)
 
 
 def merge_run_files(
@@ -82,17 +93,18 @@ def merge_run_files(
 ) -> DataFrame:
     """Merge copied record files into a versioned history, replacing restated runs.
 
-    While the table does not exist, the history is taken from ``initial_path``.
+    While the table does not exist, the history is taken from ``initial_path``. It is divided by day
+    and bucket, and only the parts in which a record changes are rewritten.
     """
     table = SnapshotTable(spark, table_path)
     if initial_path and not table.version():
-        stored = read_table(spark, initial_path, RUN_RECORD)
-    else:
-        stored = table.read()
-    incoming = run_records.parse_records(read_run_files(spark, input_path, run_records.RECORD_FILE))
-    merged = materialize(run_records.merge_records(stored, incoming))
-    table.overwrite(merged.drop("action"))
-    return merged
+        initial = read_table(spark, initial_path, RUN_RECORD).select(*RUN_RECORD.names)
+        table.overwrite(initial, naming.run_part(buckets_needed(initial, naming.RUN_DAY)))
+    files = read_run_files(spark, input_path, run_records.RECORD_FILE)
+    incoming = materialize(run_records.parse_records(files))
+    before = table.read_parts(table.parts_of(incoming))
+    table.merge(run_records.changed_records(before, incoming), RUN)
+    return run_records.with_actions(table.read(), before, incoming)
 
 
 def export_runs(

@@ -1,36 +1,65 @@
 """Jobs over stored report outputs.
 
-The input is a table of lines, or folders laid out as ``batch_id/job/dataset/tool``.
+An archive is a table of lines, or folders laid out as ``batch_id/job/dataset/tool``. The current
+outputs are folders laid out as ``tool/job/env/dataset``.
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.errors import CheckFailed
 from flightmill.operators.execution import materialize
+from flightmill.operators.joins import broadcast_if_small
 from flightmill.plans import stored_outputs, verification
+from flightmill.plans.airport_report import band_series
+from flightmill.plans.carrier_report import top_airports
+from flightmill.plans.overviews import report_overviews
 from flightmill.plans.verification import ROUNDING_TOLERANCE, Contest
-from flightmill.schemas import REPORT_OUTPUT
-from flightmill.sources.archives import read_lines, write_lines
+from flightmill.schemas import AIRPORT_JOB, CARRIER_JOB, CURRENT_OUTPUT, REPORT_OUTPUT, RUN_RECORD
+from flightmill.sources.archives import read_lines, replace_texts, write_lines
 from flightmill.sources.sinks import write_table
+from flightmill.sources.tables import read_table
 from flightmill.storage import join_path
 
+Layout = Literal["archive", "current"]
+LAYOUTS = {"archive": REPORT_OUTPUT, "current": CURRENT_OUTPUT}
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The outputs to look at; what is not given may be anything."""
+
+    job: str | None = None
+    dataset: str | None = None
+    env: str | None = None
+    batch_id: str | None = None
+
 
 def verify_outputs(
     spark: SparkSession,
     input_path: str,
     output_path: str,
+    layout: Layout = "archive",
+    selection: Selection = Selection(),
     baseline: str = Contest.baseline,
     candidates: Sequence[str] = Contest.candidates,
     tolerance: float = ROUNDING_TOLERANCE,
     must_pass: bool = True,
 ) -> DataFrame:
-    """Compare the tools' outputs; write verdicts and first differences, and fail on a mismatch."""
-    contest = Contest(baseline, candidates)
-    lines = read_lines(spark, input_path, REPORT_OUTPUT)
-    outputs = materialize(stored_outputs.list_outputs(lines))
+    """Compare the tools' outputs; write verdicts and first differences, and fail on a mismatch.
+
+    It also fails if a file is misplaced or unreadable, and if there is nothing to compare.
+    """
+    contest, levels = Contest(baseline, candidates), LAYOUTS[layout]
+    only = {level: value for level, value in asdict(selection).items() if value is not None}
+    if foreign := only.keys() - set(levels):
+        raise ValueError(f"the layout {layout} has no {' or '.join(sorted(foreign))}")
+    lines = read_lines(spark, input_path, levels, only=only)
+    outputs = stored_outputs.list_outputs(lines)
     aligned = materialize(verification.align(lines, outputs, contest))
     verdicts = write_table(
         verification.verdicts(aligned, outputs, contest, tolerance),
@@ -39,23 +68,46 @@ def verify_outputs(
     )
     examples_path = join_path(output_path, "first_differences")
     examples = write_table(verification.first_differences(aligned, tolerance), examples_path, "csv")
+    if must_pass and verdicts.isEmpty():
+        raise CheckFailed(f"{input_path} holds no outputs to compare")
     if must_pass and (failures := verdicts.where(~F.col("passed")).count()):
-        examples.orderBy(*verification.COMPARISON, "position").show(truncate=False)
+        examples.orderBy(*verification.comparison_key(examples), "position").show(truncate=False)
         raise CheckFailed(f"failed comparisons: {failures}; see {examples_path}")
     return verdicts
 
 
+def publish_current_outputs(
+    spark: SparkSession,
+    input_path: str,
+    runs_path: str,
+    output_path: str,
+    verdicts_path: str,
+    must_pass: bool = True,
+) -> DataFrame:
+    """Keep each configuration's newest output in its own folder, and verify these folders.
+
+    The newest output is that of the latest successful run that has one.
+    """
+    lines = read_lines(spark, input_path, REPORT_OUTPUT)
+    runs = materialize(stored_outputs.current_runs(read_table(spark, runs_path, RUN_RECORD), lines))
+    current = lines.join(broadcast_if_small(runs), list(REPORT_OUTPUT))
+    replace_texts(current, output_path, CURRENT_OUTPUT)
+    verdicts = verify_outputs(spark, output_path, verdicts_path, "current", must_pass=must_pass)
+    return verification.with_run_ids(verdicts, runs)
+
+
 def archive_outputs(
     spark: SparkSession, input_path: str, output_path: str, as_files: bool = False
 ) -> DataFrame:
     """Store a copy and a ten-row preview of every output, all under their job's header.
 
-    Both are tables of ordered lines. ``as_files`` writes a folder per output instead, which suits
-    an archive of thousands of outputs but not one of millions.
+    Both are tables whose files, read in turn, give each output's header and then its lines in
+    order. ``as_files`` writes a folder per output instead, which suits thousands of outputs, not
+    millions.
     """
     lines = read_lines(spark, input_path, REPORT_OUTPUT)
-    outputs = materialize(stored_outputs.list_outputs(lines))
-    data = stored_outputs.data_lines(lines, outputs)
+    outputs = stored_outputs.list_outputs(lines)
+    data = materialize(stored_outputs.data_lines(lines, outputs))
     previews = materialize(stored_outputs.previews(data, outputs))
     parts = {"outputs": data, "previews": previews.withColumn("line_no", F.col("position"))}
     for name, part in parts.items():
@@ -63,10 +115,39 @@ def archive_outputs(
         if as_files:
             write_lines(text, path, REPORT_OUTPUT)
         else:
-            write_table(text.sortWithinPartitions(*REPORT_OUTPUT, "line_no"), path, "parquet")
+            write_table(text.orderBy(*REPORT_OUTPUT, "line_no"), path, "parquet")
     return previews
 
 
+def roll_up_reports(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    carrier: str | None = None,
+    airport: str | None = None,
+    single_report: Literal["job_1", "job_2"] | None = None,
+) -> DataFrame:
+    """Write overviews, carriers' busiest airports and airports' monthly series from stored reports.
+
+    No flights are read. ``carrier`` narrows the busiest airports and ``airport`` the series. The
+    input is an archive, or with ``single_report`` the file or folder of one report of that job.
+    """
+    if single_report:
+        names = dict.fromkeys(REPORT_OUTPUT, F.lit("")) | {"job": F.lit(single_report)}
+        lines = spark.read.text(input_path).toDF("line").withColumns(names)
+    else:
+        lines = read_lines(spark, input_path, REPORT_OUTPUT)
+    within = () if single_report else REPORT_OUTPUT
+    rows = materialize(stored_outputs.typed_rows(lines))
+    carriers, airports = (rows.where(F.col("job") == job) for job in (CARRIER_JOB, AIRPORT_JOB))
+    of_carrier = carriers if carrier is None else carriers.where(F.col("carrier") == carrier)
+    of_airport = airports if airport is None else airports.where(F.col("origin") == airport)
+    write_table(top_airports(of_carrier, within), join_path(output_path, "top_airports"), "csv")
+    write_table(band_series(of_airport, within), join_path(output_path, "band_series"), "csv")
+    overviews = report_overviews(carriers, airports, within)
+    return write_table(overviews, join_path(output_path, "overviews"), "csv")
+
+
 def read_outputs(spark: SparkSession, path: str) -> DataFrame:
     """The complete rows of all outputs, typed by the declared schema of their job."""
     return stored_outputs.typed_rows(read_lines(spark, path, REPORT_OUTPUT))

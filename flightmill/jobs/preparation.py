@@ -1,6 +1,7 @@
 """Preparing data sets: the clean flights, their quality report, samples and replicas."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,13 @@ def prepare(
     return write_table(cleaning.clean_flights(raw, keep_dest), output_path, "csv")
 
 
-def report_quality(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def report_quality(
+    spark: SparkSession, input_path: str, output_path: str, created_at: datetime | None = None
+) -> DataFrame:
     """Write a JSON document that accounts for everything cleaning excludes or changes."""
     raw = read_table(spark, input_path, RAW_FLIGHT)
-    return _write_quality(quality.flight_ledger(raw), len(raw.columns), input_path, output_path)
+    ledger = quality.flight_ledger(raw)
+    return _write_quality(ledger, len(raw.columns), input_path, output_path, created_at)
 
 
 def quarantine(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -50,7 +54,7 @@ def cut_samples(
 ) -> DataFrame:
     """Write nested samples of a data set as CSV folders named flights_<percent>."""
     percents = _whole_percents(fractions)
-    drawn = materialize(sampling.with_draw(as_text(read_table(spark, input_path)), seed))
+    drawn = _draw(read_table(spark, input_path), seed, percents)
     _write_samples(drawn, output_path, percents)
     return sampling.nested_samples(drawn, percents)
 
@@ -85,9 +89,10 @@ def publish(
     _write_quality(ledger, len(raw.columns), input_path, quality_path)
 
     clean = as_text(cleaning.to_clean_layout(keep_valid(ledger)))
+    full = write_table(clean, join_path(output_path, naming.FULL_DATASET), "csv")
     written = {
-        naming.FULL_DATASET: write_table(clean, join_path(output_path, naming.FULL_DATASET), "csv"),
-        **_write_samples(materialize(sampling.with_draw(clean, seed)), output_path, percents),
+        naming.FULL_DATASET: full,
+        **_write_samples(_draw(full, seed, percents), output_path, percents),
         **_write_replicas(_replicas(clean, factors), output_path),
     }
     counts = (
@@ -102,12 +107,20 @@ def publish(
     )
 
 
-def _write_quality(ledger: DataFrame, raw_columns: int, source: str, path: str) -> DataFrame:
+def _write_quality(
+    ledger: DataFrame, raw_columns: int, source: str, path: str, created_at: datetime | None = None
+) -> DataFrame:
     summary = materialize(quality.quality_summary(ledger, raw_columns))
-    write_table(quality.quality_document(summary, source), path, "json")
+    write_table(quality.quality_document(summary, source, created_at), path, "json")
     return quality.quality_items(summary)
 
 
+def _draw(files: DataFrame, seed: int, percents: Sequence[int]) -> DataFrame:
+    """The rows of the largest sample as text, with the draws that decide on the smaller ones."""
+    drawn = sampling.with_draw(as_text(files), seed, sampling.file_split())
+    return materialize(drawn.where(F.col(sampling.DRAW) < max(percents) / 100))
+
+
 def _whole_percents(fractions: Sequence[float]) -> list[int]:
     percents = sorted({round(100 * fraction, 6) for fraction in fractions})
     if not all(0 < percent <= 100 and percent == int(percent) for percent in percents):

@@ -3,12 +3,14 @@
 Fields are read as text and typed afterwards, so one unreadable field does not spoil its document.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightmill.functions.parsing import parse_as
 from flightmill.operators.execution import with_column_once
 
 STRICT_JSON = {
@@ -16,6 +18,7 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+MARKER = f"marker_{uuid.uuid4().hex}"
 
 
 def text_fields(names: Iterable[str]) -> T.StructType:
@@ -23,19 +26,37 @@ def text_fields(names: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
+def value_fields(names: Iterable[str]) -> T.StructType:
+    """The shape of an object whose named fields keep their JSON type, for :func:`parse_value`."""
+    return T.StructType([T.StructField(name, T.VariantType()) for name in names])
+
+
+def parse_value(value: Column, kind: T.DataType) -> Column:
+    """A JSON string, number or boolean as ``kind``; null for an object or an array."""
+    text = value.try_cast("string")
+    is_nested = text.rlike(r"\A[{\[]") & (F.schema_of_variant(value) != "STRING")
+    return F.when(~is_nested, parse_as(text, kind))
+
+
 def with_document(frame: DataFrame, name: str, text: Column, shape: T.DataType) -> DataFrame:
     """Add ``text`` parsed as exactly one JSON value of ``shape``, or null if it is not that.
 
     ``from_json`` alone ignores whatever follows the first value, and reads on past some syntax
-    errors. So the text is parsed inside an envelope, whose end must be reached without any error.
+    errors. So the text is put in a list before a marker, and that list must hold just these two and
+    be read without any error. Marker and list have a random name, so no text can stand in for them.
     """
+    is_list = isinstance(shape, T.ArrayType)
+    marked = T.StructType([*(shape.elementType if is_list else shape), *text_fields([MARKER])])
+    marker = f'[{{"{MARKER}":1}}]' if is_list else f'{{"{MARKER}":1}}'
+    both = T.ArrayType(T.ArrayType(marked) if is_list else marked)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"end_of_envelope":true}')),
-        text_fields(["end_of_envelope", "corrupt"]).add("values", T.ArrayType(shape)),
+        F.concat(F.lit(f'{{"{MARKER}":['), text, F.lit(f",{marker}]}}")),
+        text_fields(["corrupt"]).add(MARKER, both),
         STRICT_JSON,
     )
-    read_to_end = F.isnull("_envelope.corrupt") & F.isnotnull("_envelope.end_of_envelope")
-    values = F.col("_envelope.values")
-    document = F.when(read_to_end & (F.size(values) == 1), F.get(values, 0))
+    values = F.col("_envelope")[MARKER]
+    last = F.get(F.get(values, 1), 0) if is_list else F.get(values, 1)
+    read_to_end = F.isnull("_envelope.corrupt") & F.isnotnull(last[MARKER])
+    document = F.when(read_to_end, F.get(values, 0))
     parsed = with_column_once(frame.withColumn("_envelope", envelope), name, document)
     return parsed.drop("_envelope")

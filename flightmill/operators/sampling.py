@@ -2,27 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.functions.coding import fingerprint
-from flightmill.session import shuffle_width
+from flightmill.operators.joins import look_up
 
 DRAW = "_draw"
 DRAW_BITS = 53
-COPIES_PER_CHUNK = 50_000
 
 
-def with_draw(frame: DataFrame, seed: int, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Give every row a uniform draw in [0, 1); equal rows draw separately.
+def file_split() -> Column:
+    """What orders the pieces in which a table's files are read: by file, then by place in it."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start")
 
-    The draw is a hash of the row's text and of its number among its copies. Unlike ``rand``, it
-    does not depend on file layout, cluster size or retried tasks.
+
+def with_draw(scan: DataFrame, seed: int, split: Column) -> DataFrame:
+    """Give every row of a scan a uniform draw in [0, 1); equal rows draw separately.
+
+    The draw is a hash of the row's number in the order of ``split``. One pass counts the rows of
+    each split, so no row is shuffled. With :func:`file_split`, and unlike ``rand``, the draws
+    depend on neither the cluster nor the way in which files are divided among tasks.
     """
-    content = fingerprint(frame[name].cast("string") for name in frame.columns)
-    bits = F.xxhash64(F.lit(seed), content, "_copy")
+    located = scan.withColumns({"_split": split, "_row": F.monotonically_increasing_id()})
+    splits = located.groupBy("_split").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
+    rows_so_far = F.sum("rows").over(Window.orderBy("_split"))
+    shifts = splits.select("_split", (rows_so_far - F.col("last")).alias("_shift"))
+    bits = F.xxhash64(F.lit(seed), F.col("_row") + F.col("_shift"))
     draw = F.shiftrightunsigned(bits, 64 - DRAW_BITS) / float(1 << DRAW_BITS)
-    return _number_copies(frame, chunk).select(*frame.columns, draw.alias(DRAW))
+    return look_up(located, shifts, ["_split"]).select(*scan.columns, draw.alias(DRAW))
 
 
 def sample(drawn: DataFrame, percent: int | Column) -> DataFrame:
@@ -41,20 +48,3 @@ def replicate(frame: DataFrame, copies: int) -> DataFrame:
     if copies < 1:
         raise ValueError(f"a replica needs at least one copy, not {copies}")
     return frame.select(F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy_no"), "*")
-
-
-def _number_copies(frame: DataFrame, chunk: int) -> DataFrame:
-    """Number equal rows from 1: count them before the shuffle and spell them out after it.
-
-    A row with more than ``chunk`` copies is spelt out by many tasks, a chunk at a time.
-    """
-    copies, first = F.col("_copies"), F.col("_first")
-    counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    rare = counted.where(copies <= chunk).withColumn("_first", F.lit(1).cast("bigint"))
-    frequent = (
-        counted.where(copies > chunk)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
-        .repartition(shuffle_width(frame.sparkSession), "_first", *frame.columns)
-    )
-    numbers = F.sequence(first, F.least(first + (chunk - 1), copies))
-    return rare.unionByName(frequent).withColumn("_copy", F.explode(numbers))

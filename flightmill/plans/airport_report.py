@@ -3,6 +3,9 @@
 Bands and causes come from one scan. The flights are tallied by band and pair of codes, which leaves
 a few dozen rows per airport and month whatever its traffic; everything else works on that tally,
 which is also the state of the streaming report.
+
+The views of a finished report also take several reports at once, told apart by the columns
+``within``.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.functions.arithmetic import rounded
+from flightmill.functions.arithmetic import rounded, total
 from flightmill.functions.delays import BANDS, clean_cause, delay_band
 from flightmill.operators.ranking import top_per_group
 
@@ -83,23 +86,34 @@ def leading_cause_counts(counts: DataFrame) -> DataFrame:
     return rank_causes(counts, top=1).groupBy("cause").agg(F.count("*").alias("airport_months"))
 
 
-def airport_totals(report: DataFrame) -> DataFrame:
+def leading_causes(report: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Causes ranked by the rows of the report that list them first."""
+    listed = report.where(F.col("top_causes") != NO_CAUSES)
+    cause = F.substring_index("top_causes", "|", 1).alias("cause")
+    causes = listed.groupBy(*within, cause).agg(F.count("*").alias("airport_months"))
+    ranking = Window.partitionBy(*within).orderBy(F.desc("airport_months"), "cause")
+    return causes.withColumn("position", F.row_number().over(ranking))
+
+
+def airport_totals(report: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Airports ranked by their flights in all bands, which leaves out cancellations."""
-    banded = reduce(add, (F.col(f"{band}_flights") for band in BANDS))
-    airports = report.groupBy("origin").agg(F.sum(banded).alias("flights"))
+    banded = reduce(add, (total(f"{band}_flights") for band in BANDS))
+    airports = report.groupBy(*within, "origin").agg(
+        banded.alias("flights"), F.count("*").alias("months")
+    )
     # The ranking sees one row per airport, however many flights there are.
-    position = F.row_number().over(Window.orderBy(F.desc("flights"), "origin"))
-    return airports.select("origin", position.alias("position"), "flights")
+    position = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("flights"), "origin"))
+    return airports.select(*within, "origin", position.alias("position"), "flights", "months")
 
 
-def band_series(report: DataFrame) -> DataFrame:
+def band_series(report: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The report in long form, one row per airport, month and band."""
     columns = [
         F.struct(*(F.col(f"{band}_{name}").alias(name) for name in BAND_MEASURES)).alias(band)
         for band in BANDS
     ]
-    series = report.unpivot(list(BY_AIRPORT_MONTH), columns, "band", "measures")
-    return series.select(*BY_AIRPORT_MONTH, "band", "measures.*")
+    series = report.unpivot([*within, *BY_AIRPORT_MONTH], columns, "band", "measures")
+    return series.select(*within, *BY_AIRPORT_MONTH, "band", "measures.*")
 
 
 def _one_row_per_code(frame: DataFrame) -> DataFrame:

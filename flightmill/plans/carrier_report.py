@@ -59,28 +59,33 @@ def file_order(keys: Sequence[str] = BY_AIRPORT) -> list[Column]:
     return [F.asc("carrier"), F.desc("flights"), *(F.asc(key) for key in keys if key != "carrier")]
 
 
-def carrier_rollup(report: DataFrame) -> DataFrame:
-    """The report rolled up to carriers, busiest first.
+def carrier_rollup(report: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The report rolled up to carriers, busiest first; ``within`` tells several reports apart.
 
     Means are those that the report shows, weighted by all flights, so an airport without arrivals
     counts as no delay. For the true mean, make the report with ``keys=["carrier"]``.
     """
     weighted = [
-        (total(F.col(name) * F.col("flights")) / F.sum("flights")).alias(name)
+        F.try_divide(total(F.col(name) * F.col("flights")), total("flights")).alias(name)
         for name in ("avg_arr_delay", "cancellation_rate")
     ]
-    carriers = report.groupBy("carrier").agg(
-        F.sum("flights").alias("flights"), F.count("*").alias("airports"), *weighted
+    keys = [*within, "carrier"]
+    carriers = report.groupBy(*keys).agg(
+        total("flights").alias("flights"), F.count("*").alias("airports"), *weighted
     )
     # The ranking sees one row per carrier, however many flights there are.
-    position = F.row_number().over(Window.orderBy(F.desc("flights"), "carrier"))
-    return carriers.select("carrier", position.alias("position"), *carriers.columns[1:])
-
-
-def top_airports(report: DataFrame, limit: int = TOP_AIRPORTS) -> DataFrame:
-    """Each carrier's busiest airports in the report."""
-    top = top_per_group(report, ["carrier"], [F.desc("flights"), "origin"], limit)
-    return top.select("carrier", "position", "origin", "flights", "avg_arr_delay")
+    busiest_first = Window.partitionBy(*within).orderBy(F.desc("flights"), "carrier")
+    position = F.row_number().over(busiest_first).alias("position")
+    return carriers.select(*keys, position, *carriers.drop(*keys).columns)
+
+
+def top_airports(
+    report: DataFrame, within: Sequence[str] = (), limit: int = TOP_AIRPORTS
+) -> DataFrame:
+    """Each carrier's busiest airports in the report; ``within`` tells several reports apart."""
+    order = [F.desc("flights"), "origin", "avg_arr_delay"]
+    top = top_per_group(report, [*within, "carrier"], order, limit)
+    return top.select(*within, "carrier", "position", "origin", "flights", "avg_arr_delay")
 
 
 def minutes_by_cause(unique: DataFrame) -> DataFrame:

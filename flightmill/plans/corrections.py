@@ -28,6 +28,18 @@ FLIGHT_PERIODS = {
     "month": "coalesce(year(fl_date) * 100 + month(fl_date), 0)",
     "day": "coalesce(year(fl_date) * 10000L + month(fl_date) * 100 + day(fl_date), 0)",
 }
+AIRPORT_GROUPS = 16
+
+
+def flight_part(period: Period, buckets: int) -> str:
+    """A SQL expression that divides flight keys by period and into ``buckets``.
+
+    An airport's flights lie in a fixed share of the buckets. So a report on one airport opens few
+    parts, while the parts of the busiest airport still shrink as buckets are added.
+    """
+    spread = max(1, buckets // AIRPORT_GROUPS)
+    bucket = f"pmod(hash(origin) + pmod(xxhash64({', '.join(FLIGHT_KEY)}), {spread}), {buckets})"
+    return f"{FLIGHT_PERIODS[period]} * {buckets}L + {bucket}"
 
 
 def initial_rows(raw: DataFrame) -> DataFrame:
@@ -63,11 +75,11 @@ def rejected_updates(stored: DataFrame) -> DataFrame:
     return rejected.select(REJECT_REASON, "update_id", "sent_at", "values.*")
 
 
-def touched_groups(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The airport-months that flights left or entered between two versions of the table."""
-    changed = _updated(after).join(_updated(before), "update_id", "left_anti")
-    replaced = look_up(before, changed.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
-    return keep_valid(replaced.unionByName(changed)).select(*BY_AIRPORT_MONTH).distinct()
+def touched_groups(stored: DataFrame, changed: DataFrame, part: str) -> DataFrame:
+    """The airport-months that ``changed`` rows leave or enter, with the ``part`` where they do."""
+    replaced = look_up(stored, changed.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
+    moving = keep_valid(replaced.unionByName(changed))
+    return moving.select(*BY_AIRPORT_MONTH, F.expr(part).alias("part")).distinct()
 
 
 def update_effects(raw: DataFrame, updates: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ that orders a file. Files may disagree on their header, and no line is trusted t
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmill.functions import naming
 from flightmill.functions.arithmetic import mib, rounded, total
+from flightmill.functions.coding import first_label
 from flightmill.functions.parsing import INTEGER, is_decimal, null_if_empty, split_fields
 from flightmill.operators.columns import with_parsed
 from flightmill.operators.execution import materialize, with_column_once
@@ -20,6 +23,13 @@ from flightmill.schemas import CLEAN_FLIGHT, DATASET_FILE, NARROW_CLEAN_FLIGHT
 # Types from the narrowest to the widest; each can hold all values of those before it.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
+# What can become of a line when a folder is imported; the first that holds counts.
+SKIPPED = ("empty", "header")
+DAMAGED = ("field_count", "unreadable_number", "missing_key")
+LOADED = "loaded"
+NUMBER_COLUMNS = ("month", "dep_delay", "arr_delay", "cancelled")
+REQUIRED_COLUMNS = ("month", "origin", "cancelled")
+
 POSITIONAL_FIELDS = tuple(f"field_{place}" for place in range(1, len(CLEAN_FLIGHT) + 1))
 
 
@@ -35,12 +45,43 @@ def with_headers(lines: DataFrame, order: str = "line_no", **of_header: Column)
 
 def flights_by_header(lines: DataFrame, order: str = "line_no") -> DataFrame:
     """Typed flights, each column taken from where the file's own header puts it."""
-    names = split_fields(F.col("header"))
-    places = {name: F.array_position(names, name).cast("int") - 1 for name in CLEAN_FLIGHT.names}
-    data = with_headers(lines, order, **places).where("is_data")
-    texts = {name: F.get("fields", name) for name in places}
+    data = _with_places(lines, order).where("is_data")
     split = with_column_once(data, "fields", split_fields(F.col("line")))
-    return _typed_flights(split, DATASET_FILE, texts)
+    return _typed_flights(split, DATASET_FILE, _texts_by_header())
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every numbered line with its typed flight and its ``outcome``: skipped, damaged or loaded."""
+    placed = _with_places(lines.withColumn("order", F.col("line_no")), "order")
+    split = with_column_once(placed, "fields", split_fields(F.col("line")))
+    texts = {name: null_if_empty(text) for name, text in _texts_by_header().items()}
+    unreadable = (F.isnotnull(texts[name]) & F.isnull(name) for name in NUMBER_COLUMNS)
+    faults = (
+        F.col("line") == "",
+        F.col("line") == F.col("header"),
+        F.size("fields") != F.col("width"),
+        reduce(or_, unreadable),
+        reduce(or_, map(F.isnull, REQUIRED_COLUMNS)),
+    )
+    outcome = F.coalesce(first_label(dict(zip((*SKIPPED, *DAMAGED), faults))), F.lit(LOADED))
+    return with_parsed(split, CLEAN_FLIGHT, texts.get).select(
+        *DATASET_FILE,
+        "line_no",
+        outcome.alias("outcome"),
+        F.when(outcome != LOADED, F.col("line")).alias("line"),
+        *CLEAN_FLIGHT.names,
+    )
+
+
+def count_outcomes(judged: DataFrame) -> DataFrame:
+    """The lines of each file and outcome, with control totals for the loaded ones."""
+    is_loaded = F.col("outcome") == LOADED
+    return judged.groupBy(*DATASET_FILE, "outcome").agg(
+        F.count("*").alias("lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.when(is_loaded, total("dep_delay")).alias("dep_delay_sum"),
+        F.when(is_loaded, total("arr_delay")).alias("arr_delay_sum"),
+    )
 
 
 def flights_by_position(rows: DataFrame) -> DataFrame:
@@ -120,6 +161,20 @@ def audit_family(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_places(lines: DataFrame, order: str) -> DataFrame:
+    """:func:`with_headers`, with the header's ``width`` and each flight column's place in it."""
+    names = split_fields(F.col("header"))
+    places = {
+        f"{name}_place": F.array_position(names, name).cast("int") - 1
+        for name in CLEAN_FLIGHT.names
+    }
+    return with_headers(lines, order, width=F.size(names), **places)
+
+
+def _texts_by_header() -> dict[str, Column]:
+    return {name: F.get("fields", f"{name}_place") for name in CLEAN_FLIGHT.names}
+
+
 def _family(datasets: DataFrame) -> DataFrame:
     """Each sample and replica with its ``parent`` and the ``factor`` it may hold of its lines."""
     named = datasets.withColumns(

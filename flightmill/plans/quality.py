@@ -1,9 +1,12 @@
 """Accounting for what cleaning does to the raw flights."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmill.functions.arithmetic import total
+from flightmill.functions.clock import wall_clock
 from flightmill.functions.delays import cause_total
 from flightmill.operators.validation import REJECT_REASON
 from flightmill.plans.cleaning import FLIGHT_RULES, OUTCOME, label, valid_flights, validate
@@ -15,6 +18,15 @@ SMALL_AIRPORT_FLIGHTS = 50
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# The part of a stored quality document that holds its time and its figures.
+DOCUMENT_FIGURES = """
+    created_at timestamp_ntz,
+    size map<string, double>,
+    steps array<struct<step: string, kind: string, rows: double>>,
+    nulls map<string, double>,
+    stats map<string, double>
+"""
+
 DUPLICATE = "duplicate"
 DUPLICATE_DESCRIPTION = "Another valid row has the same date, carrier, number, route and departure"
 TRANSFORMATIONS = {
@@ -108,8 +120,11 @@ def quality_items(summary: DataFrame) -> DataFrame:
     )
 
 
-def quality_document(summary: DataFrame, source: str) -> DataFrame:
-    """A quality summary as one nested document that lists the cleaning steps in order."""
+def quality_document(summary: DataFrame, source: str, created_at: datetime | None) -> DataFrame:
+    """A quality summary as one nested document that lists the cleaning steps in order.
+
+    Without ``created_at``, the document bears the present time.
+    """
     exclusions = {rule.name: rule.description for rule in FLIGHT_RULES}
     phases = (
         ("exclusion", "excluded", {**exclusions, DUPLICATE: DUPLICATE_DESCRIPTION}),
@@ -127,7 +142,7 @@ def quality_document(summary: DataFrame, source: str) -> DataFrame:
     ]
     return summary.select(
         F.lit(source).alias("source"),
-        F.current_timestamp().alias("created_at"),
+        (wall_clock(created_at) if created_at else F.localtimestamp()).alias("created_at"),
         "size",
         F.lit(CLEAN_FLIGHT.names).alias("columns"),
         F.array(*steps).alias("steps"),
@@ -141,6 +156,17 @@ def quality_document(summary: DataFrame, source: str) -> DataFrame:
     )
 
 
+def document_items(document: DataFrame) -> DataFrame:
+    """The :func:`quality_items` of a quality document that was read as ``DOCUMENT_FIGURES``."""
+
+    def steps(kind: str) -> Column:
+        chosen = F.filter("steps", lambda step: step["kind"] == kind)
+        return F.map_from_arrays(chosen["step"], chosen["rows"])
+
+    counted = steps("exclusion").alias("excluded"), steps("transformation").alias("transformed")
+    return quality_items(document.select("size", *counted, "nulls", "stats"))
+
+
 def validation_funnel(ledger: DataFrame) -> DataFrame:
     """The rows removed by each rule and by deduplication, and those remaining after it."""
     removed = {"input": F.lit(0).cast("bigint"), **_excluded_rows()}

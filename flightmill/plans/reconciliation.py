@@ -38,16 +38,18 @@ def unbalanced_airports(balance: DataFrame) -> DataFrame:
     return balance.where(~(F.col("flights") == accounted).eqNullSafe(True))
 
 
-def replica_report_differences(flights: DataFrame) -> DataFrame:
+def replica_report_differences(flights: DataFrame, datasets: DataFrame) -> DataFrame:
     """Where a replica's carrier report is not the full set's with its flights multiplied.
 
-    ``flights`` are those of all data sets, told apart by ``dataset``.
+    ``flights`` are those of all data sets, told apart by ``dataset``. ``datasets`` names every
+    ``dataset`` there is, so that a replica without any flight is compared too.
     """
     keys = ["dataset", *BY_AIRPORT]
     factor = naming.replica_factor(F.col("dataset"))
     reports = materialize(carrier_report(flights, keys))
     actual = reports.where(factor.isNotNull())
-    replicas = actual.select("dataset", F.lit(naming.FULL_DATASET).alias("source")).distinct()
+    named = datasets.where(factor.isNotNull())
+    replicas = named.select("dataset", F.lit(naming.FULL_DATASET).alias("source")).distinct()
     sources = reports.withColumnRenamed("dataset", "source")
     expected = look_up(sources, replicas, ["source"], "inner").drop("source")
     return diff_tables(expected.withColumn("flights", F.col("flights") * factor), actual, keys)

@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from flightmill.functions.arithmetic import rounded
 from flightmill.functions.naming import MAPREDUCE_TOOL
 from flightmill.operators.columns import with_parsed
-from flightmill.operators.documents import text_fields, with_document
+from flightmill.operators.documents import parse_value, value_fields, with_document
+from flightmill.operators.joins import join_on, look_up
 from flightmill.plans.run_history import overhead_seconds
 from flightmill.schemas import RUN_RECORD, STORED_STAGE, TIMESTAMP
 
@@ -25,39 +26,33 @@ RECORD_FIELDS = T.StructType(
 
 def parse_records(files: DataFrame) -> DataFrame:
     """A run record for every record file that is one whole JSON object."""
-    documents = _documents(files, RECORD_FILE, text_fields(RECORD_FIELDS.names))
-    records = with_parsed(documents, RECORD_FIELDS, F.col("document").getField)
+    documents = _documents(files, RECORD_FILE, value_fields(RECORD_FIELDS.names))
+    records = with_parsed(documents, RECORD_FIELDS, F.col("document").getField, parse_value)
     return records.withColumnRenamed("timestamp", "started_at").select(*RUN_RECORD.names)
 
 
 def parse_stages(files: DataFrame) -> DataFrame:
     """The stages in every stage file that is one whole JSON array of objects, of either shape."""
     stages = (
-        _documents(files, STAGES_FILE, T.ArrayType(text_fields(STORED_STAGE.names)))
+        _documents(files, STAGES_FILE, T.ArrayType(value_fields(STORED_STAGE.names)))
         .where(F.forall("document", F.isnotnull))
         .select("run_id", F.posexplode("document").alias("place", "stage"))
     )
-    return with_parsed(stages, STORED_STAGE, F.col("stage").getField).select(
+    return with_parsed(stages, STORED_STAGE, F.col("stage").getField, parse_value).select(
         "run_id", (F.col("place") + 1).alias("position"), *STORED_STAGE.names
     )
 
 
-def merge_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The history after ``incoming`` records replace or join the ``stored`` ones, by run id.
+def changed_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``incoming`` records that are not already ``stored`` just as they are."""
+    return join_on(incoming, stored, RUN_RECORD.names, "left_anti")
 
-    ``action`` says whether a run was ``kept``, ``added`` or ``replaced``.
-    """
-
-    def whole(records: DataFrame, name: str) -> DataFrame:
-        return records.select("run_id", F.struct(*RUN_RECORD.names).alias(name))
 
-    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "added").otherwise("replaced")
-    return (
-        whole(stored, "old")
-        .join(whole(incoming, "new"), "run_id", "full")
-        .select(F.coalesce("new", "old").alias("record"), action.alias("action"))
-        .select("record.*", "action")
-    )
+def with_actions(merged: DataFrame, before: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add to a ``merged`` history whether each run was ``kept``, ``added`` or ``replaced``."""
+    restated = before.select("run_id", F.lit("replaced").alias("action"))
+    actions = incoming.select("run_id").join(restated, "run_id", "left").fillna({"action": "added"})
+    return look_up(merged, actions, ["run_id"]).fillna({"action": "kept"})
 
 
 def complete_records(

@@ -1,7 +1,7 @@
 """Reports that past runs stored as text: reading, archiving and auditing them.
 
-An output is the lines of one batch, job, data set and tool. Some tools write a header and some do
-not, and none of the functions here needs an output to fit in one task.
+An output is the lines of one batch or environment, job, data set and tool. Some tools write a
+header and some do not, and none of the functions here needs an output to fit in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +19,11 @@ from flightmill.functions.parsing import (
     split_fields,
 )
 from flightmill.operators.columns import with_parsed
-from flightmill.operators.execution import with_column_once
-from flightmill.operators.joins import join_on
+from flightmill.operators.execution import materialize, with_column_once
+from flightmill.operators.joins import broadcast_if_small, join_on, look_up
 from flightmill.operators.ranking import top_per_group
 from flightmill.operators.sequences import Sequences
+from flightmill.plans.run_history import latest_runs, succeeded
 from flightmill.schemas import AIRPORT_JOB, CARRIER_JOB, REPORT_OF_JOB, REPORT_OUTPUT
 
 PREVIEW_ROWS = 10
@@ -31,27 +32,36 @@ PREVIEW_ROWS = 10
 NUMBER_IN_THIRD_FIELD = rf"\A[^,]*,[^,]*,{NUMBER}(?:,|\z)"
 
 
+def output_key(frame: DataFrame) -> list[str]:
+    """Those columns of ``frame`` that tell outputs apart."""
+    return [name for name in ("env", *REPORT_OUTPUT) if name in frame.columns]
+
+
 def list_outputs(lines: DataFrame) -> DataFrame:
     """Every output with its number of ``data_rows`` and, if it has one, its ``header_line_no``."""
     has_text = F.col("line") != ""
     first = F.min(F.when(has_text, F.col("line_no")))
     first_wordy = F.min(F.when(has_text & ~_looks_like_row(), F.col("line_no")))
     header_line_no = F.when(first == first_wordy, first)
-    return lines.groupBy(*REPORT_OUTPUT).agg(
+    outputs = lines.groupBy(*output_key(lines)).agg(
         header_line_no.alias("header_line_no"),
         (F.count_if(has_text) - header_line_no.isNotNull().cast("int")).alias("data_rows"),
     )
+    return materialize(outputs)
 
 
 def data_lines(lines: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The lines that are neither empty nor the header that :func:`list_outputs` found.
-
-    Only the few lines that could be a header go through the join.
-    """
-    headers = outputs.select(*REPORT_OUTPUT, F.col("header_line_no").alias("line_no"))
-    wordy = lines.where((F.col("line") != "") & ~_looks_like_row())
-    odd_rows = wordy.join(headers, [*REPORT_OUTPUT, "line_no"], "left_anti")
-    return lines.where(_looks_like_row()).unionByName(odd_rows)
+    """The lines that are neither empty nor the header that :func:`list_outputs` found."""
+    headers = outputs.select(*output_key(outputs), F.col("header_line_no").alias("line_no"))
+    filled = lines.where(F.col("line") != "")
+    return filled.join(broadcast_if_small(headers.dropna()), headers.columns, "left_anti")
+
+
+def current_runs(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each configuration, its newest successful run that has an output among ``lines``."""
+    stored = lines.select(*REPORT_OUTPUT).distinct()
+    successful = runs.where(succeeded()).select("run_id", "started_at", "env", *REPORT_OUTPUT)
+    return latest_runs(look_up(successful, stored, REPORT_OUTPUT, "left_semi"))
 
 
 def previews(data: DataFrame, outputs: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -14,10 +14,8 @@ from flightmill.functions.arithmetic import total, within
 from flightmill.functions.parsing import parse_decimal, split_fields
 from flightmill.operators.joins import join_on
 from flightmill.operators.ranking import top_per_group
-from flightmill.plans.stored_outputs import data_lines
+from flightmill.plans.stored_outputs import data_lines, output_key
 
-REPORT = ("batch_id", "job", "dataset")
-COMPARISON = (*REPORT, "candidate")
 ROW_KEY = ("key_1", "key_2")
 EXAMPLES = 5
 
@@ -38,6 +36,11 @@ class Contest:
         return [self.baseline, *self.candidates]
 
 
+def comparison_key(frame: DataFrame) -> list[str]:
+    """The columns that tell comparisons apart: those of the report, and the ``candidate``."""
+    return [*_report_key(frame), "candidate"]
+
+
 def align(lines: DataFrame, outputs: DataFrame, contest: Contest = Contest()) -> DataFrame:
     """One row per comparison and key, with the ``baseline_line`` and the ``candidate_line``.
 
@@ -50,7 +53,7 @@ def align(lines: DataFrame, outputs: DataFrame, contest: Contest = Contest()) ->
     last_lines = [
         F.max_by("line", F.when(F.col("tool") == tool, F.col("line_no"))) for tool in contest.tools
     ]
-    by_key = keyed.groupBy(*REPORT, *ROW_KEY).agg(F.array(*last_lines).alias("by_tool"))
+    by_key = keyed.groupBy(*_report_key(lines), *ROW_KEY).agg(F.array(*last_lines).alias("by_tool"))
     paired = _pair_with_baseline(by_key, contest, "line")
     return paired.where(F.coalesce("baseline_line", "candidate_line").isNotNull())
 
@@ -60,12 +63,12 @@ def key_differences(aligned: DataFrame) -> DataFrame:
     only_in = F.when(F.isnull("candidate_line"), "baseline").when(
         F.isnull("baseline_line"), "candidate"
     )
-    return aligned.select(*COMPARISON, *ROW_KEY, only_in.alias("only_in")).dropna()
+    return aligned.select(*comparison_key(aligned), *ROW_KEY, only_in.alias("only_in")).dropna()
 
 
 def cell_differences(aligned: DataFrame, tolerance: float = ROUNDING_TOLERANCE) -> DataFrame:
     """The unequal fields of shared keys. Rows of unequal width are given whole, as field 0."""
-    return aligned.select(*COMPARISON, *ROW_KEY, F.inline(_unequal_cells(tolerance)))
+    return aligned.select(*comparison_key(aligned), *ROW_KEY, F.inline(_unequal_cells(tolerance)))
 
 
 def verdicts(
@@ -77,16 +80,17 @@ def verdicts(
     """For every comparison: each side's keys, the number of differences and whether it passed."""
     one_sided = F.isnull("baseline_line") | F.isnull("candidate_line")
     differences = F.when(one_sided, 1).otherwise(F.array_size(_unequal_cells(tolerance)))
-    counts = aligned.groupBy(*COMPARISON).agg(
+    comparison = comparison_key(aligned)
+    counts = aligned.groupBy(*comparison).agg(
         F.count("baseline_line").alias("baseline_rows"),
         F.count("candidate_line").alias("candidate_rows"),
         total(differences).alias("differences"),
     )
     present = [F.bool_or(F.col("tool") == tool) for tool in contest.tools]
-    reports = outputs.groupBy(*REPORT).agg(F.array(*present).alias("by_tool"))
+    reports = outputs.groupBy(*_report_key(outputs)).agg(F.array(*present).alias("by_tool"))
     passed = F.col("baseline_exists") & F.col("candidate_exists") & (F.col("differences") == 0)
     return (
-        join_on(_pair_with_baseline(reports, contest, "exists"), counts, COMPARISON, "left")
+        join_on(_pair_with_baseline(reports, contest, "exists"), counts, comparison, "left")
         .fillna(0)
         .select(*counts.columns, passed.alias("passed"))
     )
@@ -100,8 +104,20 @@ def first_differences(
         cell_differences(aligned, tolerance), allowMissingColumns=True
     )
     order = [F.asc_nulls_last("only_in"), *ROW_KEY, "field_no"]
-    first = top_per_group(differences, COMPARISON, order, examples)
-    return first.select(*COMPARISON, "position", *differences.drop(*COMPARISON).columns)
+    comparison = comparison_key(aligned)
+    first = top_per_group(differences, comparison, order, examples)
+    return first.select(*comparison, "position", *differences.drop(*comparison).columns)
+
+
+def with_run_ids(judged: DataFrame, runs: DataFrame, contest: Contest = Contest()) -> DataFrame:
+    """Add to :func:`verdicts` the id of the run behind each side; ``runs`` has one per output."""
+    ids = [F.max(F.when(F.col("tool") == tool, F.col("run_id"))) for tool in contest.tools]
+    reports = runs.groupBy(*_report_key(judged)).agg(F.array(*ids).alias("by_tool"))
+    return _pair_with_baseline(reports, contest, "run_id").join(judged, comparison_key(judged))
+
+
+def _report_key(frame: DataFrame) -> list[str]:
+    return [name for name in output_key(frame) if name != "tool"]
 
 
 def _pair_with_baseline(frame: DataFrame, contest: Contest, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmill.jobs import history
+from flightmill.jobs import figures, history
 from flightmill.plans import benchmarks, run_history, run_statistics
 from flightmill.queries.tables import load, table_path
 from flightmill.storage import scratch_folder
@@ -71,6 +71,20 @@ def fit_run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_statistics.run_time_model(load(spark, data_dir, "run_records"))
 
 
+def publish_benchmark_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data quality, data set sizes, timings, their ratios and the newest run, as one table."""
+    return figures.publish_figures(
+        spark,
+        quality_path=scratch_folder(spark, "quality"),
+        datasets_path=table_path(data_dir, "dataset_lines"),
+        runs_path=table_path(data_dir, "run_records"),
+        timings_path=table_path(data_dir, "imported_timings"),
+        output_path=scratch_folder(spark, "figures"),
+        raw_path=table_path(data_dir, "flights_raw"),
+        created_at=benchmarks.CURRENT_DATA_SINCE,
+    )
+
+
 def _eligible_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmarks.eligible_runs(load(spark, data_dir, "run_records"))
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmill.jobs import reporting
+from flightmill.jobs import importing, reporting
 from flightmill.plans import dataset_files, reconciliation
-from flightmill.queries.tables import export_dataset_folders, load
+from flightmill.queries.tables import export_dataset_folders, load, table_path
+from flightmill.storage import scratch_folder
 
 
 def read_datasets_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +30,13 @@ def audit_dataset_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a replica's carrier report is not that of the full set with its counts multiplied."""
-    flights = dataset_files.flights_by_header(load(spark, data_dir, "dataset_lines"))
-    return reconciliation.replica_report_differences(flights.dropna(subset="month"))
+    lines = load(spark, data_dir, "dataset_lines")
+    flights = dataset_files.flights_by_header(lines).dropna(subset="month")
+    return reconciliation.replica_report_differences(flights, lines.select("dataset"))
+
+
+def import_dataset_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the lines of every file when the data sets were loaded into a typed table."""
+    table, quarantine = scratch_folder(spark, "flights"), scratch_folder(spark, "quarantine")
+    lines = table_path(data_dir, "dataset_lines")
+    return importing.import_datasets(spark, lines, table, quarantine)

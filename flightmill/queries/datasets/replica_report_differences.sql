@@ -6,9 +6,12 @@ WITH reports AS MATERIALIZED (
     GROUP BY dataset, op_unique_carrier, origin
 ), actual AS (
     SELECT * FROM reports WHERE factor IS NOT NULL
+), replicas AS (
+    SELECT DISTINCT dataset, substr(dataset, 10)::BIGINT AS factor, 'flights_cleaned' AS source
+    FROM dataset_lines WHERE regexp_full_match(dataset, 'flights_x[0-9]+')
 ), expected AS (
     SELECT s.* REPLACE (r.dataset AS dataset, s.flights * r.factor AS flights)
-    FROM (SELECT DISTINCT dataset, factor, 'flights_cleaned' AS source FROM actual) r
+    FROM replicas r
     JOIN reports s ON s.dataset = r.source
 ), cells AS (
     SELECT coalesce(e.dataset, a.dataset) AS dataset, coalesce(e.carrier, a.carrier) AS carrier,

@@ -1,13 +1,12 @@
 """Queries beyond the reports: the flight network, estimates and learned models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmill.jobs.preparation import SAMPLE_SEED
 from flightmill.operators import sampling
 from flightmill.plans import cleaning, estimates, models, network
 from flightmill.queries.tables import load
-from flightmill.schemas import CLEAN_FLIGHT
-from flightmill.sources.tables import as_text, conform
 
 ESTIMATE_SAMPLE_PERCENT = 20
 
@@ -49,8 +48,10 @@ def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_carrier_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's flights, mean delay and cancellation rate, from the published 20% sample."""
-    drawn = sampling.with_draw(as_text(load(spark, data_dir, "flights_clean")), SAMPLE_SEED)
-    sampled = conform(sampling.sample(drawn, ESTIMATE_SAMPLE_PERCENT), CLEAN_FLIGHT)
+    # In scan order, rows have the same numbers as in the CSV that the samples are cut from.
+    flights = load(spark, data_dir, "flights_clean")
+    drawn = sampling.with_draw(flights, SAMPLE_SEED, split=F.spark_partition_id())
+    sampled = sampling.sample(drawn, ESTIMATE_SAMPLE_PERCENT)
     return estimates.carrier_estimates(sampled, ESTIMATE_SAMPLE_PERCENT)
 
 

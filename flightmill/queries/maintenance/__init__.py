@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmill.jobs import corrections
-from flightmill.jobs.backfill import MonthlyTable, stage_by_month
+from flightmill.jobs.backfill import MonthlyTable, backfill
 from flightmill.plans import corrections as correction_plans
 from flightmill.queries.tables import load, table_path
 from flightmill.storage import scratch_folder
@@ -35,9 +35,13 @@ def refresh_airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of a monthly load that is stopped in July and then resumed."""
-    clean = stage_by_month(spark, table_path(data_dir, "flights_raw"))
-    table = MonthlyTable(spark, scratch_folder(spark, "flights"))
-    table.load(clean, through_month=6)
-    table.write_month(clean, 7)
-    table.load(clean)
-    return table.summary()
+    raw, table = table_path(data_dir, "flights_raw"), scratch_folder(spark, "flights")
+    backfill(spark, raw, table, through_month=6)
+    MonthlyTable(spark, table).write_month(7)
+    return backfill(spark, raw, table)
+
+
+def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each clean flight, with the period in which it held."""
+    raw, updates = table_path(data_dir, "flights_raw"), table_path(data_dir, "flight_updates")
+    return corrections.store_flight_history(spark, raw, updates, scratch_folder(spark, "versions"))

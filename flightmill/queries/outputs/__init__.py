@@ -45,6 +45,19 @@ def audit_report_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_outputs.audit(load(spark, data_dir, "report_lines"))
 
 
+def rollup_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carriers, airports and leading causes of every stored report, each ranked."""
+    lines = table_path(data_dir, "report_lines")
+    return outputs.roll_up_reports(spark, lines, scratch_folder(spark, "overviews"))
+
+
+def publish_current_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tools agree in the newest output of each configuration, kept in a folder."""
+    lines, runs = table_path(data_dir, "report_lines"), table_path(data_dir, "run_records")
+    folders, verdicts = scratch_folder(spark, "current"), scratch_folder(spark, "verify")
+    return outputs.publish_current_outputs(spark, lines, runs, folders, verdicts, must_pass=False)
+
+
 def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load(spark, data_dir, "report_lines")
     return verification.align(lines, stored_outputs.list_outputs(lines))

@@ -46,7 +46,7 @@ def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1%, 20%, 50% and 70% samples of the clean flights, each contained in the next."""
-    clean = export_csv(spark, data_dir, "flights_clean")
+    clean = export_csv(spark, data_dir, "flights_clean", keep_order=True)
     samples = preparation.cut_samples(spark, clean, scratch_folder(spark, "samples"))
     return conform(samples, CLEAN_FLIGHT)
 

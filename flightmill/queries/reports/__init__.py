@@ -82,7 +82,8 @@ def leading_cause_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports ranked by their flights in all delay bands."""
-    return airports.airport_totals(airports.airport_report(load(spark, data_dir, "flights_clean")))
+    report = airports.airport_report(load(spark, data_dir, "flights_clean"))
+    return airports.airport_totals(report).drop("months")
 
 
 def monthly_band_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Copy a table to a scratch folder as CSV, the form in which flights are delivered."""
-    folder = scratch_folder(spark, name)
-    write_table(spread(load(spark, data_dir, name)), folder, "csv")
+def export_csv(spark: SparkSession, data_dir: str, name: str, keep_order: bool = False) -> str:
+    """Copy a table to a scratch folder as CSV, the form in which flights are delivered.
+
+    With ``keep_order``, the files and their lines follow the partitions and rows of the scan.
+    """
+    folder, table = scratch_folder(spark, name), load(spark, data_dir, name)
+    write_table(table if keep_order else spread(table), folder, "csv")
     return folder
 
 

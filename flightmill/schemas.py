@@ -19,6 +19,7 @@ def declare(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
 FLIGHT_KEY = ("fl_date", "op_unique_carrier", "op_carrier_fl_num", "origin", "dest", "crs_dep_time")
 DATASET_FILE = ("dataset", "file_name")
 REPORT_OUTPUT = ("batch_id", "job", "dataset", "tool")
+CURRENT_OUTPUT = ("tool", "job", "env", "dataset")
 CONFIGURATION = ("env", "tool", "job", "dataset")
 
 # The part of a raw flight that cleaning looks at.

@@ -5,15 +5,19 @@ The first names on a file's path below the root identify its text: with the leve
 level is a folder, its files are the parts of one text. A name may also be written ``level=value``.
 """
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightmill.errors import CheckFailed
 from flightmill.operators.execution import materialize
-from flightmill.operators.joins import look_up
+from flightmill.operators.joins import broadcast_if_small, look_up
+from flightmill.sources.sinks import folder_name
 from flightmill.sources.tables import COLUMNAR_FORMATS, detect_format, read_table
-from flightmill.storage import path_depth
+from flightmill.storage import join_path, matches_anything, path_depth, switch_folder, visible_names
 
 FILE_PATH = "file_path"
 PLACE = "place"
@@ -24,11 +28,17 @@ SPLIT = ("part_no", "file_block_start")
 # The folder name that Spark gives an empty partition value.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# A value that can be a folder's name as it is.
+PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 
-def with_levels(rows: DataFrame, root: str, levels: Sequence[str], pattern: str = "*") -> DataFrame:
+
+def with_levels(
+    rows: DataFrame, root: str, levels: Sequence[str], pattern: str = "*", within: str | None = None
+) -> DataFrame:
     """Add the level names and the file's ``part_no`` to rows that carry their ``file_path``.
 
-    Paths are taken apart once per file, not once per row. Files above the last level are left out.
+    The rows are those of all files below ``root``, or below the glob ``within``. Paths are taken
+    apart once per file, not once per row. A file above the last level is an error.
     """
     spark = rows.sparkSession
     path = F.col(f"_metadata.{FILE_PATH}")
@@ -37,22 +47,31 @@ def with_levels(rows: DataFrame, root: str, levels: Sequence[str], pattern: str
         _level_value(F.get(names, depth), level).alias(level)
         for depth, level in enumerate(levels, path_depth(spark, root))
     ]
-    files = _tree_reader(spark, pattern).format("binaryFile").load(root)
+    files = _tree_reader(spark, pattern).format("binaryFile").load(within or root)
     # Shorter names first, so that part 10 follows part 9.
     in_order = Window.partitionBy(*levels).orderBy(F.length(FILE_PATH), FILE_PATH)
-    parts = files.select(path, *named).dropna().withColumn("part_no", F.row_number().over(in_order))
-    return look_up(rows, parts, [FILE_PATH], "inner").drop(FILE_PATH)
+    part_no = F.row_number().over(in_order)
+    parts = materialize(files.select(path, *named).withColumn("part_no", part_no))
+    if misplaced := parts.where(F.isnull(levels[-1])).first():
+        layout = join_path(root, *(f"<{level}>" for level in levels))
+        raise CheckFailed(f"{misplaced[FILE_PATH]} does not fit the layout {layout}")
+    return rows.join(broadcast_if_small(parts), FILE_PATH).drop(FILE_PATH)
 
 
 def scan_lines(
-    spark: SparkSession, root: str, levels: Sequence[str], pattern: str = "*"
+    spark: SparkSession,
+    root: str,
+    levels: Sequence[str],
+    pattern: str = "*",
+    only: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The lines of an archive, with a ``place`` that sorts those of one text into their order.
 
-    Large files are split between tasks. Places are only comparable within one scan; use
-    :func:`read_lines` for line numbers.
+    Large files are split between tasks, and folders without the level values in ``only`` are not
+    opened. Places are only comparable within one scan; use :func:`read_lines` for line numbers.
     """
-    lines = _tree_reader(spark, pattern).text(root)
+    within = _glob(spark, root, levels, only) if only else root
+    lines = _tree_reader(spark, pattern).text(within)
     located = lines.select(
         f"_metadata.{FILE_PATH}",
         "_metadata.file_block_start",
@@ -60,17 +79,26 @@ def scan_lines(
         F.col("value").alias("line"),
     )
     place = F.struct(*SPLIT, "row").alias(PLACE)
-    return with_levels(located, root, levels, pattern).select(*levels, place, "line")
+    return with_levels(located, root, levels, pattern, within).select(*levels, place, "line")
 
 
 def read_lines(
-    spark: SparkSession, path: str, levels: Sequence[str], pattern: str = "*"
+    spark: SparkSession,
+    path: str,
+    levels: Sequence[str],
+    pattern: str = "*",
+    only: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The levels, ``line_no`` and ``line`` of an archive, or of a table that already holds them."""
     if detect_format(spark, path) in COLUMNAR_FORMATS:
-        return read_table(spark, path)
-
-    scanned = scan_lines(spark, path, levels, pattern)
+        table = read_table(spark, path)
+        for level, value in (only or {}).items():
+            table = table.where(F.col(level) == value)
+        return table
+    if only and not matches_anything(spark, _glob(spark, path, levels, only)):
+        raise CheckFailed(f"{path} holds nothing for {dict(only)}")
+
+    scanned = scan_lines(spark, path, levels, pattern, only)
     lines = materialize(scanned.select(*levels, f"{PLACE}.*", "line"))
     splits = lines.groupBy(*levels, *SPLIT).agg(
         F.count("*").alias("lines"), F.max("row").alias("last_row")
@@ -100,6 +128,43 @@ def write_lines(lines: DataFrame, root: str, levels: Sequence[str]) -> None:
     writer.mode("overwrite").text(root)
 
 
+def replace_texts(lines: DataFrame, root: str, levels: Sequence[str]) -> None:
+    """Put each text of ``lines`` into its own folder of an archive, leaving other texts alone.
+
+    All are written first and then switched in one by one, which suits hundreds of texts rather than
+    millions. An older text of the same name moves to ``_replaced``.
+    """
+    spark, turn = lines.sparkSession, uuid.uuid4().hex
+    staging = join_path(root, "_staging", turn)
+    write_lines(lines, staging, levels)
+
+    def folders_below(*names: str) -> Iterator[Sequence[str]]:
+        if len(names) == len(levels):
+            yield names
+        else:
+            for name in visible_names(spark, join_path(staging, *names)):
+                yield from folders_below(*names, name)
+
+    for names in folders_below():
+        plain = [_plain_name(name) for name in names]
+        previous = join_path(root, "_replaced", turn, *plain)
+        switch_folder(spark, join_path(staging, *names), join_path(root, *plain), previous)
+
+
+def _plain_name(name: str) -> str:
+    """``level=value`` as just the value, where that is safe."""
+    value = name.partition("=")[2]
+    return value if PLAIN_NAME.fullmatch(value) else name
+
+
+def _glob(spark: SparkSession, root: str, levels: Sequence[str], only: Mapping[str, str]) -> str:
+    def either_form(level: str) -> str:
+        forms = (folder_name(spark, level, only[level]), only[level])
+        return "{" + ",".join(re.sub(r"[][{},*?\\]", r"\\\g<0>", form) for form in forms) + "}"
+
+    return join_path(root, *(either_form(level) if level in only else "[!_.]*" for level in levels))
+
+
 def _tree_reader(spark: SparkSession, pattern: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup="true", pathGlobFilter=pattern)
 

@@ -1,12 +1,13 @@
 """Writing results. Every writer replaces its folder and returns a frame over what it wrote."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flightmill.operators.ranking import Order
 from flightmill.sources.tables import READ_OPTIONS
+from flightmill.storage import join_path, visible_names
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,29 @@ def write_table(
     return written.select(*frame.columns) if folders else written
 
 
+def folder_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the subfolder for one value of ``column``."""
+    catalog = spark._jvm.org.apache.spark.sql.catalyst.catalog
+    return catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+
+
+def replace_folders(
+    frame: DataFrame, path: str, column: str, emptied: Collection[str] = ()
+) -> DataFrame:
+    """In a Parquet table with a subfolder per value of ``column``, replace those of ``frame``.
+
+    The values in ``emptied`` lose their rows, and all others keep theirs. Returns the whole table.
+    """
+    spark = frame.sparkSession
+    writer = frame.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
+    writer.mode("overwrite").parquet(path)
+    stale = {folder_name(spark, column, value) for value in emptied}
+    for name in stale.intersection(visible_names(spark, path)):
+        write_table(frame.drop(column).limit(0), join_path(path, name), "parquet")
+    # An empty name comes back from a folder as null.
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns).fillna({column: ""})
+
+
 def in_file_order(report: DataFrame, order: Order, folders: Sequence[str] = ()) -> DataFrame:
     """Arrange an aggregated report as one ordered file, or one per value of ``folders``.
 

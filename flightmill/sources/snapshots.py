@@ -6,10 +6,11 @@ One writer at a time is assumed.
 """
 
 import logging
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,10 @@ from pyspark.sql import types as T
 
 from flightmill.operators.execution import distinct_values, materialize
 from flightmill.operators.joins import broadcast_if_small, join_on
+from flightmill.session import suggested
 from flightmill.storage import (
     create_control_file,
+    discard_own_folder,
     is_file,
     join_path,
     read_control_file,
@@ -36,13 +39,26 @@ ALL_ROWS = "true"
 DATA_FOLDER = "_data"
 VERSIONS_FOLDER = "_versions"
 
+# A part is rewritten whole, so this bounds what one changed row costs.
+ROWS_PER_PART = 5_000_000
+
+# Writing a part costs a file, however few its rows, so even tiny parts are shared among all cores.
+PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def buckets_needed(rows: DataFrame, period: str) -> int:
+    """Into how many buckets the fullest value of the SQL expression ``period`` must be cut."""
+    fullest = rows.groupBy(F.expr(period)).count().agg(F.max("count")).first()[0]
+    return math.ceil((fullest or 1) / ROWS_PER_PART)
+
 
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table: its folder per part, and the ``notes`` that its writer recorded.
 
-    ``part`` is a SQL expression over a row's key that gives one of a few integers, such as its
-    month. Rows for which the condition ``live`` does not hold are only markers for later merges.
+    ``part`` is a SQL expression over a row's key that gives an integer, such as its day and bucket.
+    Rows for which the condition ``live`` does not hold are only markers for later merges.
     All versions after ``last_overwrite`` are merges.
     """
 
@@ -57,10 +73,17 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A versioned table in the folder ``root``."""
+    """A versioned table in the folder ``root``.
+
+    With ``keep_versions``, the folders written through this object expire once that many newer
+    versions no longer read them. Those of earlier runs are left to :meth:`unused_folders`.
+    """
 
     spark: SparkSession
     root: str
+    keep_versions: int | None = None
+    # The last version that reads each folder written through this object.
+    _own_folders: dict[str, int] = field(default_factory=dict, init=False)
 
     def version(self) -> int:
         """The number of the current version; 0 before the first.
@@ -88,6 +111,16 @@ class SnapshotTable:
         snapshot = self.snapshot(version)
         return self._read_folders(snapshot, snapshot.folders.values())
 
+    def read_parts(self, parts: Collection[int], version: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but without opening any other part."""
+        snapshot = self.snapshot(version)
+        names = {f"{PART}={part}" for part in parts} & snapshot.folders.keys()
+        return self._read_folders(snapshot, [snapshot.folders[name] for name in names])
+
+    def parts_of(self, keyed: DataFrame) -> list[int]:
+        """The parts to which the keys in ``keyed`` belong."""
+        return distinct_values(keyed, F.expr(self.snapshot().part))
+
     def create_if_absent(self, schema: T.StructType, part: str = ONE_PART) -> None:
         """Start an empty table unless there is one."""
         if not self.version():
@@ -114,7 +147,7 @@ class SnapshotTable:
         touched = rows.select(*keys)
         if removed is not None:
             touched = touched.unionByName(removed.select(*keys))
-        parts = {f"{PART}={value}" for value in distinct_values(touched, F.expr(old.part))}
+        parts = {f"{PART}={value}" for value in self.parts_of(touched)}
         if not parts and not notes:
             return
 
@@ -145,14 +178,29 @@ class SnapshotTable:
 
     def _read_folders(self, snapshot: Snapshot, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(T.StructType.fromJson(snapshot.schema))
-        return reader.parquet(*(join_path(self.root, folder) for folder in folders))
+        # By default Spark starts a task for every folder that it lists.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with suggested(self.spark, {LISTING_TASKS_SETTING: tasks}):
+            return reader.parquet(*(join_path(self.root, folder) for folder in folders))
 
     def _write_parts(self, rows: DataFrame, part: str) -> dict[str, str]:
         folder = join_path(DATA_FOLDER, uuid.uuid4().hex)
-        writer = rows.withColumn(PART, F.expr(part)).write.partitionBy(PART)
-        writer.parquet(join_path(self.root, folder))
-        return {name: join_path(folder, name) for name in self._names_in(folder)}
+        # Clustered by part, so that a part gets one file unless its size calls for more.
+        clustered = rows.withColumn(PART, F.expr(part)).hint("rebalance", PART)
+        with suggested(self.spark, PARALLEL_WRITES):
+            clustered.write.partitionBy(PART).parquet(join_path(self.root, folder))
+        written = {name: join_path(folder, name) for name in self._names_in(folder)}
+        if self.keep_versions:
+            self._own_folders.update(dict.fromkeys(written.values(), 0))
+        return written
 
     def _commit(self, snapshot: Snapshot) -> None:
         create_control_file(self.spark, self._version_file(snapshot.version), asdict(snapshot))
         log.info("%s is now at version %d", self.root, snapshot.version)
+        current = set(snapshot.folders.values())
+        for folder, last_read in list(self._own_folders.items()):
+            if folder in current:
+                self._own_folders[folder] = snapshot.version
+            elif last_read <= snapshot.version - self.keep_versions:
+                discard_own_folder(self.spark, join_path(self.root, folder))
+                del self._own_folders[folder]

@@ -1,16 +1,19 @@
 """Reading tables kept as CSV, JSON lines, Parquet or ORC, and versioned tables."""
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightmill.functions.parsing import exact_carrier, finite, parse_as, whole
+from flightmill.functions.parsing import finite, parse_as, whole
+from flightmill.operators.documents import text_fields
 from flightmill.sources.snapshots import SnapshotTable
 from flightmill.storage import first_file_name, is_file
 
 COLUMNAR_FORMATS = ("parquet", "orc")
+HEADER_FIELDS = 3
 
 # RFC 4180 quoting. Naming a null marker that never occurs leaves a quoted empty field as empty
 # text, while a bare empty field is still null. Every file's header is checked.
@@ -29,7 +32,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     """Read a file or folder, giving the columns that ``schema`` names their declared types.
 
     Columns are bound by name, and nothing is inferred from CSV: without a schema every column is
-    text, so values survive a rewrite unchanged. The files of one folder must agree on their header;
+    text, so values survive a rewrite unchanged. With one, repeated headers are dropped and
+    unreadable values are null. The files of one folder must agree on their header;
     :mod:`flightmill.plans.dataset_files` reads folders that do not.
     """
     versioned = SnapshotTable(spark, path)
@@ -39,28 +43,27 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     reader = spark.read.format(file_format).options(**READ_OPTIONS.get(file_format, {}))
     if schema is None:
         return reader.load(path)
-    if file_format == "csv":
-        reader = reader.schema(stored_schema(file_format, schema, reader.load(path).columns))
-    elif file_format == "json":
-        reader = reader.schema(stored_schema(file_format, schema, schema.names))
-    return conform(reader.load(path), schema)
+    if file_format == "json":
+        reader = reader.schema(stored_schema(file_format, schema))
+    return typed_rows(reader.load(path), file_format, schema)
 
 
-def stored_schema(file_format: str, declared: T.StructType, names: Sequence[str]) -> T.StructType:
-    """The types in which to read the columns ``names`` before :func:`conform` narrows them.
+def stored_schema(file_format: str, declared: T.StructType) -> T.StructType:
+    """The types in which to read files before :func:`typed_rows`; text formats are read as text."""
+    return declared if file_format in COLUMNAR_FORMATS else text_fields(declared.names)
 
-    Exports often write whole numbers as ``1.0``, which a reader of integers would reject.
-    """
-    kinds = {field.name: field.dataType for field in declared}
 
-    def stored(name: str) -> T.DataType:
-        kind = kinds.get(name.lower(), T.StringType())
-        if file_format == "json":
-            return T.StringType()
-        is_whole_text = file_format == "csv" and isinstance(kind, T.IntegralType)
-        return exact_carrier(kind) if is_whole_text else kind
+def typed_rows(stored: DataFrame, file_format: str, schema: T.StructType) -> DataFrame:
+    """The data rows of a scan or stream, in their declared types.
 
-    return T.StructType([T.StructField(name, stored(name)) for name in names])
+    A repeated CSV header is told by its first declared fields, so that others need not be parsed.
+    """
+    if file_format == "csv":
+        present = {name.lower(): name for name in stored.columns}
+        names = [present[name] for name in schema.names if name in present][:HEADER_FIELDS]
+        if names:
+            stored = stored.where(~reduce(and_, (F.col(name).eqNullSafe(name) for name in names)))
+    return conform(stored, schema)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that outlives any executor.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session, whose executors share
-    its disk, falls back on a temporary folder.
+    its disk, falls back on a temporary folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -31,6 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="flightmill-")
+        file_system, path = _resolve(spark, folder)
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -45,6 +47,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def discard_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application has itself made."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
+def switch_folder(spark: SparkSession, finished: str, target: str, previous: str) -> None:
+    """Move the ``finished`` folder to ``target``. What stood there is kept as ``previous``."""
+    file_system, path = _resolve(spark, target)
+    moves = [(target, previous)] if file_system.exists(path) else []
+    for source, destination in (*moves, (finished, target)):
+        (_, old), (_, new) = _resolve(spark, source), _resolve(spark, destination)
+        if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+            raise OSError(f"cannot move {source} to {destination}")
+
+
+def matches_anything(spark: SparkSession, glob: str) -> bool:
+    """Whether a path or glob names any file or folder."""
+    file_system, path = _resolve(spark, glob)
+    return bool(file_system.globStatus(path))
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether there is a file, not a folder, at ``location``."""
     file_system, path = _resolve(spark, location)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from flightmill.operators.validation import REJECT_REASON
 from flightmill.plans import cleaning
-from flightmill.plans.corrections import FLIGHT_PERIODS, Period
+from flightmill.plans.corrections import Period, flight_part
 from flightmill.schemas import FLIGHT_KEY, FLIGHT_UPDATE, RAW_FLIGHT
-from flightmill.sources.snapshots import SnapshotTable
 from flightmill.streaming.repeats import drop_repeats
-from flightmill.streaming.running import Arrivals, appending, upserting
+from flightmill.streaming.running import BUCKETS_PER_DAY, Arrivals, appending, upserting
 
 STATE_COLUMNS = ("dep_delay", "arr_delay", "cancelled", "diverted", "cancellation_code")
 
@@ -43,7 +42,7 @@ def stream_feed_quality(
         .groupBy(*day)
         .agg(F.count("*").alias("updates"), F.max("sent_at").alias("last_sent_at"))
     )
-    table = SnapshotTable(spark, table_path)
+    table = arrivals.table(spark, table_path)
     arrivals.run(spark, upserting(counts, table, day), large_state=True)
     return table.read()
 
@@ -53,7 +52,8 @@ def stream_flight_states(
     input_path: str,
     table_path: str,
     arrivals: Arrivals = Arrivals(),
-    period: Period = "month",
+    period: Period = "day",
+    buckets: int = BUCKETS_PER_DAY,
 ) -> DataFrame:
     """Keep the latest reported state of every flight, whatever order its updates arrive in."""
     latest = F.max(F.struct("sent_at", "update_id", *STATE_COLUMNS))
@@ -64,7 +64,7 @@ def stream_flight_states(
         .groupBy(*FLIGHT_KEY)
         .agg(*(latest[name].alias(name) for name in reported), F.count("*").alias("versions"))
     )
-    table = SnapshotTable(spark, table_path)
-    writer = upserting(states, table, FLIGHT_KEY, FLIGHT_PERIODS[period])
+    table = arrivals.table(spark, table_path)
+    writer = upserting(states, table, FLIGHT_KEY, flight_part(period, buckets))
     arrivals.run(spark, writer, large_state=True)
     return table.read()

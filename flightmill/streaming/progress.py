@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmill.functions.naming import run_part
 from flightmill.plans import event_logs
 from flightmill.plans.event_logs import JOB_END, JOB_START
 from flightmill.schemas import LOG_LINE
-from flightmill.sources.snapshots import SnapshotTable
 from flightmill.streaming.repeats import drop_repeats
-from flightmill.streaming.running import Arrivals, upserting
-
-# Run ids begin with their date, so live runs share a month and old months are left alone.
-RUN_MONTH = "if(run_id RLIKE '^[0-9]{8}-', int(left(run_id, 6)), 0)"
+from flightmill.streaming.running import BUCKETS_PER_DAY, Arrivals, upserting
 
 
 def run_progress(lines: DataFrame) -> DataFrame:
@@ -46,10 +43,15 @@ def run_progress(lines: DataFrame) -> DataFrame:
 
 
 def stream_run_progress(
-    spark: SparkSession, input_path: str, table_path: str, arrivals: Arrivals = Arrivals()
+    spark: SparkSession,
+    input_path: str,
+    table_path: str,
+    arrivals: Arrivals = Arrivals(),
+    buckets: int = BUCKETS_PER_DAY,
 ) -> DataFrame:
     """Keep a table of every run's progress current while event log lines arrive."""
-    table = SnapshotTable(spark, table_path)
+    table = arrivals.table(spark, table_path)
     progress = run_progress(arrivals.read(spark, input_path, LOG_LINE))
-    arrivals.run(spark, upserting(progress, table, ["run_id"], RUN_MONTH), large_state=True)
+    writer = upserting(progress, table, ["run_id"], run_part(buckets))
+    arrivals.run(spark, writer, large_state=True)
     return table.read()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmill.plans import airport_report, carrier_report
 from flightmill.schemas import CLEAN_FLIGHT
-from flightmill.sources.snapshots import SnapshotTable
 from flightmill.streaming.running import Arrivals, republishing
 
 
@@ -13,7 +12,7 @@ def stream_carrier_report(
 ) -> DataFrame:
     """Keep the carrier report current while clean flights arrive."""
     tally = carrier_report.tally(arrivals.read(spark, input_path, CLEAN_FLIGHT))
-    table = SnapshotTable(spark, table_path)
+    table = arrivals.table(spark, table_path)
     writer = republishing(tally, table, carrier_report.report_from_tally)
     arrivals.run(spark, writer, large_state=False)
     return table.read()
@@ -24,7 +23,7 @@ def stream_airport_report(
 ) -> DataFrame:
     """Keep the airport report current while clean flights arrive; no month ever closes."""
     tally = airport_report.tally(arrivals.read(spark, input_path, CLEAN_FLIGHT))
-    table = SnapshotTable(spark, table_path)
+    table = arrivals.table(spark, table_path)
     writer = republishing(tally, table, airport_report.report_from_tally)
     arrivals.run(spark, writer, large_state=False)
     return table.read()

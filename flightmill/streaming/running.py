@@ -14,11 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flightmill.session import SHUFFLE_WIDTH_SETTING, is_local, suggested
 from flightmill.sources.snapshots import ONE_PART, SnapshotTable
-from flightmill.sources.tables import READ_OPTIONS, conform, stored_schema
+from flightmill.sources.tables import READ_OPTIONS, stored_schema, typed_rows
 from flightmill.storage import is_file, join_path
 
 CHECKPOINT_FOLDER = "_checkpoint"
 POLL_SECONDS = 1
+BUCKETS_PER_DAY = 2
 
 # A backlog is taken in batches of this size, so that a stop does not undo all of it.
 LARGEST_BATCH = 1 << 40
@@ -41,25 +42,32 @@ class Arrivals:
     """How files arrive and how they are taken in.
 
     Without an ``interval``, such as ``"1 minute"``, a stream takes what has arrived and then ends.
-    CSV files must have the declared columns in their declared order.
+    CSV files must have the declared columns in their declared order. Every batch makes a version of
+    the stream's table, of which the last ``keep_versions`` stay readable.
     """
 
     file_format: str = "parquet"
     files_per_batch: int | None = None
     interval: str | None = None
+    keep_versions: int = 10
 
     def read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         """The rows of the files that arrive at ``path``, as a stream."""
         reader = (
             spark.readStream.format(self.file_format)
-            .schema(stored_schema(self.file_format, schema, schema.names))
+            .schema(stored_schema(self.file_format, schema))
             .options(**READ_OPTIONS.get(self.file_format, {}), maxFileAge=ANY_FILE_AGE)
         )
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", LARGEST_BATCH)
-        return conform(reader.load(_as_glob(path) if is_file(spark, path) else path), schema)
+        stored = reader.load(_as_glob(path) if is_file(spark, path) else path)
+        return typed_rows(stored, self.file_format, schema)
+
+    def table(self, spark: SparkSession, path: str) -> SnapshotTable:
+        """The versioned table at ``path``, for a stream to keep current."""
+        return SnapshotTable(spark, path, self.keep_versions)
 
     def run(self, spark: SparkSession, *writers: DataStreamWriter, large_state: bool) -> None:
         """Run streams side by side until all have ended; if one fails, stop the others."""
