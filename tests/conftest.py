@@ -4,10 +4,11 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flightmill.session import build_session
 from tests.awkward_rows import write_awkward_tables
+from tests.comparing import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +48,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> dict[str, list[str]]:
+    """The plan of every frame that the code under test is about to ``write`` or ``checkpoint``."""
+    frames, plans = type(spark.range(0)), {"write": [], "checkpoint": []}
+
+    def noting(action: str, original: Callable) -> Callable:
+        def noted(frame: DataFrame):
+            plans[action].append(physical_plan(frame))
+            return original(frame)
+
+        return noted
+
+    monkeypatch.setattr(frames, "write", property(noting("write", frames.write.fget)))
+    monkeypatch.setattr(frames, "checkpoint", noting("checkpoint", frames.checkpoint))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

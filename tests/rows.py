@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flightmill.schemas import BIGINT, STRING, declare
+from flightmill.schemas import BIGINT, REPORT_OUTPUT, STRING, declare
 
 Row = dict[str, Any]
 
 DATASET_LINE = declare(dataset=STRING, file_name=STRING, line_no=BIGINT, line=STRING)
+REPORT_LINE = declare(**dict.fromkeys(REPORT_OUTPUT, STRING), line_no=BIGINT, line=STRING)
+RUN_FILE = declare(run_id=STRING, file_name=STRING, content=STRING)
 
 
 def frame(spark: SparkSession, schema: StructType, rows: Iterable[Row]) -> DataFrame:

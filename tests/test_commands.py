@@ -5,12 +5,19 @@ from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from flightmill.cli import JOBS, build_parser, main
-from flightmill.jobs import reporting
+from flightmill.jobs import history, importing, reporting
 from flightmill.queries import all_queries
-from flightmill.schemas import AIRPORT_REPORT, CARRIER_REPORT, RAW_FLIGHT, RUN_RECORD
+from flightmill.schemas import (
+    AIRPORT_REPORT,
+    CARRIER_REPORT,
+    IMPORTED_TIMING,
+    RAW_FLIGHT,
+    RUN_RECORD,
+)
 from flightmill.sources.sinks import write_table
 from flightmill.sources.tables import read_table
 from tests.awkward_rows import HEADER, HIVE_RUN, LAUNCH, PROGRESS, READ, SPARK_RUN, event, stage
@@ -166,6 +173,38 @@ def test_every_folder_gets_its_own_ordered_report(spark, datasets, tmp_path):
     assert (datasets / "flights_1/a.csv").exists()
 
 
+def test_one_data_set_given_in_place_of_their_root_is_an_error(datasets, tmp_path):
+    assert command("report-airports-per-folder", input=datasets / "flights_1", output=tmp_path) == 1
+
+
+def test_importing_a_data_set_again_replaces_its_flights_and_its_damage(spark, datasets, tmp_path):
+    outputs = {"table": tmp_path / "table", "quarantine": tmp_path / "quarantine"}
+
+    def stored(name, *columns):
+        return spark.read.parquet(str(outputs[name])).select(*columns)
+
+    sound = "origin,month,cancelled\nCCC,1,0\n"
+    write_files(datasets, {"flights_1/c.csv": f"{sound}\nCCC,1\nCCC,x,0\n"})
+    assert command("import-datasets", input=datasets, **outputs) == 0
+    assert stored("table", "origin").count() == 6
+    assert_same_rows(
+        stored("quarantine", "file_name", "line_no", "outcome", "line"),
+        [("c.csv", 4, "field_count", "CCC,1"), ("c.csv", 5, "unreadable_number", "CCC,x,0")],
+    )
+    mended = write_files(tmp_path / "mended", {"flights_1/c.csv": sound})
+    assert command("import-datasets", input=mended, **outputs) == 0
+    remaining = [("flights_1", "CCC"), ("flights_1-8c", "AAA")]
+    assert_same_rows(stored("table", "dataset", "origin"), remaining)
+    assert stored("quarantine", "line").isEmpty()
+
+
+def test_an_import_that_loses_a_row_fails(datasets, tmp_path, monkeypatch):
+    store = importing.replace_folders
+    monkeypatch.setattr(importing, "replace_folders", lambda rows, *a: store(rows.limit(1), *a))
+    outputs = {"table": tmp_path / "table", "quarantine": tmp_path / "quarantine"}
+    assert command("import-datasets", input=datasets, **outputs) == 1
+
+
 def test_raw_to_reports_fails_when_the_reports_disagree(raw_csv, tmp_path, monkeypatch):
     complete = reporting.airport_report
     monkeypatch.setattr(reporting, "airport_report", lambda f: complete(f.where("dep_delay > 0")))
@@ -212,6 +251,76 @@ def test_verification_fails_on_a_difference_and_names_it(stored_outputs, tmp_pat
     assert example == "b1,job_1,flights_1,hive,1,T1,AAA,,6,80.0,80.02"
 
 
+def test_verification_fails_when_it_compares_nothing(stored_outputs, tmp_path, capsys):
+    (tmp_path / "none").mkdir()
+    cases = [
+        ({"input": stored_outputs / "b1/job_1"}, "does not fit the layout"),
+        ({"input": tmp_path / "none"}, "no outputs to compare"),
+        ({"input": stored_outputs, "job": "job_2"}, "holds nothing for"),
+    ]
+    for options, complaint in cases:
+        assert command("verify-outputs", **options, output=tmp_path / "out") == 1
+        assert complaint in capsys.readouterr().err
+
+
+def test_current_outputs_replace_older_ones_and_are_verified_by_selection(stored_outputs, tmp_path):
+    current, rows = tmp_path / "current", "\n".join(CARRIER_LINES)
+    runs = [run(tool, batch_id="b1", tool=tool) for tool in ("spark-core", "spark-sql", "hive")]
+
+    def publish():
+        records = write_parquet(tmp_path / f"{len(runs)}.parquet", RUN_RECORD, runs)
+        paths = {"runs": records, "output": current, "verdicts": tmp_path / "verdicts"}
+        return command("publish-current-outputs", input=stored_outputs, **paths)
+
+    assert publish() == 1
+    write_files(stored_outputs / "b2/job_1/flights_1", {"hive/0": rows})
+    write_files(stored_outputs / "b3/job_1/flights_1", {"hive/0": "cut short"})
+    runs.append(run("newer", batch_id="b2", tool="hive"))
+    runs.append(run("newest", batch_id="b3", tool="hive", status="failed"))
+    assert publish() == 0
+    assert sum(part_files(current / "hive/job_1/local/flights_1"), []) == CARRIER_LINES
+    assert sum(part_files(current / "spark-sql/job_1/local/flights_1"), [])[:2] == ["", "x,y,z"]
+
+    # Not compressed at all, so it is deliberately unreadable.
+    write_files(current, {"hive/job_2/yarn/flights_1/part-0.gz": rows})
+    paths = {"input": current, "output": tmp_path / "out", "layout": "current"}
+    assert command("verify-outputs", **paths, job="job_1", dataset="flights_1", env="local") == 0
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        command("verify-outputs", **paths, env="yarn")
+
+
+def test_the_files_of_the_default_archive_hold_each_output_in_order(stored_outputs, tmp_path):
+    command("archive-outputs", input=stored_outputs, output=tmp_path / "archive")
+    header = ",".join(CARRIER_REPORT.names)
+    of_hive = [line.replace("80.0,0.0", "80.02,0.0") for line in CARRIER_LINES]
+    for part in ("outputs", "previews"):
+        files = sorted((tmp_path / "archive" / part).glob("part-*"))
+        lines = [line for file in files for line in pq.read_table(file)["line"].to_pylist()]
+        assert lines == [header, *of_hive, *[header, *CARRIER_LINES] * 2]
+
+
+def test_one_stored_report_is_rolled_up_for_a_carrier_or_an_airport(tmp_path):
+    out = tmp_path / "out"
+
+    def written(name):
+        return sorted(line for lines in part_files(out / name) for line in lines[1:])
+
+    carriers = write_files(tmp_path / "carriers", {"part-0": "\n".join(CARRIER_LINES)})
+    command("roll-up-reports", input=carriers, output=out, single_report="job_1", carrier="T2")
+    assert written("top_airports") == ["T2,1,AAA,1,2.0"]
+    assert written("overviews")[1] == "carrier,T2,2,1,1,2.0,0.0"
+
+    airports = write_files(tmp_path / "airports", {"part-0": "\n".join(AIRPORT_LINES)})
+    command("roll-up-reports", input=airports, output=out, single_report="job_2", airport="ZZZ")
+    assert written("band_series") == ["ZZZ,2,high,0,,", "ZZZ,2,low,0,,", "ZZZ,2,medium,0,,"]
+    assert written("overviews") == [
+        "airport,AAA,1,2,2,,",
+        "airport,ZZZ,2,1,0,,",
+        "cause,CANC_NAS,1,1,,,",
+        "cause,DELAY_NAS,2,1,,,",
+    ]
+
+
 def test_outputs_are_archived_under_one_header_and_loaded_typed(spark, stored_outputs, tmp_path):
     command("archive-outputs", "--as-files", input=stored_outputs, output=tmp_path / "archive")
     for part in ("outputs", "previews"):
@@ -276,7 +385,11 @@ def test_imported_logs_are_searched_or_tailed(run_folders, tmp_path):
     assert [row["line_no"] for row in json_rows(out)] == [4]
 
 
-def test_completing_records_again_in_place_changes_nothing(run_folders, records, tmp_path):
+def test_completing_records_in_place_survives_a_stop(run_folders, records, tmp_path, monkeypatch):
+    def stopped_write(rows, path, file_format):
+        write_table(rows.limit(0), path, file_format)
+        raise KeyboardInterrupt
+
     def complete(source):
         command(
             "complete-records",
@@ -292,9 +405,33 @@ def test_completing_records_again_in_place_changes_nothing(run_folders, records,
     completed = complete(records)
     assert [record["overhead_seconds"] for record in completed] == [6.0, 7.5, None]
     assert all(record.keys() > set(RUN_RECORD.names) for record in completed)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(history, "write_table", stopped_write)
+        complete(tmp_path / "out")
     assert complete(tmp_path / "out") == completed
 
 
+def test_figures_count_the_runs_since_the_stored_quality_report(raw_csv, datasets, tmp_path):
+    runs = [run(str(day), started_at=datetime(2025, 6, day), wall_seconds=day) for day in (1, 2, 4)]
+    command("report-quality", input=raw_csv, output=tmp_path / "quality", created_at="2025-06-02")
+    command(
+        "publish-figures",
+        quality=tmp_path / "quality",
+        datasets=datasets,
+        runs=write_parquet(tmp_path / "runs.parquet", RUN_RECORD, runs),
+        timings=write_parquet(tmp_path / "timings.parquet", IMPORTED_TIMING, []),
+        output=tmp_path / "out",
+    )
+    [figures] = part_files(tmp_path / "out/figures")
+    assert set(figures) > {
+        "benchmark_results,local:spark-sql:job_1:flights_1,wall_seconds,3.0",
+        "dataset_catalog,flights_1,row_count,4.0",
+        "newest_run,4,wall_seconds,4.0",
+        "quality_report,excluded,diverted,1.0",
+    }
+    assert part_files(tmp_path / "out/timing_matrix")[0][1:] == ["local,job_1,spark-sql,3.0,,,,,,"]
+
+
 def test_run_folders_are_loaded_and_corrupt_files_skipped(spark, run_folders, tmp_path):
     sheet = "env,tool,job,dataset,wall_seconds\naws,hive,job_1,flights_1,3\n"
     timings = write_files(tmp_path / "sheet", {"a.csv": sheet})
@@ -313,9 +450,9 @@ def test_merging_the_same_run_files_again_changes_nothing(spark, run_folders, re
     expected = [(SPARK_RUN, "failed"), (HIVE_RUN, "ok"), ("old", "ok"), ("new", None)]
     for _ in range(2):
         command("merge-run-files", input=run_folders, table=tmp_path / "history", initial=records)
-        history = read_table(spark, str(tmp_path / "history"))
-        assert history.columns == RUN_RECORD.names
-        assert_same_rows(history.select("run_id", "status"), expected)
+        merged = read_table(spark, str(tmp_path / "history"))
+        assert merged.columns == RUN_RECORD.names
+        assert_same_rows(merged.select("run_id", "status"), expected)
 
 
 def test_selected_runs_are_exported_newest_first(records, tmp_path):

@@ -1,19 +1,23 @@
 """Merging updates, refreshing the report and resuming a load."""
 
-from datetime import date
+from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 
-from flightmill.jobs import corrections
-from flightmill.jobs.backfill import MonthlyTable, backfill, stage_by_month
+from flightmill.errors import CheckFailed
+from flightmill.jobs import corrections, history
+from flightmill.jobs.backfill import MonthlyTable, backfill
 from flightmill.plans.airport_report import airport_report
-from flightmill.schemas import FLIGHT_UPDATE, RAW_FLIGHT
+from flightmill.plans.cleaning import clean_flights
+from flightmill.plans.corrections import flight_part, update_effects
+from flightmill.schemas import FLIGHT_UPDATE, RAW_FLIGHT, RUN_RECORD
 from flightmill.sources import snapshots
 from flightmill.sources.snapshots import SnapshotTable
 from flightmill.sources.tables import read_table
 from tests.comparing import assert_same_rows
-from tests.rows import raw_flight, update, write_parquet
+from tests.rows import RUN_FILE, frame, raw_flight, run, update, write_parquet
 
 RAW = [
     raw_flight(1),
@@ -92,6 +96,85 @@ def test_a_refresh_touches_only_changed_months_and_only_once(spark, tmp_path, fl
     assert report.version() == version
 
 
+def test_one_update_rewrites_one_bucket_and_the_refresh_opens_only_its_airport_month(
+    spark, tmp_path, monkeypatch
+):
+    rows = [
+        raw_flight(number, origin=f"AA{letter}", fl_date=date(2024, month, 1), month=month)
+        for number in range(3)
+        for letter in "ABCDEF"
+        for month in (3, 4, 5)
+    ] + [raw_flight(9, fl_date=date(2024, 5, 1), month=3, dep_delay=9.0)]
+    table, report = SnapshotTable(spark, str(tmp_path / "flights")), str(tmp_path / "report")
+    raw = write_parquet(tmp_path / "raw.parquet", RAW_FLIGHT, rows)
+    corrections.store_flights(spark, raw, table.root)
+    corrections.refresh_airport_report(spark, table.root, report)
+
+    change = [update(1, 1, fl_date=date(2024, 3, 1), dep_delay=30.0)]
+    batch = write_parquet(tmp_path / "u.parquet", FLIGHT_UPDATE, change)
+    expected = airport_report(corrections.merge_updates(spark, batch, table.root))
+    before, after = (table.snapshot(version).folders.items() for version in (1, 2))
+    assert len(before) > 9 and len(after - before) == 1
+
+    opened, read_folders = [], SnapshotTable._read_folders
+
+    def noting(self, snapshot, folders):
+        opened.extend(folders if self.root == table.root else [])
+        return read_folders(self, snapshot, folders)
+
+    monkeypatch.setattr(SnapshotTable, "_read_folders", noting)
+    assert_same_rows(corrections.refresh_airport_report(spark, table.root, report), expected)
+    assert len(opened) == 2
+
+
+def test_the_busiest_airport_is_cut_into_more_parts_as_buckets_are_added(spark):
+    flights = frame(spark, RAW_FLIGHT, [raw_flight(number) for number in range(500)])
+    assert flights.selectExpr(flight_part("month", buckets=160)).distinct().count() == 10
+
+
+def test_a_restated_run_rewrites_its_own_day_and_only_once(spark, tmp_path):
+    ids = [f"2025060{day}-000000-local" for day in range(1, 5)]
+    records = write_parquet(tmp_path / "records.parquet", RUN_RECORD, map(run, ids))
+    copied = [{"run_id": ids[0], "file_name": "record.json", "content": '{"status": "failed"}'}]
+    files = write_parquet(tmp_path / "files.parquet", RUN_FILE, copied)
+    table = SnapshotTable(spark, str(tmp_path / "history"))
+    for _ in range(2):
+        merged = history.merge_run_files(spark, files, table.root, records)
+        assert_same_rows(merged.select("action"), [("replaced",), *[("kept",)] * 3])
+    assert table.version() == 2
+    assert len(table.snapshot(2).folders.items() - table.snapshot(1).folders.items()) == 1
+
+
+def test_the_effects_of_updates_are_counted_by_column(spark):
+    raw, updates = frame(spark, RAW_FLIGHT, RAW), frame(spark, FLIGHT_UPDATE, EARLY + LATE)
+    changed = [("changed", "dep_delay", 1), ("changed", "month", 1)]
+    expected = [("added", None, 1), ("removed", None, 1), *changed]
+    assert_same_rows(update_effects(raw, updates), expected)
+
+
+def test_a_flight_has_a_version_for_each_change_and_a_gap_while_rejected(spark, tmp_path):
+    updates = [
+        update(1, 1),
+        update(3, 2, dep_delay=20.0),
+        update(2, 2, dep_delay=99.0),
+        *[update(4, 3, diverted=1)] * 2,
+        update(5, 4, month=0),
+        update(6, 5, dep_delay=20.0, origin="aaa "),
+    ]
+    raw = write_parquet(tmp_path / "raw.parquet", RAW_FLIGHT, RAW[:1])
+    feed = write_parquet(tmp_path / "feed.parquet", FLIGHT_UPDATE, updates)
+    table, at = str(tmp_path / "versions"), [datetime(2024, 4, 1, hour) for hour in range(6)]
+    corrections.store_flight_history(spark, raw, feed, table)
+    versions = corrections.store_flight_history(spark, raw, feed, table)
+    assert_same_rows(
+        versions.select("version", "valid_from", "valid_to", "update_id", "dep_delay"),
+        [(1, None, at[2], None, 5.0), (2, at[2], at[3], 3, 20.0), (3, at[5], None, 6, 20.0)],
+    )
+    for hour, delays in {1: [(5.0,)], 2: [(20.0,)], 3: []}.items():
+        standing = corrections.export_flights_as_of(spark, table, str(tmp_path / "then"), at[hour])
+        assert_same_rows(standing.select("dep_delay"), delays)
+
+
 def test_the_report_is_rebuilt_after_the_flights_are_stored_anew(spark, tmp_path, flights):
     corrections.refresh_airport_report(spark, flights, str(tmp_path / "report"))
     other = write_parquet(tmp_path / "other.parquet", RAW_FLIGHT, [raw_flight(origin="NEW")])
@@ -104,14 +187,15 @@ def test_a_resumed_load_keeps_finished_months_and_replaces_the_unfinished_one(sp
     rows = [raw_flight(month, month=month) for month in (2, 6, 7, 11)] + [raw_flight(2, month=7)]
     raw = write_parquet(tmp_path / "raw.parquet", RAW_FLIGHT, rows)
     table = MonthlyTable(spark, str(tmp_path / "table"))
-    clean = stage_by_month(spark, raw)
-
     backfill(spark, raw, table.root, through_month=6)
     finished_files = set(table.read().inputFiles())
-    table.write_month(clean, 7)
+    table.write_month(7)
     assert_same_rows(table.read().select("month"), [(2,), (6,)])
 
+    Path(raw).unlink()
     summary = backfill(spark, raw, table.root).select("month", "attempt", "flights")
     assert_same_rows(summary, [(2, 1, 1), (6, 1, 1), (7, 2, 1), (11, 2, 1)])
     assert finished_files < set(table.read().inputFiles())
-    assert_same_rows(table.read(), clean)
+    assert_same_rows(table.read(), clean_flights(frame(spark, RAW_FLIGHT, rows)))
+    with pytest.raises(CheckFailed, match="is loaded from"):
+        backfill(spark, "other flights", table.root)

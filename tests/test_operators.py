@@ -16,9 +16,8 @@ from flightmill.operators.ranking import EARLY_LIMIT_SETTING, top_per_group
 from flightmill.operators.sequences import BLOCK, WINDOW_LIMIT_SETTING, Sequences
 from flightmill.operators.validation import null_profile
 from flightmill.schemas import BIGINT, DOUBLE, STRING, declare
-from flightmill.sources.tables import as_text
 from tests.comparing import assert_same_rows, physical_plan, rows_of
-from tests.rows import frame, write_parquet
+from tests.rows import frame, write_files, write_parquet
 
 KEYED = declare(key=STRING, place=BIGINT, value=BIGINT)
 
@@ -51,13 +50,15 @@ def test_sequences_give_the_same_answers_cut_or_whole(spark, configure, window_l
     for group in in_groups(rows):
         for position, row in enumerate(group, 1):
             seen = [r["value"] for r in group[: position - 1] if r["value"] is not None]
-            expected.append((*row.values(), position, seen[-1] if seen else None, sum(seen)))
+            last = seen[-1] if seen else None
+            expected.append((*row.values(), position, last, sum(seen), len(group)))
 
     sequences = (
         Sequences.of(frame(spark, KEYED, rows), ["key"], ["place"])
         .with_position("position")
         .with_last_before("last", F.col("value"))
         .with_total_before("total", F.col("value"))
+        .with_group_size("size")
     )
     assert_same_rows(sequences.to_frame(), expected)
 
@@ -118,17 +119,25 @@ def test_a_large_lookup_table_is_merged_and_the_hot_key_split(spark, configure):
     assert "SortMergeJoin(skew=true)" in physical_plan(joined)
 
 
-def test_draws_do_not_depend_on_layout_or_on_how_copies_are_split(spark):
-    rows = frame(spark, KEYED, skewed_rows()).drop("place")
-    drawn = sampling.with_draw(rows, seed=42)
-    assert_same_rows(sampling.with_draw(rows.repartition(5), seed=42, chunk=7), drawn)
-    assert_same_rows(drawn.drop(sampling.DRAW), rows)
-    assert rows_of(sampling.with_draw(rows, seed=43)) != rows_of(drawn)
+def drawn_from(spark, folder, seed=42):
+    return sampling.with_draw(spark.read.csv(folder, header=True), seed, sampling.file_split())
+
+
+def test_draws_do_not_depend_on_how_files_are_split(spark, configure, tmp_path):
+    lines = [f"{row['key']},{row['place']}\n" for row in skewed_rows()]
+    whole = write_files(tmp_path / "whole", {"a.csv": "".join(["key,place\n", *lines])})
+    parts = {"a.csv": lines[:100], "b.csv": [], "c.csv": lines[100:]}
+    cut = write_files(tmp_path / "cut", {n: "".join(["key,place\n", *p]) for n, p in parts.items()})
+    drawn = rows_of(drawn_from(spark, whole))
+    assert rows_of(drawn_from(spark, whole, seed=43)) != drawn
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    assert rows_of(drawn_from(spark, cut)) == drawn
 
 
 def test_equal_rows_draw_separately_and_samples_nest(spark):
     copies = spark.range(20_000).select(F.lit("same").alias("text"))
-    samples = sampling.nested_samples(sampling.with_draw(copies, 42, chunk=900), [1, 20, 70, 100])
+    drawn = sampling.with_draw(copies, 42, F.spark_partition_id())
+    samples = sampling.nested_samples(drawn, [1, 20, 70, 100])
     sizes = dict(samples.groupBy("percent").count().collect())
     assert sizes[100] == 20_000
     for percent in (1, 20, 70):
@@ -136,11 +145,11 @@ def test_equal_rows_draw_separately_and_samples_nest(spark):
         assert abs(sizes[percent] - 20_000 * share) < 4 * (20_000 * share * (1 - share)) ** 0.5
 
 
-def test_rare_and_frequent_rows_share_one_scan_and_shuffle(spark, tmp_path):
-    rows = spark.read.parquet(write_parquet(tmp_path / "rows.parquet", KEYED, skewed_rows()))
-    drawn = sampling.with_draw(as_text(rows.drop("place")), seed=42, chunk=50)
-    drawn.collect()
-    assert "ReusedExchange" in physical_plan(drawn)
+def test_no_row_is_shuffled_for_its_draw(spark, tmp_path, stored_plans):
+    plan = physical_plan(drawn_from(spark, write_files(tmp_path, {"a.csv": "origin\nAAA\n"})))
+    [counting] = stored_plans["checkpoint"]
+    assert "origin" not in counting
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
 
 
 def test_every_copy_of_a_replica_holds_all_rows(spark):
@@ -187,6 +196,7 @@ def test_a_document_is_accepted_exactly_when_it_is_one_json_object(spark):
         for insert in ["", *'{}[]",:\\\'-x']
         for rest in ("", whole[place:], whole[place + 1 :])
     } | {"{},{}", '{}],"rest":1}', '{},{}],"rest":1}}', "[{}]", "null"}
+    texts |= {'{"d":"y"}],"x":[', '{"d":"y"}],"x":[1', '{}],"values":[{"d":"y"}', '{},{}]}'}
 
     def is_object(text):
         try:

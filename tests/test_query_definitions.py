@@ -10,8 +10,8 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_definition(name)])
-def test_query_matches_its_definition(spark, awkward_dir, name):
+def test_query_matches_its_definition(spark, awkward_dir, stored_plans, name):
     result = all_queries()[name](spark, awkward_dir)
     assert_matches_sql(result, definition(name), awkward_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    plans = "".join([physical_plan(result), *stored_plans["write"], *stored_plans["checkpoint"]])
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plans]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmill import storage
+from flightmill.errors import CheckFailed
 from flightmill.schemas import (
     BIGINT,
     CLEAN_FLIGHT,
@@ -48,6 +49,13 @@ def test_csv_columns_are_bound_by_name_to_declared_types(spark, tmp_path):
     assert_same_rows(flights, 2 * [("007", None, 1, 814), ("x", -2.0, None, None)])
 
 
+def test_a_repeated_header_is_no_flight_and_a_suffix_makes_no_number(spark, tmp_path):
+    header = "month,op_unique_carrier,dep_delay\n"
+    text = f"{header}3,T1,7d\n{header}3f,month,0x1p3\n3,T1, 7 \n"
+    flights = read_table(spark, write_files(tmp_path, {"a.csv": text}), CLEAN_FLIGHT)
+    assert_same_rows(flights, [(3, "T1", None), (None, "month", None), (3, "T1", 7.0)])
+
+
 def test_csv_files_that_disagree_on_their_header_are_refused(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "origin,dest\nA,B\n", "b.csv": "dest,origin\nB,A\n"})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -86,6 +94,12 @@ def test_an_archive_survives_a_write_and_a_read(spark, tmp_path):
     assert_same_rows(archives.read_lines(spark, f"file://{tmp_path}/", DATASET_FILE), lines)
 
 
+def test_a_file_above_the_last_level_is_an_error(spark, tmp_path):
+    root = write_files(tmp_path, {"flights_1/a.csv": "x", "stray.csv": "x"})
+    with pytest.raises(CheckFailed, match="stray.csv does not fit"):
+        archives.read_lines(spark, root, DATASET_FILE)
+
+
 def test_an_external_table_replaces_a_leftover_and_leaves_its_files(spark, tmp_path):
     folder = write_files(tmp_path / "it's here", {"a/x.csv": '"1,2,3\n4\n'})
     spark.sql("CREATE TABLE leftover (z INT) USING csv LOCATION :path", {"path": folder})
@@ -131,6 +145,25 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert table.unused_folders(keep_versions=2) == []
 
 
+def test_a_part_gets_one_file_however_wide_the_shuffle(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 40)
+    table = SnapshotTable(spark, str(tmp_path))
+    table.overwrite(spark.range(0, 4_000, 1, 20), part="id % 3")
+    table.merge(spark.range(3_000, 5_000, 1, 20), ["id"])
+    assert len(table.read().inputFiles()) == 3 and table.read().count() == 5_000
+
+
+def test_a_writer_lets_only_its_own_old_versions_expire(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path)).overwrite(pairs(spark, {1: "first"}), part="key")
+    table = SnapshotTable(spark, str(tmp_path), keep_versions=2)
+    table.merge(pairs(spark, {2: "stays"}), ["key"])
+    for value in "abcd":
+        table.merge(pairs(spark, {1: value}), ["key"])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4
+    assert_same_rows(table.read(table.version() - 1), [(1, "c"), (2, "stays")])
+    assert_same_rows(table.read(1), [(1, "first")])
+
+
 def test_a_failed_write_leaves_the_earlier_version_readable(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.overwrite(pairs(spark, {1: "old"}))
