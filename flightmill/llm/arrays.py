@@ -103,7 +103,9 @@ def to_binary(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, content])
 
 
-def from_binary(values: pa.Array | pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(
+    values: pa.Array | pa.ChunkedArray, kind: np.dtype
+) -> tuple[np.ndarray, np.ndarray]:
     """The items of ``kind`` in Arrow texts or byte strings, and their offsets."""
     if not len(values):
         return np.empty(0, kind), np.zeros(1, np.int64)

@@ -26,7 +26,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Add the ``fingerprint`` of each row's ``text``.
 
     A null or empty text has the fingerprint zero, and texts of any length are read whole. Repeated
-    rows get equal fingerprints. Other columns are passed on; an existing ``fingerprint`` is replaced.
+    rows get equal fingerprints. Other columns are passed on; an existing ``fingerprint`` is
+    replaced.
     """
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 
@@ -52,7 +53,7 @@ def combine(first: Column, second: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """An estimate, from 0 to 1, of the shared paragraphs over all; 1 only for equal fingerprints."""
+    """The estimated share of common paragraphs, from 0 to 1; 1 only for equal fingerprints."""
 
     def signed(lane: Column) -> Column:
         return ((lane + MODULUS // 2) % MODULUS - MODULUS // 2).cast("double")

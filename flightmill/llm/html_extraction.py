@@ -27,8 +27,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     """The article of each row of ``page_id``, ``url`` and ``html``.
 
     Returns ``page_id``, ``url``, the ``text`` and whether it was found ``by_consensus``. Menus,
-    headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out, character
-    references are decoded, and blocks are joined by one space.
+    headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out,
+    character references are decoded, and blocks are joined by one space.
 
     A path wins with ``min_votes`` and ``min_share`` of its host's votes, so a host may have a few
     layouts. A page uses the most popular winner that holds text on it (on a tie, the same one on
@@ -75,7 +75,8 @@ def _paths(page: Page) -> list[int]:
     """For each container, a digest of the tags and classes that lead to it."""
     paths = [0]
     for container in page.containers[1:]:
-        paths.append(xxhash.xxh3_64_intdigest(container.step.encode(), paths[container.parent]) >> 1)
+        digest = xxhash.xxh3_64_intdigest(container.step.encode(), seed=paths[container.parent])
+        paths.append(digest >> 1)
     return paths
 
 
@@ -121,6 +122,5 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = (read_page(html.as_py()) for html in batch["html"])
         winners = (paths or () for paths in batch["winners"].to_pylist())
         texts, agreed = zip(*map(main_text, pages, winners))
-        yield pa.record_batch(
-            {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "by_consensus": agreed}
-        )
+        columns = {"page_id": batch["page_id"], "url": batch["url"]}
+        yield pa.record_batch({**columns, "text": texts, "by_consensus": agreed})

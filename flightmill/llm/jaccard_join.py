@@ -6,7 +6,8 @@ tile, the product of two blocks, is computed only if their prefixes meet, and on
 concerned. Each tile returns a spanning forest of its links, so no step lists the pairs of a group.
 
 A very large group of near copies is first multiplied by its most central row. The rows linked with
-that pivot are connected through it, so the tiles among them, which would be quadratic, are not needed.
+that pivot are connected through it, so the tiles among them, which would be quadratic, are not
+needed.
 """
 
 from dataclasses import dataclass
@@ -46,8 +47,8 @@ def near_duplicate_groups(
     """For each row, ``doc_id``, ``identity``, ``n_shingles`` and the ``component_id`` of its group.
 
     Words have A to Z lower-cased, and fewer words than a shingle needs make one shingle. A group's
-    id is the least identity that links lead to. ``count_links`` adds ``n_links``, the number of rows
-    linked with this one; that takes every tile, so it is quadratic in a group of near copies.
+    id is the least identity that links lead to. ``count_links`` adds ``n_links``, the number of
+    rows linked with this one; that takes every tile, so it is quadratic in a group of near copies.
 
     A null text, or one without words, has no shingles and no links. Texts of any length are read
     whole. A pair exactly at the threshold is linked. ``identity`` is ``doc_id``, or a stand-in made
@@ -132,7 +133,7 @@ class _Product:
     similarity: Similarity
 
     def around_pivots(self, sets: DataFrame) -> DataFrame:
-        """Regroup the sets of crowded groups, and add the identity of a ``pivot`` they link with."""
+        """Regroup the sets of crowded groups, adding the identity of a linked ``pivot``."""
         central = F.struct(F.size("prefix") - F.col("lead"), "row")
         leads = F.slice("prefix", F.col("lead").cast("int") + 1, PIVOT_LEADS)
         pivots = (

@@ -22,7 +22,7 @@ from flightmill.llm.blocks import Block, Blocks, answer, parcels
 from flightmill.llm.words import Words
 
 FREQUENCIES = 1
-# Shingles are counted under half of their digest. Two that collide only seem commoner than they are.
+# Shingles are counted under half of their digest. Two that collide merely seem more common.
 COUNT = np.dtype([("tag", "<u4"), ("documents", "u1")])
 # A frequency is known by its number of binary digits, so 1 means a single document.
 FREQUENCY_CLASS = np.dtype("u1")
@@ -109,7 +109,7 @@ def _overlaps(
 
 @dataclass(frozen=True)
 class _Incidence:
-    """A block's distinct shingles in ascending order, and the cells in which documents have them."""
+    """A block's distinct shingles in ascending order, and the cells where documents have them."""
 
     digests: np.ndarray
     documents: np.ndarray

@@ -1,10 +1,10 @@
 """Removing passages that repeat anywhere in a corpus, by level-wise doubling.
 
 A long window can only repeat if every part of it does. So each window names one short probe inside
-itself, and only the probes that repeat are extended to twice their length and looked up again, until
-they fill the window or none survives. The probe is chosen by content: equal windows choose alike,
-so no repeat is missed, and neighbouring windows share theirs, so the first level looks up about one
-position in fourteen. Later levels only read the documents that still have candidates.
+itself, and only the probes that repeat are extended to twice their length and looked up again,
+until they fill the window or none survives. The probe is chosen by content: equal windows choose
+alike, so no repeat is missed, and neighbouring windows share theirs, so the first level looks up
+about one position in fourteen. Later levels only read the documents that still have candidates.
 """
 
 from dataclasses import dataclass

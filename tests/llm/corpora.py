@@ -11,16 +11,18 @@ Document = tuple[int | None, str | None]
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
+SYLLABLES = "th er on an re in ed st ou ing tion ble ly ha ti or es wh sh ea nd nt at en".split()
+
 ODD_TEXTS = [
     None,
     "",
     " \t\n\x0b\x0c\r ",
     "one",
     " leading and trailing ",
-    "no break em\x1cseparator\x85next",
+    "no\xa0break\u2003em\x1cseparator\x85next",
     "nul\x00byte \x00\x00",
     "ÉCOLE École école İstanbul ΟΔΟΣ straße",
-    "é ́ é 👩‍👩‍👧 漢字 ﻿mark",
+    "e\u0301 \u0301 é 👩\u200d👧 漢字 \ufeffmark",
 ]
 
 # Names that the operators use for their own columns, and some that need quoting.
@@ -49,8 +51,7 @@ def stored_documents(data_dir: str) -> list[Document]:
 
 def prose(rng: random.Random, words: int) -> str:
     """Words of random syllables, which compress about as well as real prose."""
-    syllables = "th er on an re in ed st ou ing tion ble ly ha ti or es wh sh ea nd nt at en".split()
-    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(words))
+    return " ".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 3))) for _ in range(words))
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:

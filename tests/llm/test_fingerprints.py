@@ -51,12 +51,14 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark, shared):
         lines = [prose(rng, 8) for _ in range(40 - shared)]
         pairs.append(("\n".join(lines[:20]), "\n".join(lines[-20:])))
     near = likeness(fingerprint(F.col("one")), fingerprint(F.col("other")))
-    found = [row[0] for row in spark.createDataFrame(pairs, ["one", "other"]).select(near).collect()]
+    texts = spark.createDataFrame(pairs, ["one", "other"])
+    found = [row[0] for row in texts.select(near).collect()]
     assert all(0 <= value < 1 for value in found)
     assert mean(found) == pytest.approx(shared / (40 - shared), abs=0.05)
 
 
 def test_empty_tables_and_a_plan_without_python_or_shuffle(spark, small_dir):
     assert fingerprint_documents(frame_of(spark, [])).collect() == []
-    plan = physical_plan(fingerprint_documents(spark.read.parquet(f"{small_dir}/documents.parquet")))
+    stored = spark.read.parquet(f"{small_dir}/documents.parquet")
+    plan = physical_plan(fingerprint_documents(stored))
     assert "Exchange" not in plan and "Python" not in plan

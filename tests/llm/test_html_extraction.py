@@ -27,7 +27,8 @@ LAYOUTS = {
         '<form><input value="a>b">{noise}</form></div><div id="sidebar">{noise}</div></div>'
     ),
     "tables.example": (
-        "<TABLE><TR><TD class=l><a href=a>{noise}</a><TD class=m>{article}<TR><TD>fine print</TABLE>"
+        "<TABLE><TR><TD class=l><a href=a>{noise}</a><TD class=m>{article}"
+        "<TR><TD>fine print</TABLE>"
     ),
 }
 
@@ -40,7 +41,7 @@ LAYOUTS = {
         ("1 < 2 <!-- <p>no</p> --> and 3 > 2<style>p{}</style>", "1 < 2 and 3 > 2"),
         ("<article><p><b>open<p class=ad>no<p>shut</b></article>after", "open shut"),
         ("<article><header><h1>Title</h1>by someone</header>Text</article>", "Title Text"),
-        ("<article><h1>T</h1><div><div>A long paragraph.</div></div></article>", "T A long paragraph."),
+        ("<article><h1>T</h1><div><div>Deep inside.</div></div></article>", "T Deep inside."),
         ("<p hidden>a<p style='display: none'>b<p>c<svg/>d<button>e</button>", "cd"),
         ("</div></p>stray<script>never closed", "stray"),
         ("<div>" * 30_000 + "deep", "deep"),
@@ -75,7 +76,7 @@ def test_the_host_outvotes_a_misleading_page(spark):
     cases = [
         *[(1, "http://site.example/a", usual, "A long article.", True)] * 3,
         (2, "https://user@SITE.example:8080?b", misleading, "Short.", True),
-        (3, "http://site.example/c", "<section>Another layout.</section>", "Another layout.", False),
+        (3, "http://site.example/c", "<section>Other layout.</section>", "Other layout.", False),
         (4, "http://site.example/d", None, "", False),
         (5, "http://other.example/", misleading, "A long teaser.", False),
         (None, None, misleading, "A long teaser.", False),

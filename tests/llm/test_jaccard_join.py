@@ -25,8 +25,8 @@ def test_components_match_brute_force(spark, small_blocks, similarity):
 
 def test_every_link_is_counted_once_without_any_broadcast(spark, small_blocks, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    docs = tangled_corpus(seed=1)
-    result = near_duplicate_groups(frame_of(spark, docs), Similarity(block_rows=8), count_links=True)
+    docs, similarity = tangled_corpus(seed=1), Similarity(block_rows=8)
+    result = near_duplicate_groups(frame_of(spark, docs), similarity, count_links=True)
     assert_same_rows(result.drop("identity"), brute_force.near_duplicate_groups(docs, 5, 75))
 
 

@@ -22,7 +22,8 @@ MASKED = {
     "SSN: 219-09-9999": "SSN: [SSN]",
     "SSN: 666-09-9999": None,
     "part 219-09-9999": None,
-    "Téléphone (202) 555-0147 or 202.555.0148 (fax)": "Téléphone [LOCAL_PHONE] or [LOCAL_PHONE] (fax)",
+    "Téléphone (202) 555-0147": "Téléphone [LOCAL_PHONE]",
+    "202.555.0148 (fax)": "[LOCAL_PHONE] (fax)",
     "hotel 202-555-0147": None,
 }
 
@@ -44,7 +45,8 @@ def test_the_certain_kinds_match_plain_patterns(spark, small_dir):
         found = [(span.kind, span.start, span.end) for span in spans if span.kind in certain]
         assert found == brute_force.certain_spans(text), text
         for span in spans:
-            assert text.encode()[span.byte_start : span.byte_end] == text[span.start : span.end].encode()
+            in_bytes = text.encode()[span.byte_start : span.byte_end]
+            assert in_bytes.decode() == text[span.start : span.end]
 
 
 def test_checksums_and_context_decide_what_is_masked(spark):
@@ -63,8 +65,9 @@ def test_context_moves_the_score_both_ways(spark):
 
 
 def test_very_long_runs_and_very_many_spans(spark):
-    unchanged = ["1 " * 200_000, "a" * 400_000 + "@", "+1" + "." * 400_000, "7" * 400_000 + ".1.1.1"]
-    texts = [*unchanged, "a@b" + ".c" * 200_000, "é a@b.c " * 20_000]
+    many = 400_000
+    unchanged = ["1 " * many, "a" * many + "@", "+1" + "." * many, "7" * many + ".1.1.1"]
+    texts = [*unchanged, "a@b" + ".c" * many, "é a@b.c " * 20_000]
     masked = mask_personal_data(frame_of(spark, list(enumerate(texts)))).orderBy("doc_id")
     assert [row.text for row in masked.collect()] == [*unchanged, "[EMAIL]", "é [EMAIL] " * 20_000]
 

@@ -6,9 +6,16 @@ import random
 from pyspark.sql import functions as F
 
 from flightmill.llm.quality import SIGNALS, judge_quality, keep_good_documents
+from flightmill.queries.tables import load
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import frame_of, prose, stored_documents, tangled_corpus, with_clashing_columns
+from tests.llm.corpora import (
+    frame_of,
+    prose,
+    stored_documents,
+    tangled_corpus,
+    with_clashing_columns,
+)
 
 
 def test_signals_match_brute_force(spark, small_dir):
@@ -47,7 +54,7 @@ def test_each_rule_rejects_its_kind_of_text(spark):
 
 
 def test_the_bands_keep_documents_labelled_good(spark, medium_dir):
-    docs, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = load(spark, medium_dir, "documents"), load(spark, medium_dir, "labels")
     good = judge_quality(docs).join(labels, "doc_id").where("quality = 1 AND NOT base_failed")
     assert good.agg(F.avg(F.col("kept").cast("int"))).first()[0] >= 0.995
 

@@ -21,7 +21,7 @@ def test_matches_brute_force(spark, small_blocks, width):
 
 def test_a_match_needs_the_full_length_inside_one_document(spark):
     text = prose(random.Random(1), 80)[:300]
-    docs = [(1, text), (2, f"#{text[:99]}#"), (3, f"%{text[:100]}%"), (4, text[:60]), (5, text[60:120])]
+    docs = list(enumerate([text, f"#{text[:99]}#", f"%{text[:100]}%", text[:60], text[60:120]], 1))
     result = remove_earlier_strings(frame_of(spark, docs)).select("doc_id", "n_removed")
     assert rows_of(result) == [(1, 0), (2, 0), (3, 100), (4, 0), (5, 0)]
 

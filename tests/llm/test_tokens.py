@@ -55,7 +55,8 @@ def test_a_byte_level_vocabulary_gives_the_text_back(spark):
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    ids = spark.createDataFrame([(None,), (struct.pack("<3I", 512, 2**32 - 1, 49_407),)], "ids binary")
+    packed = struct.pack("<3I", 512, 2**32 - 1, 49_407)
+    ids = spark.createDataFrame([(None,), (packed,)], "ids binary")
     assert rows_of(bpe.decode(ids).select("decoded")) == [("",), ("in <|endoftext|>",)]
 
 
