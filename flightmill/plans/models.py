@@ -12,9 +12,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,14 +99,19 @@ class DelayModel(ABC):
         hasher = FeatureHasher(
             inputCols=list(self.features()), outputCol="features", numFeatures=HASHED_FEATURES
         )
+        # The optimiser's own work grows with the number of slots, and most of them stay empty.
+        uses = hasher.transform(examples).agg(Summarizer.numNonZeros(F.col("features"))).first()[0]
+        slots = [slot for slot, count in enumerate(uses) if count]
+        slicer = VectorSlicer(inputCol="features", outputCol="used_features", indices=slots)
         learner = self.learner().setParams(
+            featuresCol="used_features",
             weightCol="weight",
             regParam=RIDGE_PENALTY / flights,
             standardization=False,
             tol=tolerance,
             maxIter=UNLIMITED_PASSES,
         )
-        return Pipeline(stages=[hasher, learner]).fit(examples)
+        return Pipeline(stages=[hasher, slicer, learner]).fit(examples)
 
     def predict(self, fitted: PipelineModel | None, flights: DataFrame, *also: Column) -> DataFrame:
         """Each flight's key, the columns ``also``, and its prediction."""
