@@ -22,12 +22,17 @@ from flightmill.llm.blocks import Block, Blocks
 from flightmill.llm.window_repeats import answered_positions, ask_about_windows, repeated_windows
 from flightmill.llm.words import Words
 
+WINDOW = 35
+FIRST_PROBE = 9
+
 RESULT = pa.schema(
     {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.string()}
 )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35, first_probe: int = 9) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW, first_probe: int = FIRST_PROBE
+) -> DataFrame:
     """Remove each word inside ``window`` consecutive words that also stand anywhere else.
 
     All occurrences go, the first too, and all are judged on the input. Returns ``doc_id``,

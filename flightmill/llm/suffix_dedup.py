@@ -27,6 +27,7 @@ from flightmill.llm.window_repeats import (
     later_windows,
 )
 
+MIN_BYTES = 100
 BATCH_BYTES = 256 << 10
 BATCH_ENTRIES = 16 << 10
 LONGEST_MINIMUM = 65_535
@@ -45,7 +46,7 @@ RESULT = pa.schema(
 )
 
 
-def remove_earlier_strings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+def remove_earlier_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Remove each UTF-8 byte inside a string of ``min_bytes`` that also starts earlier.
 
     Earlier means under a smaller ``doc_id``, or further up in the same text. Matches stay within
