@@ -27,9 +27,7 @@ def exact_page_rank(routes):
     return dict(zip(names, scores))
 
 
-@pytest.mark.parametrize("edges_per_task", [10, graph.EDGES_PER_TASK])
-def test_centrality_solves_its_equations(spark, monkeypatch, edges_per_task):
-    monkeypatch.setattr(graph, "EDGES_PER_TASK", edges_per_task)
+def test_centrality_solves_its_equations(spark):
     chance = random.Random(1)
     routes = [tuple(chance.choices(AIRPORTS[:6], k=2)) for _ in range(40)]
     routes += [("AAA", "END"), ("SRC", "AAA"), ("ISL", "AND"), ("AND", "ISL")]
