@@ -55,7 +55,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    return pii.find_personal_data(_texts(spark, data_dir)).select(
+    return pii.find_personal_data(load(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in certain),
         F.sha2(listed(of_kinds(certain)), 256).alias("base_sha256"),
