@@ -21,7 +21,7 @@ from flightmill.sources.tables import read_table
 from flightmill.storage import join_path
 
 # The stored report notes in this column which parts of the flights hold each airport-month.
-FLIGHT_PARTS = "flight_parts"
+FLIGHT_PARTS = "_flight_parts"
 
 
 def store_flights(
@@ -98,7 +98,7 @@ def refresh_airport_report(spark: SparkSession, table_path: str, report_path: st
         affected = join_on(stored, measured, BY_AIRPORT_MONTH, "left_semi")
         recomputed = _report_with_parts(affected, current.part)
         report.merge(recomputed, BY_AIRPORT_MONTH, removed=touched, flights_version=version)
-    return report.read().drop(FLIGHT_PARTS)
+    return report.visible()
 
 
 def store_flight_history(

@@ -111,6 +111,12 @@ class SnapshotTable:
         snapshot = self.snapshot(version)
         return self._read_folders(snapshot, snapshot.folders.values())
 
+    def visible(self) -> DataFrame:
+        """The current rows without markers, and without bookkeeping columns named ``_*``."""
+        snapshot = self.snapshot()
+        rows = self.read(snapshot.version).where(snapshot.live)
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
     def read_parts(self, parts: Collection[int], version: int | None = None) -> DataFrame:
         """Like :meth:`read`, but without opening any other part."""
         snapshot = self.snapshot(version)

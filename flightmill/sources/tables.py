@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     """
     versioned = SnapshotTable(spark, path)
     if not is_file(spark, path) and versioned.version():
-        return versioned.read().where(versioned.snapshot().live)
+        return versioned.visible()
     file_format = detect_format(spark, path)
     reader = spark.read.format(file_format).options(**READ_OPTIONS.get(file_format, {}))
     if schema is None:
