@@ -6,15 +6,15 @@ Equal windows pick alike, so an index of the picked suffixes, about one in 39, m
 1. Each batch of text gets a suffix array, which joins its block's :class:`SuffixFamily`.
 2. The blocks' arrays are divided by head among the shards, whose families scan them against each
    other. An entry with the head and context of an earlier one is a repeat as a whole.
-3. Entries that share a head but not the context lie at the edge of a match. Only their windows are
-   compared one by one, which finds that edge to the byte.
+3. Entries that share a head but not the context lie near the edge of a match. Their windows are
+   indexed once more, by suffixes that must agree in most of a window, which narrows the edges.
+4. The few windows that are still open are compared one by one, which finds each edge to the byte.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from flightmill.llm import arrays
@@ -31,6 +31,7 @@ MIN_BYTES = 100
 BATCH_BYTES = 256 << 10
 BATCH_ENTRIES = 16 << 10
 LONGEST_MINIMUM = 65_535
+LONG_ANCHOR_SHARE = 0.82
 
 REPEATED_RUNS, EDGE_RUNS = REPEATED_WINDOWS + 1, REPEATED_WINDOWS + 2
 RUN = np.dtype([("start", "<u4"), ("windows", "<u2")])
@@ -60,21 +61,24 @@ def remove_earlier_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
     """
     if not HEAD_BYTES <= min_bytes <= LONGEST_MINIMUM:
         raise ValueError(f"min_bytes must be between {HEAD_BYTES} and {LONGEST_MINIMUM}")
-    blocks = Blocks.of(docs)
-    matches = answer(blocks.apply(partial(_index, min_bytes)), ENTRY, _scan_shard)
+    blocks, matches = Blocks.of(docs), None
+    for anchor in sorted({HEAD_BYTES, max(HEAD_BYTES, round(LONG_ANCHOR_SHARE * min_bytes))}):
+        entries = blocks.apply(partial(_index, min_bytes, anchor), matches)
+        matches = answer(entries, ENTRY, _scan_shard)
     edges = later_windows(blocks.apply(partial(_ask_about_edges, min_bytes), matches))
     return blocks.apply(partial(_cut, min_bytes), edges, returns=RESULT)
 
 
-def _index(width: int, block: Block) -> pa.Table:
-    """Build a block's suffix array, settle the repeats within it and send the rest on."""
+def _index(width: int, anchor: int, block: Block) -> pa.Table:
+    """Index a block's open windows, settle the repeats among them and send the rest on."""
     data, offsets = arrays.from_binary(block.texts, np.uint8)
-    fits, family = arrays.window_fits(offsets, width), SuffixFamily()
+    family, is_first = SuffixFamily(), anchor == HEAD_BYTES
+    is_open = arrays.window_fits(offsets, width) if is_first else _edges(block, len(data))
     # Flipping the sign bit makes signed ids sort rightly as bytes.
     documents = block.identities.view(np.uint64) ^ np.uint64(1 << 63)
     for begin in range(0, len(data) - width + 1, BATCH_BYTES):
         text = data[begin : begin + BATCH_BYTES + width - 1]
-        entries = _sample_suffixes(text, np.flatnonzero(fits[begin : begin + BATCH_BYTES]), width)
+        entries = _sample_suffixes(text, is_open[begin : begin + BATCH_BYTES], width, anchor)
         entries["start"] += begin
         entries["block"] = block.number
         entries["document"] = documents[np.searchsorted(offsets, entries["start"], "right") - 1]
@@ -89,25 +93,32 @@ def _index(width: int, block: Block) -> pa.Table:
     return pa.concat_tables(
         [
             block.ask(sent, heads),
+            block.note(REPEATED_RUNS, block.received(REPEATED_RUNS, RUN)),
             block.note(REPEATED_RUNS, _runs(family.repeats())),
             block.note(EDGE_RUNS, _runs(earliest[surplus])),
         ]
     )
 
 
-def _sample_suffixes(text: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """An entry for each run of the windows at ``starts`` that pick the same suffix."""
-    heads = arrays.window_digests(_eight_bytes(text), HEAD_BYTES, reach=8)
-    picked = arrays.least_in_window(heads, width - HEAD_BYTES + 1)[starts]
-    runs = arrays.run_offsets(picked)
-    first, last = starts[runs[:-1]], starts[runs[1:] - 1]
-    entries = np.zeros(len(first), FIELDS)
-    entries["start"], entries["windows"] = first, np.diff(runs)
-    head_bytes = sliding_window_view(text, HEAD_BYTES)[picked[runs[:-1]]]
-    entries["head"] = head_bytes.view(FIELDS["head"])[:, 0]
+def _sample_suffixes(text: np.ndarray, is_open: np.ndarray, width: int, anchor: int) -> np.ndarray:
+    """An entry for each run of open windows that pick the same ``anchor`` bytes."""
+    is_open = np.append(is_open, np.zeros(len(text) - len(is_open), bool))
+    needed = arrays.covered(is_open, width)
+    text, starts = text[needed], np.flatnonzero(is_open[needed])
+    anchors = arrays.window_digests(_eight_bytes(text), anchor, reach=8)
+    picked = arrays.least_in_window(anchors, width - anchor + 1)[starts]
+    begins = np.flatnonzero(arrays.changes(picked) | (np.diff(starts, prepend=-1) > 1))
+    windows, suffixes = np.diff(begins, append=len(starts)), picked[begins]
+
+    entries = np.zeros(len(begins), FIELDS)
+    entries["start"], entries["windows"] = np.flatnonzero(is_open)[begins], windows
+    heads = _eight_bytes(text)[suffixes[:, None] + np.arange(0, HEAD_BYTES, 8)]
+    if anchor > HEAD_BYTES:
+        heads[:, -1] = anchors[suffixes]
+    entries["head"] = heads.view(FIELDS["head"])[:, 0]
     # The first and the last window overlap, so with their distance they fix the whole context.
-    opening = arrays.scramble(_digests(text, first, width) + entries["windows"])
-    entries["context"] = opening + _digests(text, last, width)
+    opening = arrays.scramble(_digests(text, starts[begins], width) + entries["windows"])
+    entries["context"] = opening + _digests(text, starts[begins] + windows - 1, width)
     return entries
 
 
@@ -127,7 +138,7 @@ def _scan_shard(shard: int, entries: np.ndarray, _senders: np.ndarray) -> pa.Tab
 
 def _ask_about_edges(width: int, block: Block) -> pa.Table:
     data, offsets = arrays.from_binary(block.texts, np.uint8)
-    positions = np.sort(_windows_of(block.received(EDGE_RUNS, RUN)))
+    positions = np.flatnonzero(_edges(block, len(data)))
     digests = np.array([_digests(data, positions, width, lane) for lane in (0, 1)])
     identities = np.repeat(block.identities, np.diff(np.searchsorted(positions, offsets)))
     return pa.concat_tables(
@@ -142,7 +153,8 @@ def _cut(width: int, block: Block) -> pa.Table:
     data, offsets = arrays.from_binary(block.texts, np.uint8)
     repeated = np.zeros(len(data), bool)
     repeated[answered_positions(block)] = True
-    repeated[_windows_of(block.received(REPEATED_RUNS, RUN))] = True
+    runs = block.received(REPEATED_RUNS, RUN)
+    repeated[runs["start"]] = repeated[runs["start"] + runs["windows"] - 1] = True
     removed = arrays.covered(repeated, width)
 
     continues = np.zeros(len(data) + 1, bool)
@@ -178,5 +190,8 @@ def _runs(entries: np.ndarray) -> np.ndarray:
     return entries[["start", "windows"]].astype(RUN)
 
 
-def _windows_of(runs: np.ndarray) -> np.ndarray:
-    return arrays.ranges(runs["start"].astype(np.int64), runs["windows"].astype(np.int64))
+def _edges(block: Block, size: int) -> np.ndarray:
+    """Marks the windows that the last scan left open."""
+    runs, is_open = block.received(EDGE_RUNS, RUN), np.zeros(size, bool)
+    is_open[arrays.ranges(runs["start"].astype(np.int64), runs["windows"].astype(np.int64))] = True
+    return is_open

@@ -3,7 +3,8 @@
 An entry is a sampled suffix. It stands for the run of ``windows`` that chose it as their anchor,
 the first of which begins at ``start``. Entries are ordered by the suffix's first bytes, its
 ``head``, then by a digest of the text that its windows span, its ``context``, and then by place in
-the corpus. All fields are big-endian, so this is the order of an entry's raw bytes.
+the corpus. All fields are big-endian, so this is the order of an entry's raw bytes. Where an anchor
+is longer than a head, the head ends in a digest of the whole anchor.
 """
 
 import numpy as np
