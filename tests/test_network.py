@@ -6,7 +6,6 @@ from datetime import date
 import numpy as np
 import pytest
 
-from flightmill.operators import graph
 from flightmill.operators.sequences import WINDOW_LIMIT_SETTING
 from flightmill.plans import cleaning, network
 from flightmill.schemas import CLEAN_FLIGHT, RAW_FLIGHT
