@@ -15,6 +15,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Long numbers in a name tell pages apart, whereas short ones, as in "col-8", tell places apart.
+SERIAL_NUMBER = re.compile(r"[0-9]{3,}")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -69,6 +71,7 @@ class Block:
     text: str
     linked_chars: int
     container: int
+    is_heading: bool
 
 
 @dataclass(slots=True)
@@ -133,7 +136,8 @@ class _Reader:
         outer = self.open[-1]
         block_tag = tag if is_block else outer.block_tag
         element = _Open(tag, block_tag, outer.container, outer.dropped)
-        if not outer.dropped:
+        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
+        if tag == "main" or not outer.dropped:
             self.classify(element, outer, attributes)
         self.open.append(element)
         self.open_counts[tag] = self.open_counts.get(tag, 0) + 1
@@ -174,7 +178,8 @@ class _Reader:
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.page.blocks.append(Block(text, self.linked_chars, self.open[-1].container))
+                container, is_heading = self.open[-1].container, self.open[-1].block_tag in HEADINGS
+                self.page.blocks.append(Block(text, self.linked_chars, container, is_heading))
             self.parts, self.linked_chars = [], 0
 
     def finish(self) -> Page:
@@ -185,7 +190,7 @@ class _Reader:
 
 
 def _describe(attributes: str) -> tuple[list[str], set[str], bool]:
-    """An element's classes without their numbers, the words that name it, and if it is hidden."""
+    """An element's generalised classes, the words that name it, and if it is hidden."""
     values = {name.lower(): "".join(forms) for name, *forms in ATTRIBUTE.findall(attributes)}
     classes, words = set(), set()
     for attribute in ("class", "id", "role"):
@@ -194,7 +199,7 @@ def _describe(attributes: str) -> tuple[list[str], set[str], bool]:
             if parts and STATE_WORDS.isdisjoint(parts):
                 words.update(parts)
                 if attribute != "role":
-                    classes.add("-".join(parts))
+                    classes.add(SERIAL_NUMBER.sub("#", name.lower()))
     hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.llm.html_blocks import Page, read_page
+from flightmill.llm.html_blocks import Block, Page, read_page
 from flightmill.llm.staging import staged
 from flightmill.llm.texts import or_empty
 from flightmill.operators.joins import look_up
@@ -63,7 +63,7 @@ def main_text(page: Page, winners: Sequence[int] = ()) -> tuple[str, bool]:
     for path in winners:
         if text := _text_at(page, paths, path):
             return text, True
-    return _text_at(page, paths, paths[_best_container(page)]), False
+    return _text_at(page, paths, _best_path(page, paths)), False
 
 
 def _host() -> Column:
@@ -80,30 +80,53 @@ def _paths(page: Page) -> list[int]:
     return paths
 
 
-def _best_container(page: Page) -> int:
-    """The container with the most text outside links, near at hand; the outermost on a tie."""
-    scores = [0.0] * len(page.containers)
+def _best_path(page: Page, paths: list[int]) -> int:
+    """The path of the container with the top score, or of one around it that adds just a title."""
+    scores = _scores(page, paths)
+    best = around = scores.index(max(scores))
+    inner = page.containers[best]
+    while around and not inner.in_article:
+        around = page.containers[around].parent
+        outer = page.containers[around]
+        added = page.blocks[outer.start : inner.start] + page.blocks[inner.stop : outer.stop]
+        if added:
+            return paths[around if all(block.is_heading for block in added) else best]
+    return paths[best]
+
+
+def _scores(page: Page, paths: list[int]) -> list[float]:
+    """For each container, how much text outside links it has near at hand."""
+    scores, alike = [0.0] * len(paths), Counter(paths)
     for block in page.blocks:
-        scores[block.container] += max(0, len(block.text) - 2 * block.linked_chars)
-    holds_article = [False] * len(scores)
-    for number in range(len(scores) - 1, 0, -1):
+        scores[block.container] += _prose(block)
+    sections = {path for path, part in zip(paths, page.containers) if part.stop - part.start > 1}
+    holds_article = [False] * len(paths)
+    for number in range(len(paths) - 1, 0, -1):
         container = page.containers[number]
-        outer = page.containers[container.parent]
-        # An article's sections belong together, however deeply they are wrapped.
-        share = 1.0 if outer.in_article else PASSED_ON
-        scores[container.parent] += share * scores[number]
-        is_article = container.in_article and not outer.in_article
-        if container.in_article and not is_article:
+        is_paragraph = alike[paths[number]] > 1 and paths[number] not in sections
+        holds_article[container.parent] |= holds_article[number] or container.in_article
+        # Sections of an article, and paragraphs written as containers, only count together.
+        if is_paragraph or page.containers[container.parent].in_article:
+            scores[container.parent] += scores[number]
             scores[number] = 0.0
-        elif is_article or (container.named_article and not holds_article[number]):
-            scores[number] *= ARTICLE_BONUS
-        holds_article[container.parent] |= holds_article[number] or is_article
-    return scores.index(max(scores))
+        else:
+            scores[container.parent] += PASSED_ON * scores[number]
+            if container.in_article or (container.named_article and not holds_article[number]):
+                scores[number] *= ARTICLE_BONUS
+    return scores
+
+
+def _prose(block: Block) -> int:
+    return max(0, len(block.text) - 2 * block.linked_chars)
 
 
 def _text_at(page: Page, paths: list[int], path: int) -> str:
-    found = (container for container, own in zip(page.containers, paths) if own == path)
-    return " ".join(block.text for part in found for block in page.blocks[part.start : part.stop])
+    """The text of the containers at ``path``; if no class says they are alike, of the fullest."""
+    found = [container for container, own in zip(page.containers, paths) if own == path]
+    parts = [page.blocks[container.start : container.stop] for container in found]
+    if len(found) > 1 and found[0].step.isalpha():
+        parts = [max(parts, key=lambda blocks: sum(map(_prose, blocks)))]
+    return " ".join(block.text for blocks in parts for block in blocks)
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +134,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         votes: Counter[tuple[str, int]] = Counter()
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             if (page := read_page(html.as_py())).blocks:
-                votes[host, _paths(page)[_best_container(page)]] += 1
+                votes[host, _best_path(page, _paths(page))] += 1
         if votes:
             hosts, paths = zip(*votes)
             yield pa.record_batch({"host": hosts, "path": paths, "votes": list(votes.values())})

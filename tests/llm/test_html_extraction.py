@@ -47,8 +47,13 @@ LAYOUTS = {
         ("<div>" * 30_000 + "deep", "deep"),
         ("text" + "<a " * 100_000, "text"),
         ("<nav>only a menu</nav>", ""),
+        ("<div><h1>Title</h1><div class=x><p>A longer body.</div></div>.", "Title A longer body."),
+        ("<div class=col-8><p>The article.</div><div class=col-4><p>Tip</div>", "The article."),
+        ("<div><a>Home</a></div><div><p>First.<p>Second.</div><div>1999</div>", "First. Second."),
+        ("<div><div>The long paragraph.</div><div>End</div></div>", "The long paragraph. End"),
+        ("<form>Search<main>Article</main>Send</form>", "Article"),
     ],
-    ids=range(11),
+    ids=range(16),
 )
 def test_single_pages(html, text):
     assert main_text(read_page(html)) == (text, False)
@@ -61,7 +66,7 @@ def test_articles_come_back_from_every_layout(spark, configure, broadcast_limit)
     for number, (host, layout) in enumerate(list(LAYOUTS.items()) * 10):
         blocks = [f"{prose(rng, 30)} <&>" for _ in range(rng.choice([1, 3, 3_000]))]
         article = "".join(f"<p>{escape(block)}</p>" for block in blocks)
-        html = layout.format(number=number, article=article, noise=prose(rng, 80))
+        html = layout.format(number=100 + number, article=article, noise=prose(rng, 80))
         pages.append((number, f"https://{host}/{number}", html))
         expected.append((*pages[-1][:2], " ".join(blocks), True))
     result = extract_main_text(with_clashing_columns(frame_of(spark, pages, PAGES)))
