@@ -14,6 +14,7 @@ DIGITS = r"\A[0-9]+\z"
 INTEGER = r"\A[+-]?[0-9]+\z"
 NUMBER = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 DECIMAL = rf"\A{NUMBER}\z"
+NUMBER_CHARACTERS = r"\A[0-9.eE +-]++\z"
 FULL_DATE = r"\A *[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 DATE_AND_TIME = rf"{FULL_DATE}[T ][0-9]{{1,2}}:[0-9]{{2}}"
 
@@ -34,11 +35,21 @@ def whole(number: Column, kind: T.IntegralType) -> Column:
     return F.when(number == narrowed, narrowed)
 
 
-def exact_carrier(kind: T.IntegralType) -> T.DataType:
+def exact_carrier(kind: T.NumericType) -> T.DataType:
     """A type that reads decimal text and holds every value of ``kind`` exactly."""
     return T.DecimalType(38, 18) if isinstance(kind, T.LongType) else T.DoubleType()
 
 
+def parse_number(text: Column, carrier: T.DataType) -> Column:
+    """A decimal number as ``carrier``, at less cost than the other readers; it may be infinite.
+
+    Whatever else a cast would accept has a character that no decimal number has. Flags and whole
+    minutes, which most values are, have no room for one and need no pattern.
+    """
+    is_plain = (F.octet_length(text) == 1) | (text.endswith(".0") & (text >= "+"))
+    return F.when(is_plain | text.rlike(NUMBER_CHARACTERS), text.try_cast(carrier))
+
+
 def parse_decimal(text: Column) -> Column:
     """A decimal number as a finite double."""
     return F.when(text.rlike(DECIMAL), finite(text.try_cast("double")))

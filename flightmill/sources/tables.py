@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightmill.functions.parsing import finite, parse_as, whole
+from flightmill.functions.parsing import exact_carrier, finite, parse_as, parse_number, whole
 from flightmill.operators.documents import text_fields
 from flightmill.sources.snapshots import SnapshotTable
 from flightmill.storage import first_file_name, is_file
@@ -74,7 +74,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """Convert the columns that ``schema`` declares; unreadable values and NaN become null."""
     declared = {field.name: field.dataType for field in schema}
-    converted = {}
+    # Numbers leave their text in a step of its own, so that narrowing them does not parse it again.
+    numbers = {}
+    for name, stored in frame.dtypes:
+        kind = declared.get(name.lower())
+        if stored == "string" and isinstance(kind, T.NumericType):
+            numbers[name] = parse_number(F.col(name), exact_carrier(kind))
+    frame, converted = frame.withColumns(numbers), {}
     for field in frame.schema:
         kind = declared.get(field.name.lower())
         if kind and (kind != field.dataType or isinstance(kind, T.DoubleType)):

@@ -1,6 +1,7 @@
 """Reading and writing files, archives, catalog tables and versioned tables."""
 
 import gzip
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightmill import storage
 from flightmill.errors import CheckFailed
+from flightmill.functions.parsing import parse_decimal
 from flightmill.schemas import (
     BIGINT,
     CLEAN_FLIGHT,
@@ -21,7 +23,7 @@ from flightmill.schemas import (
 from flightmill.sources import archives, catalog
 from flightmill.sources.sinks import write_table
 from flightmill.sources.snapshots import VERSIONS_FOLDER, SnapshotTable
-from flightmill.sources.tables import read_csv_inferred, read_table
+from flightmill.sources.tables import conform, read_csv_inferred, read_table
 from tests.awkward_rows import FLIGHT_UPDATES
 from tests.comparing import assert_same_rows
 from tests.rows import DATASET_LINE, frame, numbered, update, write_files
@@ -56,6 +58,14 @@ def test_a_repeated_header_is_no_flight_and_a_suffix_makes_no_number(spark, tmp_
     assert_same_rows(flights, [(3, "T1", None), (None, "month", None), (3, "T1", 7.0)])
 
 
+def test_table_columns_are_read_as_strictly_as_single_values(spark):
+    letters = ["", "0", "7", ".", ".0", "-", "e", "d", "0x", "p", " ", "\t"]
+    texts = sorted({"".join(parts) for parts in product(letters, repeat=4)} | {"1e999", "NaN"})
+    rows = pairs(spark, dict(enumerate(texts))).withColumn("dep_delay", F.col("value"))
+    typed = conform(rows, CLEAN_FLIGHT)
+    assert typed.where(~F.col("dep_delay").eqNullSafe(parse_decimal(F.col("value")))).isEmpty()
+
+
 def test_csv_files_that_disagree_on_their_header_are_refused(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "origin,dest\nA,B\n", "b.csv": "dest,origin\nB,A\n"})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
