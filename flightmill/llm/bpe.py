@@ -10,7 +10,7 @@ Ids are stored as little-endian unsigned 32-bit integers, the form that training
 import math
 import struct
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ DECODED = pa.schema({"decoded": pa.string()})
 
 # The key under which a trie node holds the tokens of the word that ends there.
 WORD_ENDS = ""
+REMEMBERED_STEPS = 1 << 17
 
 
 def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -85,7 +86,10 @@ class TrieEncoder:
             parts = [self.widths.get(part, 0) if part in self.made_at else 1 for part in pair]
             if all(parts) and self.stay_apart(*pair, until=rank):
                 self.widths["".join(pair)] = sum(parts)
-        self.widest = max(self.widths.values(), default=1)
+        self.beginnings = {token[:end] for token in self.widths for end in range(len(token))}
+        # Whatever the words, few different questions come up at the nodes.
+        self._may_follow = lru_cache(REMEMBERED_STEPS)(self.stay_apart)
+        self._advance = lru_cache(REMEMBERED_STEPS)(self._endings)
 
     def stay_apart(self, left: str, right: str, until: float = math.inf) -> bool:
         """Whether no merge ranked below ``until`` crosses the border between two tokens.
@@ -114,34 +118,42 @@ class TrieEncoder:
                 node = node.setdefault(symbol, {})
             encodings.append(node.setdefault(WORD_ENDS, []))
 
-        path: list[str] = []
-        last_tokens: list[str] = []
-        stack = [(0, *edge) for edge in root.items()]
+        # By depth, the last token of each prefix on the current path; the empty prefix has none.
+        last_tokens = [""]
+        stack = [(iter(root.items()), "")]
         while stack:
-            depth, symbol, child = stack.pop()
-            if symbol == WORD_ENDS:
-                child += self._read_back(last_tokens, depth)
+            edges, tail = stack[-1]
+            for symbol, child in edges:
+                if symbol == WORD_ENDS:
+                    child += self._read_back(last_tokens)
+                    continue
+                # Exactly one ending may follow the encoding of what is before it.
+                tail, endings = self._advance(tail, symbol)
+                for token, width in endings:
+                    if width == 1 or self._may_follow(last_tokens[-width], token):
+                        break
+                last_tokens.append(token)
+                stack.append((iter(child.items()), tail))
+                break
             else:
-                path[depth:] = [symbol]
-                last_tokens[depth:] = [self._last_token(path, last_tokens)]
-                stack += [(depth + 1, *edge) for edge in child.items()]
+                stack.pop()
+                last_tokens.pop()
         return encodings
 
-    def _last_token(self, path: list[str], last_tokens: list[str]) -> str:
-        """The one token that ends ``path`` and may follow the encoding of what is before it."""
-        depth = len(path)
-        for start in range(max(0, depth - self.widest), depth - 1):
-            token = "".join(path[start:])
-            if self.widths.get(token) == depth - start:
-                if not start or self.stay_apart(last_tokens[start - 1], token):
-                    return token
-        return path[-1]
-
-    def _read_back(self, last_tokens: list[str], depth: int) -> list[str]:
-        tokens = []
+    def _endings(self, tail: str, symbol: str) -> tuple[str, list[tuple[str, int]]]:
+        """The tokens that end with ``symbol`` after ``tail``, widest first, and the next tail.
+
+        A tail is the longest end of a prefix that could still grow into a token.
+        """
+        ends = [(tail[at:] + symbol, len(tail) - at + 1) for at in range(len(tail) + 1)]
+        tokens = [(end, width) for end, width in ends if self.widths.get(end, 1) == width]
+        return next((end for end, _ in ends if end in self.beginnings), ""), tokens
+
+    def _read_back(self, last_tokens: list[str]) -> list[str]:
+        tokens, depth, width_of = [], len(last_tokens) - 1, self.widths.get
         while depth:
-            tokens.append(last_tokens[depth - 1])
-            depth -= self.widths.get(tokens[-1], 1)
+            tokens.append(token := last_tokens[depth])
+            depth -= width_of(token, 1)
         return tokens[::-1]
 
 
