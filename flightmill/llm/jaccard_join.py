@@ -12,7 +12,7 @@ needed.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -176,8 +176,8 @@ class _Product:
         member = ["row", "identity", "copies"]
         cells = blocked.select(*member, "block", "camp", F.explode("prefix").alias("shingle"))
         spread = cells.groupBy("shingle").agg((F.min("camp") < F.max("camp")).alias("contested"))
-        contested = staged(spread.where("contested").select("shingle"), "contested")
-        cells = staged(cells.join(contested, "shingle"), "cells")
+        contested = spread.where("contested").select("shingle")
+        cells = staged(look_up(cells, contested, ["shingle"], "left_semi"), "cells")
         camps = staged(cells.groupBy("shingle").agg(F.collect_set("camp").alias("camps")), "camps")
         others = F.array_except(F.flatten(F.collect_set("camps")), F.array("camp"))
         meetings = (
@@ -193,7 +193,9 @@ class _Product:
             on_left = (block <= other).alias("on_left")
             return rows.select(left.alias("left"), right.alias("right"), *member, on_left)
 
-        diagonal = in_tile(blocked.where(alone), block)
+        in_company = F.count("*").over(Window.partitionBy(block)) > 1
+        accompanied = blocked.where(alone).withColumn("in_company", in_company).where("in_company")
+        diagonal = in_tile(accompanied, block)
         return self._of_tiles(diagonal.unionByName(in_tile(meetings, F.col("other"))))
 
     def _crowded(self, sets: DataFrame) -> DataFrame:
@@ -210,7 +212,8 @@ class _Product:
         return salted.withColumn("block", F.xxhash64("group", salt))
 
     def _of_tiles(self, members: DataFrame) -> DataFrame:
-        rows = members.join(self.matrix.select("row", "n_shingles", "shingles"), "row")
+        stored = self.matrix.select("row", "n_shingles", "shingles").dropna()
+        rows = look_up(stored, members, ["row"], "inner")
         percent, schema = self.similarity.percent, from_arrow_schema(PRODUCT)
         tiles = rows.groupBy("left", "right")
         return staged(tiles.applyInArrow(lambda tile: multiply(percent, tile), schema), "tiles")
