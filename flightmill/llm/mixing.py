@@ -9,7 +9,7 @@ last key taken, which lets the documents be selected where they lie.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmill.functions.arithmetic import total
@@ -21,7 +21,10 @@ from flightmill.operators.sequences import Sequences
 
 UNIFORM_BITS = 52
 SYMBOL_PENALTY = 30
-PLAN_COLUMNS = ("source_size", "target", "epochs", "last_key")
+BANDS_PER_DOUBLING = 32
+# Weights are kept within this factor of 1, so that every key is positive and finite.
+WEIGHT_RANGE = 1e30
+PLAN_COLUMNS = ("source_size", "target", "epochs", "last_band", "last_key")
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,8 @@ def sampling_key(quality: Column, seed: int) -> Column:
     """An exponential draw over ``quality``. Without a positive quality a row comes last."""
     identity = F.coalesce(F.col("doc_id").cast("string"), or_empty("text"))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 64 - UNIFORM_BITS)
-    weight = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(1e-30))
+    stated = F.nanvl(quality.cast("double"), F.lit(0.0))
+    weight = F.least(F.greatest(stated, F.lit(1 / WEIGHT_RANGE)), F.lit(WEIGHT_RANGE))
     return -F.log((bits + 0.5) / (1 << UNIFORM_BITS)) / weight
 
 
@@ -95,7 +99,12 @@ def _draw(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def _copies(key: Column) -> Column:
-    return F.col("epochs") + F.when(key <= F.col("last_key"), 1).otherwise(0)
+    sampled = (_band(key) < F.col("last_band")) | (key <= F.col("last_key"))
+    return F.col("epochs") + F.when(sampled, 1).otherwise(0)
+
+
+def _band(key: Column) -> Column:
+    return F.floor(BANDS_PER_DOUBLING * F.log2(key))
 
 
 def _plan(drawn: DataFrame, recipe: Recipe) -> DataFrame:
@@ -104,18 +113,39 @@ def _plan(drawn: DataFrame, recipe: Recipe) -> DataFrame:
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     sources = _with_targets(_with_weights(sizes, recipe), recipe).withColumn("epochs", epochs)
 
-    by_key = drawn.groupBy("source", "key").agg(F.sum("size").alias("size"))
-    queue = Sequences.of(by_key, ["source"], ["key"]).with_total_before("ahead", F.col("size"))
     left_over = F.col("target") - F.col("epochs") * F.col("source_size")
-    last_keys = (
-        look_up(queue.to_frame(), sources, ["source"])
-        .where(F.col("ahead") + F.col("size") / 2 < left_over)
-        .groupBy("source")
-        .agg(F.max("key").alias("last_key"))
-    )
+    budgets = sources.select("source", left_over.alias("budget"))
+    last_keys = _last_keys(drawn, budgets)
     return join_on(sources, last_keys, ["source"], "left").select("source", *PLAN_COLUMNS)
 
 
+def _last_keys(drawn: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Where, in the order of each source's keys, its ``budget`` runs out.
+
+    The prefix sum is taken over narrow bands of keys first, of which a source has a few thousand at
+    most. Only the band in which the budget ends, under 1% of the documents, is then sorted.
+    """
+    size, ahead, budget = F.col("size"), F.col("ahead"), F.col("budget")
+    banded = drawn.withColumn("band", _band(F.col("key")))
+    so_far = F.sum(size).over(Window.partitionBy("source").orderBy("band"))
+    bands = banded.groupBy("source", "band").agg(F.sum(size).alias("size"))
+    last_bands = (
+        join_on(bands.withColumn("ahead", so_far - size), budgets, ["source"])
+        .where((ahead < budget) & (budget <= ahead + size))
+        .select("source", "band", (budget - ahead).alias("budget"))
+    )
+    by_key = (
+        look_up(banded, last_bands, ["source", "band"], "inner")
+        .groupBy("source", "band", "budget", "key")
+        .agg(F.sum(size).alias("size"))
+    )
+    queue = Sequences.of(by_key, ["source"], ["key"]).with_total_before("ahead", size).to_frame()
+    return queue.groupBy("source").agg(
+        F.max("band").alias("last_band"),
+        F.max(F.when(ahead + size / 2 < budget, F.col("key"))).alias("last_key"),
+    )
+
+
 def _with_weights(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     if isinstance(recipe.weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(s), w) for s, w in recipe.weights.items()]
