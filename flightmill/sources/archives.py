@@ -17,7 +17,14 @@ from flightmill.operators.execution import materialize
 from flightmill.operators.joins import broadcast_if_small, look_up
 from flightmill.sources.sinks import folder_name
 from flightmill.sources.tables import COLUMNAR_FORMATS, detect_format, read_table
-from flightmill.storage import join_path, matches_anything, path_depth, switch_folder, visible_names
+from flightmill.storage import (
+    discard_own_folder,
+    join_path,
+    matches_anything,
+    path_depth,
+    switch_folder,
+    visible_names,
+)
 
 FILE_PATH = "file_path"
 PLACE = "place"
@@ -149,6 +156,7 @@ def replace_texts(lines: DataFrame, root: str, levels: Sequence[str]) -> None:
         plain = [_plain_name(name) for name in names]
         previous = join_path(root, "_replaced", turn, *plain)
         switch_folder(spark, join_path(staging, *names), join_path(root, *plain), previous)
+    discard_own_folder(spark, staging)
 
 
 def _plain_name(name: str) -> str:
