@@ -31,8 +31,8 @@ PLAN_COLUMNS = ("source_size", "target", "epochs", "last_band", "last_key")
 class Recipe:
     """How sources are mixed.
 
-    ``weights`` names the weight of each source, any other having none, or is a sequence that is
-    dealt round the sources in the order of their names, null last. Together the sources give
+    ``weights`` names the weight of each source, any other having none, or is a sequence that
+    repeats over the sources in the order of their names, null last. Together the sources give
     ``budget`` times the size of the corpus, but none more than ``max_epochs`` times its own size.
     """
 
@@ -108,7 +108,7 @@ def _band(key: Column) -> Column:
 
 
 def _plan(drawn: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source, its target, its complete ``epochs`` and the ``last_key`` taken once more."""
+    """Per source, its target, its complete ``epochs`` and where its further sample ends."""
     sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     sources = _with_targets(_with_weights(sizes, recipe), recipe).withColumn("epochs", epochs)
