@@ -25,14 +25,14 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start or join a session. Master, memory and shuffle width are left to the cluster."""
     builder = SparkSession.builder.appName(name)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_if_unset(spark, DEFAULT_SETTINGS)
+    set_if_unset(spark, DEFAULT_SETTINGS)
     return spark
 
 
 @contextmanager
 def suggested(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the user has not chosen."""
-    applied = _set_if_unset(spark, settings)
+    applied = set_if_unset(spark, settings)
     try:
         yield
     finally:
@@ -50,7 +50,8 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
 
 
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` that the user has not chosen, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
