@@ -9,8 +9,8 @@ Ids are stored as little-endian unsigned 32-bit integers, the form that training
 
 import math
 import struct
-from collections.abc import Callable, Iterable, Mapping
-from functools import lru_cache, partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,8 @@ TOKEN_ID = np.dtype("<u4")
 ENCODED = pa.schema({"n_tokens": pa.int64(), "ids": pa.binary()})
 DECODED = pa.schema({"decoded": pa.string()})
 
-# The key under which a trie node holds the tokens of the word that ends there.
-WORD_ENDS = ""
-REMEMBERED_STEPS = 1 << 17
+# An encoder forgets which tokens may follow which once it has been asked about this many pairs.
+REMEMBERED_PAIRS = 500_000
 
 
 def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -69,6 +68,16 @@ def _apply(
     )
 
 
+class _Lazy(dict):
+    """A table whose entries are computed when they are first needed."""
+
+    def __init__(self, compute: Callable) -> None:
+        self.compute = compute
+
+    def __missing__(self, key: str) -> object:
+        return self.setdefault(key, self.compute(key))
+
+
 class TrieEncoder:
     """Encodes many words at once. Each merge must make a new token from earlier ones."""
 
@@ -88,8 +97,8 @@ class TrieEncoder:
                 self.widths["".join(pair)] = sum(parts)
         self.beginnings = {token[:end] for token in self.widths for end in range(len(token))}
         # Whatever the words, few different questions come up at the nodes.
-        self._may_follow = lru_cache(REMEMBERED_STEPS)(self.stay_apart)
-        self._advance = lru_cache(REMEMBERED_STEPS)(self._endings)
+        self._may_follow = _Lazy(lambda token: _Lazy(lambda left: self.stay_apart(left, token)))
+        self._steps_after = _Lazy(lambda tail: _Lazy(partial(self._step, tail)))
 
     def stay_apart(self, left: str, right: str, until: float = math.inf) -> bool:
         """Whether no merge ranked below ``until`` crosses the border between two tokens.
@@ -108,53 +117,57 @@ class TrieEncoder:
                 return True
         return False
 
-    def encode(self, words: Iterable[list[str]]) -> list[list[str]]:
-        """The tokens of each word, which is given as its symbols."""
-        root: dict = {}
-        encodings: list[list[str]] = []
-        for symbols in words:
-            node = root
-            for symbol in symbols:
-                node = node.setdefault(symbol, {})
-            encodings.append(node.setdefault(WORD_ENDS, []))
-
-        # By depth, the last token of each prefix on the current path; the empty prefix has none.
-        last_tokens = [""]
-        stack = [(iter(root.items()), "")]
-        while stack:
-            edges, tail = stack[-1]
-            for symbol, child in edges:
-                if symbol == WORD_ENDS:
-                    child += self._read_back(last_tokens)
-                    continue
+    def encode(self, words: Sequence[Sequence[str]]) -> list[tuple[str, ...]]:
+        """The tokens of each word, which is given as its symbols.
+
+        Inserting sorted words into a trie visits its nodes depth first: each word keeps the part of
+        the current path that it shares, and grows a new branch from there. A branch that has been
+        left is not needed again, so it is dropped. Unsorted words merely share less.
+        """
+        encodings, previous = [], ()
+        # The nodes of the current path from the root: the last token of each, and its next steps.
+        last_tokens, next_steps = [""], [self._steps_after[""]]
+        for word in words:
+            depth = 1
+            for symbol, on_path in zip(word, previous):
+                if symbol != on_path:
+                    break
+                depth += 1
+            del last_tokens[depth:], next_steps[depth:]
+            steps = next_steps[-1]
+            for symbol in word[depth - 1 :]:
+                steps, endings = steps[symbol]
                 # Exactly one ending may follow the encoding of what is before it.
-                tail, endings = self._advance(tail, symbol)
-                for token, width in endings:
-                    if width == 1 or self._may_follow(last_tokens[-width], token):
+                for token, width, may_follow in endings:
+                    if may_follow[last_tokens[-width]]:
                         break
+                else:
+                    token = symbol
                 last_tokens.append(token)
-                stack.append((iter(child.items()), tail))
-                break
-            else:
-                stack.pop()
-                last_tokens.pop()
+                next_steps.append(steps)
+            encodings.append(self._read_back(last_tokens))
+            previous = word
+        if sum(map(len, self._may_follow.values())) > REMEMBERED_PAIRS:
+            for answers in self._may_follow.values():
+                answers.clear()
         return encodings
 
-    def _endings(self, tail: str, symbol: str) -> tuple[str, list[tuple[str, int]]]:
-        """The tokens that end with ``symbol`` after ``tail``, widest first, and the next tail.
+    def _step(self, tail: str, symbol: str) -> tuple[_Lazy, list[tuple[str, int, _Lazy]]]:
+        """The steps after one more ``symbol``, and the merged tokens that it ends, widest first.
 
         A tail is the longest end of a prefix that could still grow into a token.
         """
         ends = [(tail[at:] + symbol, len(tail) - at + 1) for at in range(len(tail) + 1)]
-        tokens = [(end, width) for end, width in ends if self.widths.get(end, 1) == width]
-        return next((end for end, _ in ends if end in self.beginnings), ""), tokens
+        next_tail = next((end for end, _ in ends if end in self.beginnings), "")
+        tokens = [(end, n, self._may_follow[end]) for end, n in ends if self.widths.get(end) == n]
+        return self._steps_after[next_tail], tokens
 
-    def _read_back(self, last_tokens: list[str]) -> list[str]:
+    def _read_back(self, last_tokens: list[str]) -> tuple[str, ...]:
         tokens, depth, width_of = [], len(last_tokens) - 1, self.widths.get
         while depth:
             tokens.append(token := last_tokens[depth])
             depth -= width_of(token, 1)
-        return tokens[::-1]
+        return tuple(reversed(tokens))
 
 
 class _Codec:
@@ -192,7 +205,7 @@ class _Codec:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         cut = [self.vocabulary.pieces(word) for word in words]
-        ordinary = list({piece for pieces in cut for piece in pieces if isinstance(piece, str)})
+        ordinary = sorted({piece for pieces in cut for piece in pieces if isinstance(piece, str)})
         ids = dict(zip(ordinary, self.piece_ids(ordinary)))
         ids.update({id_: _pack([id_]) for id_ in self.vocabulary.special_ids.values()})
         return [b"".join(map(ids.get, pieces)) for pieces in cut]

@@ -1,5 +1,6 @@
 """Counting byte-pair tokens without producing them."""
 
+from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -26,7 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     )
 
 
-def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
+def count_merges(symbols: Sequence[str], ranks: dict[tuple[str, str], int]) -> int:
     """How many merges apply to ``symbols``, lowest rank first and then leftmost first.
 
     The symbols form a linked list, and a heap holds their adjacent pairs. A popped pair is out of

@@ -29,6 +29,9 @@ UNSUPPORTED_MODEL_OPTIONS = (
 )
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
+LATIN_CODE_POINTS = range(0x180)
+CLOSING_MARKS = ".,;:!?"
+
 # A task remembers the words and pieces that it has met until they hold this many characters.
 REMEMBERED_CHARACTERS = 3_000_000
 
@@ -61,6 +64,7 @@ class Vocabulary:
         settings = json.loads(definition)
         model = settings["model"]
         self.ids: dict[str, int] = model["vocab"]
+        self._known = frozenset(self.ids)
         self.merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.word_end: str = model.get("end_of_word_suffix") or ""
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -72,7 +76,17 @@ class Vocabulary:
         self.decoder = steps.decoder
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._cut = steps.pre_tokenizer.pre_tokenize_str
-        self._ignores_spacing = self.pieces(" a \t\nb ") == self.pieces("a") + self.pieces("b")
+        self._ignores_spacing = self._cut_text(" a \t\nb ") == ["a", "b"]
+
+        # Most words are letters and perhaps a closing mark. The tokenizer is asked once how it
+        # spells each letter and mark, which spares asking it about every such word.
+        inside = {c: self._cut_text(f"a{c}a") for c in map(chr, LATIN_CODE_POINTS) if c.isalpha()}
+        self._spelling = {ord(c): cut[0][1:-1] for c, cut in inside.items() if len(cut) == 1}
+        self._is_plain = re.compile(f"[{''.join(map(chr, self._spelling))}]+").fullmatch
+        self._closings = {mark: self._cut_text(mark) for mark in ["", *CLOSING_MARKS]}
+        self._ignores_spacing &= all(
+            self._cut_text(f"a{mark}") == ["a", *cut] for mark, cut in self._closings.items()
+        )
 
     def words(self, texts: pa.Array) -> Words:
         """Parts of the texts that are tokenised alike wherever they stand.
@@ -84,8 +98,15 @@ class Vocabulary:
         offsets = np.arange(len(texts) + 1, dtype=np.int32)
         return Words.from_lists(pa.ListArray.from_arrays(offsets, texts))
 
-    def pieces(self, text: str) -> list[str | int]:
-        """The pieces that merges stay within; a special token is given as its id."""
+    def pieces(self, word: str) -> tuple[str | int, ...]:
+        """The pieces of one of :meth:`words`, which merges stay within; special tokens as ids."""
+        closing = word[-1] if word[-1] in CLOSING_MARKS else ""
+        letters = word.removesuffix(closing)
+        if self._ignores_spacing and self._is_plain(letters):
+            return letters.translate(self._spelling), *self._closings[closing]
+        return tuple(self._cut_text(word))
+
+    def _cut_text(self, text: str) -> list[str | int]:
         found: list[str | int] = []
         for part in self._special.split(text):
             if part in self.special_ids:
@@ -94,10 +115,10 @@ class Vocabulary:
                 found += [piece for piece, _ in self._cut(self._normalize(part))]
         return found
 
-    def symbols(self, piece: str) -> list[str]:
+    def symbols(self, piece: str) -> tuple[str, ...]:
         """What a piece consists of before any merge. Unknown characters are left out."""
-        spelt = [*piece[:-1], piece[-1] + self.word_end]
-        return [symbol for symbol in spelt if symbol in self.ids]
+        spelt = *piece[:-1], piece[-1] + self.word_end
+        return spelt if self._known.issuperset(spelt) else tuple(s for s in spelt if s in self.ids)
 
 
 class Memo:

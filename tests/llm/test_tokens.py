@@ -27,6 +27,7 @@ def awkward_documents(small_dir: str) -> list[tuple]:
         "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
         "It's we'RE 'd ''s don't 1234 x²½ ...!?",
         "a" * 20_001,
+        " ".join(f"{c} {c}. {c}{c}s Z{c}?" for c in map(chr, vocabulary.LATIN_CODE_POINTS)),
         prose(rng, 60_000),
         *("".join(map(chr, rng.choices(code_points, k=200))) for _ in range(100)),
     ]
@@ -69,8 +70,8 @@ def test_both_methods_on_random_vocabularies(seed):
             merges.append(pair)
             tokens.append("".join(pair))
     library = Tokenizer(models.BPE({token: at for at, token in enumerate(tokens)}, merges))
-    words = [list(word) for length in range(10) for word in product("ab", repeat=length)]
-    expected = [library.encode("".join(word)).tokens for word in words]
+    words = sorted(word for length in range(10) for word in product("ab", repeat=length))
+    expected = [tuple(library.encode("".join(word)).tokens) for word in words]
     assert bpe.TrieEncoder(merges).encode(words) == expected
     ranks = {pair: rank for rank, pair in enumerate(merges)}
     assert [len(word) - count_merges(word, ranks) for word in words] == list(map(len, expected))
