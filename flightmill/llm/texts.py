@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flightmill.llm import arrays
+from flightmill.session import set_if_unset
 
 SLICE_BYTES = 2 << 20
 
+# A batch on its way to Python is held several times outside the heap; Spark's default is 64 MiB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+
 SliceFunction = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array | list]]
 
 
@@ -35,11 +39,15 @@ def with_computed_columns(
     """Add ``columns``, replacing any of the same name. Only ``value`` is sent to Python.
 
     Each task calls ``start_task`` once, and gives its values, which must not be null, to the
-    function that this returns.
+    function that this returns. The session gets ``SMALL_BATCHES`` unless it has a limit of its own.
     """
+    set_if_unset(frame.sparkSession, SMALL_BATCHES)
 
     @F.arrow_udf(from_arrow_schema(columns))
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A reused worker still holds the memory that its earlier tasks have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         compute = start_task()
         for batch in batches:
             for part in slices(batch):
