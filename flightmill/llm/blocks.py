@@ -25,11 +25,15 @@ from pyspark.sql.types import BinaryType
 
 from flightmill.functions.arithmetic import total
 from flightmill.llm import arrays
+from flightmill.llm.staging import staged
 from flightmill.llm.texts import or_empty
+from flightmill.operators.joins import broadcast_if_small
 
 BLOCK_BYTES_SETTING = "spark.flightmill.llm.blockBytes"
 DEFAULT_BLOCK_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 64
+# Rows that are equal in id and text are a crowd once they would fill this share of a block.
+CROWD_SHARE = 0.25
 
 PARCELS = pa.schema(
     {"to": pa.int32(), "sender": pa.int32(), "topic": pa.int8(), "payload": pa.binary()}
@@ -106,14 +110,25 @@ class Blocks:
     def of(cls, docs: DataFrame) -> Self:
         """Measure the corpus and deal it by hash, which spreads sources and groups of copies."""
         limit = int(docs.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
-        text, identity = or_empty("text"), document_identity()
-        size = docs.agg(total(F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES)).first()[0]
-        count = max(1, math.ceil(size / limit))
-        rows = docs.select(
-            F.pmod(F.xxhash64(identity, text), count).cast("int").alias("block"),
+        hashed = docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
-            identity.alias("identity"),
-            F.arrow_udf(_compressed, BinaryType())(text.cast("binary")).alias("packed"),
+            document_identity().alias("identity"),
+            or_empty("text").alias("text"),
+        ).withColumn("digest", F.xxhash64("identity", "text"))
+        weights = hashed.groupBy("digest").agg(
+            F.count("*").alias("copies"),
+            F.sum(F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES).alias("bytes"),
+        )
+        is_crowd = (F.col("copies") > 1) & (F.col("bytes") > CROWD_SHARE * limit)
+        size, crowds = weights.agg(total(F.col("bytes")), F.count_if(is_crowd)).first()
+        if crowds:
+            hashed = _salted(hashed, weights.where(is_crowd).select("digest"))
+        count = max(1, math.ceil(size / limit))
+        rows = hashed.select(
+            F.pmod("digest", F.lit(count)).cast("int").alias("block"),
+            "doc_id",
+            "identity",
+            F.arrow_udf(_compressed, BinaryType())(F.col("text").cast("binary")).alias("packed"),
         )
         return cls(rows, count)
 
@@ -147,6 +162,17 @@ def answer(
     return questions.groupBy("to").applyInArrow(at_shard, from_arrow_schema(PARCELS))
 
 
+def _salted(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """``rows``, with a ``digest`` of its own for every member of the ``crowds``.
+
+    Only their position tells equal rows apart. It is stored, so a retried task cannot change it.
+    """
+    crowds = broadcast_if_small(staged(crowds, "crowds"))
+    own_digest = F.xxhash64("digest", F.monotonically_increasing_id())
+    members = rows.join(crowds, "digest", "left_semi").withColumn("digest", own_digest)
+    return rows.join(crowds, "digest", "left_anti").unionByName(staged(members, "copies"))
+
+
 def _compressed(texts: pa.Array) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
     return pa.array([compress(text.as_buffer()) for text in texts], pa.binary())
