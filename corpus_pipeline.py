@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.llm import bpe, jaccard_join, mixing, pii, quality
-from flightmill.llm.queries import TRAINING_MIX, encoding_digests
+from flightmill.llm.queries import TRAINING_MIX, encoding_digests, quality_rules
 from flightmill.llm.staging import staged
 from flightmill.operators.execution import spread
 from flightmill.queries.tables import load
@@ -17,7 +17,8 @@ from flightmill.queries.tables import load
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that pass the quality rules, which null and empty texts do not."""
-    return quality.keep_good_documents(spread(docs))
+    docs = spread(docs)
+    return quality.keep_good_documents(docs, quality_rules(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

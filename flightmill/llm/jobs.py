@@ -28,10 +28,17 @@ def extract_main_text(spark: SparkSession, input_path: str, output_path: str) ->
     return write_table(html_extraction.extract_main_text(pages), output_path, "parquet")
 
 
-def judge_quality(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Write all documents with their quality signals, in the folders kept=true and kept=false."""
-    judged = quality.judge_quality(read_table(spark, input_path))
-    return write_table(judged, output_path, "parquet", ["kept"])
+def judge_quality(
+    spark: SparkSession, input_path: str, output_path: str, trusted_path: str | None = None
+) -> DataFrame:
+    """Write all documents with their quality signals, in the folders kept=true and kept=false.
+
+    Given a table with the ids of trusted documents, the limits are first fitted to those.
+    """
+    docs, rules = read_table(spark, input_path), quality.QualityRules()
+    if trusted_path:
+        rules = quality.fit_floors(docs, read_table(spark, trusted_path))
+    return write_table(quality.judge_quality(docs, rules), output_path, "parquet", ["kept"])
 
 
 def fingerprint(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

@@ -3,9 +3,13 @@
 Prose compresses within a narrow band that depends on its length. Templates and padding fall below
 it; encoded blobs and noise lie above it. Chunks are judged too, because a text that is half padding
 and half noise looks ordinary as a whole.
+
+The default bands are wide enough for any prose. Where some documents are known to be good, the
+floors can be fitted to them, which also catches text that is only diluted, say by markup symbols.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,14 @@ PROSE_BANDS = (
     (1_048_576, 0.24, 0.60),
 )
 
+# A fitted floor stays below the trusted documents of its length by the first share, plus the second
+# over the root of their number: a few documents say little about how low good ones can go.
+FLOOR_MARGIN = 0.01
+SAMPLE_MARGIN = 0.15
+FITTED_LENGTHS = tuple(1 << doublings for doublings in range(32))
+
+# How many times its floor a text needs when compressed.
+HEADROOM = pa.schema({"headroom": pa.float64()})
 SIGNALS = pa.schema(
     {
         "n_words": pa.int64(),
@@ -59,6 +71,12 @@ class QualityRules:
     chunk_bytes: int = 2_048
     max_odd_chunk_percent: int = 30
 
+    def band(self, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The floor and the ceiling for texts of ``size`` bytes."""
+        lengths, floors, ceilings = zip(*self.bands)
+        at, known = np.log1p(size), np.log1p(lengths)
+        return np.interp(at, known, floors), np.interp(at, known, ceilings)
+
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the ``SIGNALS`` of each row's ``text``, without a shuffle.
@@ -82,6 +100,42 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return judged.where("kept").select("row.*")
 
 
+def fit_floors(
+    docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules(), loss: float = 0.002
+) -> QualityRules:
+    """``rules`` with floors raised towards the ``docs`` whose ``doc_id`` is in ``trusted``.
+
+    For each doubling of length, the floor ends a margin below all but the share ``loss`` of those
+    documents. All of them count, and only two numbers for each are shuffled. No floor is lowered,
+    and ceilings stay, since names and numbers make good text compress worse.
+
+    Null ids, null and empty texts, and texts already below their floor are passed over. Repeated
+    rows of ``docs`` each count. A length without trusted documents keeps its floor, so empty tables
+    leave the limits as they were. Other columns are ignored.
+    """
+    doublings = F.round(F.log2(F.octet_length("text"))).alias("doublings")
+    measured = with_computed_columns(
+        docs.select("doc_id", "text"), or_empty("text"), lambda: _Judge(rules).headroom, HEADROOM
+    )
+    # Rounding leaves few distinct values, so the exact percentile is a small histogram.
+    by_length = (
+        measured.where(F.col("headroom") >= 1)
+        .select("doc_id", doublings, F.round("headroom", 3).alias("headroom"))
+        .join(trusted.select("doc_id").hint("merge"), "doc_id", "left_semi")
+        .groupBy("doublings")
+        .agg(F.percentile("headroom", loss), F.count("*"))
+    )
+    lifts = {
+        int(doublings): max(1.0, lowest * (1 - FLOOR_MARGIN - SAMPLE_MARGIN / math.sqrt(count)))
+        for doublings, lowest, count in by_length.collect()
+    }
+    bands = []
+    for length in sorted({*FITTED_LENGTHS, *(length for length, _, _ in rules.bands)}):
+        floor, ceiling = map(float, rules.band(length))
+        bands.append((length, floor * lifts.get(round(math.log2(max(length, 1))), 1.0), ceiling))
+    return replace(rules, bands=tuple(bands))
+
+
 def _with_signals(frame: DataFrame, text: Column, rules: QualityRules) -> DataFrame:
     return with_computed_columns(frame, or_empty(text), lambda: _Judge(rules).signals, SIGNALS)
 
@@ -92,20 +146,23 @@ class _Judge:
     def __init__(self, rules: QualityRules) -> None:
         self.rules = rules
         self.compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL).compress
-        self.chunk_band = self.band(rules.chunk_bytes)
+        self.chunk_band = rules.band(rules.chunk_bytes)
 
-    def band(self, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        lengths, floors, ceilings = zip(*self.rules.bands)
-        at, known = np.log1p(size), np.log1p(lengths)
-        return np.interp(at, known, floors), np.interp(at, known, ceilings)
+    def packed_sizes(self, encoded: list[bytes]) -> np.ndarray:
+        return np.array([len(self.compress(text)) if text else 0 for text in encoded])
+
+    def headroom(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        floor, _ = self.rules.band(pc.binary_length(texts).to_numpy())
+        least = np.maximum(floor * pc.utf8_length(texts).to_numpy(), 1)
+        return {"headroom": self.packed_sizes(texts.cast(pa.large_binary()).to_pylist()) / least}
 
     def signals(self, texts: pa.Array) -> dict[str, np.ndarray | list]:
         rules, words = self.rules, Words.of(texts)
         n_words, n_repeat_words = words.counts(), _repeat_words(words, rules.repeat_window)
         encoded = texts.cast(pa.large_binary()).to_pylist()
         size = pc.binary_length(texts).to_numpy()
-        packed = np.array([len(self.compress(text)) if text else 0 for text in encoded])
-        floor, ceiling = self.band(size)
+        packed = self.packed_sizes(encoded)
+        floor, ceiling = rules.band(size)
         faults = {
             "too_short": n_words < rules.min_words,
             "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * n_words,

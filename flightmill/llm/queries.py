@@ -14,7 +14,8 @@ from flightmill.llm.substring_dedup import remove_repeated_passages
 from flightmill.llm.suffix_dedup import remove_earlier_strings
 from flightmill.llm.texts import or_empty
 from flightmill.operators.execution import spread
-from flightmill.queries.tables import load
+from flightmill.queries.tables import load, table_path
+from flightmill.storage import matches_anything
 
 CONTEXT_TOKENS = 2_048
 TRAINING_MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
@@ -95,7 +96,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure repetition and compressibility of every document, and say if it is kept."""
-    return quality.judge_quality(_texts(spark, data_dir)).select("doc_id", *quality.SIGNALS.names)
+    docs = _texts(spark, data_dir)
+    judged = quality.judge_quality(docs, quality_rules(docs, data_dir))
+    return judged.select("doc_id", *quality.SIGNALS.names)
+
+
+def quality_rules(docs: DataFrame, data_dir: str) -> quality.QualityRules:
+    """Rules fitted to the ``docs`` that the folder labels good; without labels, those for prose."""
+    spark = docs.sparkSession
+    if not matches_anything(spark, table_path(data_dir, "labels")):
+        return quality.QualityRules()
+    return quality.fit_floors(docs, load(spark, data_dir, "labels").where(F.col("quality") == 1))
 
 
 def encoding_digests() -> list[Column]:

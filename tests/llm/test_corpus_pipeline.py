@@ -9,16 +9,16 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, edited, frame_of, prose, with_clashing_columns
 
 
-def stage_results(spark, docs):
+def stage_results(spark, docs, data_dir):
     results = []
     for name, stage in corpus_pipeline.STAGES:
-        results.append(docs := staged(stage(spark, docs, ""), name))
+        results.append(docs := staged(stage(spark, docs, data_dir), name))
     return results
 
 
 def test_every_decision_takes_effect(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    results = stage_results(spark, docs)
+    results = stage_results(spark, docs, small_dir)
     assert [result.dtypes for result in results[:-1]] == [docs.dtypes] * 4
     good, distinct, masked, mixed, encoded = (result.collect() for result in results)
 

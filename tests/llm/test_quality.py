@@ -2,10 +2,18 @@
 
 import base64
 import random
+from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from flightmill.llm.quality import SIGNALS, judge_quality, keep_good_documents
+from flightmill.llm.quality import (
+    SIGNALS,
+    QualityRules,
+    fit_floors,
+    judge_quality,
+    keep_good_documents,
+)
 from flightmill.queries.tables import load
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.llm import brute_force
@@ -59,6 +67,35 @@ def test_the_bands_keep_documents_labelled_good(spark, medium_dir):
     assert good.agg(F.avg(F.col("kept").cast("int"))).first()[0] >= 0.995
 
 
+def test_fitted_floors_tell_held_out_documents_apart(spark, medium_dir):
+    large_dir = str(Path(medium_dir).with_name("sf0.1"))
+    docs, labels = load(spark, large_dir, "documents"), load(spark, large_dir, "labels")
+    held_out = F.xxhash64("doc_id") % 2 == 0
+    rules = fit_floors(docs, labels.where(~held_out & (F.col("quality") == 1)))
+    judged = judge_quality(docs, rules).where("NOT base_failed")
+    by_label = judged.join(labels.where(held_out), "doc_id").groupBy("quality")
+    kept = dict(rows_of(by_label.agg(F.avg(F.col("kept").cast("int")))))
+    assert kept[1] >= 0.995 and kept[0] <= 0.5
+
+
+def test_floors_rise_only_at_lengths_with_trusted_documents(spark):
+    rng, general = random.Random(4), QualityRules()
+    good = [(number, prose(rng, 1_000)[:4_096]) for number in range(50)]
+    odd = [(50, None), (51, ""), (52, "ab " * 1_400), (None, prose(rng, 200)), good[0]]
+    docs = with_clashing_columns(frame_of(spark, good + odd))
+    fitted = fit_floors(docs, docs)
+    (floor, ceiling), (general_floor, general_ceiling) = fitted.band(4_096), general.band(4_096)
+    assert floor > 1.05 * general_floor and np.isclose(ceiling, general_ceiling)
+    elsewhere = np.array([0, 100, 1_000, 20_000, 1 << 30])
+    assert np.allclose(fitted.band(elsewhere), general.band(elsewhere))
+    assert keep_good_documents(frame_of(spark, good), fitted).count() == len(good)
+
+
+def test_fitting_to_nothing_changes_no_limit(spark):
+    nothing, sizes = frame_of(spark, []), np.arange(0, 1 << 21, 37)
+    assert np.allclose(fit_floors(nothing, nothing).band(sizes), QualityRules().band(sizes))
+
+
 def test_filtering_leaves_rows_and_columns_as_they_were(spark):
     good = (None, prose(random.Random(3), 100), None)
     docs = with_clashing_columns(frame_of(spark, [good, good, (2, "short", "a"), (3, None, "a")]))
