@@ -174,10 +174,8 @@ class _Product:
             "camp", F.when(alone, block).otherwise(F.col("group"))
         )
         member = ["row", "identity", "copies"]
-        cells = blocked.select(*member, "block", "camp", F.explode("prefix").alias("shingle"))
-        spread = cells.groupBy("shingle").agg((F.min("camp") < F.max("camp")).alias("contested"))
-        contested = spread.where("contested").select("shingle")
-        cells = staged(look_up(cells, contested, ["shingle"], "left_semi"), "cells")
+        cells = self._opening_cells(blocked).select(*member, "block", "camp", "shingle")
+        cells = staged(cells, "cells")
         camps = staged(cells.groupBy("shingle").agg(F.collect_set("camp").alias("camps")), "camps")
         others = F.array_except(F.flatten(F.collect_set("camps")), F.array("camp"))
         meetings = (
@@ -198,6 +196,23 @@ class _Product:
         diagonal = in_tile(accompanied, block)
         return self._of_tiles(diagonal.unionByName(in_tile(meetings, F.col("other"))))
 
+    def _opening_cells(self, blocked: DataFrame) -> DataFrame:
+        """A row per ``shingle`` of a prefix that could be the first in a link with another camp.
+
+        The overlap is then at most what the set has left from there on, and that must be enough for
+        the smallest set with the same shingle. So pages that share a template, but each add too
+        much of their own, never meet.
+        """
+        percent, size = self.similarity.percent, F.col("n_shingles")
+        cells = blocked.select("*", F.posexplode(F.reverse("prefix")).alias("spare", "shingle"))
+        spread = cells.groupBy("shingle").agg(
+            (F.min("camp") < F.max("camp")).alias("contested"), F.min(size).alias("smallest")
+        )
+        contested = spread.where("contested").select("shingle", "smallest")
+        most_shared = F.ceil(percent * size / 100) + F.col("spare")
+        is_enough = (100 + percent) * most_shared >= percent * (size + F.col("smallest"))
+        return look_up(cells, contested, ["shingle"], "inner").where(is_enough)
+
     def _crowded(self, sets: DataFrame) -> DataFrame:
         """The groups that need several blocks, and how many ``parts``."""
         cells, rows = self.similarity.block_cells, self.similarity.block_rows

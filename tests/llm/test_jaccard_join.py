@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from flightmill.llm import jaccard_join
 from flightmill.llm.components import connected_components
 from flightmill.llm.jaccard_join import Similarity, keep_one_of_each_group, near_duplicate_groups
 from tests.comparing import assert_same_rows, rows_of
@@ -30,6 +31,24 @@ def test_every_link_is_counted_once_without_any_broadcast(spark, small_blocks, c
     assert_same_rows(result.drop("identity"), brute_force.near_duplicate_groups(docs, 5, 75))
 
 
+@pytest.mark.parametrize("own_words", [(18, 30), (1, 30)], ids=["none link", "some link"])
+def test_pages_of_one_template_are_not_all_multiplied(spark, monkeypatch, own_words):
+    rng, tile_rows = random.Random(5), []
+    template = prose(rng, 100)
+    docs = [(at, f"{template} {at} {prose(rng, rng.randint(*own_words))}") for at in range(400)]
+    of_tiles = jaccard_join._Product._of_tiles
+
+    def counted(product, members):
+        tile_rows.append(members.count())
+        return of_tiles(product, members)
+
+    monkeypatch.setattr(jaccard_join._Product, "_of_tiles", counted)
+    result = near_duplicate_groups(frame_of(spark, docs), Similarity(block_rows=8))
+    expected = brute_force.near_duplicate_groups(docs, 5, 75)
+    assert_same_rows(result.drop("identity"), [row[:3] for row in expected])
+    assert sum(tile_rows) < 3 * len(docs)
+
+
 def test_threshold_short_texts_and_very_long_ones(spark):
     rng, words = random.Random(2), [f"w{number}" for number in range(104)]
     long = prose(rng, 60_000)
