@@ -106,8 +106,8 @@ def fit_floors(
     """``rules`` with floors raised towards the ``docs`` whose ``doc_id`` is in ``trusted``.
 
     For each doubling of length, the floor ends a margin below all but the share ``loss`` of those
-    documents. All of them count, and only two numbers for each are shuffled. No floor is lowered,
-    and ceilings stay, since names and numbers make good text compress worse.
+    documents. All of them count, and no text is shuffled. No floor is lowered, and ceilings stay,
+    since names and numbers make good text compress worse.
 
     Null ids, null and empty texts, and texts already below their floor are passed over. Repeated
     rows of ``docs`` each count. A length without trusted documents keeps its floor, so empty tables

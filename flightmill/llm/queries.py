@@ -102,7 +102,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(docs: DataFrame, data_dir: str) -> quality.QualityRules:
-    """Rules fitted to the ``docs`` that the folder labels good; without labels, those for prose."""
+    """Rules fitted to the ``docs`` that the folder labels good, or without labels, the defaults."""
     spark = docs.sparkSession
     if not matches_anything(spark, table_path(data_dir, "labels")):
         return quality.QualityRules()

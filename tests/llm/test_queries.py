@@ -87,5 +87,7 @@ def test_every_command_writes_rows(spark, small_dir, tmp_path, job):
     arguments = [job.__name__.replace("_", "-"), "--input", source, "--output", f"{tmp_path}/out"]
     if job is jobs.mix_sources:
         arguments += ["--weights", "src0=3", "src1=0.5"]
+    if job is jobs.judge_quality:
+        arguments += ["--trusted", table_path(small_dir, "labels")]
     assert run_command(build_parser(llm, jobs.JOBS), arguments) == 0
     assert 0 < spark.read.parquet(f"{tmp_path}/out").count() <= spark.read.parquet(source).count()
