@@ -33,7 +33,7 @@ LATIN_CODE_POINTS = range(0x180)
 CLOSING_MARKS = ".,;:!?"
 
 # A task remembers the words and pieces that it has met until they hold this many characters.
-REMEMBERED_CHARACTERS = 3_000_000
+REMEMBERED_CHARACTERS = 1_500_000
 
 
 def broadcast_definition(spark: SparkSession, path: str | None) -> Broadcast:
