@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from flightmill.operators.execution import distinct_values, materialize
 from flightmill.operators.joins import broadcast_if_small, join_on
-from flightmill.session import suggested
+from flightmill.session import enforced, suggested
 from flightmill.storage import (
     create_control_file,
     discard_own_folder,
@@ -42,6 +42,9 @@ VERSIONS_FOLDER = "_versions"
 # A part is rewritten whole, so this bounds what one changed row costs.
 ROWS_PER_PART = 5_000_000
 
+# Spark ignores a rebalance without adaptive execution, which it turns off in a stream with state.
+REBALANCING = {"spark.sql.adaptive.enabled": "true"}
+
 # Writing a part costs a file, however few its rows, so even tiny parts are shared among all cores.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -191,9 +194,11 @@ class SnapshotTable:
 
     def _write_parts(self, rows: DataFrame, part: str) -> dict[str, str]:
         folder = join_path(DATA_FOLDER, uuid.uuid4().hex)
-        # Clustered by part, so that a part gets one file unless its size calls for more.
-        clustered = rows.withColumn(PART, F.expr(part)).hint("rebalance", PART)
-        with suggested(self.spark, PARALLEL_WRITES):
+        # A stream's batch belongs to a copy of the table's session, with settings of its own.
+        session = rows.sparkSession
+        with enforced(session, REBALANCING), suggested(session, PARALLEL_WRITES):
+            # Clustered by part, so that a part gets one file unless its size calls for more.
+            clustered = rows.withColumn(PART, F.expr(part)).hint("rebalance", PART)
             clustered.write.partitionBy(PART).parquet(join_path(self.root, folder))
         written = {name: join_path(folder, name) for name in self._names_in(folder)}
         if self.keep_versions:

@@ -163,6 +163,17 @@ def test_a_part_gets_one_file_however_wide_the_shuffle(spark, configure, tmp_pat
     assert len(table.read().inputFiles()) == 3 and table.read().count() == 5_000
 
 
+@pytest.mark.parametrize("adaptive", [None, "false"])
+def test_a_write_clusters_its_parts_and_restores_adaptive_execution(spark, tmp_path, adaptive):
+    setting, session = "spark.sql.adaptive.enabled", spark.newSession()
+    if adaptive:
+        session.conf.set(setting, adaptive)
+    table = SnapshotTable(spark, str(tmp_path))
+    table.overwrite(session.range(0, 100, 1, 5), part="id % 3")
+    assert len(table.read().inputFiles()) == 3
+    assert session.conf.get(setting, None) == adaptive
+
+
 def test_a_writer_lets_only_its_own_old_versions_expire(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path)).overwrite(pairs(spark, {1: "first"}), part="key")
     table = SnapshotTable(spark, str(tmp_path), keep_versions=2)

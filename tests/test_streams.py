@@ -1,6 +1,7 @@
 """Streams over shuffled files, stopped, made to replay a batch, and resumed."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from flightmill.plans import cleaning
 from flightmill.queries.definitions import definition
 from flightmill.queries.tables import load
-from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY, INT, declare
+from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY, INT, LOG_LINE, declare
 from flightmill.streaming import flights, progress, reports
 from flightmill.streaming.repeats import drop_repeats
 from flightmill.streaming.running import CHECKPOINT_FOLDER, STATE_ON_DISK, Arrivals, appending
 from tests.awkward_rows import HEADER
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.rows import clean_flight, frame, write_files
+from tests.rows import clean_flight, frame, numbered, write_files, write_parquet
 
 
 def run_with_a_stop(stream, source: Path, inbox: Path, outputs):
@@ -33,6 +34,11 @@ def run_with_a_stop(stream, source: Path, inbox: Path, outputs):
     return stream()
 
 
+def files_per_part(stored) -> list[int]:
+    """How many files each part of a stored table has."""
+    return list(Counter(Path(file).parent for file in stored.inputFiles()).values())
+
+
 @pytest.mark.parametrize(
     ("job", "table", "query"),
     [
@@ -67,6 +73,17 @@ def test_resumed_cleaning_keeps_one_valid_row_per_flight(spark, awkward_dir, tmp
     assert_same_rows(spark.read.parquet(outputs[1]), cleaning.rejected_flights(raw))
 
 
+def test_progress_is_stored_in_one_file_per_part(spark, tmp_path):
+    # Run ids and events are made up for the test.
+    ids = [f"2025060{day}-{number:06}-local" for day in (1, 2, 3) for number in range(40)]
+    started = ['{"Event":"SparkListenerJobStart","Job ID":0}']
+    lines = [line for run_id in ids for line in numbered(started, run_id=run_id)]
+    inbox = write_parquet(tmp_path / "lines.parquet", LOG_LINE, lines)
+    stored = progress.stream_run_progress(spark, inbox, str(tmp_path / "table"))
+    assert_same_rows(stored, [(run_id, 1, 1, 0, 0, 0, False) for run_id in ids])
+    assert files_per_part(stored) == [1] * 6
+
+
 def test_a_cause_that_leads_no_single_batch_can_lead_the_report(spark, tmp_path):
     def batch(causes):
         return "\n".join([HEADER, *(f"1.0,T1,AAA,BBB,20,20,0,,{cause}" for cause in causes)])
