@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 from flightmill.plans import cleaning
 from flightmill.queries.definitions import definition
 from flightmill.queries.tables import load
-from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY, INT, LOG_LINE, declare
+from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY, FLIGHT_UPDATE, INT, LOG_LINE, declare
 from flightmill.streaming import flights, progress, reports
 from flightmill.streaming.repeats import drop_repeats
 from flightmill.streaming.running import CHECKPOINT_FOLDER, STATE_ON_DISK, Arrivals, appending
 from tests.awkward_rows import HEADER
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.rows import clean_flight, frame, numbered, write_files, write_parquet
+from tests.rows import clean_flight, frame, numbered, update, write_files, write_parquet
 
 
 def run_with_a_stop(stream, source: Path, inbox: Path, outputs):
@@ -84,6 +85,30 @@ def test_progress_is_stored_in_one_file_per_part(spark, tmp_path):
     assert files_per_part(stored) == [1] * 6
 
 
+def test_flight_states_are_stored_in_one_file_per_part_in_every_batch(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "table")
+    for batch, days in enumerate([(1, 2), (2, 3)]):
+        keys = [(date(2024, 3, day), number) for day in days for number in range(40)]
+        updates = [
+            update(100 * batch + place, batch, number, fl_date=day)
+            for place, (day, number) in enumerate(keys)
+        ]
+        write_parquet(inbox / f"{batch}.parquet", FLIGHT_UPDATE, updates)
+        stored = flights.stream_flight_states(spark, str(inbox), output)
+        assert files_per_part(stored) == [1] * max(days)
+    versions = stored.groupBy(F.day("fl_date"), F.hour("sent_at"), "versions").count()
+    assert_same_rows(versions, [(1, 0, 1, 40), (2, 1, 2, 40), (3, 1, 1, 40)])
+
+
+def test_a_crowded_day_of_flight_states_is_shared_among_tasks(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    updates = [update(number, 1, number) for number in range(10_000)]
+    inbox = write_parquet(tmp_path / "updates.parquet", FLIGHT_UPDATE, updates)
+    stored = flights.stream_flight_states(spark, inbox, str(tmp_path / "table"))
+    (files,) = files_per_part(stored)
+    assert files > 1 and stored.count() == len(updates)
+
+
 def test_a_cause_that_leads_no_single_batch_can_lead_the_report(spark, tmp_path):
     def batch(causes):
         return "\n".join([HEADER, *(f"1.0,T1,AAA,BBB,20,20,0,,{cause}" for cause in causes)])
