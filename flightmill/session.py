@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
 
+# The parallelism that a cluster reports before any executor has joined.
+CORES_WITHOUT_EXECUTORS = 2
+
 # Settings that Spark reads once, when the application starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -61,6 +64,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def fixed_cores(spark: SparkSession) -> int | None:
+    """The cores that the application has or has asked for; None while their number is open."""
+    present, conf = spark.sparkContext.defaultParallelism, spark.sparkContext.getConf()
+    if is_local(spark):
+        return present
+    if conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return None
+    executors = int(conf.get("spark.executor.instances", "0"))
+    asked = executors * int(conf.get("spark.executor.cores", "1"))
+    cores = max(present, asked, int(conf.get("spark.cores.max", "0")))
+    return cores if cores > CORES_WITHOUT_EXECUTORS else None
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))

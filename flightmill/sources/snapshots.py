@@ -152,6 +152,13 @@ class SnapshotTable:
         record makes no new version.
         """
         old = self.snapshot()
+        if not old.folders and removed is None:
+            # With nothing to replace, the rows are read only once and need no stored copy.
+            folders = self._write_parts(rows, old.part)
+            if folders or notes:
+                self._commit(replace(old, version=old.version + 1, folders=folders, notes=notes))
+            return
+
         rows = materialize(rows)
         touched = rows.select(*keys)
         if removed is not None:

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from flightmill.session import SHUFFLE_WIDTH_SETTING, is_local, suggested
+from flightmill.session import (
+    SHUFFLE_WIDTH_SETTING,
+    enforced,
+    fixed_cores,
+    is_local,
+    shuffle_width,
+    suggested,
+)
 from flightmill.sources.snapshots import ONE_PART, SnapshotTable
 from flightmill.sources.tables import READ_OPTIONS, stored_schema, typed_rows
 from flightmill.storage import is_file, join_path
@@ -43,13 +50,15 @@ class Arrivals:
 
     Without an ``interval``, such as ``"1 minute"``, a stream takes what has arrived and then ends.
     CSV files must have the declared columns in their declared order. Every batch makes a version of
-    the stream's table, of which the last ``keep_versions`` stay readable.
+    the stream's table, of which the last ``keep_versions`` stay readable. A new stream divides its
+    state into ``state_partitions``, by default one per core, and keeps that number when it resumes.
     """
 
     file_format: str = "parquet"
     files_per_batch: int | None = None
     interval: str | None = None
     keep_versions: int = 10
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         """The rows of the files that arrive at ``path``, as a stream."""
@@ -78,9 +87,12 @@ class Arrivals:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with suggested(spark, settings), ExitStack() as started:
             queries = []
-            for writer in writers:
-                queries.append(writer.trigger(**trigger).start())
-                started.callback(queries[-1].stop)
+            width = self.state_partitions or _state_width(spark)
+            # A stream copies the session's settings as it starts.
+            with enforced(spark, {SHUFFLE_WIDTH_SETTING: str(width)}):
+                for writer in writers:
+                    queries.append(writer.trigger(**trigger).start())
+                    started.callback(queries[-1].stop)
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(POLL_SECONDS)]
 
@@ -110,10 +122,25 @@ def republishing(
 def _into(
     table: SnapshotTable, stream: DataFrame, mode: str, store: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch))
+    def store_batch(batch: DataFrame, _: int) -> None:
+        # A shuffle as narrow as the state would have to be split, and its parts with it.
+        with enforced(batch.sparkSession, {SHUFFLE_WIDTH_SETTING: str(shuffle_width(table.spark))}):
+            store(batch)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store_batch)
     return writer.option("checkpointLocation", join_path(table.root, CHECKPOINT_FOLDER))
 
 
+def _state_width(spark: SparkSession) -> int:
+    """The session's shuffle width, but no more than its cores where those are known.
+
+    Spark never merges partitions of state. Each is a store that holds threads and memory for as
+    long as the stream runs, and writes files in every batch, however few its rows.
+    """
+    width = shuffle_width(spark)
+    return min(width, fixed_cores(spark) or width)
+
+
 def _as_glob(file: str) -> str:
     """A glob that matches only ``file``; a stream accepts a single file in no other form."""
     return f"{file[:-1]}[{file[-1]}]"

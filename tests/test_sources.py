@@ -155,6 +155,19 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert table.unused_folders(keep_versions=2) == []
 
 
+def test_a_merge_into_an_empty_table_stores_its_rows_only_once(spark, stored_plans, tmp_path):
+    table, rows = SnapshotTable(spark, str(tmp_path)), pairs(spark, {None: "new", 11: "new"})
+    table.create_if_absent(rows.schema, part="coalesce(key DIV 10, 0)")
+    table.merge(rows.limit(0), ["key"])
+    assert table.version() == 1
+    table.merge(rows.limit(0), ["key"], source="nothing")
+    assert (table.version(), table.snapshot().notes) == (2, {"source": "nothing"})
+    table.merge(rows, ["key"])
+    assert table.version() == 3
+    assert_same_rows(table.read(), rows)
+    assert stored_plans["checkpoint"] == []
+
+
 def test_a_part_gets_one_file_however_wide_the_shuffle(spark, configure, tmp_path):
     configure("spark.sql.shuffle.partitions", 40)
     table = SnapshotTable(spark, str(tmp_path))

@@ -1,9 +1,11 @@
 """Streams over shuffled files, stopped, made to replay a batch, and resumed."""
 
 import random
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,7 @@ from flightmill.plans import cleaning
 from flightmill.queries.definitions import definition
 from flightmill.queries.tables import load
 from flightmill.schemas import CLEAN_FLIGHT, FLIGHT_KEY, FLIGHT_UPDATE, INT, LOG_LINE, declare
+from flightmill.session import SHUFFLE_WIDTH_SETTING, fixed_cores, shuffle_width
 from flightmill.streaming import flights, progress, reports
 from flightmill.streaming.repeats import drop_repeats
 from flightmill.streaming.running import CHECKPOINT_FOLDER, STATE_ON_DISK, Arrivals, appending
@@ -40,6 +43,12 @@ def files_per_part(stored) -> list[int]:
     return list(Counter(Path(file).parent for file in stored.inputFiles()).values())
 
 
+def stores_per_operator(output: str) -> list[int]:
+    """How many partitions of state each operator of a stream has."""
+    operators = Path(output, CHECKPOINT_FOLDER, "state").iterdir()
+    return [len(list(operator.glob("[0-9]*"))) for operator in operators]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "query"),
     [
@@ -109,6 +118,49 @@ def test_a_crowded_day_of_flight_states_is_shared_among_tasks(spark, configure,
     assert files > 1 and stored.count() == len(updates)
 
 
+def test_a_wide_shuffle_does_not_multiply_state_stores(spark, configure, stored_plans, tmp_path):
+    cores, output = spark.sparkContext.defaultParallelism, str(tmp_path / "table")
+    configure(SHUFFLE_WIDTH_SETTING, 3 * cores)
+    updates = [update(number, number, number % 20) for number in range(60)]
+    inbox = write_parquet(tmp_path / "updates.parquet", FLIGHT_UPDATE, updates)
+    stored = flights.stream_flight_states(spark, inbox, output)
+    assert_same_rows(stored.select("update_id", "versions"), [(last, 3) for last in range(40, 60)])
+    assert stores_per_operator(output) == [cores, cores]
+    assert shuffle_width(spark) == 3 * cores
+    (write,) = stored_plans["write"]
+    assert re.search(rf"hashpartitioning\(table_part#\w+, {3 * cores}\)", write)
+
+
+def test_a_resumed_stream_keeps_the_state_partitions_it_began_with(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "table")
+    width = spark.sparkContext.defaultParallelism + 3
+    newer = [update(number, 2, number) for number in range(40)]
+    older = [update(100 + number, 1, number) for number in range(40)]
+    write_parquet(inbox / "first.parquet", FLIGHT_UPDATE, newer)
+    flights.stream_flight_states(spark, str(inbox), output, Arrivals(state_partitions=width))
+    write_parquet(inbox / "second.parquet", FLIGHT_UPDATE, newer + older)
+    stored = flights.stream_flight_states(spark, str(inbox), output)
+    assert_same_rows(stored.select("update_id", "versions"), [(last, 2) for last in range(40)])
+    assert stores_per_operator(output) == [width, width]
+
+
+@pytest.mark.parametrize(
+    ("master", "present", "settings", "cores"),
+    [
+        ("local[2]", 2, {"spark.executor.instances": "9"}, 2),
+        ("yarn", 12, {}, 12),
+        ("yarn", 4, {"spark.executor.instances": "9", "spark.executor.cores": "4"}, 36),
+        ("yarn", 12, {"spark.dynamicAllocation.enabled": "true"}, None),
+        ("spark://host:7077", 4, {"spark.cores.max": "48"}, 48),
+        ("spark://host:7077", 2, {}, None),
+    ],
+)
+def test_cores_allow_for_executors_that_are_yet_to_join(master, present, settings, cores):
+    # The clusters are made up for the test.
+    context = SimpleNamespace(master=master, defaultParallelism=present, getConf=lambda: settings)
+    assert fixed_cores(SimpleNamespace(sparkContext=context)) == cores
+
+
 def test_a_cause_that_leads_no_single_batch_can_lead_the_report(spark, tmp_path):
     def batch(causes):
         return "\n".join([HEADER, *(f"1.0,T1,AAA,BBB,20,20,0,,{cause}" for cause in causes)])
