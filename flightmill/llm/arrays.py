@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Odd 64-bit multipliers. Each gives digests that are independent of the other's.
 MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
@@ -116,3 +117,10 @@ def from_binary(
     offsets = np.frombuffer(ends, np.int64, len(values) + 1, 8 * values.offset)
     items = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(kind)
     return items, (offsets - offsets[0]) // items.itemsize
+
+
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of Arrow texts, and their offsets."""
+    content, _ = from_binary(texts, np.dtype(np.uint8))
+    points = np.frombuffer(content.tobytes().decode().encode("utf-32-le"), "<u4")
+    return points, offsets_of(pc.utf8_length(texts).to_numpy())

@@ -3,6 +3,7 @@
 A sequence of tokens is a byte-pair encoding exactly if every two neighbours, encoded together, stay
 as they are. So the encoding of a prefix is its last token after the encoding of a shorter prefix,
 and a trie node need only hold that last token. Words share the work on the prefixes they share.
+The trie is walked a level at a time, on arrays; only its few deepest branches go node by node.
 
 Ids are stored as little-endian unsigned 32-bit integers, the form that training jobs map to memory.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from flightmill.llm import arrays
 from flightmill.llm.texts import or_empty, with_computed_columns
+from flightmill.llm.trie_levels import LevelEncoder, worthwhile_depth
 from flightmill.llm.vocabulary import Memo, Vocabulary, broadcast_definition
 
 TOKEN_ID = np.dtype("<u4")
@@ -176,15 +178,19 @@ class _Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.encoder = TrieEncoder(vocabulary.merges)
+        self.levels = LevelEncoder(vocabulary.ids, vocabulary.merges, self.encoder.widths)
         self.word_ids = Memo(self.encode_words)
-        self.piece_ids = Memo(self.encode_pieces)
         tokens = {id_: token for token, id_ in (vocabulary.ids | vocabulary.special_ids).items()}
         # Ends with a null, which stands for every id beyond the vocabulary.
         self.tokens = pa.array([tokens.get(id_) for id_ in range(max(tokens) + 2)], pa.string())
 
     def encode(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         words = self.vocabulary.words(texts)
-        by_word = pa.array(self.word_ids(words.spellings()), pa.large_binary()).take(words.codes)
+        firsts, rests = self.vocabulary.split_plain(words.distinct)
+        rests = rests.dictionary_encode()
+        rest_ids = pa.array(self.word_ids(rests.dictionary.to_pylist()), pa.binary())
+        parts = self.encode_pieces(firsts), rest_ids.take(rests.indices)
+        by_word = pc.binary_join_element_wise(*parts, b"").cast(pa.large_binary()).take(words.codes)
         ids, word_offsets = arrays.from_binary(by_word, TOKEN_ID)
         offsets = word_offsets[words.offsets]
         return {"n_tokens": np.diff(offsets), "ids": arrays.to_binary(ids, offsets)}
@@ -204,16 +210,32 @@ class _Codec:
         return encoded | self.decode(encoded["ids"])
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        cut = [self.vocabulary.pieces(word) for word in words]
-        ordinary = sorted({piece for pieces in cut for piece in pieces if isinstance(piece, str)})
-        ids = dict(zip(ordinary, self.piece_ids(ordinary)))
+        cut = [self.vocabulary.pieces(word) if word else () for word in words]
+        ordinary = list({piece for pieces in cut for piece in pieces if isinstance(piece, str)})
+        ids = dict(zip(ordinary, self.encode_pieces(pa.array(ordinary, pa.string())).to_pylist()))
         ids.update({id_: _pack([id_]) for id_ in self.vocabulary.special_ids.values()})
         return [b"".join(map(ids.get, pieces)) for pieces in cut]
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        coded = pieces.dictionary_encode()
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+        lengths = pc.utf8_length(coded.dictionary).to_numpy()[order]
+        is_deep = lengths > worthwhile_depth(lengths)
+        shallow, deep = order[~is_deep], order[is_deep]
+        by_levels = self.walk_levels(coded.dictionary.take(shallow))
+        by_nodes = self.walk_nodes(coded.dictionary.take(deep))
+        places = np.argsort(np.concatenate([shallow, deep]))
+        return pa.concat_arrays([by_levels, by_nodes]).take(places[coded.indices.to_numpy()])
+
+    def walk_levels(self, pieces: pa.Array) -> pa.Array:
+        ids, offsets = self.levels.encode(*self.vocabulary.symbol_ids(pieces))
+        return arrays.to_binary(ids.astype(TOKEN_ID), offsets)
+
+    def walk_nodes(self, pieces: pa.Array) -> pa.Array:
         ids = self.vocabulary.ids
-        encodings = self.encoder.encode(map(self.vocabulary.symbols, pieces))
-        return [_pack([ids[token] for token in tokens]) for tokens in encodings]
+        encodings = self.encoder.encode(map(self.vocabulary.symbols, pieces.to_pylist()))
+        packed = [_pack([ids[token] for token in tokens]) for tokens in encodings]
+        return pa.array(packed, pa.binary())
 
 
 def _pack(ids: list[int]) -> bytes:

@@ -8,14 +8,17 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from flightmill.llm import arrays
 from flightmill.llm.words import Words
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -106,6 +109,21 @@ class Vocabulary:
             return letters.translate(self._spelling), *self._closings[closing]
         return tuple(self._cut_text(word))
 
+    def split_plain(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The first piece of each word that is letters and perhaps a closing mark, and the rest.
+
+        Any other word is all rest. A rest is empty, or a word for :meth:`pieces` to cut.
+        """
+        if not self._ignores_spacing:
+            return pa.repeat("", len(words)), words
+        alphabet = "".join(map(chr, self._spelling))
+        plain = pc.match_substring_regex(words, f"^[{alphabet}]+[{CLOSING_MARKS}]?$")
+        letters = pc.if_else(plain, pc.ascii_rtrim(words, CLOSING_MARKS), "")
+        points, offsets = arrays.code_points(letters)
+        spelt = pa.array(map(self._spelling.get, LATIN_CODE_POINTS), pa.string()).take(points)
+        firsts = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spelt), "")
+        return firsts, pc.if_else(plain, pc.utf8_ltrim(words, alphabet), words)
+
     def _cut_text(self, text: str) -> list[str | int]:
         found: list[str | int] = []
         for part in self._special.split(text):
@@ -120,6 +138,25 @@ class Vocabulary:
         spelt = *piece[:-1], piece[-1] + self.word_end
         return spelt if self._known.issuperset(spelt) else tuple(s for s in spelt if s in self.ids)
 
+    def symbol_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the :meth:`symbols` of many pieces, and their offsets."""
+        points, offsets = arrays.code_points(pieces)
+        inner, final = self._ids_by_code_point
+        ids, lasts = inner.take(points, mode="clip"), offsets[1:][np.diff(offsets) > 0] - 1
+        ids[lasts] = final.take(points[lasts], mode="clip")
+        known = ids >= 0
+        return (ids, offsets) if known.all() else (ids[known], arrays.offsets_of(known)[offsets])
+
+    @cached_property
+    def _ids_by_code_point(self) -> list[np.ndarray]:
+        """Ids within a piece and at its end, or -1. The last entry stands for all beyond it."""
+        tables = []
+        for end in ("", self.word_end):
+            ids = {ord(s[0]): id_ for s, id_ in self.ids.items() if s and s[1:] == end}
+            tables.append(table := np.full(max(ids, default=0) + 2, -1))
+            table[list(ids)] = list(ids.values())
+        return tables
+
 
 class Memo:
     """Remembers the results of a function of many strings, in bounded memory."""

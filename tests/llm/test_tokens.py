@@ -1,13 +1,15 @@
 """Token counts, encoding and decoding, against the tokenizers library."""
 
+import cProfile
 import json
 import os
 import random
 import struct
 from itertools import product
 
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from flightmill.llm import bpe, vocabulary
 from flightmill.llm.token_counts import count_merges, count_tokens
@@ -77,6 +79,40 @@ def test_both_methods_on_random_vocabularies(seed):
     assert [len(word) - count_merges(word, ranks) for word in words] == list(map(len, expected))
 
 
+def codec_of(library: Tokenizer) -> bpe._Codec:
+    return bpe._Codec(vocabulary.Vocabulary(library.to_str().encode()))
+
+
+def packed_ids(library: Tokenizer, texts: list[str]) -> list[bytes]:
+    encodings = (library.encode(text, add_special_tokens=False).ids for text in texts)
+    return [struct.pack(f"<{len(ids)}I", *ids) for ids in encodings]
+
+
+def test_new_words_are_encoded_without_a_python_call_for_each():
+    rng, library = random.Random(2), Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    stems = ["".join(rng.choices("etaoinshrTAéÖß", k=rng.randint(5, 9))) for _ in range(200_000)]
+    words = [stem + rng.choice(["", *vocabulary.CLOSING_MARKS]) for stem in stems]
+    texts = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]
+    codec, batch = codec_of(library), pa.array(texts)
+    with cProfile.Profile() as profile:
+        encoded = codec.round_trip(batch)
+    assert encoded["ids"].to_pylist() == packed_ids(library, texts)
+    calls, distinct = sum(entry.callcount for entry in profile.getstats()), len(set(words))
+    assert calls < distinct
+
+
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()], ids=str)
+def test_unknown_characters_and_blank_batches_give_no_ids(kind):
+    merges = [("a", "a"), ("a", "b</w>"), ("c", "aa")]
+    tokens = ["a", "b", "c", "a</w>", "b</w>", *map("".join, merges)]
+    ids = {token: at for at, token in enumerate(tokens)}
+    library = Tokenizer(models.BPE(ids, merges, end_of_word_suffix="</w>"))
+    library.pre_tokenizer = pre_tokenizers.Whitespace()
+    codec, words = codec_of(library), list(map("".join, product("abcA漢.", repeat=5)))
+    for texts in (words, ["", " "], ["A"], ["漢"], ["ab"]):
+        assert codec.encode(pa.array(texts, kind))["ids"].to_pylist() == packed_ids(library, texts)
+
+
 def test_a_full_memo_starts_again(monkeypatch):
     monkeypatch.setattr(vocabulary, "REMEMBERED_CHARACTERS", 4)
     computed = []
